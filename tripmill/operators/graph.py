@@ -1,0 +1,158 @@
+"""Graph algorithms as repeated joins over an edge table with 64-bit `source` and `target` nodes.
+
+Every step refers to the step before it only once, so several steps chain into one query without
+the plan doubling. The state is then written to the shared scratch folder, which cuts the lineage
+and survives the loss of executors. Each algorithm runs until it has converged.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.sources.scratch import materialize
+
+_RESTART_NODE = -(2**63)
+
+
+def connected_components(edges: DataFrame, steps_per_query: int = 2) -> DataFrame:
+    """(`node`, `component`) for every node on an edge, the component named by its smallest node.
+
+    This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014), whose steps grow with the logarithm of a component's size. A node's links
+    are windowed together, so it suits graphs whose components have a known size bound.
+    """
+    source, target = F.col("source"), F.col("target")
+    smallest = F.least(source, F.min(target).over(Window.partitionBy("source")))
+
+    def contracted(links: DataFrame) -> DataFrame:
+        larger_moved = (
+            _both_directions(links)
+            .withColumn("smallest", smallest)
+            .where(target >= source)
+            .select(target.alias("source"), F.col("smallest").alias("target"))
+        )
+        return (
+            larger_moved.withColumn("smallest", smallest)
+            .select(F.explode(F.array(source, target)).alias("source"), F.col("smallest").alias("target"))
+            .distinct()
+        )
+
+    links = edges.select(source, target)
+    while True:
+        for _ in range(steps_per_query):
+            links = contracted(links)
+        links = materialize(links, "components")
+        # Every target links to itself, so one link per node means that only stars are left.
+        if links.groupBy(source).count().where(F.col("count") > 1).isEmpty():
+            return links.select(source.alias("node"), target.alias("component"))
+
+
+def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int = 6) -> DataFrame:
+    """(`node`, `cost`, `hops`) for every node that can be reached from a `node` of `origins`.
+
+    `cost` is the least sum of the edges' non-negative `cost`, and `hops` the fewest edges on a path
+    of that cost. Each step follows only the edges out of nodes that the last step improved.
+    """
+    node = F.col("node")
+    origins = materialize(origins.select(node).distinct(), "origins")
+    nodes = edges.select(F.col("target").alias("node")).union(origins).distinct()
+    # A free move from each node to itself carries its best path over to the next step.
+    moves = edges.select("source", "target", F.col("cost").alias("move_cost"), F.lit(1).alias("move_hops"))
+    moves = materialize(moves.union(nodes.select(node, node, F.lit(0), F.lit(0))), "moves")
+    stays = F.col("move_hops") == 0
+    node_count = moves.where(stays).count()
+    extended = F.struct(
+        (F.col("cost") + F.col("move_cost")).alias("cost"),
+        (F.col("hops") + F.col("move_hops")).alias("hops"),
+        (~stays).alias("improved"),
+    )
+
+    best = origins.select(
+        node, F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("improved")
+    )
+    while not best.where("improved").isEmpty():
+        for _ in range(steps_per_query):
+            best = (
+                moves.join(broadcast_if_small(best, node_count), F.col("source") == node)
+                .where(stays | F.col("improved"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min(extended).alias("path"))
+                .select(node, "path.*")
+            )
+        best = materialize(best, "paths")
+    return best.drop("improved")
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_query: int = 8
+) -> DataFrame:
+    """(`node`, `score`): weighted PageRank over distinct edges with a positive `weight`.
+
+    A node without outgoing edges passes its score to all nodes alike. Iteration ends when a query's
+    steps together move the scores by less than `tolerance` in sum.
+    """
+    nodes = materialize(_leaving_chances(edges, damping), "nodes")
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    moves = materialize(_walk(edges, nodes, node_count, damping), "moves")
+
+    visits = moves.where(F.col("source") == _RESTART_NODE).select(
+        F.col("target").alias("node"), F.col("chance").alias("share")
+    )
+    change = float("inf")
+    while change >= tolerance:
+        before = visits.select("node", -F.col("share"))
+        for _ in range(steps_per_query):
+            visits = (
+                moves.join(broadcast_if_small(visits, node_count + 1), F.col("source") == F.col("node"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+            )
+        visits = materialize(visits, "visits")
+        moved = visits.union(before).groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
+        change = moved.agg(F.sum("moved")).first()[0]
+
+    time_spent = visits.join(nodes, "node").select("node", (F.col("share") / F.col("leaves")).alias("time"))
+    return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
+
+
+def _both_directions(links: DataFrame) -> DataFrame:
+    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return links.select(F.inline(F.array(F.struct("source", "target"), backward)))
+
+
+def _leaving_chances(edges: DataFrame, damping: float) -> DataFrame:
+    """Each node's outgoing weight, null if it has none, and the chance that a step `leaves` it."""
+    source, target, weight = F.col("source"), F.col("target"), F.col("weight")
+    outgoing = F.sum(F.when(F.col("node") == source, weight))
+    looping = F.sum(F.when(source == target, weight))
+    return (
+        edges.withColumn("node", F.explode(F.array_distinct(F.array(source, target))))
+        .groupBy("node")
+        .agg(outgoing.alias("outgoing"), (1 - damping * F.zeroifnull(looping / outgoing)).alias("leaves"))
+    )
+
+
+def _walk(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The random walk as (`source`, `target`, `chance`).
+
+    Restarts pass through one extra node, so a step needs no global sum. Edges from a node to itself
+    would only slow convergence: they are left out, and the time spent on them is added at the end.
+    """
+    restart = F.lit(_RESTART_NODE)
+    followed = (
+        edges.where(F.col("source") != F.col("target"))
+        .join(broadcast_if_small(nodes, node_count), F.col("source") == F.col("node"))
+        .select(
+            "source",
+            "target",
+            (damping * F.col("weight") / F.col("outgoing") / F.col("leaves")).alias("chance"),
+        )
+    )
+    gives_up = F.when(F.isnull("outgoing"), 1.0).otherwise((1 - damping) / F.col("leaves"))
+    return (
+        followed.union(nodes.select("node", restart, gives_up))
+        .union(nodes.select(restart, "node", F.lit(damping / node_count)))
+        .union(edges.sparkSession.range(1, numPartitions=1).select(restart, restart, F.lit(1 - damping)))
+    )

@@ -1,0 +1,30 @@
+"""Joins that tolerate null keys, hot keys and sides of unknown size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast of a narrow table known to have at most `rows` rows; a large one is shuffled."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a null key matches a null key. The keys appear once."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def with_fingerprint_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit `fingerprint` occurs in `wanted`. One value may hold any share of them.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle. Joining on a rehash, which is one-to-one on 64 bits, puts one after the `distinct`.
+    """
+    keys = wanted.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("_wanted"))
+    return rows.join(keys, F.xxhash64("fingerprint") == F.col("_wanted"), "left_semi")

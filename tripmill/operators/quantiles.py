@@ -1,0 +1,109 @@
+"""Exact quantiles that never gather a group's values in one task.
+
+A quantile is asked for by its position: a function from a group's size to a place in its ascending
+order, counted from 1.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmill.functions.numbers import ceil_div
+from tripmill.operators.joins import null_safe_join
+from tripmill.sources.scratch import materialize
+
+Position = Callable[[Column], Column]
+
+BINS = 1024
+MAX_SORTED_VALUES = 2_000_000
+
+
+def at_fraction(numerator: int, denominator: int) -> Position:
+    """The nearest-rank position: that fraction of the group's size, rounded up."""
+    return lambda size: ceil_div(size * numerator, denominator)
+
+
+def lower_middle(size: Column) -> Column:
+    return ceil_div(size, 2)
+
+
+def upper_middle(size: Column) -> Column:
+    return ceil_div(size + 1, 2)
+
+
+def histogram_quantiles(
+    histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, Position], *others: Column
+) -> DataFrame:
+    """One row per group with its value at each position, and any `others` aggregates.
+
+    `histogram` has a `weight` for each `value` of a group. Use this where the values come from a
+    small domain, such as the seconds of a day, because one task walks a group's histogram.
+    """
+    ranked = _accumulate(histogram, keys, "value")
+    picks = [
+        F.min(F.when(F.col("_through") >= position(F.col("_size")), F.col("value"))).alias(name)
+        for name, position in positions.items()
+    ]
+    return ranked.groupBy(*keys).agg(*picks, *others)
+
+
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    positions: Mapping[str, Position],
+    max_sorted_values: int = MAX_SORTED_VALUES,
+) -> DataFrame:
+    """One row per group with its value at each position, however many different values it has.
+
+    `values` has a numeric `value`, neither null nor NaN, and a positive `weight`. Each pass counts
+    them into bins and keeps only the bin that holds a wanted position, so only counts are shuffled.
+    A bin's own values are sorted once it weighs at most `max_sorted_values`. Two passes are usual.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    wanted = F.array(
+        *(
+            F.struct(F.lit(name).alias("quantile"), position(F.col("_size")).alias("position"))
+            for name, position in positions.items()
+        )
+    )
+    logarithmic = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BINS)
+    first_bins = _bins(values, keys, logarithmic).select("*", F.inline(wanted))
+    targets = materialize(_holding_position(first_bins, keys), "quantile-bins")
+
+    def narrowed(bin_of_value: Column) -> DataFrame:
+        inside = null_safe_join(values, targets.drop("weight"), keys).where(value.between(low, high))
+        return _holding_position(_bins(inside, [*keys, "quantile", "position"], bin_of_value), keys)
+
+    while not targets.where((F.col("weight") > max_sorted_values) & (low < high)).isEmpty():
+        linear = F.when(low < high, F.floor((value - low) / (high - low) * BINS))
+        targets = materialize(narrowed(linear), "quantile-bins")
+
+    picks = [F.min(F.when(F.col("quantile") == name, low)).alias(name) for name in positions]
+    return narrowed(value).groupBy(*keys).agg(*picks)
+
+
+def _bins(values: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
+    bins = values.groupBy(*keys, bin_of_value.alias("_bin")).agg(
+        F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    return _accumulate(bins, keys, "low")
+
+
+def _holding_position(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bin in which each `position` falls, with the position restated from the start of that bin."""
+    position = F.col("position") - (F.col("_through") - F.col("weight"))
+    return bins.where(position.between(1, F.col("weight"))).select(
+        *keys, "quantile", position.alias("position"), "low", "high", "weight"
+    )
+
+
+def _accumulate(weighted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(order)
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    return weighted.withColumns(
+        {
+            "_through": F.sum("weight").over(group.rowsBetween(start, Window.currentRow)),
+            "_size": F.sum("weight").over(group.rowsBetween(start, end)),
+        }
+    )

@@ -1,0 +1,62 @@
+"""Running totals and row numbers for groups of any size.
+
+A window sends a whole group to one task. Here the rows are cut into even slices of the sort order,
+so a hot group spans many slices. Each slice is summed on its own and then lifted by what its group
+had accumulated in the slices before.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmill.operators.joins import null_safe_join
+from tripmill.sources.scratch import materialize
+
+
+def range_partitioned(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Partition into consecutive ranges of `order`, splitting even a long run of equal values.
+
+    Ties are broken by the partition that a row came from. Unlike a random salt, that is the same
+    when a lost task is run again.
+    """
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add each of `totals`, summed from the first row of the group through this one.
+
+    Rows go in ascending `order`, nulls first; among ties the order is open.
+    """
+    sliced = range_partitioned(df.withColumns(dict(totals)), [*keys, *order])
+    sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()), "slices")
+    part = [*keys, "_slice"]
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first group of a slice can have begun earlier, so this has at most one row per slice.
+    carried = (
+        sliced.groupBy(*part)
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .select(
+            *part,
+            F.count("*").over(earlier).alias("_earlier_slices"),
+            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carried"),
+        )
+        .where(F.col("_earlier_slices") > 0)
+    )
+
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    return (
+        null_safe_join(within_slice, carried, part, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
+        .select(*df.columns, *totals)
+    )
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1, without gaps, as a 64-bit column."""
+    return running_totals(df, keys, order, {name: F.lit(1)})

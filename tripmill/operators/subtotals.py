@@ -1,0 +1,19 @@
+"""Subtotals over a table that has already been aggregated to its finest grain."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def with_subtotals(
+    finest: DataFrame, grains: Sequence[Sequence[str]], measures: Mapping[str, Column]
+) -> DataFrame:
+    """`measures` at each of `grains` and overall. Keys that a grain leaves out are null.
+
+    Grouping sets copy every input row once per grain, hence the pre-aggregated input. Unlike
+    Spark's `rollup` and `cube`, this gives the overall row for an empty input too.
+    """
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    named = [measure.alias(name) for name, measure in measures.items()]
+    by_grain = finest.groupingSets(grains, *keys).agg(*named)
+    return by_grain.unionByName(finest.agg(*named), allowMissingColumns=True)

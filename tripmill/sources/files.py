@@ -1,0 +1,149 @@
+"""File metadata through Hadoop's file system API, so every path may be a URI that Spark can read."""
+
+import json
+import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+# Calls to an object store are slow but independent, so several run at once.
+METADATA_THREADS = 16
+
+
+class FileInfo(NamedTuple):
+    """A data file: its full path, size in bytes and modification time in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take its brackets or stars for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class FileSystem:
+    """The file system that holds `location`. Names starting with `_` or `.` are hidden, as in Spark."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def uri(self, path: str) -> str:
+        """A listed path as Spark spells it in `_metadata.file_path`."""
+        return self._path(path).toUri().toString()
+
+    def files(self, folder: str) -> list[FileInfo]:
+        """The visible files directly in `folder`, by name; none if it does not exist."""
+        return sorted(
+            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in self._children(folder).values()
+            if status.isFile()
+        )
+
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the visible folders directly in `folder`; none if it does not exist."""
+        return sorted(name for name, status in self._children(folder).items() if status.isDirectory())
+
+    def first_lines(self, paths: list[str]) -> list[str]:
+        """The first line of each file, compressed or not. The rest of a file is not read."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+
+        def first_line(path: str) -> str:
+            file = self._path(path)
+            codec, stream = codecs.getCodec(file), self._fs.open(file)
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            with closing(buffered(decoded(stream, "UTF-8"))) as reader:
+                return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
+
+        with ThreadPoolExecutor(METADATA_THREADS) as pool:
+            return list(pool.map(first_line, paths))
+
+    def read_json(self, path: str) -> dict | None:
+        """A small JSON object, or None if the file is absent or its writer was stopped midway."""
+        if not self.exists(path):
+            return None
+        with closing(self._fs.open(self._path(path))) as stream:
+            try:
+                return json.loads(stream.readAllBytes())
+            except json.JSONDecodeError:
+                return None
+
+    def write_text(self, path: str, text: str = "") -> None:
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        self._rename(source, target)
+
+    def merge_into(self, source: str, target: str) -> None:
+        """Move the files under `source` to the same places under `target`.
+
+        Nothing is replaced: a file that `target` has already stays where it is. Repeating an
+        interrupted call therefore finishes it.
+        """
+
+        def merge_level(folder: str) -> list[str]:
+            shared = []
+            for name, status in self._children(source + folder).items():
+                entry = f"{folder}/{name}"
+                if not self.exists(target + entry):
+                    self._rename(source + entry, target + entry)
+                elif status.isDirectory():
+                    shared.append(entry)
+            return shared
+
+        self._fs.mkdirs(self._path(target))
+        level = [""]
+        with ThreadPoolExecutor(METADATA_THREADS) as pool:
+            while level:
+                level = [entry for shared in pool.map(merge_level, level) for entry in shared]
+
+    def new_folder(self, parent: str, label: str) -> "OwnFolder":
+        """Create a folder with a name that nothing else has."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(path))
+        return OwnFolder(path, self._fs, self._path(path))
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def _children(self, folder: str) -> dict:
+        if not self.exists(folder):
+            return {}
+        named = ((status.getPath().getName(), status) for status in self._fs.listStatus(self._path(folder)))
+        return {name: status for name, status in named if not name.startswith(("_", "."))}
+
+
+class OwnFolder:
+    """A folder that this run created. It is the only kind of path the library can remove."""
+
+    def __init__(self, path: str, fs, handle):
+        self.path = path
+        self._fs = fs
+        self._handle = handle
+
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._handle)

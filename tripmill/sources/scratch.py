@@ -1,0 +1,38 @@
+"""Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.sources.files import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without it."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that is removed when the application ends."""
+    parent = shared_folder(spark)
+    folder = FileSystem(spark, parent).new_folder(parent, f"tripmill-{label}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute `df` once into a scratch table, and return that table.
+
+    This cuts the lineage, fixes values that depend on the partitioning, and gives Spark the true
+    size, from which it decides whether the table may be broadcast.
+    """
+    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,0 +1,48 @@
+"""A small table that is replaced as a whole, together with the record of the batches it includes."""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.sources.files import FileSystem, literal_path
+
+KEPT_VERSIONS = 3
+
+
+class SnapshotTable:
+    """Versions take turns in a few folders, and one counts only once its manifest is complete.
+
+    A stop while writing thus leaves the last version in force, and rows and batch record always agree.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._fs = FileSystem(spark, path)
+        self._path = path
+
+    def batches(self) -> list[int]:
+        """The batches recorded with the current version; none before the first write."""
+        return self._manifest()["batches"]
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        version = self._manifest()["version"]
+        if not version:
+            raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
+        return self._spark.read.parquet(literal_path(self._folder(version)))
+
+    def write(self, rows: DataFrame, batches: list[int]) -> None:
+        """Make `rows`, which may be derived from the current version, the new current version."""
+        version = self._manifest()["version"] + 1
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        self._fs.write_text(self._manifest_path(version), json.dumps({"version": version, "batches": batches}))
+
+    def _folder(self, version: int) -> str:
+        return f"{self._path}/slot-{version % KEPT_VERSIONS}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._folder(version)}/_manifest.json"
+
+    def _manifest(self) -> dict:
+        manifests = filter(None, (self._fs.read_json(self._manifest_path(n)) for n in range(KEPT_VERSIONS)))
+        return max(manifests, key=lambda manifest: manifest["version"], default={"version": 0, "batches": []})
