@@ -137,7 +137,7 @@ def peak_concurrent_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) ->
         .groupBy("service_day", second)
         .agg(F.sum("change").alias("change"))
     )
-    peak_second = F.max_by(second, F.struct("under_way", -second))
+    peak_second = F.max_by(second, F.col("under_way") * (SECONDS_PER_DAY + 1) - second)
     return (
         changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("service_day").orderBy(second)))
         .groupBy("service_day")

@@ -51,12 +51,8 @@ def landing_lateness(trips: DataFrame, late_after_seconds: int = SECONDS_PER_DAY
 def coverage_gaps(trips: DataFrame) -> DataFrame:
     """Each stretch of whole UTC hours without a pickup, which points to an outage or a missing file."""
     pickup, hour = F.col("pickup_datetime"), F.col("hour")
-    hours = (
-        trips.where(pickup.isNotNull())
-        .groupBy(hour_number(pickup).alias("hour"))
-        .count()
-        .withColumn("year", F.year(hour_start(hour)))
-    )
+    hours = trips.where(pickup.isNotNull()).groupBy(hour_number(pickup).alias("hour")).count()
+    hours = materialize(hours.withColumn("year", F.year(hour_start(hour))), "hours")
     # Each year finds its own gaps. Its last busy hour looks to the first one of the next busy year.
     busy_hour = F.struct(hour, "count")
     years = hours.groupBy("year").agg(F.min(busy_hour).alias("first"))

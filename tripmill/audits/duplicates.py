@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES
 from tripmill.functions.identity import trip_id
 from tripmill.functions.numbers import finite, is_finite
-from tripmill.functions.times import format_time
+from tripmill.functions.times import format_time, whole_seconds
 from tripmill.operators.joins import with_fingerprint_in
 from tripmill.operators.ranking import row_numbers
 from tripmill.schema import TIME_COLUMNS, TRIP_COLUMNS
+from tripmill.sources.scratch import materialize
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
@@ -45,17 +46,17 @@ def trip_id_collisions(trips: DataFrame, digits: int = DEFAULT_RULES.id_digits,
     `cause` is `hash` if different times hash alike, `same_times` if different trips have the same
     times, and `repeat` if the rows are copies.
     """
-    time_texts = [format_time(F.col(name)).alias(name) for name in TIME_COLUMNS]
     pickup, dropoff = map(F.col, TIME_COLUMNS)
+    texts = format_time(pickup), format_time(dropoff)
     time_pairs = (
         trips.where(pickup.isNotNull() & dropoff.isNotNull())
         .groupBy(*TRIP_COLUMNS)
         .count()
-        .groupBy(*time_texts)
+        .groupBy(*(whole_seconds(F.col(name)).alias(name) for name in TIME_COLUMNS))
         .agg(F.sum("count").alias("trips"), F.count("*").alias("distinct_trips"))
         .select(
-            trip_id(pickup, dropoff, digits).alias("trip_id"),
-            trip_id(pickup, dropoff, wide_digits).alias("wide_id"),
+            trip_id(*texts, digits).alias("trip_id"),
+            trip_id(*texts, wide_digits).alias("wide_id"),
             "trips",
             "distinct_trips",
         )
@@ -89,7 +90,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
         .select(*TIME_COLUMNS, F.abs(total).alias("amount"), (total < 0).alias("is_refund"), "landed_at")
         .withColumn("fingerprint", F.xxhash64(*group))
     )
-    involved = with_fingerprint_in(booked, booked.where("is_refund")).drop("fingerprint")
+    involved = materialize(with_fingerprint_in(booked, booked.where("is_refund")).drop("fingerprint"), "refunds")
     numbered = row_numbers(involved, [*group, "is_refund"], ["landed_at"], "turn")
     charges = numbered.where(~F.col("is_refund")).select(*group, "turn", F.col("landed_at").alias("charge_landed_at"))
     return (

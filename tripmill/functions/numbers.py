@@ -36,11 +36,6 @@ def truncated_count(value: Column) -> Column:
     return value.try_cast("int")
 
 
-def canonical(value: Column) -> Column:
-    """A double with one bit pattern for zero and one for NaN, for keys that are compared as bytes."""
-    return F.nanvl(value + 0.0, F.lit(float("nan")))
-
-
 def ceil_div(dividend: Column, divisor: int) -> Column:
     """Whole-number division, rounded up, exact for any non-negative 64-bit dividend."""
     return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))

@@ -64,12 +64,14 @@ def to_utc(time: Column, zone: str) -> Column:
 
 def to_local(time: Column, zone: str) -> Column:
     """A UTC time on the wall clock of `zone`, with daylight saving."""
-    return time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+    # `convert_timezone` looks both zones up anew for every row, which makes it three times as slow.
+    return time if zone == "UTC" else from_instant(F.from_utc_timestamp(to_instant(time), zone))
 
 
 def to_instant(time: Column) -> Column:
     """A UTC time as a zoned timestamp, the type that watermarks need."""
-    return F.timestamp_seconds((time - time_literal("1970-01-01")).cast("decimal(18,6)"))
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.timestamp_micros(F.call_function("div", time - time_literal("1970-01-01"), microsecond))
 
 
 def from_instant(instant: Column) -> Column:
@@ -77,6 +79,11 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal("1970-01-01"))
 
 
+def whole_seconds(time: Column) -> Column:
+    """The time without its fraction of a second."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(F.unix_micros(to_instant(time)), F.lit(1_000_000)), time)
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, cut toward zero."""
     return (end - start).cast("long")

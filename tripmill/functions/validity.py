@@ -1,4 +1,4 @@
-"""Range checks. Each gives true or false, never null, and can be pushed into a Parquet scan."""
+"""Range checks. Each gives true or false, never null; null and NaN fail."""
 
 from typing import Literal
 
@@ -12,6 +12,7 @@ End = Literal["pickup", "dropoff"]
 
 
 def _within(value: Column, low: float, high: float) -> Column:
+    # Unlike `coalesce`, this form can be pushed into a Parquet scan.
     return value.isNotNull() & value.between(low, high)
 
 
@@ -42,4 +43,4 @@ def valid_fare(fare: Column, rules: TripRules = DEFAULT_RULES) -> Column:
 
 def valid_seconds(seconds: Column, rules: TripRules = DEFAULT_RULES) -> Column:
     """A trip can plausibly last this long."""
-    return _within(seconds, rules.min_seconds, rules.max_seconds)
+    return F.coalesce(seconds.between(rules.min_seconds, rules.max_seconds), F.lit(False))

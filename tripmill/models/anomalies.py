@@ -1,59 +1,63 @@
 """Scoring trips that pass every range check, yet whose values do not fit together.
 
-Each signal is a ratio that is steady among trips of a similar kind, such as the fare per mile and
-minute. The model is the median and spread of every signal in every such context. Contexts are coarse
-bands of bounded range, so the model has a few thousand rows at most, however many trips there are.
+Each signal is a log ratio that is steady among trips of a similar kind, such as the fare against
+miles and minutes. The model is the median and spread of every signal in every such context. A context
+is a pair of coarse bands, so the model has at most 625 entries per signal, however many trips there are.
 """
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.functions.geo import cell, pack_cell, straight_miles
+from tripmill.functions.geo import straight_miles
 from tripmill.functions.numbers import finite
 from tripmill.functions.times import to_local, trip_seconds
 from tripmill.functions.validity import valid_coordinates, valid_fare, valid_seconds
+from tripmill.operators.fence import computed_once
 from tripmill.operators.quantiles import at_fraction, histogram_quantiles
-from tripmill.schema import MONEY_COLUMNS, TRIP_COLUMNS
-from tripmill.sources.scratch import materialize
+from tripmill.schema import TRIP_COLUMNS
 
 MIN_CONTEXT_TRIPS = 30
 ANOMALY_SCORE = 6.0
-# No signal is taken to vary by less than 5%, so that a tidy feed does not make every cent suspect.
-MIN_SPREAD = 0.05
+BANDS = 25
+CITY_BANDS = 12
 
 # The 5th and 95th percentiles of a normal distribution lie this many standard deviations out.
 _NORMAL_REACH = 1.645
-_LAST_BAND = 24
+
+# By signal and context, the 5th, 50th and 95th percentile. The context None is that of all trips.
+Norms = dict[str, dict[int | None, tuple[float, float, float]]]
 
 
 class Signal(NamedTuple):
+    """`min_spread` keeps a tidy feed from making every small difference suspect."""
+
     value: Column
     context: Column
+    min_spread: float = 0.05
 
 
 def trip_anomaly_scores(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Learn what is normal from the trips that pass the range checks, and score each of them."""
-    passing = trips.where(
-        valid_coordinates(rules) & valid_fare(F.col("fare_amount"), rules) & valid_seconds(trip_seconds(), rules)
-    ).select(*TRIP_COLUMNS)
+    in_range = valid_coordinates(rules) & valid_fare(F.col("fare_amount"), rules)
+    passing = trips.where(in_range & valid_seconds(trip_seconds(), rules)).select(*TRIP_COLUMNS)
     return score_trips(passing, learn_norms(passing, rules), rules)
 
 
-def learn_norms(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """(`signal`, `context`, `norm`), where a norm is the signal's 5th, 50th and 95th percentile.
-
-    A context with few trips has no row of its own. The null context, of all trips, stands in for it.
-    """
+def learn_norms(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Norms:
+    """The norm of each signal over all trips, and in each context that has enough of them."""
+    signals = _signals(rules)
     readings = [
-        F.struct(F.lit(name).alias("signal"), signal.context.alias("context"), signal.value.alias("value"))
-        for name, signal in _signals(rules).items()
+        F.struct(F.lit(number).alias("signal"), signal.context.alias("context"), signal.value.alias("value"))
+        for number, signal in enumerate(signals.values())
     ]
     # Signals are logarithms, so a histogram in steps of 0.01 is both small and precise to 1%.
     histogram = (
-        trips.select(F.inline(F.array(*readings)))
+        _with_sizes(trips, rules)
+        .select(F.inline(F.array(*readings)))
         .where(F.isnotnull("value"))
         .groupBy("signal", "context", (F.rint(F.col("value") * 100) / 100).alias("value"))
         .agg(F.count("*").alias("weight"))
@@ -61,60 +65,79 @@ def learn_norms(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame
         .agg(F.sum("weight").alias("weight"))
     )
     positions = {"low": at_fraction(1, 20), "median": at_fraction(1, 2), "high": at_fraction(19, 20)}
-    norms = histogram_quantiles(histogram, ["signal", "context"], positions, F.sum("weight").alias("trips"))
-    usable = norms.where((F.col("trips") >= MIN_CONTEXT_TRIPS) | F.isnull("context"))
-    return materialize(usable.select("signal", "context", F.struct(*positions).alias("norm")), "norms")
+    learned = histogram_quantiles(histogram, ["signal", "context"], positions, F.sum("weight").alias("trips"))
+    usable = learned.where((F.col("trips") >= MIN_CONTEXT_TRIPS) | F.isnull("context")).collect()
+    return {
+        name: {row.context: (row.low, row.median, row.high) for row in usable if row.signal == number}
+        for number, name in enumerate(signals)
+    }
 
 
-def score_trips(trips: DataFrame, norms: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def score_trips(trips: DataFrame, norms: Norms, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Add `anomaly_score`, the signal that is the main `reason` for it, and `is_anomaly`.
 
     Each signal's distance from its median is measured in robust standard deviations of that side.
     The score is the length of the vector of those distances. A signal with missing inputs adds nothing.
     """
     signals = _signals(rules)
-    scored, deviations = trips, []
-    for name, signal in signals.items():
-        own = norms.where(F.col("signal") == name)
-        overall = own.where(F.isnull("context")).select("norm").scalar()
-        by_context = own.select(F.col("context").alias(f"_{name}_context"), F.col("norm").alias(f"_{name}_norm"))
-        scored = scored.withColumn(f"_{name}_context", signal.context).join(by_context, f"_{name}_context", "left")
-        deviations.append(_deviation(signal.value, F.coalesce(f"_{name}_norm", overall)))
-
-    scored = scored.select(*trips.columns, F.array(*deviations).alias("_deviations"))
-    score = F.sqrt(sum(F.get("_deviations", place) ** 2 for place in range(len(signals))))
-    largest = F.array_position("_deviations", F.array_max("_deviations")).cast("int")
-    return scored.select(
+    measured = _with_sizes(trips, rules)
+    measured = computed_once(measured, {f"_{name}_norm": _norm(norms[name], signals[name]) for name in signals})
+    deviations = {f"_{name}_deviation": _deviation(signals[name], F.col(f"_{name}_norm")) for name in signals}
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in deviations))
+    largest = F.array_position(F.array(*deviations), F.greatest(*deviations)).cast("int") - 1
+    return computed_once(measured, deviations).select(
         *trips.columns,
         score.alias("anomaly_score"),
-        F.element_at(F.lit(list(signals)), largest).alias("reason"),
+        F.get(F.lit(list(signals)), largest).alias("reason"),
         (score >= ANOMALY_SCORE).alias("is_anomaly"),
     )
 
 
-def _deviation(value: Column, norm: Column) -> Column:
-    offset = value - norm["median"]
-    reach = F.when(offset > 0, norm["high"] - norm["median"]).otherwise(norm["median"] - norm["low"])
-    return F.zeroifnull(F.abs(offset) / F.greatest(reach / _NORMAL_REACH, F.lit(MIN_SPREAD)))
+def _with_sizes(trips: DataFrame, rules: TripRules) -> DataFrame:
+    """Add each quantity on a signed log scale, and the local part of the day."""
+    quantities = {
+        "_straight": straight_miles(),
+        "_metered": F.col("trip_distance"),
+        "_minutes": trip_seconds() / 60,
+        "_fare": F.col("fare_amount"),
+        "_paid": F.col("fare_amount") + F.col("tip_amount"),
+        "_total": F.col("total_amount"),
+        "_party": F.col("passenger_count").cast("double"),
+    }
+    sizes = {name: finite(F.signum(value) * F.log1p(F.abs(value))) for name, value in quantities.items()}
+    sizes["_part_of_day"] = F.hour(to_local(F.col("pickup_datetime"), rules.local_zone)) / 3
+    return computed_once(trips, sizes)
 
 
 def _signals(rules: TripRules) -> dict[str, Signal]:
-    def size(quantity: Column) -> Column:
-        return F.signum(quantity) * F.log1p(F.abs(quantity))
-
-    def band(log_size: Column) -> Column:
-        return F.floor(F.least(F.greatest(log_size * 3, F.lit(0)), F.lit(_LAST_BAND)))
+    def context(first: Column, second: Column | None = None) -> Column:
+        band = F.least(F.greatest(first, F.lit(0)), F.lit(BANDS - 1)).cast("int")
+        return band if second is None else band + BANDS * context(second)
 
-    fare, tip, total = (finite(F.col(name)) for name in MONEY_COLUMNS)
-    straight, metered = size(straight_miles()), size(finite(F.col("trip_distance")))
-    minutes = size(trip_seconds() / 60)
-    part_of_day = F.floor(F.hour(to_local(F.col("pickup_datetime"), rules.local_zone)) / 3)
+    straight, metered, minutes, fare, paid, total, party, part_of_day = map(
+        F.col, ("_straight", "_metered", "_minutes", "_fare", "_paid", "_total", "_party", "_part_of_day")
+    )
+    city = rules.city
+    north = (F.col("pickup_latitude") - city.south) / (city.north - city.south)
+    east = (F.col("pickup_longitude") - city.west) / (city.east - city.west)
     return {
-        "detour": Signal(metered - straight, band(straight)),
-        "pace": Signal(minutes - straight, pack_cell(band(straight), part_of_day)),
-        "fare": Signal(size(fare) - (metered + minutes) / 2, pack_cell(band(metered), band(minutes))),
-        "tip": Signal(size(finite(fare + tip)) - size(fare), band(size(fare))),
-        "extras": Signal(size(total) - size(finite(fare + tip)), band(size(fare))),
-        "reach": Signal(straight, pack_cell(*cell("pickup", per_degree=20))),
-        "party": Signal(size(F.col("passenger_count").cast("double")), part_of_day),
+        "detour": Signal(metered - straight, context(straight * 3)),
+        "pace": Signal(minutes - straight, context(straight * 3, part_of_day)),
+        "fare": Signal(fare - (metered + minutes) / 2, context(metered * 3, minutes * 3)),
+        "tip": Signal(paid - fare, context(fare * 3)),
+        "extras": Signal(total - paid, context(fare * 3)),
+        "reach": Signal(straight, context(north * CITY_BANDS, east * CITY_BANDS), min_spread=0.5),
+        "party": Signal(party, context(part_of_day), min_spread=0.1),
     }
+
+
+def _norm(by_context: dict, signal: Signal) -> Column:
+    """The norm of the row's context, or else the overall one, from a constant lookup table."""
+    table = [by_context.get(context, by_context.get(None)) for context in range(BANDS * BANDS)]
+    return F.get(F.parse_json(F.lit(json.dumps(table))).cast("array<array<double>>"), signal.context)
+
+
+def _deviation(signal: Signal, norm: Column) -> Column:
+    low, median, high = (F.get(norm, place) for place in range(3))
+    reach = F.when(signal.value > median, high - median).otherwise(median - low)
+    return F.zeroifnull(F.abs(signal.value - median) / F.greatest(reach / _NORMAL_REACH, F.lit(signal.min_spread)))

@@ -1,0 +1,80 @@
+"""Sharing rows out among tasks by their number, whatever the skew.
+
+Adaptive execution sizes tasks by compressed bytes. Copies of one trip compress to almost nothing, so
+it would leave a hundred million of them to one task. These shuffles count rows first instead.
+
+Equal rows are told apart by the partition they come from. Unlike a random salt, that is the same when
+a lost task runs again.
+"""
+
+import math
+from collections.abc import Hashable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+from tripmill.operators.joins import broadcast_if_small, null_safe_join
+from tripmill.schema import extend
+from tripmill.sources.tables import small_table
+
+MIN_TASK_ROWS = 32_000
+# About 128 MB of enriched trips in Parquet.
+MAX_TASK_ROWS = 2_000_000
+
+TASK = "_task"
+TaskPlan = dict[Hashable, range]
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep each within bounds, and one for every core if there are rows for that."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
+    return max(math.ceil(rows / MAX_TASK_ROWS), to_fill_cores, 1)
+
+
+def range_partitioned(df: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    """Partition into consecutive ranges of `order`, splitting even a long run of equal values."""
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(tasks, *order, "_origin").drop("_origin")
+
+
+def grouped_evenly(df: DataFrame, key: Column, salt: str) -> DataFrame:
+    """Bring each `key` together in as few tasks as its size allows, ready for a partitioned write.
+
+    The key must have few values, such as dates. A heavy one is cut up by the column `salt`.
+    """
+    spark = df.sparkSession
+    sizes = dict(df.groupBy(key).count().collect())
+    rows = sum(sizes.values())
+    plan = plan_tasks(spark, sizes, limit=max(rows / task_count(spark, rows), MIN_TASK_ROWS))
+    numbered = with_task_numbers(df, key, plan, F.hash(salt).cast("long") + F.spark_partition_id())
+    return numbered.repartitionById(tasks_in(plan), F.col(TASK)).drop(TASK)
+
+
+def plan_tasks(spark: SparkSession, sizes: Mapping[Hashable, int], limit: float) -> TaskPlan:
+    """The tasks of each key. One above `limit` has several to itself, and light ones share a task.
+
+    Creating a file takes time however small it is, so light keys are spread over all cores.
+    """
+    full = min(limit, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    plan, task, load = {}, 0, 0
+    for key in sorted(sizes, key=sizes.get, reverse=True):
+        plan[key] = range(task, task + math.ceil(sizes[key] / limit))
+        load += sizes[key]
+        if load >= full:
+            task, load = plan[key].stop, 0
+    return plan
+
+
+def tasks_in(plan: TaskPlan) -> int:
+    return max((tasks.stop for tasks in plan.values()), default=1)
+
+
+def with_task_numbers(df: DataFrame, key: Column, plan: TaskPlan, spread: Column) -> DataFrame:
+    """Add `TASK`: the one among its key's tasks that the number `spread` picks for a row."""
+    keyed = df.withColumn("_key", key)
+    schema = extend(StructType(), _key=keyed.schema["_key"].dataType, _first=IntegerType(), _count=IntegerType())
+    lookup = small_table(df.sparkSession, [(key, tasks.start, len(tasks)) for key, tasks in plan.items()], schema)
+    number = F.zeroifnull(F.col("_first") + F.pmod(spread, F.col("_count"))).cast("int")
+    planned = null_safe_join(keyed, broadcast_if_small(lookup, len(plan)), ["_key"], "left")
+    return planned.withColumn(TASK, number).drop(*schema.names)

@@ -1,0 +1,17 @@
+"""A fence between two costly per-row steps."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for new columns whose expressions must not be merged into later steps.
+
+    The values pass through a generator that yields one row per row. A later filter cannot move below
+    it, where it would compute them again for each use. It also ends the generated Java method, which
+    the JIT compiler would leave to the interpreter if it grew beyond 8,000 bytes.
+    """
+    values = df.withColumn("_fenced", F.struct(*(column.alias(name) for name, column in columns.items())))
+    return values.select("*", F.inline(F.array("_fenced"))).drop("_fenced")

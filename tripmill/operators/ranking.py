@@ -10,28 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import null_safe_join
+from tripmill.operators.balance import range_partitioned, task_count
+from tripmill.operators.joins import broadcast_if_small, null_safe_join
 from tripmill.sources.scratch import materialize
 
 
-def range_partitioned(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Partition into consecutive ranges of `order`, splitting even a long run of equal values.
-
-    Ties are broken by the partition that a row came from. Unlike a random salt, that is the same
-    when a lost task is run again.
-    """
-    tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
-
-
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add each of `totals`, summed from the first row of the group through this one.
 
-    Rows go in ascending `order`, nulls first; among ties the order is open.
+    Rows go in ascending `order`, nulls first; among ties the order is open. `df` is counted and
+    sampled before it is sliced, so it should be cheap to read.
     """
-    sliced = range_partitioned(df.withColumns(dict(totals)), [*keys, *order])
+    slices = task_count(df.sparkSession, df.count())
+    sliced = range_partitioned(df.withColumns(dict(totals)), [*keys, *order], slices)
     sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()), "slices")
     part = [*keys, "_slice"]
 
@@ -49,9 +42,11 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    within_slice = sliced.repartitionById(slices, F.col("_slice")).withColumns(
+        {name: F.sum(name).over(so_far) for name in totals}
+    )
     return (
-        null_safe_join(within_slice, carried, part, "left")
+        null_safe_join(within_slice, broadcast_if_small(carried, slices), part, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in totals})
         .select(*df.columns, *totals)
     )

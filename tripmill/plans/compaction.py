@@ -2,12 +2,12 @@
 
 import json
 import math
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import finite_revenue
+from tripmill.operators.balance import TASK, plan_tasks, tasks_in, with_task_numbers
 from tripmill.operators.joins import null_safe_join
 from tripmill.sources.files import FileSystem, literal_path
 from tripmill.sources.journal import Journal
@@ -27,44 +27,26 @@ def compact_processed(spark: SparkSession, path: str, target_bytes: int = TARGET
 
     def apply(folder: str) -> None:
         rows = spark.read.parquet(literal_path(f"{folder}/rows"))
-        by_file = rows.repartitionById(fs.read_json(f"{folder}/plan.json")["tasks"], F.col("_file"))
-        write_partitioned(by_file.drop("_file"), path, replace="partitions")
+        by_file = rows.repartitionById(fs.read_json(f"{folder}/plan.json")["tasks"], F.col(TASK))
+        write_partitioned(by_file.drop(TASK), path, replace="partitions")
 
     journal = Journal(spark, path, "compaction", apply)
     journal.resume()
     partitions = partition_sizes(spark, path).collect()
-    crowded = [day for day in partitions if day.files > _files_needed(day, target_bytes)]
+    crowded = {day.date: day.bytes for day in partitions if day.files > math.ceil(day.bytes / target_bytes)}
 
     def prepare(folder: str) -> None:
-        new_files = {day.date: _files_needed(day, target_bytes) for day in crowded}
-        _numbered_by_new_file(spark, path, new_files).write.parquet(f"{folder}/rows")
-        # No partition has more files than there are tasks, so two of its files never meet in one.
-        full_files = math.ceil(sum(day.bytes for day in crowded) / target_bytes)
-        tasks = max(full_files, spark.sparkContext.defaultParallelism)
-        fs.write_text(f"{folder}/plan.json", json.dumps({"tasks": tasks}))
+        plan = plan_tasks(spark, crowded, limit=target_bytes)
+        rows = read_store(spark, path, discover_schema(spark, path)).where(on_dates(crowded))
+        dealt = with_task_numbers(rows, F.col("date"), plan, F.monotonically_increasing_id())
+        dealt.write.parquet(f"{folder}/rows")
+        fs.write_text(f"{folder}/plan.json", json.dumps({"tasks": tasks_in(plan)}))
 
     if crowded:
         journal.run(prepare)
     return _describe(spark, path, partitions)
 
 
-def _files_needed(partition: Row, target_bytes: int) -> int:
-    return max(1, math.ceil(partition.bytes / target_bytes))
-
-
-def _numbered_by_new_file(spark: SparkSession, path: str, new_files: dict[str | None, int]) -> DataFrame:
-    """The rows of these dates, dealt evenly to consecutive `_file` numbers that each date has to itself."""
-    first_numbers = accumulate(new_files.values(), initial=0)
-    plan = small_table(
-        spark,
-        zip(new_files, new_files.values(), first_numbers, strict=False),
-        "date string, _files int, _first_file int",
-    )
-    rows = read_store(spark, path, discover_schema(spark, path)).where(on_dates(new_files))
-    number = F.col("_first_file") + F.monotonically_increasing_id() % F.col("_files")
-    return null_safe_join(rows, plan, ["date"]).select(*rows.columns, number.cast("int").alias("_file"))
-
-
 def _describe(spark: SparkSession, path: str, partitions_before: list[Row]) -> DataFrame:
     before = small_table(
         spark, [(day.date, day.files) for day in partitions_before], "date string, files_before bigint"

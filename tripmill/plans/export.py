@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.times import to_utc
+from tripmill.operators.balance import range_partitioned, task_count
 from tripmill.operators.enrich import enrich_trips
-from tripmill.operators.ranking import range_partitioned
 from tripmill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, TRIP_COLUMNS, require_columns
 from tripmill.sources.files import literal_path
+from tripmill.sources.scratch import materialize
 
 
 def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -17,7 +18,8 @@ def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
     They are sorted while still narrow, and a pickup time that many trips share is split over tasks.
     """
     pickup = to_utc(F.col("pickup_datetime"), rules.source_zone).alias("_pickup")
-    ranges = range_partitioned(require_columns(trips).select(*TRIP_COLUMNS, pickup), ["_pickup"])
+    keyed = require_columns(trips).select(*TRIP_COLUMNS, pickup)
+    ranges = range_partitioned(keyed, ["_pickup"], task_count(trips.sparkSession, trips.count()))
     return enrich_trips(ranges.sortWithinPartitions("_pickup"), rules)
 
 
@@ -44,4 +46,4 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", F.zeroifnull(F.sum("count").over(earlier_files)).alias("offset"))
     )
     ordinal = F.col("offset") + F.col("row_index") + 1
-    return rows.join(offsets, "file_name").select(ordinal.alias("ordinal"), *ENRICHED_COLUMNS)
+    return rows.join(materialize(offsets, "offsets"), "file_name").select(ordinal.alias("ordinal"), *ENRICHED_COLUMNS)

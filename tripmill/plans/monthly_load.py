@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.times import to_utc
+from tripmill.operators.balance import task_count
 from tripmill.operators.enrich import enrich_trips
 from tripmill.operators.profile import profile
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
@@ -50,7 +51,7 @@ def load_folder(
     try:
         counts = _counts(rows)
         ledger.record(MonthReport.of(folder, files, "started"))
-        _write(rows, root, folder, rules)
+        _write(rows, counts["side_rows"], root, folder, rules)
     finally:
         rows.unpersist()
     report = ledger.record(MonthReport.of(folder, files, "loaded", **counts))
@@ -94,11 +95,11 @@ def _counts(rows: DataFrame) -> dict:
     }
 
 
-def _write(rows: DataFrame, root: str, folder: str, rules: TripRules) -> None:
+def _write(rows: DataFrame, side_rows: int, root: str, folder: str, rules: TripRules) -> None:
     lake = Lake(root)
     if re.fullmatch(MONTH_FOLDER_PATTERN, folder):
         year, month = map(int, folder.split("/"))
         own = enrich_by_day(rows.where("in_month"), rules)
         replace_month(with_rehomed_trips(own, root, year, month), lake.processed, year, month)
-    strays = enrich_trips(rows.where(~F.col("in_month")), rules)
-    replace_side_month(without_rehomed_trips(strays, root, folder), lake.side, folder)
+    strays = rows.where(~F.col("in_month")).repartition(task_count(rows.sparkSession, side_rows))
+    replace_side_month(without_rehomed_trips(enrich_trips(strays, rules), root, folder), lake.side, folder)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import month_number
 from tripmill.sources.files import FileSystem
 from tripmill.sources.journal import Journal
 from tripmill.sources.lake import Lake
 from tripmill.sources.side import SIDE_SCHEMA, read_side, write_side
-from tripmill.sources.store import read_period, read_store, write_partitioned
+from tripmill.sources.store import grouped_by, read_period, read_store, write_partitioned
 
 
 def rehome_stray_trips(spark: SparkSession, root: str) -> None:
@@ -23,8 +24,9 @@ def rehome_stray_trips(spark: SparkSession, root: str) -> None:
         side = read_side(spark, lake.side)
         strays = side.where(F.isnotnull("pickup_time_utc"))
         additions = Lake(f"{folder}/additions")
-        write_partitioned(strays.drop("folder").hint("rebalance", "date"), additions.processed)
-        write_partitioned(strays.hint("rebalance", "year", "month"), additions.rehomed, by=["year", "month"])
+        write_partitioned(grouped_by(strays.drop("folder"), F.col("date")), additions.processed)
+        by_month = grouped_by(strays, month_number(F.col("pickup_time_utc")))
+        write_partitioned(by_month, additions.rehomed, by=["year", "month"])
         write_side(side.where(F.isnull("pickup_time_utc")), f"{folder}/staying")
 
     def apply(folder: str) -> None:

@@ -49,12 +49,12 @@ def draw_by_day(
 
 def _tickets(trips: DataFrame, seed: int) -> DataFrame:
     """Every row with its `pickup_day` and a `ticket` that is uniform between 0 and 1."""
-    # Grouping turns -0.0 into 0.0, so the signs are noted first and put back afterwards.
-    negative = [F.when(F.atan2(name, -1.0) < 0, 2**bit).otherwise(0) for bit, name in enumerate(DOUBLE_COLUMNS)]
-    signed = {
-        name: F.when(F.getbit("signs", F.lit(bit)) == 1, -F.abs(name)).otherwise(F.col(name))
-        for bit, name in enumerate(DOUBLE_COLUMNS)
-    }
+    # Grouping turns -0.0 into 0.0, so those signs are noted first and put back afterwards.
+    negative, signed = [], {}
+    for bit, name in enumerate(DOUBLE_COLUMNS):
+        value = F.col(name)
+        negative.append(F.when((value == 0) & value.cast("string").startswith("-"), 2**bit).otherwise(0))
+        signed[name] = F.when(F.getbit("signs", F.lit(bit)) == 1, -value).otherwise(value)
     groups = trips.groupBy(*TRIP_COLUMNS, sum(negative).alias("signs")).agg(F.count("*").alias("copies"))
     # The hash skips nulls, so it is also told which values they are.
     digest = F.xxhash64(F.lit(seed), "copy", "signs", *TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS))

@@ -41,10 +41,14 @@ def merge_new_trips(delivery: DataFrame, path: str) -> None:
         .groupBy(*TRIP_COLUMNS)
         .agg(F.min("landed_at").alias("first_landed_at"), F.count("held").alias("held"))
         .where(F.col("held") == 0)
-        .withColumns({copy: F.col(name) for name, copy in _UNROUNDED.items()})
+        .persist()
     )
-    enriched = enrich_by_day(new_trips, keep=["first_landed_at", *_UNROUNDED.values()])
-    write_partitioned(enriched, path, replace="nothing")
+    try:
+        unrounded = new_trips.withColumns({copy: F.col(name) for name, copy in _UNROUNDED.items()})
+        enriched = enrich_by_day(unrounded, keep=["first_landed_at", *_UNROUNDED.values()])
+        write_partitioned(enriched, path, replace="nothing")
+    finally:
+        new_trips.unpersist()
 
 
 def read_merged_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import truncated_count
 from tripmill.functions.text import is_filled, parse_number, parse_time, split_fields
+from tripmill.operators.fence import computed_once
 from tripmill.schema import TIME_COLUMNS, TRIP_COLUMNS
 
 CORRUPT_RECORD = "corrupt_record"
@@ -37,19 +38,18 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
         F.size(names).alias("_width"),
         F.array(*(F.array_position(names, name).cast("int") - 1 for name in TRIP_COLUMNS)).alias("_places"),
     )
-    # Filters cannot move below a generator. Without one here, a later filter on the parsed values
-    # would be rewritten in terms of the raw line and split it again for every column.
-    fields = layouts.join(lines.where(is_filled(F.col("line"))), file_key).withColumn(
-        "_fields", F.explode(F.array(split_fields(F.col("line"))))
+    split = layouts.join(lines.where(is_filled(F.col("line"))), file_key).withColumn(
+        "_fields", split_fields(F.col("line"))
     )
-    texts = {name: F.get("_fields", F.get("_places", place)) for place, name in enumerate(TRIP_COLUMNS)}
-    values = fields.withColumns(
-        {name: parse_time(text) if name in TIME_COLUMNS else parse_number(text) for name, text in texts.items()}
-    )
-    unreadable = [F.when(F.isnull(name) & is_filled(text), name) for name, text in texts.items()]
+    texts = {name: f"_{name}_text" for name in TRIP_COLUMNS}
+    bound = {text: F.get("_fields", F.get("_places", place)) for place, text in enumerate(texts.values())}
+    fields = computed_once(split, {**bound, "_surplus": F.size("_fields") - F.col("_width")})
+    parsers = {name: parse_time if name in TIME_COLUMNS else parse_number for name in TRIP_COLUMNS}
+    values = computed_once(fields, {name: parsers[name](F.col(text)) for name, text in texts.items()})
+    unreadable = [F.when(F.isnull(name) & is_filled(F.col(text)), name) for name, text in texts.items()]
     return (
         values.withColumn("bad_columns", F.concat_ws(",", *unreadable))
-        .withColumn("reason", _reason(F.size("_fields") - F.col("_width"), F.col("bad_columns") != ""))
+        .withColumn("reason", _reason(F.col("_surplus"), F.col("bad_columns") != ""))
         .withColumns(
             {
                 "passenger_count": truncated_count(F.col("passenger_count")),
@@ -57,7 +57,7 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
                 CORRUPT_RECORD: F.when(F.isnotnull("reason"), F.col("line")),
             }
         )
-        .drop("_width", "_places", "_fields")
+        .drop("_width", "_places", "_fields", "_surplus", *texts.values())
     )
 
 

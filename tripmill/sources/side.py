@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from tripmill.functions.times import landing_month
 from tripmill.schema import ENRICHED_SCHEMA, extend
-from tripmill.sources.store import read_store, write_partitioned
+from tripmill.sources.store import grouped_by, read_store, write_partitioned
 
 SIDE_SCHEMA = extend(ENRICHED_SCHEMA, folder=StringType())
 
@@ -29,10 +29,10 @@ def read_side(spark: SparkSession, path: str) -> DataFrame:
 
 def write_side(enriched: DataFrame, path: str) -> None:
     """Replace the whole dataset with these rows, which have a `folder` column."""
-    write_partitioned(enriched.hint("rebalance", "folder"), path, by=["folder"])
+    write_partitioned(grouped_by(enriched, F.col("folder")), path, by=["folder"])
 
 
 def replace_side_month(enriched: DataFrame, path: str, folder: str) -> None:
     """Replace the rows of one landing month."""
     escaped = re.sub(r"[/%=:]", lambda match: f"%{ord(match[0]):02X}", folder)
-    write_partitioned(enriched.hint("rebalance"), f"{path}/folder={escaped}", by=[])
+    write_partitioned(enriched, f"{path}/folder={escaped}", by=[])

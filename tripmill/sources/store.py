@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
+from tripmill.operators.balance import grouped_evenly
 from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS, require_columns
 from tripmill.sources.files import FileSystem, literal_path
@@ -23,14 +24,19 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 def enrich_by_day(trips: DataFrame, rules: TripRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """`enrich_trips` with each day's rows brought together, so that writing gives few, large files.
 
-    The shuffle comes first, while the rows are still narrow. It is a rebalance, which spreads a
-    heavy day over as many tasks as its size calls for.
+    The shuffle comes first, while the rows are still narrow, and spreads a heavy day over as many
+    tasks as its size calls for. The pickup column is read once more to count the days.
     """
-    day = F.col("pickup_datetime").try_cast("date").alias("_day")
-    by_day = require_columns(trips).select(*TRIP_COLUMNS, *keep, day).hint("rebalance", "_day")
+    narrow = require_columns(trips).select(*TRIP_COLUMNS, *keep)
+    by_day = grouped_evenly(narrow, F.col("pickup_datetime").try_cast("date"), salt="dropoff_datetime")
     return enrich_trips(by_day, rules, keep)
 
 
+def grouped_by(enriched: DataFrame, key: Column) -> DataFrame:
+    """The shuffle of `enrich_by_day` for trips that are already enriched, by any partition key."""
+    return grouped_evenly(enriched, key, salt="dropoff_time_utc")
+
+
 def write_partitioned(
     enriched: DataFrame,
     path: str,

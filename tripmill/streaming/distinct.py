@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tripmill.functions.numbers import canonical
 from tripmill.functions.times import to_instant
-from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, extend
+from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA, extend
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import catch_up
+from tripmill.streaming.runner import catch_up, into_batch_folders
 
 DISTINCT_SCHEMA = extend(TRIP_SCHEMA, landed_day=DateType())
 
@@ -20,19 +19,25 @@ def stream_distinct_trips(deliveries: DataFrame, output: str, checkpoint: str, d
     the last days' trips are remembered. Deliveries may be out of order by `disorder_days`.
     """
     landed_day = F.col("landed_at").cast("date")
-    keyed = deliveries.select(
-        *(canonical(F.col(name)).alias(name) if name in DOUBLE_COLUMNS else name for name in TRIP_COLUMNS),
+    arrivals = deliveries.select(
+        *TRIP_COLUMNS,
         landed_day.alias("landed_day"),
         to_instant((landed_day + 1).cast("timestamp_ntz")).alias("day_end"),
     )
-    kept = (
-        keyed.withWatermark("day_end", f"{disorder_days + 1} days")
-        .dropDuplicates([*TRIP_COLUMNS, "day_end"])
-        .drop("day_end")
+    # `dropDuplicates` would shuffle all copies of a trip to one task, whereas an aggregation combines
+    # them first. A trip is new if it has been seen in one batch only. The batch's time stands for the
+    # batch, and is the same when that is replayed.
+    new_trips = (
+        arrivals.withColumn("batch_time", F.current_timestamp())
+        .withWatermark("day_end", f"{disorder_days + 1} days")
+        .groupBy(*arrivals.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*DISTINCT_SCHEMA.names)
     )
-    catch_up(checkpoint, distinct=kept.writeStream.format("parquet").option("path", output))
+    catch_up(checkpoint, distinct=new_trips.writeStream.outputMode("update").foreachBatch(into_batch_folders(output)))
 
 
 def read_distinct_trips(spark: SparkSession, output: str) -> DataFrame:
-    """The eleven trip values and `landed_day` of everything that the stream has committed."""
+    """The eleven trip values and `landed_day` of every trip that the stream has passed on."""
     return read_store(spark, output, DISTINCT_SCHEMA)
