@@ -136,6 +136,8 @@ def approx_frequent_routes(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -
             F.count("*").alias("trips"),
             F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES})").alias("sketch"),
         )
+        # One constant group, because without any Spark fails to combine an empty partition's sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("trips").alias("all_trips"),
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES})").alias("sketch"),

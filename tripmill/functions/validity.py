@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, Box, TripRules
 from tripmill.functions.numbers import round_hundredths
+from tripmill.functions.reuse import built_once
 
 End = Literal["pickup", "dropoff"]
 
@@ -26,6 +27,7 @@ def end_in_city(end: End, rules: TripRules = DEFAULT_RULES) -> Column:
     return in_bounds(F.col(f"{end}_latitude"), F.col(f"{end}_longitude"), rules.city)
 
 
+@built_once
 def valid_coordinates(rules: TripRules = DEFAULT_RULES) -> Column:
     """Both ends of the trip lie in the city."""
     return end_in_city("pickup", rules) & end_in_city("dropoff", rules)

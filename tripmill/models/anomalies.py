@@ -78,17 +78,21 @@ def score_trips(trips: DataFrame, norms: Norms, rules: TripRules = DEFAULT_RULES
 
     Each signal's distance from its median is measured in robust standard deviations of that side.
     The score is the length of the vector of those distances. A signal with missing inputs adds nothing.
+
+    Later signals build on the values that earlier ones check: a wrong clock also makes the fare look
+    wrong. So the reason is the first signal that is anomalous on its own, or else the farthest one.
     """
     signals = _signals(rules)
     measured = _with_sizes(trips, rules)
     measured = computed_once(measured, {f"_{name}_norm": _norm(norms[name], signals[name]) for name in signals})
     deviations = {f"_{name}_deviation": _deviation(signals[name], F.col(f"_{name}_norm")) for name in signals}
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in deviations))
-    largest = F.array_position(F.array(*deviations), F.greatest(*deviations)).cast("int") - 1
+    telling = F.least(F.greatest(*deviations), F.lit(ANOMALY_SCORE))
+    reason = F.coalesce(*(F.when(F.col(f"_{name}_deviation") >= telling, name) for name in signals))
     return computed_once(measured, deviations).select(
         *trips.columns,
         score.alias("anomaly_score"),
-        F.get(F.lit(list(signals)), largest).alias("reason"),
+        reason.alias("reason"),
         (score >= ANOMALY_SCORE).alias("is_anomaly"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.identity import trip_id
 from tripmill.functions.numbers import round_hundredths, truncated_count
+from tripmill.functions.reuse import built_once
 from tripmill.functions.text import parse_number, parse_time
 from tripmill.functions.times import date_key, format_time, season, to_local, to_utc, trip_duration
 from tripmill.functions.validity import valid_amount, valid_coordinates
@@ -29,21 +30,14 @@ def enrich_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES, keep: Seque
     Columns may be typed or text. Times given as text are hashed as they are written, and count for
     the duration and the season only if they are spelled in full.
     """
-    texts = {name for name, kind in require_columns(trips).dtypes if kind == "string"}
-    typed = trips.select(
-        *(column for name in TIME_COLUMNS for column in _time_readings(name, name in texts, rules)),
-        *(_number(name, name in texts).alias(name) for name in DOUBLE_COLUMNS),
-        truncated_count(_number("passenger_count", "passenger_count" in texts)).alias("passenger_count"),
-        *keep,
-    )
-    enriched = flag_fare(flag_coordinates(round_amounts(_add_time_features(typed, rules)), rules), rules)
-    return select_enriched(enriched, keep)
+    texts = frozenset(name for name, kind in require_columns(trips).dtypes if kind == "string")
+    timed = trips.select(*_readings(texts, rules), *keep).withColumns(_time_features(rules))
+    return select_enriched(flag_fare(flag_coordinates(round_amounts(timed), rules), rules), keep)
 
 
 def round_amounts(trips: DataFrame) -> DataFrame:
     """Round fare, tip and total to cents, each on its own, and add `trip_distance_miles`."""
-    rounded = {name: round_hundredths(F.col(name)) for name in MONEY_COLUMNS}
-    return trips.withColumns({**rounded, "trip_distance_miles": round_hundredths(F.col("trip_distance"))})
+    return trips.withColumns(_rounded_amounts())
 
 
 def flag_coordinates(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -61,8 +55,18 @@ def select_enriched(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return trips.select(*ENRICHED_COLUMNS, *keep)
 
 
-def _number(name: str, is_text: bool) -> Column:
-    return parse_number(F.col(name)) if is_text else F.col(name).cast("double")
+@built_once
+def _readings(texts: frozenset[str], rules: TripRules) -> list[Column]:
+    """The trip columns in the types that the rules need. Those named in `texts` are parsed."""
+
+    def number(name: str) -> Column:
+        return parse_number(F.col(name)) if name in texts else F.col(name).cast("double")
+
+    return [
+        *(column for name in TIME_COLUMNS for column in _time_readings(name, name in texts, rules)),
+        *(number(name).alias(name) for name in DOUBLE_COLUMNS),
+        truncated_count(number("passenger_count")).alias("passenger_count"),
+    ]
 
 
 def _time_readings(name: str, is_text: bool, rules: TripRules) -> list[Column]:
@@ -80,19 +84,24 @@ def _time_readings(name: str, is_text: bool, rules: TripRules) -> list[Column]:
     ]
 
 
-def _add_time_features(trips: DataFrame, rules: TripRules) -> DataFrame:
+@built_once
+def _time_features(rules: TripRules) -> dict[str, Column]:
     pickup, dropoff = F.col("pickup_time_utc"), F.col("dropoff_time_utc")
-    return trips.withColumns(
-        {
-            "trip_id": trip_id(F.col("_pickup_text"), F.col("_dropoff_text"), rules.id_digits),
-            "pickup_time_local": format_time(to_local(pickup, rules.local_zone)),
-            "dropoff_time_local": format_time(to_local(dropoff, rules.local_zone)),
-            "trip_duration_minutes": trip_duration(F.col("_pickup_strict"), F.col("_dropoff_strict"), rules),
-            "pickup_hour": F.hour(pickup),
-            "pickup_day_of_week": F.dayofweek(pickup),
-            "season": season(F.col("_pickup_strict")),
-            "year": F.year(pickup),
-            "month": F.month(pickup),
-            "date": date_key(pickup),
-        }
-    )
+    return {
+        "trip_id": trip_id(F.col("_pickup_text"), F.col("_dropoff_text"), rules.id_digits),
+        "pickup_time_local": format_time(to_local(pickup, rules.local_zone)),
+        "dropoff_time_local": format_time(to_local(dropoff, rules.local_zone)),
+        "trip_duration_minutes": trip_duration(F.col("_pickup_strict"), F.col("_dropoff_strict"), rules),
+        "pickup_hour": F.hour(pickup),
+        "pickup_day_of_week": F.dayofweek(pickup),
+        "season": season(F.col("_pickup_strict")),
+        "year": F.year(pickup),
+        "month": F.month(pickup),
+        "date": date_key(pickup),
+    }
+
+
+@built_once
+def _rounded_amounts() -> dict[str, Column]:
+    money = {name: round_hundredths(F.col(name)) for name in MONEY_COLUMNS}
+    return {**money, "trip_distance_miles": round_hundredths(F.col("trip_distance"))}

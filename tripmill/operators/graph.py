@@ -5,11 +5,16 @@ the plan doubling. The state is then written to the shared scratch folder, which
 and survives the loss of executors. Each algorithm runs until it has converged.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.balance import task_count
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.scratch import materialize
+from tripmill.sources.tables import small_table
 
 _RESTART_NODE = -(2**63)
 
@@ -53,33 +58,31 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int =
     `cost` is the least sum of the edges' non-negative `cost`, and `hops` the fewest edges on a path
     of that cost. Each step follows only the edges out of nodes that the last step improved.
     """
-    node = F.col("node")
-    origins = materialize(origins.select(node).distinct(), "origins")
-    nodes = edges.select(F.col("target").alias("node")).union(origins).distinct()
+    node, stays = F.col("node"), F.col("move_hops") == 0
+    start = {"cost": F.lit(0).cast("long"), "hops": F.lit(0), "improved": F.lit(True)}
+    best = materialize(origins.select(node).withColumns(start), "paths")
+    nodes = edges.select(F.col("target").alias("node")).union(best.select(node)).distinct()
+    along_edges = edges.select("source", "target", F.col("cost").alias("move_cost"), F.lit(1).alias("move_hops"))
     # A free move from each node to itself carries its best path over to the next step.
-    moves = edges.select("source", "target", F.col("cost").alias("move_cost"), F.lit(1).alias("move_hops"))
-    moves = materialize(moves.union(nodes.select(node, node, F.lit(0), F.lit(0))), "moves")
-    stays = F.col("move_hops") == 0
-    node_count = moves.where(stays).count()
+    in_place = nodes.select(node, node, F.lit(0), F.lit(0))
     extended = F.struct(
         (F.col("cost") + F.col("move_cost")).alias("cost"),
         (F.col("hops") + F.col("move_hops")).alias("hops"),
         (~stays).alias("improved"),
     )
 
-    best = origins.select(
-        node, F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"), F.lit(True).alias("improved")
-    )
-    while not best.where("improved").isEmpty():
-        for _ in range(steps_per_query):
-            best = (
-                moves.join(broadcast_if_small(best, node_count), F.col("source") == node)
-                .where(stays | F.col("improved"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(extended).alias("path"))
-                .select(node, "path.*")
-            )
-        best = materialize(best, "paths")
+    with _held_by_target(along_edges.union(in_place)) as moves:
+        node_count = moves.where(stays).count()
+        while not best.where("improved").isEmpty():
+            for _ in range(steps_per_query):
+                best = (
+                    moves.join(broadcast_if_small(best, node_count), F.col("source") == node)
+                    .where(stays | F.col("improved"))
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.min(extended).alias("path"))
+                    .select(node, "path.*")
+                )
+            best = materialize(best, "paths")
     return best.drop("improved")
 
 
@@ -95,28 +98,37 @@ def page_rank(
     node_count = nodes.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_walk(edges, nodes, node_count, damping), "moves")
 
-    visits = moves.where(F.col("source") == _RESTART_NODE).select(
-        F.col("target").alias("node"), F.col("chance").alias("share")
-    )
-    change = float("inf")
-    while change >= tolerance:
-        before = visits.select("node", -F.col("share"))
-        for _ in range(steps_per_query):
-            visits = (
-                moves.join(broadcast_if_small(visits, node_count + 1), F.col("source") == F.col("node"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
-            )
-        visits = materialize(visits, "visits")
-        moved = visits.union(before).groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
-        change = moved.agg(F.sum("moved")).first()[0]
+    with _held_by_target(_walk(edges, nodes, node_count, damping)) as moves:
+        visits = small_table(edges.sparkSession, [(_RESTART_NODE, 1.0)], "node bigint, share double")
+        change = float("inf")
+        while change >= tolerance:
+            before = visits.select("node", -F.col("share"))
+            for _ in range(steps_per_query):
+                visits = (
+                    moves.join(broadcast_if_small(visits, node_count + 1), F.col("source") == F.col("node"))
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+                )
+            visits = materialize(visits, "visits")
+            moved = visits.union(before).groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
+            change = moved.agg(F.sum("moved")).first()[0]
 
     time_spent = visits.join(nodes, "node").select("node", (F.col("share") / F.col("leaves")).alias("time"))
     return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
 
 
+@contextmanager
+def _held_by_target(moves: DataFrame) -> Iterator[DataFrame]:
+    """The moves, cached and partitioned by target, so that no step has to shuffle what arrives there."""
+    stored = materialize(moves, "moves")
+    held = stored.repartition(task_count(moves.sparkSession, stored.count()), "target").persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _both_directions(links: DataFrame) -> DataFrame:
     backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     return links.select(F.inline(F.array(F.struct("source", "target"), backward)))
@@ -137,8 +149,9 @@ def _leaving_chances(edges: DataFrame, damping: float) -> DataFrame:
 def _walk(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The random walk as (`source`, `target`, `chance`).
 
-    Restarts pass through one extra node, so a step needs no global sum. Edges from a node to itself
-    would only slow convergence: they are left out, and the time spent on them is added at the end.
+    Restarts pass through one extra node, so a step needs no global sum. It holds back half of what it
+    has, which keeps the walk from swinging to and fro. Edges from a node to itself would only slow
+    convergence: they are left out, and the time spent on them is added at the end.
     """
     restart = F.lit(_RESTART_NODE)
     followed = (
@@ -153,6 +166,6 @@ def _walk(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -
     gives_up = F.when(F.isnull("outgoing"), 1.0).otherwise((1 - damping) / F.col("leaves"))
     return (
         followed.union(nodes.select("node", restart, gives_up))
-        .union(nodes.select(restart, "node", F.lit(damping / node_count)))
-        .union(edges.sparkSession.range(1, numPartitions=1).select(restart, restart, F.lit(1 - damping)))
+        .union(nodes.select(restart, "node", F.lit(0.5 / node_count)))
+        .union(edges.sparkSession.range(1, numPartitions=1).select(restart, restart, F.lit(0.5)))
     )

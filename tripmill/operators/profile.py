@@ -5,8 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.reuse import built_once
 from tripmill.functions.text import quoted_name
-from tripmill.sources.csv_lines import is_corrupt
+from tripmill.schema import CORRUPT_RECORD
 
 NAN_CHECKED_TYPES = ("double", "int")
 
@@ -29,17 +30,25 @@ def profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     one has `nans`.
     """
     kinds = dict(df.dtypes)
+    numeric = tuple(name for name in columns if kinds[name] in NAN_CHECKED_TYPES)
+    entries = _entries(tuple(columns), numeric, CORRUPT_RECORD in kinds)
+    return df.groupBy(*by).agg(entries.alias("entries")).select(*by, F.inline("entries"))
+
+
+@built_once
+def _entries(columns: tuple[str, ...], numeric: tuple[str, ...], marks_corrupt: bool) -> Column:
     counts = {
         ("*", "rows"): F.count("*"),
-        ("*", "corrupt"): F.count_if(is_corrupt(df)),
+        ("*", "corrupt"): F.count(CORRUPT_RECORD if marks_corrupt else F.lit(None)),
         **{(name, "nulls"): _nulls(name) for name in columns},
-        **{(name, "nans"): _nans(name) for name in columns if kinds[name] in NAN_CHECKED_TYPES},
+        **{(name, "nans"): _nans(name) for name in numeric},
     }
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(metric).alias("metric"), count.alias("value"))
-        for (name, metric), count in counts.items()
-    ]
-    return df.groupBy(*by).agg(F.array(*entries).alias("entries")).select(*by, F.inline("entries"))
+    return F.array(
+        *(
+            F.struct(F.lit(name).alias("column_name"), F.lit(metric).alias("metric"), count.alias("value"))
+            for (name, metric), count in counts.items()
+        )
+    )
 
 
 def _nulls(name: str) -> Column:

@@ -11,7 +11,7 @@ from tripmill.functions.numbers import finite_revenue
 from tripmill.parallel import map_jobs
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
 from tripmill.plans.monthly_load import attempt_load
-from tripmill.sources.csv_lines import CORRUPT_RECORD
+from tripmill.schema import CORRUPT_RECORD
 from tripmill.sources.files import FileInfo
 from tripmill.sources.lake import Lake
 from tripmill.sources.landing import LandedFiles, list_months

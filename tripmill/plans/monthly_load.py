@@ -15,8 +15,7 @@ from tripmill.operators.enrich import enrich_trips
 from tripmill.operators.profile import profile
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
 from tripmill.plans.rehome import with_rehomed_trips, without_rehomed_trips
-from tripmill.schema import TRIP_COLUMNS, MissingColumnsError
-from tripmill.sources.csv_lines import CORRUPT_RECORD
+from tripmill.schema import CORRUPT_RECORD, TRIP_COLUMNS, MissingColumnsError
 from tripmill.sources.files import FileInfo
 from tripmill.sources.journal import require_settled
 from tripmill.sources.lake import MONTH_FOLDER_PATTERN, Lake

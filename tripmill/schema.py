@@ -73,12 +73,15 @@ DOUBLE_COLUMNS = tuple(field.name for field in TRIP_SCHEMA if field.dataType ==
 ENRICHED_COLUMNS = tuple(ENRICHED_SCHEMA.names)
 PARTITION_COLUMNS = ("year", "month", "date")
 
+# The column in which a reader keeps the raw text of a malformed line.
+CORRUPT_RECORD = "corrupt_record"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks required columns. `missing` names every one of them."""
 
     def __init__(self, missing: Sequence[str], source: str = "the input"):
-        super().__init__(f"{source} lacks required columns: {', '.join(missing)}")
+        super().__init__(f"required columns are missing from {source}: {', '.join(missing)}")
         self.missing = list(missing)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.text import quoted_name
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS
+from tripmill.sources.lake import CSV_DIALECT
 from tripmill.sources.scratch import materialize
 from tripmill.sources.store import discover_schema, partition_sizes
 
@@ -58,13 +59,7 @@ def csv_relation(
     Columns are named by the header and are text unless `detect_types` is set. A file with another
     header fails the query instead of being misread. Without a `database` the name lasts for the session.
     """
-    options = {
-        "header": "true",
-        "sep": delimiter,
-        "escape": '"',
-        "enforceSchema": "false",
-        "inferSchema": str(detect_types),
-    }
+    options = {**CSV_DIALECT, "sep": delimiter, "enforceSchema": "false", "inferSchema": str(detect_types)}
     if database is None:
         spark.read.options(**options).csv(path).createOrReplaceTempView(quoted_name(name))
         return quoted_name(name)

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import truncated_count
+from tripmill.functions.reuse import built_once
 from tripmill.functions.text import is_filled, parse_number, parse_time, split_fields
 from tripmill.operators.fence import computed_once
-from tripmill.schema import TIME_COLUMNS, TRIP_COLUMNS
-
-CORRUPT_RECORD = "corrupt_record"
+from tripmill.schema import CORRUPT_RECORD, TIME_COLUMNS, TRIP_COLUMNS
 
 
 def missing_columns(header: Column) -> Column:
@@ -32,50 +31,57 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
     - `bad_columns`: for `bad_value`, the unreadable columns, joined by commas
     - `corrupt_record`: the raw line
     """
-    names = split_fields(F.col("header"))
-    layouts = files.select(
-        "*",
-        F.size(names).alias("_width"),
-        F.array(*(F.array_position(names, name).cast("int") - 1 for name in TRIP_COLUMNS)).alias("_places"),
-    )
-    split = layouts.join(lines.where(is_filled(F.col("line"))), file_key).withColumn(
-        "_fields", split_fields(F.col("line"))
-    )
-    texts = {name: f"_{name}_text" for name in TRIP_COLUMNS}
-    bound = {text: F.get("_fields", F.get("_places", place)) for place, text in enumerate(texts.values())}
-    fields = computed_once(split, {**bound, "_surplus": F.size("_fields") - F.col("_width")})
-    parsers = {name: parse_time if name in TIME_COLUMNS else parse_number for name in TRIP_COLUMNS}
-    values = computed_once(fields, {name: parsers[name](F.col(text)) for name, text in texts.items()})
-    unreadable = [F.when(F.isnull(name) & is_filled(F.col(text)), name) for name, text in texts.items()]
-    return (
-        values.withColumn("bad_columns", F.concat_ws(",", *unreadable))
-        .withColumn("reason", _reason(F.col("_surplus"), F.col("bad_columns") != ""))
-        .withColumns(
-            {
-                "passenger_count": truncated_count(F.col("passenger_count")),
-                "bad_columns": F.when(F.col("reason") == "bad_value", F.col("bad_columns")),
-                CORRUPT_RECORD: F.when(F.isnotnull("reason"), F.col("line")),
-            }
-        )
-        .drop("_width", "_places", "_fields", "_surplus", *texts.values())
-    )
-
-
-def _reason(surplus_fields: Column, has_bad_value: Column) -> Column:
-    return (
-        F.when((surplus_fields == 0) & ~has_bad_value, None)
-        .when(F.col("line") == F.col("header"), "repeated_header")
-        .when(surplus_fields < 0, "too_few_fields")
-        .when(surplus_fields > 0, "too_many_fields")
-        .otherwise("bad_value")
-    )
+    layouts = files.withColumn("_names", split_fields(F.col("header"))).withColumns(_layout()).drop("_names")
+    filled = layouts.join(lines.where(is_filled(F.col("line"))), file_key)
+    bound = computed_once(filled.withColumn("_fields", split_fields(F.col("line"))), _bound_fields())
+    rows = computed_once(bound, _values())
+    for step in _verdict_steps():
+        rows = rows.withColumns(step)
+    return rows.drop("_fields", *_layout(), *_bound_fields())
 
 
 def corrupt_records(rows: DataFrame) -> DataFrame:
     """The malformed rows. A table without a `corrupt_record` column has none."""
-    return rows.where(is_corrupt(rows))
+    return rows.where(F.isnotnull(CORRUPT_RECORD) if CORRUPT_RECORD in rows.columns else F.lit(False))
 
 
-def is_corrupt(rows: DataFrame) -> Column:
-    """The condition that a row of `rows` is malformed."""
-    return F.isnotnull(CORRUPT_RECORD) if CORRUPT_RECORD in rows.columns else F.lit(False)
+@built_once
+def _layout() -> dict[str, Column]:
+    """A header's number of fields, and the place of each trip column among them, -1 if it is absent."""
+    places = [F.array_position("_names", name).cast("int") - 1 for name in TRIP_COLUMNS]
+    return {"_width": F.size("_names"), "_places": F.array(*places)}
+
+
+@built_once
+def _bound_fields() -> dict[str, Column]:
+    texts = {f"_{name}": F.get("_fields", F.get("_places", number)) for number, name in enumerate(TRIP_COLUMNS)}
+    return {**texts, "_surplus": F.size("_fields") - F.col("_width")}
+
+
+@built_once
+def _values() -> dict[str, Column]:
+    parsers = {name: parse_time if name in TIME_COLUMNS else parse_number for name in TRIP_COLUMNS}
+    return {name: parse(F.col(f"_{name}")) for name, parse in parsers.items()}
+
+
+@built_once
+def _verdict_steps() -> list[dict[str, Column]]:
+    unreadable = [F.when(F.isnull(name) & is_filled(F.col(f"_{name}")), name) for name in TRIP_COLUMNS]
+    surplus, bad_columns = F.col("_surplus"), F.col("bad_columns")
+    reason = (
+        F.when((surplus == 0) & (bad_columns == ""), None)
+        .when(F.col("line") == F.col("header"), "repeated_header")
+        .when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+        .otherwise("bad_value")
+    )
+    return [
+        {"bad_columns": F.concat_ws(",", *unreadable)},
+        {"reason": reason},
+        {
+            # Only now, because a number that is too large for a count is still readable.
+            "passenger_count": truncated_count(F.col("passenger_count")),
+            "bad_columns": F.when(F.col("reason") == "bad_value", bad_columns),
+            CORRUPT_RECORD: F.when(F.isnotnull("reason"), F.col("line")),
+        },
+    ]

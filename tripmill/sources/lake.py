@@ -1,10 +1,13 @@
-"""The folders under a lake's root."""
+"""The folders under a lake's root, and the form of the files that land there."""
 
 from dataclasses import dataclass
 
 FLAT_FOLDER = "flat"
 MONTH_FOLDER_PATTERN = "[0-9]{4}/[0-9]{2}"
 
+# Landed CSV has a header and doubles its quotes. Spark's default for the last option would swallow NULs.
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class Lake:

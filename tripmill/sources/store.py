@@ -7,19 +7,17 @@ from typing import Literal
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.operators.balance import grouped_evenly
 from tripmill.operators.enrich import enrich_trips
-from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS, require_columns
+from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS, extend, require_columns
 from tripmill.sources.files import FileSystem, literal_path
 from tripmill.sources.tables import small_table
 
 PARTITION_SCHEMA = StructType([ENRICHED_SCHEMA[name] for name in PARTITION_COLUMNS])
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def enrich_by_day(trips: DataFrame, rules: TripRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """`enrich_trips` with each day's rows brought together, so that writing gives few, large files.
@@ -106,9 +104,10 @@ def discover_schema(spark: SparkSession, path: str) -> StructType | None:
 
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The number of `files` and `bytes` in each partition, from a listing taken now. No file is opened."""
-    schema = StructType([*StructType.fromDDL(_FILE_LISTING).fields, *PARTITION_SCHEMA.fields])
+    listing = small_table(spark, [], extend(PARTITION_SCHEMA, length=LongType()))
     if FileSystem(spark, path).exists(path):
-        listing = spark.read.format("binaryFile").schema(schema).load(literal_path(path))
-    else:
-        listing = small_table(spark, [], schema)
-    return listing.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        found = spark.read.format("binaryFile").load(literal_path(path))
+        if "date" in found.columns:
+            listing = found
+    partition = [F.col(field.name).cast(field.dataType).alias(field.name) for field in PARTITION_SCHEMA]
+    return listing.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))

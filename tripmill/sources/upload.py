@@ -9,7 +9,7 @@ from tripmill.functions.text import quoted_name
 from tripmill.functions.times import format_time
 from tripmill.parallel import map_jobs
 from tripmill.schema import TRIP_COLUMNS, require_columns
-from tripmill.sources.lake import FLAT_FOLDER, MONTH_FOLDER_PATTERN, Lake
+from tripmill.sources.lake import CSV_DIALECT, FLAT_FOLDER, MONTH_FOLDER_PATTERN, Lake
 from tripmill.sources.scratch import scratch_folder
 
 
@@ -31,12 +31,10 @@ def write_csv(
             column = F.when(has_break, F.translate(column, "\r\n", line_break * 2)).otherwise(column)
         return column.alias(name)
 
-    df.select(*(spelled(name, kind) for name, kind in df.dtypes)).write.csv(
+    df.select(*(spelled(name, kind) for name, kind in df.dtypes)).write.options(**CSV_DIALECT).csv(
         path,
         mode="append" if append else "overwrite",
-        header=True,
         sep=delimiter,
-        escape='"',
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
