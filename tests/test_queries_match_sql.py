@@ -18,6 +18,7 @@ from tripmill.sources import queries as sources
 
 STATEMENTS = {
     operators.enrich_trips: operators_sql.ENRICHED_TRIPS,
+    operators.enrich_trip_texts: operators_sql.ENRICHED_TEXT_TRIPS,
     operators.daily_revenue: operators_sql.DAILY_REVENUE,
     operators.stage_trips: operators_sql.STAGED_TRIPS,
     operators.text_time_rules: operators_sql.TEXT_TIME_RULES,
@@ -32,6 +33,7 @@ STATEMENTS = {
     plans.publish_processed_trips: plans_sql.PARTITION_SUMMARY,
     plans.run_adhoc_sql: plans_sql.ROWS_IN_EACH_LAYER,
     audits.quality_report: audits_sql.QUALITY_REPORT,
+    audits.row_counts: audits_sql.ROW_COUNTS,
     audits.check_required_columns: audits_sql.REQUIRED_COLUMN_CHECK,
     audits.quarantine_corrupt_lines: audits_sql.CORRUPT_LINES,
     audits.infer_landing_schema: audits_sql.DETECTED_TYPES,

@@ -41,7 +41,14 @@ def test_no_report_runs_python_per_row_or_joins_all_pairs(spark, small_tables, n
 
 
 @pytest.mark.parametrize(
-    "query", [operators.enrich_trips, operators.stage_trips, sources.read_landing_files, models.trip_anomaly_scores]
+    "query",
+    [
+        operators.enrich_trips,
+        operators.enrich_trip_texts,
+        operators.stage_trips,
+        sources.read_landing_files,
+        models.trip_anomaly_scores,
+    ],
 )
 def test_per_row_work_has_no_shuffle_and_is_compiled(spark, small_tables, capsys, query):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):

@@ -57,7 +57,7 @@ def test_each_landed_file_is_ingested_once(spark, lake):
     land_file(lake, "2024/01/b [1].csv", line(header=backward), header=backward)
     land_file(lake, "2024/01/short.csv", line(), header=HEADER.removesuffix(",tip_amount,total_amount"))
     land_file(lake, "flat/for the mart.csv", line())
-    assert ingest(spark, lake, max_files_per_batch=2) == ["2024-01-15", "2024-01-15", "2031-05-05", None]
+    assert ingest(spark, lake, max_bytes_per_batch=800) == ["2024-01-15", "2024-01-15", "2031-05-05", None]
     files = data_files(lake.processed)
     ingest(spark, lake)
     assert data_files(lake.processed) == files

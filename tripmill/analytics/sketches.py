@@ -22,6 +22,8 @@ ROUTE_WINDOW_DAYS = 28
 # With this many counters a route's count is off by less than 0.025% of all trips.
 TRACKED_ROUTES = 12_000
 FREQUENT_SHARE = 0.0015
+
+_TASKS_PER_CORE = 4
 _MERGE_GROUPS = 512
 _ROUTE_PART_BITS = 16
 
@@ -31,7 +33,6 @@ def approx_column_cardinality(trips: DataFrame) -> DataFrame:
     # The hash gives one value for every NaN, and the same for 0 and -0.
     summaries = [
         F.struct(
-            F.lit(name).alias("column_name"),
             F.count(name).alias("filled"),
             F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), HLL_REGISTER_BITS).alias("sketch"),
         ).alias(name)
@@ -45,7 +46,7 @@ def approx_column_cardinality(trips: DataFrame) -> DataFrame:
         )
         for name in TRIP_COLUMNS
     ]
-    by_month = trips.groupBy("folder").agg(*summaries)
+    by_month = _in_few_tasks(trips).groupBy("folder").agg(*summaries)
     return with_subtotals(by_month, [["folder"]], {"columns": F.array(*estimates)}).select(
         "folder", F.inline("columns")
     )
@@ -68,7 +69,7 @@ def approx_monthly_percentiles(trips: DataFrame, rules: TripRules = DEFAULT_RULE
         for name, value in measures.items()
     ]
     return (
-        trips.where(F.isnotnull("pickup_datetime"))
+        _in_few_tasks(trips.where(F.isnotnull("pickup_datetime")))
         .groupBy(month_number(F.col("pickup_datetime")).alias("number"))
         .agg(F.array(*summaries).alias("summaries"))
         .select(*year_month(F.col("number")), F.inline("summaries"))
@@ -146,3 +147,8 @@ def approx_frequent_routes(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -
         .where(F.col("count") >= FREQUENT_SHARE * F.col("all_trips"))
         .select(*unpacked, F.col("count").alias("approx_trips"), "all_trips")
     )
+
+
+def _in_few_tasks(trips: DataFrame) -> DataFrame:
+    """One task merges all of a month's sketches, so their number follows the cores and not the data."""
+    return trips.coalesce(_TASKS_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism)

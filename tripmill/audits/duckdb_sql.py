@@ -16,6 +16,10 @@ QUALITY_REPORT = f"WITH parsed AS MATERIALIZED ({CURRENT_LINES}) " + " UNION ALL
     for name, metric, holds in _METRICS
 )
 
+ROW_COUNTS = f"""
+SELECT count(*) AS input_rows, count(corrupt_record) AS corrupt_rows, count(*) AS output_rows FROM ({CURRENT_LINES})
+"""
+
 REQUIRED_COLUMN_CHECK = f"""
 SELECT file_id, folder, file_name,
        coalesce(array_to_string(missing, ','), '') AS missing_columns,

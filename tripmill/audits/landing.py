@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, is_filled, parse_time, split_fields
+from tripmill.operators.joins import pruned_join
 from tripmill.operators.profile import profile
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.archive import current_files, current_rows
@@ -19,7 +20,10 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 
 
 def check_required_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """For every version of every file: the required columns it lacks, its extra ones and its lines."""
+    """For every version of every file: the required columns it lacks, its extra ones and its lines.
+
+    The same check guards the loads, as `LandedFiles.require_columns` and `schema.require_columns`.
+    """
     missing = missing_columns(F.col("header"))
     extra = F.filter(split_fields(F.col("header")), lambda name: ~name.isin(*TRIP_COLUMNS))
     line_counts = lines.where(is_filled(F.col("line"))).groupBy("file_id").count()
@@ -127,7 +131,7 @@ def file_version_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("file_id").alias("change"), F.inline(F.array(role("file_id", True), role("next_file_id", False)))
     )
     tallies = (
-        lines.join(roles, "file_id")
+        pruned_join(lines, roles, "file_id")
         .groupBy("change", "line")
         .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
         .groupBy(F.col("change").alias("file_id"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.audits import casts, completeness, duplicates, landing, plausibility
+from tripmill.operators import enrich, profile
+from tripmill.sources.archive import read_landing_files
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.tables import read_archive, read_trip_texts, read_trips
 
@@ -12,6 +14,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.quality_report(*read_archive(spark, data_dir))
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all current files, the corrupt ones, and the rows that enriching them gives."""
+    rows = read_landing_files(*read_archive(spark, data_dir))
+    return profile.row_counts(rows, enrich.enrich_trips(rows))
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns that each landed file lacks, and the lines at stake."""
     return landing.check_required_columns(*read_archive(spark, data_dir))

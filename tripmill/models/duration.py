@@ -67,7 +67,7 @@ def fit_duration_model(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Pi
     stages = [
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
         VectorAssembler(inputCols=names, outputCol="features"),
-        LinearRegression(labelCol="log_minutes", weightCol="weight", solver="normal"),
+        LinearRegression(labelCol="log_minutes", weightCol="weight", solver="normal", regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(materialize(summary, "durations"))
 

@@ -26,6 +26,21 @@ ENRICHED_VALUES = f"""
 
 ENRICHED_TRIPS = f"SELECT {ENRICHED_VALUES} FROM trips"
 
+ENRICHED_TEXT_TRIPS = f"""
+WITH typed AS (
+    SELECT {", ".join(f"{sql.reading(name, 'given.' + name)} AS {name}" for name in sql.COLUMNS)},
+           given.pickup_datetime || '_' || given.dropoff_datetime AS written_times,
+           {sql.strict_time("given.pickup_datetime")} IS NOT NULL AS full_pickup,
+           {sql.strict_time("given.dropoff_datetime")} IS NOT NULL AS full_dropoff
+    FROM trip_texts given
+)
+SELECT * EXCLUDE (written_times, full_pickup, full_dropoff) REPLACE (
+    'trip_' || left(md5(written_times), 8) AS trip_id, {sql.cut("passenger_count")} AS passenger_count,
+    CASE WHEN full_pickup AND full_dropoff THEN trip_duration_minutes END AS trip_duration_minutes,
+    CASE WHEN full_pickup THEN season END AS season)
+FROM (SELECT {ENRICHED_VALUES}, written_times, full_pickup, full_dropoff FROM typed)
+"""
+
 MART_VALUES = """
     pickup_datetime::DATE AS pickup_day, count(*) AS total_trips, sum(total_amount) AS total_revenue,
     avg(trip_distance) AS avg_distance, avg(passenger_count) AS avg_passengers

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PUSHED_KEYS = 1_000
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
@@ -20,6 +21,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def pruned_join(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """An inner join that, if `small` has few keys, also lets the scan of `large` skip all the others."""
+    keys = [row[0] for row in small.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+    return (large.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else large).join(small, key)
+
+
 def with_fingerprint_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose 64-bit `fingerprint` occurs in `wanted`. One value may hold any share of them.
 

@@ -12,6 +12,16 @@ from tripmill.schema import CORRUPT_RECORD
 NAN_CHECKED_TYPES = ("double", "int")
 
 
+def row_counts(raw: DataFrame, enriched: DataFrame) -> DataFrame:
+    """One row with `input_rows`, `corrupt_rows` and `output_rows`, which shows whether a step lost any."""
+    read = raw.select(F.lit(True).alias("is_input"), _corrupt_text(CORRUPT_RECORD in raw.columns).alias("corrupt"))
+    return read.union(enriched.select(F.lit(False), F.lit(None))).agg(
+        F.count_if("is_input").alias("input_rows"),
+        F.count("corrupt").alias("corrupt_rows"),
+        F.count_if(~F.col("is_input")).alias("output_rows"),
+    )
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row with the number of nulls in every column, under the column's own name."""
     return df.agg(*(_nulls(name).alias(name) for name in df.columns))
@@ -39,7 +49,7 @@ def profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
 def _entries(columns: tuple[str, ...], numeric: tuple[str, ...], marks_corrupt: bool) -> Column:
     counts = {
         ("*", "rows"): F.count("*"),
-        ("*", "corrupt"): F.count(CORRUPT_RECORD if marks_corrupt else F.lit(None)),
+        ("*", "corrupt"): F.count(_corrupt_text(marks_corrupt)),
         **{(name, "nulls"): _nulls(name) for name in columns},
         **{(name, "nans"): _nans(name) for name in numeric},
     }
@@ -51,6 +61,10 @@ def _entries(columns: tuple[str, ...], numeric: tuple[str, ...], marks_corrupt:
     )
 
 
+def _corrupt_text(marks_corrupt: bool) -> Column:
+    return F.col(CORRUPT_RECORD) if marks_corrupt else F.lit(None)
+
+
 def _nulls(name: str) -> Column:
     return F.count_if(F.isnull(quoted_name(name)))
 

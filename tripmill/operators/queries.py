@@ -13,6 +13,11 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_trips(read_trips(spark, data_dir))
 
 
+def enrich_trip_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text trips enriched as they are, with no staging step; unreadable values become null."""
+    return enrich.enrich_trips(read_trip_texts(spark, data_dir))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, mean distance and mean passengers of each pickup day."""
     return mart.daily_revenue(read_trips(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.text import quoted_name
-from tripmill.plans.revenue_mart import MART_TABLE, publish_staging_view
+from tripmill.plans.revenue_mart import MART_TABLE, RAW_TABLE, notice_new_files, publish_staging_view
 from tripmill.sources.catalog import create_database, qualified, query_sql, register_dataset, table_folder
 from tripmill.sources.files import FileSystem
 from tripmill.sources.lake import Lake
@@ -31,6 +31,8 @@ def run_adhoc_sql(
     spark: SparkSession, database: str, text: str, args: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Run a user's SQL, in which the relations of `database` go by their bare names."""
+    if spark.catalog.tableExists(qualified(database, RAW_TABLE)):
+        notice_new_files(spark, database)
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(quoted_name(database))
     try:

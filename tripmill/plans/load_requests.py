@@ -12,19 +12,16 @@ from tripmill.sources.lake import Lake
 from tripmill.sources.landing import list_months
 from tripmill.sources.tables import small_table
 
-# The month that an event stands for if it names none, as the daily schedule's events do.
-DEFAULT_YEAR = "2024"
-DEFAULT_MONTH = "01"
+# The year and month that an event stands for if it names none, as the daily schedule's events do.
+DEFAULT_PERIOD = ("2024", "01")
 
 
-def resolve_requests(
-    requests: DataFrame, default_year: str = DEFAULT_YEAR, default_month: str = DEFAULT_MONTH
-) -> DataFrame:
+def resolve_requests(requests: DataFrame, default_period: tuple[str, str] = DEFAULT_PERIOD) -> DataFrame:
     """Each `request_id` once, with the landing `folder` its JSON `payload` asks for.
 
     The folder is null unless the payload is an object whose `year` and `month` are strings or absent.
     """
-    payload = F.col("payload")
+    payload, (default_year, default_month) = F.col("payload"), default_period
     event = F.from_json(
         payload,
         "year variant, month variant, _malformed string",
@@ -41,7 +38,12 @@ def resolve_requests(
 
 
 def serve_load_requests(
-    requests: DataFrame, root: str, database: str, prefix: str = "", rules: TripRules = DEFAULT_RULES
+    requests: DataFrame,
+    root: str,
+    database: str,
+    prefix: str = "",
+    default_period: tuple[str, str] = DEFAULT_PERIOD,
+    rules: TripRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load each requested month once, register the store, and give the outcome of every request.
 
@@ -50,7 +52,7 @@ def serve_load_requests(
     becomes part of a path.
     """
     spark = requests.sparkSession
-    resolved = resolve_requests(requests)
+    resolved = resolve_requests(requests, default_period)
     landed = list_months(spark, root)
     requested = resolved.where(F.col("folder").isin(list(landed))).select("folder").distinct()
     reports = map_jobs(

@@ -39,6 +39,11 @@ def publish_staging_view(spark: SparkSession, landing_path: str, database: str,
     return materialize_view(spark, staging_query(raw_table, strict), database, STAGING_VIEW)
 
 
+def notice_new_files(spark: SparkSession, database: str) -> None:
+    """Have the staging view show the files that have landed since this session last listed them."""
+    spark.catalog.refreshTable(qualified(database, RAW_TABLE))
+
+
 def read_mart(spark: SparkSession, database: str) -> DataFrame:
     """The stored mart by day, with the trips that have no pickup last."""
     return query_sql(spark, f"SELECT * FROM {qualified(database, MART_TABLE)} ORDER BY pickup_day NULLS LAST")
@@ -49,7 +54,7 @@ def stale_mart_days(spark: SparkSession, database: str) -> DataFrame:
 
     `status` is `missing` if the mart lacks the day, and `stale` otherwise.
     """
-    spark.catalog.refreshTable(qualified(database, RAW_TABLE))
+    notice_new_files(spark, database)
     stored = spark.table(qualified(database, MART_TABLE)).select("pickup_day", "total_trips")
     landed = spark.table(qualified(database, STAGING_VIEW)).groupBy(pickup_day()).count()
     return (

@@ -6,7 +6,8 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from tripmill.functions.times import date_key, pickup_day
 from tripmill.schema import ENRICHED_SCHEMA, MONEY_COLUMNS, TRIP_COLUMNS, extend, require_columns
-from tripmill.sources.journal import require_settled
+from tripmill.sources.files import FileSystem
+from tripmill.sources.journal import Journal
 from tripmill.sources.store import enrich_by_day, on_dates, read_store, write_partitioned
 
 # Enrichment rounds these, so the store also keeps them as delivered in order to tell trips apart.
@@ -22,11 +23,14 @@ def merge_new_trips(delivery: DataFrame, path: str) -> None:
 
     Rows are the same trip when all eleven values are equal, nulls and NaNs included; the trip id
     plays no part. Only the delivery's own days are read, and new trips are appended as new files.
-    A replay therefore adds nothing, and a rerun after a stop adds just what is still missing.
+    A replay therefore adds nothing. Stored trips never change, so deliveries should be merged in the
+    order of their arrival for `first_landed_at` to be the earliest.
     """
     spark = delivery.sparkSession
     arrived = require_columns(delivery, [*TRIP_COLUMNS, "landed_at"]).select(*TRIP_COLUMNS, "landed_at")
-    require_settled(spark, path)
+    # A plain append would also commit whatever a killed earlier one has left in its temporary folder.
+    journal = Journal(spark, path, "merge", lambda folder: FileSystem(spark, path).merge_into(folder, path))
+    journal.resume()
 
     days = arrived.select(pickup_day()).distinct().select(date_key(F.col("pickup_day")))
     held = (
@@ -45,8 +49,9 @@ def merge_new_trips(delivery: DataFrame, path: str) -> None:
     )
     try:
         unrounded = new_trips.withColumns({copy: F.col(name) for name, copy in _UNROUNDED.items()})
-        enriched = enrich_by_day(unrounded, keep=["first_landed_at", *_UNROUNDED.values()])
-        write_partitioned(enriched, path, replace="nothing")
+        if not new_trips.isEmpty():
+            enriched = enrich_by_day(unrounded, keep=["first_landed_at", *_UNROUNDED.values()])
+            journal.run(lambda folder: write_partitioned(enriched, folder))
     finally:
         new_trips.unpersist()
 

@@ -17,7 +17,8 @@ from tripmill.streaming.runner import catch_up
 
 logger = logging.getLogger(__name__)
 
-MAX_FILES_PER_BATCH = 10_000
+# A batch is cached while it is worked on. A single file that is larger makes a batch of its own.
+MAX_BYTES_PER_BATCH = 512 << 30
 
 _REFUSED = "_reports/refused"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -28,7 +29,7 @@ def ingest_new_files(
     root: str,
     output: str,
     checkpoint: str,
-    max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     rules: TripRules = DEFAULT_RULES,
 ) -> None:
     """Enrich the monthly CSV files that have landed since the last run, and append them to `output`.
@@ -43,7 +44,7 @@ def ingest_new_files(
     # Files differ in their columns, so they stream as lines and get the trip schema by their headers.
     lines = (
         spark.readStream.schema("line string")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
         # By default a file is ignored if it is a week older than the newest, as a restored one may be.
         .option("maxFileAge", "36500d")
         .text(lake.landing)
@@ -72,13 +73,13 @@ def read_refused_files(spark: SparkSession, output: str) -> DataFrame:
 
 def _prepare(lines: DataFrame, folder: str, rules: TripRules) -> None:
     """Write a batch's enriched trips, and the list of its refused files, to `folder`."""
+    # One row per file, like the listing that the stream itself holds.
     first_lines = (
         lines.where(F.col("file_block_start") == 0)
         .groupBy("path")
         .agg(F.min("place"), F.min_by("line", "place"))
         .collect()
     )
-    # One row per file, and the batch's files are limited.
     headers = small_table(lines.sparkSession, first_lines, "path string, header_place bigint, header string")
     headers = headers.withColumn("missing_columns", missing_columns(F.col("header")))
     is_complete = F.size("missing_columns") == 0
