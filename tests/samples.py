@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.schema import DELIVERY_SCHEMA, TRIP_COLUMNS
 from tripmill.sources.lake import Lake
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 HEADER = ",".join(TRIP_COLUMNS)
 

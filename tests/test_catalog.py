@@ -130,7 +130,8 @@ def test_the_mart_refuses_files_that_it_would_misread(spark, lake, database):
 def test_the_view_shows_new_files_and_the_mart_only_after_a_rebuild(spark, lake, database):
     build_revenue_mart(trips_table(spark, map(trip, ["2024-01-01", "2024-01-02", None])), lake.flat, database)
     land_csv(trips_table(spark, map(trip, ["2024-01-03", None])), lake.root, append=True)
-    assert_same_rows(stale_mart_days(spark, database), [(at("2024-01-03").date(), 0, 1, "missing"), (None, 1, 2, "stale")])
+    behind = [(at("2024-01-03").date(), 0, 1, "missing"), (None, 1, 2, "stale")]
+    assert_same_rows(stale_mart_days(spark, database), behind)
     build_marts(spark, lake.flat, database)
     assert stale_mart_days(spark, database).isEmpty()
 

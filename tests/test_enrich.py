@@ -14,7 +14,7 @@ from tripmill.operators.profile import nan_counts, null_counts, profile
 from tripmill.operators.staging import stage_trips
 from tripmill.schema import ENRICHED_SCHEMA, TRIP_COLUMNS, MissingColumnsError
 from tripmill.sources.csv_lines import corrupt_records
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 
 def as_text(spark, **texts: str):

@@ -34,8 +34,11 @@ def test_malformed_lines_keep_their_text_and_their_readable_values(spark, lake):
     assert column(rows, "fare_amount") == [14.0] * 4 + [None] * 2
 
 
-def test_line_ends_byte_order_marks_and_compression(spark, lake):
+@pytest.mark.parametrize("max_fetched_headers", [0, 100])
+def test_line_ends_byte_order_marks_and_compression(spark, lake, monkeypatch, max_fetched_headers):
+    monkeypatch.setattr(landing, "MAX_FETCHED_HEADERS", max_fetched_headers)
     folder = land_file(lake, "2024/01/only a header.csv").parent
+    (folder / "placeholder.csv").touch()
     (folder / "windows.csv").write_bytes(f"{HEADER}\r\n{line()}\r\n".encode("utf-8-sig"))
     (folder / "unfinished.csv").write_text(f"{HEADER}\n{line()} ")
     (folder / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line()}\n".encode()))

@@ -20,7 +20,7 @@ from tripmill.models.duration import duration_model, fit_duration_model, predict
 from tripmill.models.forecast import demand_forecast
 from tripmill.models.tariff import fare_model
 from tripmill.models.tips import tip_model
-from tripmill.sources.tables import read_trips
+from tripmill.tables import read_trips
 
 PLAUSIBLE = f"FROM trips WHERE {sql.BOTH_IN_BOX} AND {sql.IS_TIMED}"
 
@@ -131,7 +131,8 @@ def test_scored_trips_do_not_shape_their_tip_probabilities(spark, small_tables):
 
 
 def test_the_forecast_stands_beside_the_actual_and_last_weeks_counts(spark, data_dir):
-    counts = dict(rows_of(run_sql(data_dir, "SELECT date_trunc('hour', pickup_datetime), count(*) FROM trips GROUP BY 1")))
+    hourly = "SELECT date_trunc('hour', pickup_datetime), count(*) FROM trips GROUP BY 1"
+    counts = dict(rows_of(run_sql(data_dir, hourly)))
     hours = [(at("2024-12-01") + timedelta(hours=n), at("2024-11-24") + timedelta(hours=n % 168)) for n in range(744)]
     forecast = queries.demand_forecast(spark, data_dir)
     expected = [(hour, counts.get(hour, 0), counts.get(last_week, 0)) for hour, last_week in hours]
@@ -152,10 +153,17 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, request,
 def test_a_spike_and_an_outage_do_not_move_the_forecast(spark):
     per_day = {at("2024-11-30 08:00") - timedelta(days=back): 4 for back in range(70)}
     per_day |= {at("2024-11-27 08:00"): 400, at("2024-11-25 08:00"): 0, at("2024-11-19 08:00"): 1}
-    forecast = demand_forecast(trips_table(spark, [trip(hour) for hour, trips in per_day.items() for _ in range(trips)]))
+    history = [trip(hour) for hour, trips in per_day.items() for _ in range(trips)]
+    forecast = demand_forecast(trips_table(spark, history), zone="UTC")
     assert column(forecast, "forecast_trips") == pytest.approx([0] * (744 - 31) + [4] * 31)
 
 
+def test_the_forecast_keeps_to_local_clocks(spark):
+    summer = [trip(at("2024-10-01 12:00") - timedelta(days=back)) for back in range(70)]
+    busy = demand_forecast(trips_table(spark, summer)).where("forecast_trips > 0")
+    assert [start.hour for start in column(busy, "hour_start")] == [13] * 31
+
+
 def test_planted_anomalies_score_highest_and_are_explained(spark):
     rng = random.Random(2)
 

@@ -14,7 +14,7 @@ from tripmill.plans.monthly_load import load_month
 from tripmill.schema import MissingColumnsError
 from tripmill.sources.side import read_side
 from tripmill.sources.store import read_store
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 WITHOUT_TIP = HEADER.replace("tip_amount", "tip")
 

@@ -11,9 +11,9 @@ import pytest
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tripmill.analytics import queries
 from tripmill.analytics.duckdb_sql import DENSE_CELLS, ROUTE_TRAVEL_TIMES, TRIPS_BY_ROUTE
-from tripmill.operators import joins
-from tripmill.operators.graph import connected_components, page_rank, shortest_paths
-from tripmill.sources.tables import small_table
+from tripmill.toolkit import joins
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.graph import connected_components, page_rank, shortest_paths
 
 
 def flood_fill(edges: list[tuple]) -> dict:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import column, data_files, settings, trip, trips_table
-from tripmill.operators import balance
 from tripmill.operators.enrich import enrich_trips
-from tripmill.operators.quantiles import at_fraction, exact_quantiles, upper_middle
-from tripmill.operators.ranking import row_numbers, running_totals
 from tripmill.plans import queries, sampling
 from tripmill.plans.export import export_by_pickup, read_export
 from tripmill.plans.sampling import draw_by_day, sample_trips_by_day
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.tables import read_trips, small_table
+from tripmill.tables import read_trips
+from tripmill.toolkit import balance
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.quantiles import at_fraction, exact_quantiles, upper_middle
+from tripmill.toolkit.ranking import row_numbers, running_totals
 
 
 @pytest.fixture(autouse=True)

@@ -13,8 +13,8 @@ from tripmill.functions.numbers import round_hundredths
 from tripmill.functions.text import parse_number, split_fields
 from tripmill.functions.times import time_literal, trip_duration
 from tripmill.sources.catalog import csv_relation
-from tripmill.sources.tables import small_table
 from tripmill.sources.upload import write_csv
+from tripmill.toolkit.frames import small_table
 
 few_large_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 

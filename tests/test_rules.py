@@ -22,7 +22,7 @@ from tripmill.functions.times import (
     whole_seconds,
 )
 from tripmill.functions.validity import in_bounds, valid_amount, valid_fare
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 NEW_YORK = "America/New_York"
 

@@ -14,13 +14,13 @@ from tripmill.analytics import queries as analytics
 from tripmill.audits import queries as audits
 from tripmill.cli import REPORTS
 from tripmill.models import queries as models
-from tripmill.operators import balance
 from tripmill.operators import queries as operators
-from tripmill.operators.joins import with_fingerprint_in
-from tripmill.plans.export import export_by_pickup
+from tripmill.plans.export import export_by_pickup, order_by_pickup
 from tripmill.sources import queries as sources
-from tripmill.sources.scratch import materialize, shared_folder
 from tripmill.sources.store import enrich_by_day, write_partitioned
+from tripmill.toolkit import balance
+from tripmill.toolkit.joins import with_fingerprint_in
+from tripmill.toolkit.scratch import materialize, shared_folder
 
 # The longest method, in bytes, that the JVM compiles.
 JIT_LIMIT = 8000
@@ -94,6 +94,15 @@ def test_one_pickup_time_is_exported_by_many_tasks(one_third_copies, lake):
     assert max(pq.ParquetFile(path).metadata.num_rows for path in data_files(lake.root)) <= 350
 
 
+@pytest.mark.parametrize("shuffle", [enrich_by_day, order_by_pickup])
+def test_lost_shuffle_output_is_rebuilt_with_every_row_in_the_same_task(spark, one_third_copies, shuffle):
+    rows = shuffle(one_third_copies).select("trip_id", F.spark_partition_id())
+    before = Counter(rows.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(rows.collect()) == before
+
+
 def test_a_hot_fingerprint_is_split_in_the_join(spark):
     rows = spark.range(300_000, numPartitions=16).select("id", F.greatest("id", F.lit(100_000)).alias("fingerprint"))
     as_if_large = {

@@ -17,10 +17,10 @@ from tripmill.plans.mart_merge import merge_daily_revenue, read_merged_mart
 from tripmill.plans.monthly_load import load_month
 from tripmill.plans.rehome import rehome_stray_trips, rehoming_report
 from tripmill.plans.trip_merge import merge_new_trips, read_merged_trips
-from tripmill.sources.files import FileSystem
-from tripmill.sources.journal import UnfinishedChangeError
 from tripmill.sources.side import read_side
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
+from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.journal import UnfinishedChangeError
 
 
 def test_merged_batches_equal_the_mart_of_all_trips(spark, lake):

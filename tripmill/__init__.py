@@ -1,3 +1 @@
 """Load, audit and analyse taxi trip records on Apache Spark."""
-
-__version__ = "0.1.0"

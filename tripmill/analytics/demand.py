@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.geo import CELL_COLUMNS, cell
 from tripmill.functions.numbers import finite_revenue, is_finite
-from tripmill.functions.times import (
-    HOURS_PER_WEEK,
-    SECONDS_PER_DAY,
-    SECONDS_PER_HOUR,
-    second_of_day,
-    trip_seconds,
-)
+from tripmill.functions.times import HOURS_PER_WEEK, SECONDS_PER_DAY, SECONDS_PER_HOUR, second_of_day, trip_seconds
 from tripmill.functions.validity import End, end_in_city, valid_seconds
-from tripmill.operators.quantiles import exact_quantiles, histogram_quantiles, lower_middle, upper_middle
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.quantiles import exact_quantiles, histogram_quantiles, lower_middle, upper_middle
+from tripmill.toolkit.scratch import materialize
 
 
 def hour_weekday_profile(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.analytics import demand, revenue, routes, sketches
-from tripmill.sources.scratch import scratch_folder
-from tripmill.sources.tables import read_trips
+from tripmill.tables import read_trips
+from tripmill.toolkit.scratch import scratch_folder
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tripmill.functions.times import (
     year_month,
 )
 from tripmill.functions.validity import valid_amount, valid_seconds
-from tripmill.operators.subtotals import with_subtotals
+from tripmill.toolkit.subtotals import with_subtotals
 
 TRAILING_DAYS = (7, 28)
 

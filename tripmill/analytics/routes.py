@@ -7,9 +7,9 @@ from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.geo import CELL_COLUMNS, ROUTE_COLUMNS, cell, pack_cell, route, unpack_cell
 from tripmill.functions.times import trip_seconds
 from tripmill.functions.validity import end_in_city, valid_amount, valid_coordinates, valid_seconds
-from tripmill.operators.graph import connected_components, page_rank, shortest_paths
-from tripmill.operators.quantiles import at_fraction, histogram_quantiles
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.graph import connected_components, page_rank, shortest_paths
+from tripmill.toolkit.quantiles import at_fraction, histogram_quantiles
+from tripmill.toolkit.scratch import materialize
 
 FINE_CELLS_PER_DEGREE = 500
 # A fine cell is dense if it has one in this many pickups, so there are at most this many dense cells.

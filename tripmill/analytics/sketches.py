@@ -8,9 +8,9 @@ from tripmill.functions.geo import ROUTE_COLUMNS, route
 from tripmill.functions.numbers import finite
 from tripmill.functions.times import month_number, pickup_day, trip_seconds, year_month
 from tripmill.functions.validity import valid_amount, valid_coordinates, valid_seconds
-from tripmill.operators.subtotals import with_subtotals
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.files import literal_path
+from tripmill.toolkit.files import literal_path
+from tripmill.toolkit.subtotals import with_subtotals
 
 # 2^15 HyperLogLog registers: 16 KB per sketch and a standard error under 0.6%.
 HLL_REGISTER_BITS = 15

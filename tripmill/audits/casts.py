@@ -8,7 +8,7 @@ from tripmill.functions.text import is_filled, parse_number
 from tripmill.functions.times import pickup_day
 from tripmill.operators.staging import staged_value
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 
 def staging_cast_failures(raw: DataFrame) -> DataFrame:

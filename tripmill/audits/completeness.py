@@ -11,8 +11,8 @@ from tripmill.functions.times import (
     landing_month,
     pickup_day,
 )
-from tripmill.operators.quantiles import at_fraction, exact_quantiles
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.quantiles import at_fraction, exact_quantiles
+from tripmill.toolkit.scratch import materialize
 
 BASELINE_WEEKS = 4
 HIGH_RATIO = 2.0

@@ -11,10 +11,10 @@ from tripmill.config import DEFAULT_RULES
 from tripmill.functions.identity import trip_id
 from tripmill.functions.numbers import finite, is_finite
 from tripmill.functions.times import format_time, whole_seconds
-from tripmill.operators.joins import with_fingerprint_in
-from tripmill.operators.ranking import row_numbers
 from tripmill.schema import TIME_COLUMNS, TRIP_COLUMNS
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.joins import with_fingerprint_in
+from tripmill.toolkit.ranking import row_numbers
+from tripmill.toolkit.scratch import materialize
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, is_filled, parse_time, split_fields
-from tripmill.operators.joins import pruned_join
 from tripmill.operators.profile import profile
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.archive import current_files, current_rows
 from tripmill.sources.csv_lines import corrupt_records, missing_columns, parse_lines
 from tripmill.sources.store import read_store
+from tripmill.toolkit.joins import pruned_join
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 def check_required_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """For every version of every file: the required columns it lacks, its extra ones and its lines.
 
-    The same check guards the loads, as `LandedFiles.require_columns` and `schema.require_columns`.
+    The same check guards the loads, as `LandingReader.require_columns` and `schema.require_columns`.
     """
     missing = missing_columns(F.col("header"))
     extra = F.filter(split_fields(F.col("header")), lambda name: ~name.isin(*TRIP_COLUMNS))

@@ -8,11 +8,11 @@ from tripmill.functions.geo import straight_miles
 from tripmill.functions.numbers import is_finite
 from tripmill.functions.times import month_number, pickup_day, trip_seconds, year_month
 from tripmill.functions.validity import end_in_city, valid_amount, valid_coordinates, valid_fare, valid_seconds
-from tripmill.operators.joins import broadcast_if_small
-from tripmill.operators.quantiles import at_fraction, exact_quantiles
-from tripmill.operators.ranking import running_totals
 from tripmill.schema import POINT_COLUMNS, TIME_COLUMNS
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.joins import broadcast_if_small
+from tripmill.toolkit.quantiles import at_fraction, exact_quantiles
+from tripmill.toolkit.ranking import running_totals
+from tripmill.toolkit.scratch import materialize
 
 # A meter may read this little below the straight line, and this much above it.
 SHORTFALL_MILES = 0.1

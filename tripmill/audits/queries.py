@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.audits import casts, completeness, duplicates, landing, plausibility
 from tripmill.operators import enrich, profile
 from tripmill.sources.archive import read_landing_files
-from tripmill.sources.scratch import scratch_folder
-from tripmill.sources.tables import read_archive, read_trip_texts, read_trips
+from tripmill.tables import read_archive, read_trip_texts, read_trips
+from tripmill.toolkit.scratch import scratch_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

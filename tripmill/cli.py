@@ -32,10 +32,10 @@ from tripmill.plans import (
 from tripmill.schema import MissingColumnsError
 from tripmill.session import start_session
 from tripmill.sources import archive, catalog, upload
-from tripmill.sources.journal import UnfinishedChangeError
 from tripmill.sources.lake import Lake
 from tripmill.streaming import demand, distinct, ingest, totals
 from tripmill.streaming.runner import read_deliveries
+from tripmill.toolkit.journal import UnfinishedChangeError
 
 REPORTS = {
     name: query

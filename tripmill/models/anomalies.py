@@ -16,9 +16,9 @@ from tripmill.functions.geo import straight_miles
 from tripmill.functions.numbers import finite
 from tripmill.functions.times import to_local, trip_seconds
 from tripmill.functions.validity import valid_coordinates, valid_fare, valid_seconds
-from tripmill.operators.fence import computed_once
-from tripmill.operators.quantiles import at_fraction, histogram_quantiles
 from tripmill.schema import TRIP_COLUMNS
+from tripmill.toolkit.fence import computed_once
+from tripmill.toolkit.quantiles import at_fraction, histogram_quantiles
 
 MIN_CONTEXT_TRIPS = 30
 ANOMALY_SCORE = 6.0

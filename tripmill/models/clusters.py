@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE, cell
 from tripmill.functions.validity import end_in_city
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
 
 Point = tuple[float, float]
 

@@ -12,8 +12,8 @@ from tripmill.functions.times import to_local, trip_seconds
 from tripmill.functions.validity import valid_coordinates, valid_seconds
 from tripmill.models.split import DEFAULT_CUT_OFF, split_at
 from tripmill.schema import POINT_COLUMNS
-from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.scratch import materialize
 
 # Added to the straight line, because even a trip that ends where it began takes time.
 EXTRA_MILES = 0.3

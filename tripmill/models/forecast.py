@@ -3,56 +3,64 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import HOURS_PER_WEEK, hour_number, hour_start, time_literal
-from tripmill.sources.scratch import materialize
+from tripmill.config import DEFAULT_RULES
+from tripmill.functions.times import HOURS_PER_WEEK, hour_number, hour_start, time_literal, to_local
+from tripmill.toolkit.scratch import materialize
 
 DEFAULT_START = "2024-12-01"
 HISTORY_WEEKS = 52
-LEVEL_DAYS = 28
+LEVEL_DAYS = 21
 # A day with less than half or over twice the usual trips of its weekday is an outage or a spike.
 USUAL_RATIO = 2.0
 # How many weeks on either side tell what is usual for a weekday.
 NEIGHBOUR_WEEKS = 3
 
 
-def demand_forecast(trips: DataFrame, start: str = DEFAULT_START, days: int = 31) -> DataFrame:
+def demand_forecast(
+    trips: DataFrame, start: str = DEFAULT_START, days: int = 31, zone: str = DEFAULT_RULES.local_zone
+) -> DataFrame:
     """For each UTC hour of `days` days from `start`: actual pickups, last week's, and the forecast.
 
-    The forecast is the weekly pattern of the past year, scaled to the level of the last four weeks.
-    It is learned only from ordinary days before `start`; outages, spikes and far-off clocks play no
-    part. `naive_trips`, which repeats the last week before `start`, is the figure to beat.
+    The forecast is the past year's weekly pattern, scaled to the level of the last three weeks. The
+    pattern follows the clocks of `zone`, as riders do. It is learned only from ordinary days before
+    `start`; outages, spikes and far-off clocks play no part. `naive_trips`, which repeats the last
+    week before `start`, is the figure to beat.
     """
     pickup, ahead, count = F.col("pickup_datetime"), F.col("hours_ahead"), F.col("count")
     origin = hour_number(time_literal(start))
-    in_reach = (pickup >= hour_start(origin - HISTORY_WEEKS * HOURS_PER_WEEK)) & (
-        pickup < hour_start(origin + days * 24)
+    first, end = hour_start(origin - HISTORY_WEEKS * HOURS_PER_WEEK), hour_start(origin + days * 24)
+    local = to_local(hour_start(origin + ahead), zone)
+    calendar = {"day": F.unix_date(local.cast("date")), "weekday": F.weekday(local), "hour": F.hour(local)}
+    hours = (
+        trips.where((pickup >= first) & (pickup < end))
+        .groupBy((hour_number(pickup) - origin).alias("hours_ahead"))
+        .count()
     )
-    slot = F.pmod(ahead, F.lit(HOURS_PER_WEEK))
-    hours = trips.where(in_reach).groupBy((hour_number(pickup) - origin).alias("hours_ahead")).count()
-    hours = materialize(hours.withColumn("slot", slot), "hours")
+    hours = materialize(hours.withColumns(calendar), "hours")
 
-    last_week = hours.where(ahead.between(-HOURS_PER_WEEK, -1)).select("slot", count.alias("naive_trips"))
     return (
         trips.sparkSession.range(days * 24, numPartitions=1)
         .toDF("hours_ahead")
-        .withColumn("slot", slot)
+        .withColumns({**calendar, "in_last_week": ahead % HOURS_PER_WEEK - HOURS_PER_WEEK})
         .join(hours.select(ahead, count.alias("actual_trips")), "hours_ahead", "left")
-        .join(last_week, "slot", "left")
-        .join(_expected_by_slot(hours.where(ahead < 0)), "slot", "left")
+        .join(hours.select(ahead.alias("in_last_week"), count.alias("naive_trips")), "in_last_week", "left")
+        .join(_expected_trips(hours.where(ahead < 0)), ["weekday", "hour"], "left")
         .select(hour_start(origin + ahead).alias("hour_start"), "actual_trips", "naive_trips", "forecast_trips")
         .fillna(0)
     )
 
 
-def _expected_by_slot(history: DataFrame) -> DataFrame:
-    """`forecast_trips` for each `slot`, an hour of the week, from the past hours that had pickups."""
-    hours = history.withColumns({"day": F.floor(F.col("hours_ahead") / 24), "weekday": F.floor(F.col("slot") / 24)})
+def _expected_trips(history: DataFrame) -> DataFrame:
+    """`forecast_trips` for each local `weekday` and `hour`, from the past hours that had pickups."""
     trips, reach = F.col("trips"), 7 * NEIGHBOUR_WEEKS
     same_weekday = Window.partitionBy("weekday")
     usual = F.percentile(trips, 0.5).over(same_weekday.orderBy("day").rangeBetween(-reach, reach))
+    # The history ends at a UTC midnight, and so part of the way through a local day.
+    is_whole = F.max("hours_ahead") - F.max("hour") + 24 <= 0
     ordinary_days = (
-        hours.groupBy("day", "weekday")
-        .agg(F.sum("count").alias("trips"))
+        history.groupBy("day", "weekday")
+        .agg(F.sum("count").alias("trips"), is_whole.alias("is_whole"))
+        .where("is_whole")
         .withColumn("ratio", trips / usual)
         .where(F.col("ratio").between(1 / USUAL_RATIO, USUAL_RATIO))
         .withColumns({"weeks": F.count("*").over(same_weekday), "mean": F.avg(trips).over(same_weekday)})
@@ -60,8 +68,8 @@ def _expected_by_slot(history: DataFrame) -> DataFrame:
     recent = ordinary_days.orderBy(F.desc("day")).limit(LEVEL_DAYS)
     level = recent.agg(F.sum(trips) / F.sum("mean")).scalar()
     return (
-        hours.join(ordinary_days, "day")
-        .groupBy("slot")
+        history.join(ordinary_days, ["day", "weekday"])
+        .groupBy("weekday", "hour")
         .agg(F.sum(F.col("count") / F.col("weeks")).alias("pattern"))
-        .select("slot", (F.col("pattern") * level).alias("forecast_trips"))
+        .select("weekday", "hour", (F.col("pattern") * level).alias("forecast_trips"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.models import anomalies, clusters, duration, forecast, tariff, tips
-from tripmill.sources.tables import read_trips
+from tripmill.tables import read_trips
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

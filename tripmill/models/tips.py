@@ -12,8 +12,8 @@ from tripmill.functions.geo import cell, pack_cell
 from tripmill.functions.times import to_local
 from tripmill.functions.validity import valid_amount, valid_coordinates
 from tripmill.models.split import DEFAULT_CUT_OFF, split_at
-from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.scratch import materialize
 
 LARGEST_PARTY = 6
 # Each effect is pulled toward zero as by a normal prior with this standard deviation, in log odds.

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps: the trip transformations, and the skew-proof tools reports share."""
+"""The trip transformations. Each takes and returns a DataFrame, and reads and writes nothing."""

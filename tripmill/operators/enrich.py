@@ -12,13 +12,7 @@ from tripmill.functions.reuse import built_once
 from tripmill.functions.text import parse_number, parse_time
 from tripmill.functions.times import date_key, format_time, season, to_local, to_utc, trip_duration
 from tripmill.functions.validity import valid_amount, valid_coordinates
-from tripmill.schema import (
-    DOUBLE_COLUMNS,
-    ENRICHED_COLUMNS,
-    MONEY_COLUMNS,
-    TIME_COLUMNS,
-    require_columns,
-)
+from tripmill.schema import DOUBLE_COLUMNS, ENRICHED_COLUMNS, MONEY_COLUMNS, TIME_COLUMNS, require_columns
 
 
 def enrich_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import clocks, enrich, mart, profile, staging, text_rules
-from tripmill.sources.tables import read_trip_texts, read_trips
+from tripmill.tables import read_trip_texts, read_trips
 
 STAGED_TEXTS_VIEW = "staged_trip_texts"
 

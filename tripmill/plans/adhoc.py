@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.functions.text import quoted_name
 from tripmill.plans.revenue_mart import MART_TABLE, RAW_TABLE, notice_new_files, publish_staging_view
 from tripmill.sources.catalog import create_database, qualified, query_sql, register_dataset, table_folder
-from tripmill.sources.files import FileSystem
 from tripmill.sources.lake import Lake
+from tripmill.toolkit.files import FileSystem
 
 
 def open_lake(spark: SparkSession, root: str, database: str) -> None:
@@ -20,10 +20,10 @@ def open_lake(spark: SparkSession, root: str, database: str) -> None:
     lake, fs = Lake(root), FileSystem(spark, root)
     create_database(spark, database, lake.database(database))
     register_dataset(spark, lake.processed, database)
-    if fs.files(lake.flat):
+    if fs.exists(lake.flat):
         publish_staging_view(spark, lake.flat, database)
     mart, mart_folder = qualified(database, MART_TABLE), table_folder(spark, database, MART_TABLE)
-    if FileSystem(spark, mart_folder).files(mart_folder) and not spark.catalog.tableExists(mart):
+    if FileSystem(spark, mart_folder).exists(mart_folder) and not spark.catalog.tableExists(mart):
         spark.catalog.createTable(mart, mart_folder, "parquet")
 
 

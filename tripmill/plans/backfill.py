@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.numbers import finite_revenue
-from tripmill.parallel import map_jobs
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
 from tripmill.plans.monthly_load import attempt_load
 from tripmill.schema import CORRUPT_RECORD
-from tripmill.sources.files import FileInfo
 from tripmill.sources.lake import Lake
-from tripmill.sources.landing import LandedFiles, list_months
-from tripmill.sources.scratch import materialize
+from tripmill.sources.landing import LandingReader
+from tripmill.sources.listing import LandedFile, list_months
 from tripmill.sources.side import read_side
 from tripmill.sources.store import read_store
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.parallel import map_jobs
+from tripmill.toolkit.scratch import materialize
 
 
 class MonthsFailedError(RuntimeError):
@@ -103,13 +103,13 @@ def _day_totals(spark: SparkSession, root: str, moment: str) -> DataFrame:
 
 
 def _load_all(
-    spark: SparkSession, root: str, months: Mapping[str, Sequence[FileInfo]], rules: TripRules
+    spark: SparkSession, root: str, months: Mapping[str, Sequence[LandedFile]], rules: TripRules
 ) -> list[MonthReport]:
     def load(folder: str) -> MonthReport:
         report = attempt_load(spark, root, folder, months[folder], rules)
         if report.status != "refused":
             return report
-        at_stake = LandedFiles(spark, {folder: months[folder]}).rows()
+        at_stake = LandingReader(spark, months[folder]).rows()
         rows, corrupt = at_stake.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
         return LoadLedger(spark, root).record(replace(report, input_rows=rows, corrupt_rows=corrupt))
 

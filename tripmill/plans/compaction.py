@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import finite_revenue
-from tripmill.operators.balance import TASK, plan_tasks, tasks_in, with_task_numbers
-from tripmill.operators.joins import null_safe_join
-from tripmill.sources.files import FileSystem, literal_path
-from tripmill.sources.journal import Journal
 from tripmill.sources.store import discover_schema, on_dates, partition_sizes, read_store, write_partitioned
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.balance import TASK, plan_tasks, tasks_in, with_task_numbers
+from tripmill.toolkit.files import FileSystem, literal_path
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.journal import Journal
 
 TARGET_FILE_BYTES = 128 << 20
 

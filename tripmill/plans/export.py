@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.times import to_utc
-from tripmill.operators.balance import range_partitioned, task_count
 from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, TRIP_COLUMNS, require_columns
-from tripmill.sources.files import literal_path
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.balance import range_partitioned, task_count
+from tripmill.toolkit.files import literal_path
+from tripmill.toolkit.scratch import materialize
 
 
 def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

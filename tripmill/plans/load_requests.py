@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.parallel import map_jobs
 from tripmill.plans.backfill import stored_by_month
 from tripmill.plans.monthly_load import attempt_load
 from tripmill.sources.catalog import register_dataset
 from tripmill.sources.lake import Lake
-from tripmill.sources.landing import list_months
-from tripmill.sources.tables import small_table
+from tripmill.sources.listing import list_months
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.parallel import map_jobs
 
 # The year and month that an event stands for if it names none, as the daily schedule's events do.
 DEFAULT_PERIOD = ("2024", "01")

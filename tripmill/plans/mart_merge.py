@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import pickup_day
 from tripmill.operators.mart import order_by_day
-from tripmill.sources.snapshots import SnapshotTable
+from tripmill.toolkit.snapshots import SnapshotTable
 
 
 def merge_daily_revenue(trips: DataFrame, batch: int, path: str) -> bool:

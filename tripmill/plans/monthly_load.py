@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.times import to_utc
-from tripmill.operators.balance import task_count
 from tripmill.operators.enrich import enrich_trips
 from tripmill.operators.profile import profile
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
 from tripmill.plans.rehome import with_rehomed_trips, without_rehomed_trips
 from tripmill.schema import CORRUPT_RECORD, TRIP_COLUMNS, MissingColumnsError
-from tripmill.sources.files import FileInfo
-from tripmill.sources.journal import require_settled
 from tripmill.sources.lake import MONTH_FOLDER_PATTERN, Lake
-from tripmill.sources.landing import LandedFiles, month_files
+from tripmill.sources.landing import LandingReader
+from tripmill.sources.listing import LandedFile, month_files
 from tripmill.sources.side import belongs_in, replace_side_month
 from tripmill.sources.store import enrich_by_day, replace_month
+from tripmill.toolkit.balance import task_count
+from tripmill.toolkit.journal import require_settled
 
 logger = logging.getLogger(__name__)
 
@@ -39,10 +39,10 @@ def load_month(
 
 
 def load_folder(
-    spark: SparkSession, root: str, folder: str, files: Sequence[FileInfo], rules: TripRules = DEFAULT_RULES
+    spark: SparkSession, root: str, folder: str, files: Sequence[LandedFile], rules: TripRules = DEFAULT_RULES
 ) -> MonthReport:
     """`load_month` for files that are already listed. Without any, the month is emptied."""
-    landed = LandedFiles(spark, {folder: files}).require_columns()
+    landed = LandingReader(spark, files).require_columns()
     require_settled(spark, Lake(root).processed)
     ledger = LoadLedger(spark, root)
     # Parsed once for three uses, and in full before the old month makes way.
@@ -59,7 +59,7 @@ def load_folder(
 
 
 def attempt_load(
-    spark: SparkSession, root: str, folder: str, files: Sequence[FileInfo], rules: TripRules = DEFAULT_RULES
+    spark: SparkSession, root: str, folder: str, files: Sequence[LandedFile], rules: TripRules = DEFAULT_RULES
 ) -> MonthReport:
     """`load_folder` for one month of many: a refusal or failure is reported instead of raised."""
     try:
@@ -72,7 +72,7 @@ def attempt_load(
         return MonthReport.of(folder, files, "failed", problem=str(error))
 
 
-def _sorted_out(landed: LandedFiles, folder: str, rules: TripRules) -> DataFrame:
+def _sorted_out(landed: LandingReader, folder: str, rules: TripRules) -> DataFrame:
     in_month = belongs_in(to_utc(F.col("pickup_datetime"), rules.source_zone), F.lit(folder))
     return landed.rows().select(*TRIP_COLUMNS, CORRUPT_RECORD, in_month.alias("in_month"))
 

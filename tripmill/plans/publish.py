@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.text import quoted_name
 from tripmill.sources.catalog import query_sql, refresh_dataset, register_dataset
-from tripmill.sources.scratch import materialize
 from tripmill.sources.store import enrich_by_day, write_partitioned
+from tripmill.toolkit.scratch import materialize
 
 
 def publish_processed_trips(

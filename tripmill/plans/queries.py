@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.plans import adhoc, export, publish, revenue_mart, sampling
 from tripmill.sources.catalog import create_database
 from tripmill.sources.lake import Lake
-from tripmill.sources.scratch import scratch_folder
-from tripmill.sources.tables import read_trip_texts, read_trips
+from tripmill.tables import read_trip_texts, read_trips
+from tripmill.toolkit.scratch import scratch_folder
 
 ROWS_IN_EACH_LAYER = """
     SELECT 'raw_trips' AS relation, count(*) AS trips, count(pickup_datetime) AS with_pickup

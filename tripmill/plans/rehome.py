@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_number
-from tripmill.sources.files import FileSystem
-from tripmill.sources.journal import Journal
 from tripmill.sources.lake import Lake
 from tripmill.sources.side import SIDE_SCHEMA, read_side, write_side
 from tripmill.sources.store import grouped_by, read_period, read_store, write_partitioned
+from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.journal import Journal
 
 
 def rehome_stray_trips(spark: SparkSession, root: str) -> None:

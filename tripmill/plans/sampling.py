@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ceil_div
 from tripmill.functions.times import pickup_day
-from tripmill.operators.joins import null_safe_join
-from tripmill.operators.ranking import row_numbers
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, require_columns
-from tripmill.sources.scratch import materialize
 from tripmill.sources.upload import write_csv
+from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.ranking import row_numbers
+from tripmill.toolkit.scratch import materialize
 
 DEFAULT_SEED = 42
 COPIES_PER_TASK = 100_000

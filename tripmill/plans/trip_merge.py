@@ -6,9 +6,9 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from tripmill.functions.times import date_key, pickup_day
 from tripmill.schema import ENRICHED_SCHEMA, MONEY_COLUMNS, TRIP_COLUMNS, extend, require_columns
-from tripmill.sources.files import FileSystem
-from tripmill.sources.journal import Journal
 from tripmill.sources.store import enrich_by_day, on_dates, read_store, write_partitioned
+from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.journal import Journal
 
 # Enrichment rounds these, so the store also keeps them as delivered in order to tell trips apart.
 _UNROUNDED = {name: f"unrounded_{name}" for name in ("trip_distance", *MONEY_COLUMNS)}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmill.functions.text import quoted_name
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS
 from tripmill.sources.lake import CSV_DIALECT
-from tripmill.sources.scratch import materialize
 from tripmill.sources.store import discover_schema, partition_sizes
+from tripmill.toolkit.scratch import materialize
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import truncated_count
 from tripmill.functions.reuse import built_once
 from tripmill.functions.text import is_filled, parse_number, parse_time, split_fields
-from tripmill.operators.fence import computed_once
 from tripmill.schema import CORRUPT_RECORD, TIME_COLUMNS, TRIP_COLUMNS
+from tripmill.toolkit.fence import computed_once
 
 
 def missing_columns(header: Column) -> Column:

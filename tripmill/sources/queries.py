@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tripmill.sources import archive, store
 from tripmill.sources.catalog import csv_relation, query_sql
-from tripmill.sources.scratch import scratch_folder
-from tripmill.sources.tables import read_archive, read_trip_texts, read_trips
 from tripmill.sources.upload import write_csv
+from tripmill.tables import read_archive, read_trip_texts, read_trips
+from tripmill.toolkit.scratch import scratch_folder
 
 
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

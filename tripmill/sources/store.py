@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.operators.balance import grouped_evenly
 from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS, extend, require_columns
-from tripmill.sources.files import FileSystem, literal_path
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.balance import grouped_evenly
+from tripmill.toolkit.files import FileSystem, literal_path
+from tripmill.toolkit.frames import small_table
 
 PARTITION_SCHEMA = StructType([ENRICHED_SCHEMA[name] for name in PARTITION_COLUMNS])
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.text import quoted_name
 from tripmill.functions.times import format_time
-from tripmill.parallel import map_jobs
 from tripmill.schema import TRIP_COLUMNS, require_columns
 from tripmill.sources.lake import CSV_DIALECT, FLAT_FOLDER, MONTH_FOLDER_PATTERN, Lake
-from tripmill.sources.scratch import scratch_folder
+from tripmill.toolkit.parallel import map_jobs
+from tripmill.toolkit.scratch import scratch_folder
 
 
 def write_csv(

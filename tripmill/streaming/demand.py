@@ -17,10 +17,10 @@ from tripmill.functions.geo import CELL_COLUMNS, cell
 from tripmill.functions.numbers import finite_revenue
 from tripmill.functions.times import from_instant, to_instant
 from tripmill.functions.validity import end_in_city
-from tripmill.sources.files import FileSystem
-from tripmill.sources.snapshots import SnapshotTable
 from tripmill.sources.store import read_store
 from tripmill.streaming.runner import catch_up, into_batch_folders
+from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.snapshots import SnapshotTable
 
 TIMELY_HOURS = 24
 WINDOW_LENGTH = "1 hour"

@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.sources.csv_lines import missing_columns, parse_lines
-from tripmill.sources.files import FileSystem
-from tripmill.sources.journal import Journal
 from tripmill.sources.lake import Lake
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
-from tripmill.sources.tables import small_table
 from tripmill.streaming.runner import catch_up
+from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.journal import Journal
 
 logger = logging.getLogger(__name__)
 

@@ -14,8 +14,8 @@ from tripmill.functions.times import trip_seconds
 from tripmill.functions.validity import valid_coordinates, valid_fare, valid_seconds
 from tripmill.operators.mart import daily_totals
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
-from tripmill.sources.snapshots import SnapshotTable
 from tripmill.streaming.runner import catch_up
+from tripmill.toolkit.snapshots import SnapshotTable
 
 
 def stream_daily_revenue(deliveries: DataFrame, output: str, checkpoint: str) -> None:

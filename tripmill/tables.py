@@ -1,11 +1,6 @@
-"""The input tables of a data folder, and small tables built from Python values."""
+"""The input tables of a data folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,10 +21,3 @@ def read_trip_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landing archive: every version of every landed file, and the lines of each."""
     return read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tripmill.operators.joins import broadcast_if_small, null_safe_join
 from tripmill.schema import extend
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 
 MIN_TASK_ROWS = 32_000
 # About 128 MB of enriched trips in Parquet.

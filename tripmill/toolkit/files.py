@@ -5,7 +5,6 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,18 +12,6 @@ from pyspark.sql import SparkSession
 METADATA_THREADS = 16
 
 
-class FileInfo(NamedTuple):
-    """A data file: its full path, size in bytes and modification time in milliseconds."""
-
-    path: str
-    size: int
-    modified: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take its brackets or stars for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -43,16 +30,12 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def uri(self, path: str) -> str:
-        """A listed path as Spark spells it in `_metadata.file_path`."""
-        return self._path(path).toUri().toString()
-
-    def files(self, folder: str) -> list[FileInfo]:
-        """The visible files directly in `folder`, by name; none if it does not exist."""
-        return sorted(
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in self._children(folder).values()
-            if status.isFile()
-        )
+        """A path in full, as Spark spells it in `_metadata.file_path`."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+
+    def file_names(self, folder: str) -> list[str]:
+        """The names of the visible files directly in `folder`; none if it does not exist."""
+        return sorted(name for name, status in self._children(folder).items() if status.isFile())
 
     def subfolders(self, folder: str) -> list[str]:
         """The names of the visible folders directly in `folder`; none if it does not exist."""

@@ -11,10 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.balance import task_count
-from tripmill.operators.joins import broadcast_if_small
-from tripmill.sources.scratch import materialize
-from tripmill.sources.tables import small_table
+from tripmill.toolkit.balance import task_count
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.joins import broadcast_if_small
+from tripmill.toolkit.scratch import materialize
 
 _RESTART_NODE = -(2**63)
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ceil_div
-from tripmill.operators.joins import null_safe_join
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.scratch import materialize
 
 Position = Callable[[Column], Column]
 

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.balance import range_partitioned, task_count
-from tripmill.operators.joins import broadcast_if_small, null_safe_join
-from tripmill.sources.scratch import materialize
+from tripmill.toolkit.balance import range_partitioned, task_count
+from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
+from tripmill.toolkit.scratch import materialize
 
 
 def running_totals(

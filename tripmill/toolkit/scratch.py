@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.sources.files import FileSystem
+from tripmill.toolkit.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.sources.files import FileSystem, literal_path
+from tripmill.toolkit.files import FileSystem, literal_path
 
 KEPT_VERSIONS = 3
 
