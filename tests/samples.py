@@ -83,18 +83,6 @@ def crashing(owner: object, name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 def final_plan(df: DataFrame) -> str:
     """The physical plan with which `df` ran, after adaptive execution has had its say."""
     df.collect()

@@ -1,5 +1,6 @@
 """The store, its catalog table, the mart and ad hoc SQL."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tripmill.plans.publish import publish_processed_trips, refresh_catalog, tak
 from tripmill.plans.revenue_mart import build_marts, build_revenue_mart, read_mart, stale_mart_days
 from tripmill.schema import ENRICHED_SCHEMA, MissingColumnsError
 from tripmill.sources.catalog import CatalogChanges, create_database, csv_relation, refresh_dataset, register_dataset
+from tripmill.sources.lake import Lake
 from tripmill.sources.store import enrich_by_day, read_period, write_partitioned
 from tripmill.sources.upload import land_csv
 
@@ -136,7 +138,9 @@ def test_the_view_shows_new_files_and_the_mart_only_after_a_rebuild(spark, lake,
     assert stale_mart_days(spark, database).isEmpty()
 
 
-def test_a_lake_can_be_opened_by_a_catalog_that_has_forgotten_it(spark, lake, database):
+@pytest.mark.parametrize("spelling", [str, os.path.relpath, "file://{}/".format], ids=["absolute", "relative", "uri"])
+def test_a_lake_can_be_opened_by_a_catalog_that_has_forgotten_it(spark, lake, database, spelling):
+    lake = Lake(spelling(lake.root))
     create_database(spark, database, lake.database(database))
     build_revenue_mart(trips_table(spark, [trip()] * 2), lake.flat, database)
     write_partitioned(enriched(spark, "2024-01-15", "2024-01-16"), lake.processed)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import column, data_files, settings, trip, trips_table
+from tests.samples import column, data_files, trip, trips_table
 from tripmill.operators.enrich import enrich_trips
 from tripmill.plans import queries, sampling
 from tripmill.plans.export import export_by_pickup, read_export
@@ -23,6 +23,7 @@ from tripmill.toolkit import balance
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.quantiles import at_fraction, exact_quantiles, upper_middle
 from tripmill.toolkit.ranking import row_numbers, running_totals
+from tripmill.toolkit.settings import settings
 
 
 @pytest.fixture(autouse=True)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import at, settings
+from tests.samples import at
 from tripmill.functions.geo import pack_cell, unpack_cell
 from tripmill.functions.identity import trip_id
 from tripmill.functions.numbers import truncated_count
@@ -23,6 +23,7 @@ from tripmill.functions.times import (
 )
 from tripmill.functions.validity import in_bounds, valid_amount, valid_fare
 from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.settings import settings
 
 NEW_YORK = "America/New_York"
 

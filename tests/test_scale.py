@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import data_files, final_plan, settings, trip, trips_table
+from tests.samples import data_files, final_plan, trip, trips_table
 from tripmill.analytics import queries as analytics
 from tripmill.audits import queries as audits
 from tripmill.cli import REPORTS
@@ -21,6 +21,7 @@ from tripmill.sources.store import enrich_by_day, write_partitioned
 from tripmill.toolkit import balance
 from tripmill.toolkit.joins import with_fingerprint_in
 from tripmill.toolkit.scratch import materialize, shared_folder
+from tripmill.toolkit.settings import settings
 
 # The longest method, in bytes, that the JVM compiles.
 JIT_LIMIT = 8000

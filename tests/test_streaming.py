@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import HEADER, at, column, crashing, data_files, land_file, line, settings, trip, trips_table
+from tests.samples import HEADER, at, column, crashing, data_files, land_file, line, trip, trips_table
 from tripmill.operators.mart import daily_revenue
 from tripmill.session import DEFAULT_SETTINGS
 from tripmill.sources.store import read_store
@@ -14,6 +14,7 @@ from tripmill.streaming import demand, distinct, totals
 from tripmill.streaming.ingest import ingest_new_files, read_refused_files
 from tripmill.streaming.runner import LateRowsError, read_deliveries
 from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.settings import settings
 from tripmill.toolkit.snapshots import SnapshotTable
 
 CELL = (4075, -7400)

@@ -33,7 +33,7 @@ def query_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, at `location` or else in Spark's warehouse."""
-    place = f" LOCATION {_sql_text(location)}" if location else ""
+    place = f" LOCATION {_sql_text(_absolute(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}{place}")
 
 
@@ -64,7 +64,7 @@ def csv_relation(
         spark.read.options(**options).csv(path).createOrReplaceTempView(quoted_name(name))
         return quoted_name(name)
     table = _free_name(spark, database, name)
-    spark.catalog.createTable(table, path, "csv", **options)
+    spark.catalog.createTable(table, _absolute(spark, path), "csv", **options)
     return table
 
 
@@ -98,7 +98,7 @@ def register_dataset(spark: SparkSession, path: str, database: str, prefix: str
     schema = discover_schema(spark, path) or ENRICHED_SCHEMA
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_sql_text(path)}"
+        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_sql_text(_absolute(spark, path))}"
     )
     _sync_partitions(spark, table, path)
     return table
@@ -164,5 +164,10 @@ def _free_name(spark: SparkSession, database: str, name: str) -> str:
     return table
 
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path to start in its warehouse, unlike readers and writers."""
+    return FileSystem(spark, path).absolute(path)
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,9 +5,6 @@ watermark, so a clock that is years ahead cannot advance it. As long as deliveri
 of their arrival, give or take `disorder_hours`, no timely trip falls behind the watermark.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +15,7 @@ from tripmill.functions.numbers import finite_revenue
 from tripmill.functions.times import from_instant, to_instant
 from tripmill.functions.validity import end_in_city
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import catch_up, into_batch_folders
+from tripmill.streaming.runner import STATE_STORES, catch_up, into_batch_folders
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.snapshots import SnapshotTable
 
@@ -26,6 +23,7 @@ TIMELY_HOURS = 24
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "30 minutes"
 SPELL_GAP = "15 minutes"
+MAX_STATE_STORES = 256
 
 _WINDOWS_DDL = "window_start timestamp_ntz, cell_y int, cell_x int, trips bigint, revenue double, batch bigint"
 _SPELLS_DDL = (
@@ -49,11 +47,11 @@ def stream_sliding_demand(
         .select(from_instant(F.col("window.start")).alias("window_start"), *CELL_COLUMNS, "trips", "revenue")
     )
     untimely = deliveries.where(~_is_timely())
-    catch_up(
-        checkpoint,
-        windows=windows.writeStream.outputMode("update").foreachBatch(into_batch_folders(f"{output}/windows")),
-        untimely=untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
-    )
+    writers = {
+        "windows": windows.writeStream.outputMode("update").foreachBatch(into_batch_folders(f"{output}/windows")),
+        "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
+    }
+    catch_up(deliveries.sparkSession, writers, checkpoint, _state_stores(deliveries.sparkSession))
 
 
 def read_sliding_demand(spark: SparkSession, output: str) -> DataFrame:
@@ -83,9 +81,9 @@ def stream_pickup_spells(
         )
         .drop("session_window")
     )
+    writer = spells.writeStream.foreachBatch(into_batch_folders(f"{output}/closed"))
     # Each task merges its own pickups into spells first, so a busy cell sends on spells, not trips.
-    with _enabled(spark, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        catch_up(checkpoint, spells=spells.writeStream.foreachBatch(into_batch_folders(f"{output}/closed")))
+    catch_up(spark, {"spells": writer}, checkpoint, {**_state_stores(spark), _MERGE_SESSIONS_BEFORE_SHUFFLE: True})
 
     written = FileSystem(spark, output).subfolders(f"{output}/closed")
     if written:
@@ -119,11 +117,6 @@ def _timely_pickups(deliveries: DataFrame, disorder_hours: int, rules: TripRules
     )
 
 
-@contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+def _state_stores(spark: SparkSession) -> dict[str, int]:
+    """The state is bounded by the cells and a day's windows, so a large cluster needs no more stores."""
+    return {STATE_STORES: min(spark.sparkContext.defaultParallelism, MAX_STATE_STORES)}

@@ -10,7 +10,7 @@ from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.sources.csv_lines import missing_columns, parse_lines
 from tripmill.sources.lake import Lake
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
-from tripmill.streaming.runner import catch_up
+from tripmill.streaming.runner import EVERY_NEW_FILE, catch_up
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.journal import Journal
@@ -38,21 +38,18 @@ def ingest_new_files(
     a required column is refused whole and listed by `read_refused_files`. Files are known by their
     path, so a correction under the same name has to go through the monthly load instead.
     """
-    lake = Lake(root)
-    if not FileSystem(spark, root).exists(lake.landing):
+    lake, zone_fs = Lake(root), FileSystem(spark, root)
+    if not zone_fs.exists(lake.landing):
         raise FileNotFoundError(f"there is no landing zone at {lake.landing}")
     # Files differ in their columns, so they stream as lines and get the trip schema by their headers.
     lines = (
         spark.readStream.schema("line string")
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
-        # By default a file is ignored if it is a week older than the newest, as a restored one may be.
-        .option("maxFileAge", "36500d")
+        .options(**EVERY_NEW_FILE, maxBytesPerTrigger=max_bytes_per_batch)
         .text(lake.landing)
         .select("line", F.col("_metadata.file_path").alias("path"), "_metadata.file_block_start")
-        .where(~F.col("path").contains(Lake("").flat + "/"))
+        .where(~F.col("path").startswith(f"{zone_fs.uri(lake.flat)}/"))
     )
-    fs = FileSystem(spark, output)
-    journal = Journal(spark, output, "ingest", lambda folder: _publish(fs, folder, output))
+    journal = Journal(spark, output, "ingest", lambda folder: _publish(FileSystem(spark, output), folder, output))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_id}"
@@ -62,7 +59,7 @@ def ingest_new_files(
         finally:
             numbered.unpersist()
 
-    catch_up(checkpoint, ingest=lines.writeStream.foreachBatch(append))
+    catch_up(spark, {"ingest": lines.writeStream.foreachBatch(append)}, checkpoint)
 
 
 def read_refused_files(spark: SparkSession, output: str) -> DataFrame:

@@ -1,11 +1,18 @@
 """The stream of deliveries, and running queries until they have caught up with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.schema import DELIVERY_SCHEMA
+from tripmill.toolkit.settings import settings
+
+# By default a file is ignored if it is a week older than the newest, as a restored one may be.
+EVERY_NEW_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+# A query keeps the number of state stores it first ran with, and each writes files in every batch.
+STATE_STORES = "spark.sql.shuffle.partitions"
 
 
 class LateRowsError(RuntimeError):
@@ -14,19 +21,27 @@ class LateRowsError(RuntimeError):
 
 def read_deliveries(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere under `inbox`, oldest first, as a stream of typed trips."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(DELIVERY_SCHEMA).options(**EVERY_NEW_FILE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
 
 
-def catch_up(checkpoint: str, **writers: DataStreamWriter) -> None:
-    """Run the queries side by side over all available input, each with a checkpoint under its name."""
+def catch_up(
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    checkpoint: str,
+    own_settings: Mapping[str, object] | None = None,
+) -> None:
+    """Run the queries side by side over all available input, each with a checkpoint under its name.
+
+    A query copies the session's settings when it starts, so `own_settings` apply to these alone.
+    """
     queries = []
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
-            queries.append(writer.trigger(availableNow=True).start())
+        with settings(spark, own_settings or {}):
+            for name, writer in writers.items():
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoint}/{name}"))
         for query in queries:
             query.awaitTermination()
     finally:

@@ -29,9 +29,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """A path in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
-        """A path in full, as Spark spells it in `_metadata.file_path`."""
-        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+        """A path as Spark spells it in `_metadata.file_path`."""
+        return self._path(self.absolute(path)).toUri().toString()
 
     def file_names(self, folder: str) -> list[str]:
         """The names of the visible files directly in `folder`; none if it does not exist."""
