@@ -7,14 +7,21 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import HEADER, at, column, land_file, line, trip, trips_table
-from tripmill.audits.landing import quarantine_corrupt_lines
+from tests.samples import HEADER, at, column, crashing, land_file, line, trip, trips_table
+from tripmill.audits.landing import file_version_diff, quarantine_corrupt_lines
 from tripmill.operators.enrich import enrich_trips
+from tripmill.plans.archiving import update_archive
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources import landing
-from tripmill.sources.archive import archive_landing_zone
 from tripmill.sources.landing import read_landing_month, read_landing_zone
 from tripmill.sources.upload import land_by_folder, land_csv
+from tripmill.tables import read_archive
+from tripmill.toolkit.files import FileSystem
+
+
+def archived(spark, lake):
+    update_archive(spark, lake.root, f"{lake.root}/tables")
+    return read_archive(spark, f"{lake.root}/tables")
 
 
 def test_columns_bind_by_each_files_own_header(spark, lake):
@@ -60,21 +67,39 @@ def test_a_long_file_is_read_in_splits_and_numbered_throughout(spark, lake, monk
     rows = read_landing_month(spark, lake.root, "2024", "01")
     assert rows.rdd.getNumPartitions() > 10
     assert rows.count() == 60
-    _, archived = archive_landing_zone(spark, lake.root)
-    assert_same_rows(archived.select("line_no", "line"), enumerate(lines, start=2))
+    _, numbered = archived(spark, lake)
+    assert_same_rows(numbered.select("line_no", "line"), enumerate(lines, start=2))
 
 
 def test_a_rerun_replaces_the_quarantine(spark, lake):
     path = f"{lake.root}/quarantine"
     land_file(lake, "2024/01/a.csv", line(), "", line(fare_amount="n/a", tip_amount="?"))
     land_file(lake, "2024/02/b.csv", "short")
-    assert quarantine_corrupt_lines(*archive_landing_zone(spark, lake.root), path).count() == 2
+    assert quarantine_corrupt_lines(*archived(spark, lake), path).count() == 2
 
     land_file(lake, "2024/02/b.csv", line())
-    remaining = quarantine_corrupt_lines(*archive_landing_zone(spark, lake.root), path).drop("file_id", "line")
+    remaining = quarantine_corrupt_lines(*archived(spark, lake), path).drop("file_id", "line")
     assert remaining.collect() == [(4, "2024/01", "a.csv", "bad_value", "fare_amount,tip_amount")]
 
 
+def test_the_archive_follows_corrections_and_withdrawals(spark, lake):
+    land_file(lake, "2024/01/corrected.csv", "a", "a", "b")
+    land_file(lake, "2024/01/unchanged.csv", "c")
+    withdrawn = land_file(lake, "2024/02/withdrawn.csv", "d")
+    archived(spark, lake)
+    land_file(lake, "2024/01/corrected.csv", "b", "a", "e", "f", header=HEADER + ",cab")
+    withdrawn.unlink()
+    with crashing(FileSystem, "merge_into", after=True):
+        archived(spark, lake)
+
+    for _ in range(2):
+        files, lines = archived(spark, lake)
+        assert column(files.where("replaced_at IS NULL"), "file_name") == ["corrected.csv", "unchanged.csv"]
+        assert (files.count(), lines.count()) == (4, 9)
+    changes = file_version_diff(files, lines).drop("file_id", "next_file_id", "folder")
+    assert_same_rows(changes, [("corrected.csv", 2, 1, 2, True), ("withdrawn.csv", 0, 1, 0, None)])
+
+
 def test_inferred_types_can_be_enriched_too(spark, lake):
     land_file(lake, "2024/01/a.csv", line() + ",7", header=HEADER + ",cab")
     inferred = read_landing_month(spark, lake.root, "2024", "01", infer_types=True)

@@ -17,6 +17,7 @@ from tripmill.models import queries as models
 from tripmill.operators import queries as operators
 from tripmill.plans import (
     adhoc,
+    archiving,
     backfill,
     compaction,
     export,
@@ -31,7 +32,7 @@ from tripmill.plans import (
 )
 from tripmill.schema import MissingColumnsError
 from tripmill.session import start_session
-from tripmill.sources import archive, catalog, upload
+from tripmill.sources import catalog, upload
 from tripmill.sources.lake import Lake
 from tripmill.streaming import demand, distinct, ingest, totals
 from tripmill.streaming.runner import read_deliveries
@@ -245,10 +246,8 @@ def _stream(spark, args):
 
 @command("archive", "--root --data-dir")
 def _archive(spark, args):
-    """Copy the landing zone into the two new tables that the landing audits read."""
-    files, lines = archive.archive_landing_zone(spark, args.root)
-    files.write.parquet(f"{args.data_dir}/landing_files.parquet")
-    lines.write.parquet(f"{args.data_dir}/landing_lines.parquet")
+    """Record the landing zone's new, corrected and withdrawn files for the audits."""
+    return archiving.update_archive(spark, args.root, args.data_dir)
 
 
 @command("report", "--name --data-dir")

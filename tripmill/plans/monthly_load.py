@@ -21,6 +21,7 @@ from tripmill.sources.listing import LandedFile, month_files
 from tripmill.sources.side import belongs_in, replace_side_month
 from tripmill.sources.store import enrich_by_day, replace_month
 from tripmill.toolkit.balance import task_count
+from tripmill.toolkit.frames import cached
 from tripmill.toolkit.journal import require_settled
 
 logger = logging.getLogger(__name__)
@@ -46,13 +47,10 @@ def load_folder(
     require_settled(spark, Lake(root).processed)
     ledger = LoadLedger(spark, root)
     # Parsed once for three uses, and in full before the old month makes way.
-    rows = _sorted_out(landed, folder, rules).persist()
-    try:
+    with cached(_sorted_out(landed, folder, rules)) as rows:
         counts = _counts(rows)
         ledger.record(MonthReport.of(folder, files, "started"))
         _write(rows, counts["side_rows"], root, folder, rules)
-    finally:
-        rows.unpersist()
     report = ledger.record(MonthReport.of(folder, files, "loaded", **counts))
     logger.info("loaded %s: %s", folder, counts)
     return report

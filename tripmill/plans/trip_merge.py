@@ -8,6 +8,7 @@ from tripmill.functions.times import date_key, pickup_day
 from tripmill.schema import ENRICHED_SCHEMA, MONEY_COLUMNS, TRIP_COLUMNS, extend, require_columns
 from tripmill.sources.store import enrich_by_day, on_dates, read_store, write_partitioned
 from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.frames import cached
 from tripmill.toolkit.journal import Journal
 
 # Enrichment rounds these, so the store also keeps them as delivered in order to tell trips apart.
@@ -32,30 +33,30 @@ def merge_new_trips(delivery: DataFrame, path: str) -> None:
     journal = Journal(spark, path, "merge", lambda folder: FileSystem(spark, path).merge_into(folder, path))
     journal.resume()
 
-    days = arrived.select(pickup_day()).distinct().select(date_key(F.col("pickup_day")))
-    held = (
-        read_store(spark, path, _STORED_SCHEMA)
-        .where(on_dates([row[0] for row in days.collect()]))
-        .select(*(F.col(_STORED_AS.get(name, name)).alias(name) for name in TRIP_COLUMNS), F.lit(1).alias("held"))
-    )
-    # One aggregation drops the repeats within the delivery and those of stored trips. Copies combine
-    # before the shuffle, so a trip that was sent a billion times is no burden.
-    new_trips = (
-        arrived.unionByName(held, allowMissingColumns=True)
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.min("landed_at").alias("first_landed_at"), F.count("held").alias("held"))
-        .where(F.col("held") == 0)
-        .persist()
-    )
-    try:
-        unrounded = new_trips.withColumns({copy: F.col(name) for name, copy in _UNROUNDED.items()})
+    with cached(_new_trips(arrived, path)) as new_trips:
         if not new_trips.isEmpty():
+            unrounded = new_trips.withColumns({copy: F.col(name) for name, copy in _UNROUNDED.items()})
             enriched = enrich_by_day(unrounded, keep=["first_landed_at", *_UNROUNDED.values()])
             journal.run(lambda folder: write_partitioned(enriched, folder))
-    finally:
-        new_trips.unpersist()
 
 
 def read_merged_trips(spark: SparkSession, path: str) -> DataFrame:
     """Every distinct trip, enriched, with the arrival time of its first copy."""
     return read_store(spark, path, MERGED_SCHEMA)
+
+
+def _new_trips(arrived: DataFrame, path: str) -> DataFrame:
+    """Drop the repeats within a delivery and those of stored trips, in one aggregation.
+
+    Copies combine before the shuffle, so a trip that was sent a billion times is no burden.
+    """
+    days = arrived.select(pickup_day()).distinct().select(date_key(F.col("pickup_day"))).collect()
+    stored = read_store(arrived.sparkSession, path, _STORED_SCHEMA).where(on_dates([day for (day,) in days]))
+    held = stored.select(*(F.col(_STORED_AS.get(name, name)).alias(name) for name in TRIP_COLUMNS))
+    return (
+        arrived.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.min("landed_at").alias("first_landed_at"), F.count("held").alias("held"))
+        .where(F.col("held") == 0)
+        .drop("held")
+    )

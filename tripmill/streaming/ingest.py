@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
+from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.csv_lines import missing_columns, parse_lines
 from tripmill.sources.lake import Lake
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
 from tripmill.streaming.runner import EVERY_NEW_FILE, catch_up
 from tripmill.toolkit.files import FileSystem
-from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.frames import cached, small_table
 from tripmill.toolkit.journal import Journal
 
 logger = logging.getLogger(__name__)
 
-# A batch is cached while it is worked on. A single file that is larger makes a batch of its own.
+# A batch's trips are cached while they are written. A single larger file makes a batch of its own.
 MAX_BYTES_PER_BATCH = 512 << 30
 
 _REFUSED = "_reports/refused"
@@ -53,11 +54,7 @@ def ingest_new_files(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_id}"
-        numbered = batch.withColumn("place", F.monotonically_increasing_id()).persist()
-        try:
-            journal.run(lambda folder: _prepare(numbered, folder, rules), name)
-        finally:
-            numbered.unpersist()
+        journal.run(lambda folder: _prepare(batch, folder, rules), name)
 
     catch_up(spark, {"ingest": lines.writeStream.foreachBatch(append)}, checkpoint)
 
@@ -68,27 +65,30 @@ def read_refused_files(spark: SparkSession, output: str) -> DataFrame:
     return read_store(spark, f"{output}/{_REFUSED}", schema)
 
 
-def _prepare(lines: DataFrame, folder: str, rules: TripRules) -> None:
+def _prepare(batch: DataFrame, folder: str, rules: TripRules) -> None:
     """Write a batch's enriched trips, and the list of its refused files, to `folder`."""
-    # One row per file, like the listing that the stream itself holds.
-    first_lines = (
-        lines.where(F.col("file_block_start") == 0)
-        .groupBy("path")
-        .agg(F.min("place"), F.min_by("line", "place"))
-        .collect()
-    )
-    headers = small_table(lines.sparkSession, first_lines, "path string, header_place bigint, header string")
-    headers = headers.withColumn("missing_columns", missing_columns(F.col("header")))
+    # A batch's partitions are fixed, so a line has the same place each time it is read.
+    lines = batch.withColumn("place", F.monotonically_increasing_id())
+    headers = _headers(lines)
     is_complete = F.size("missing_columns") == 0
 
     refused = headers.where(~is_complete).select("path", "missing_columns")
     for path, missing in refused.collect():
         logger.warning("refused %s, which lacks %s", path, ", ".join(missing))
     if not refused.isEmpty():
-        refused.coalesce(1).write.parquet(f"{folder}/refused")
+        refused.write.parquet(f"{folder}/refused")
+
+    parsed = parse_lines(headers.where(is_complete), lines, "path").where(F.col("place") != F.col("header_place"))
+    with cached(parsed.select(*TRIP_COLUMNS)) as trips:
+        write_partitioned(enrich_by_day(trips, rules), f"{folder}/trips")
 
-    rows = parse_lines(headers.where(is_complete), lines, "path").where(F.col("place") != F.col("header_place"))
-    write_partitioned(enrich_by_day(rows, rules), f"{folder}/trips")
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line. That is one row per file, like the listing that the stream itself holds."""
+    first_splits = lines.where(F.col("file_block_start") == 0)
+    first_lines = first_splits.groupBy("path").agg(F.min("place"), F.min_by("line", "place")).collect()
+    headers = small_table(lines.sparkSession, first_lines, "path string, header_place bigint, header string")
+    return headers.withColumn("missing_columns", missing_columns(F.col("header")))
 
 
 def _publish(fs: FileSystem, folder: str, output: str) -> None:

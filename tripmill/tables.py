@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """A table is the Parquet file or folder of this name."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,11 @@ the plan doubling. The state is then written to the shared scratch folder, which
 and survives the loss of executors. Each algorithm runs until it has converged.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.toolkit.balance import task_count
-from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.frames import cached, small_table
 from tripmill.toolkit.joins import broadcast_if_small
 from tripmill.toolkit.scratch import materialize
 
@@ -71,7 +68,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int =
         (~stays).alias("improved"),
     )
 
-    with _held_by_target(along_edges.union(in_place)) as moves:
+    with cached(_by_target(along_edges.union(in_place))) as moves:
         node_count = moves.where(stays).count()
         while not best.where("improved").isEmpty():
             for _ in range(steps_per_query):
@@ -99,7 +96,7 @@ def page_rank(
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    with _held_by_target(_walk(edges, nodes, node_count, damping)) as moves:
+    with cached(_by_target(_walk(edges, nodes, node_count, damping))) as moves:
         visits = small_table(edges.sparkSession, [(_RESTART_NODE, 1.0)], "node bigint, share double")
         change = float("inf")
         while change >= tolerance:
@@ -118,15 +115,10 @@ def page_rank(
     return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
 
 
-@contextmanager
-def _held_by_target(moves: DataFrame) -> Iterator[DataFrame]:
-    """The moves, cached and partitioned by target, so that no step has to shuffle what arrives there."""
+def _by_target(moves: DataFrame) -> DataFrame:
+    """The moves, partitioned by target. Once they are cached so, no step has to shuffle them again."""
     stored = materialize(moves, "moves")
-    held = stored.repartition(task_count(moves.sparkSession, stored.count()), "target").persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
+    return stored.repartition(task_count(moves.sparkSession, stored.count()), "target")
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
