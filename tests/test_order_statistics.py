@@ -72,29 +72,29 @@ def test_identical_rows_are_numbered_without_gaps_by_several_tasks(spark):
     assert max(Counter(row.task for row in numbered.collect()).values()) <= 300
 
 
-def test_the_export_is_ordered_within_and_across_files(spark, awkward_tables, tmp_path):
+def test_the_export_is_ordered_within_and_across_files(spark, awkward_tables, lake):
     trips = read_trips(spark, awkward_tables)
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": 90}):
-        export_by_pickup(trips, str(tmp_path))
+        export_by_pickup(trips, lake.root)
     in_file_order = [
-        pickup for path in sorted(data_files(str(tmp_path))) for pickup in pq.read_table(path)[1].to_pylist()
+        pickup for path in sorted(data_files(lake.root)) for pickup in pq.read_table(path)[1].to_pylist()
     ]
     assert in_file_order == sorted(in_file_order, key=lambda pickup: (pickup is not None, pickup))
-    exported = read_export(spark, str(tmp_path))
+    exported = read_export(spark, lake.root)
     assert_same_rows(exported.select("ordinal", "pickup_time_utc"), enumerate(in_file_order, start=1))
     assert_same_rows(exported.drop("ordinal"), enrich_trips(trips))
 
 
-def test_the_sample_has_each_days_quota_of_that_days_rows(spark, awkward_tables, tmp_path):
+def test_the_sample_has_each_days_quota_of_that_days_rows(spark, awkward_tables, lake):
     trips = read_trips(spark, awkward_tables).select(*TRIP_COLUMNS)
-    sample = rows_of(sample_trips_by_day(trips, str(tmp_path), one_in=3))
+    sample = rows_of(sample_trips_by_day(trips, lake.root, one_in=3))
     days = Counter(row[0] and row[0].date() for row in rows_of(trips))
     quotas = [(day, draw + 1, size) for day, size in days.items() for draw in range(math.ceil(size / 3))]
     assert_same_rows([row[:3] for row in sample], quotas)
     assert all(row[0] == (row[3] and row[3].date()) for row in sample)
     # Compared as text, so that NaN and the sign of zero count.
     assert Counter(repr(row[3:]) for row in sample) <= Counter(map(repr, rows_of(trips)))
-    written = [row for path in Path(tmp_path).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    written = [row for path in Path(lake.root).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
     assert (len(written), tuple(written[0])) == (len(sample), TRIP_COLUMNS)
 
 

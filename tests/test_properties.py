@@ -81,7 +81,7 @@ def test_every_plausible_duration_is_rounded_correctly(spark):
 @few_large_batches
 @given(batches(st.tuples(*[st.none() | st.text(' ",\\#\t\r\n\0aé', max_size=5)] * 2)))
 def test_text_survives_the_landing_format(spark, tmp_path_factory, rows):
-    path = str(tmp_path_factory.mktemp("csv"))
+    path = str(tmp_path_factory.mktemp("csv") / "rows")
     write_csv(small_table(spark, rows, "a string, b string"), path)
     expected = [[re.sub("[\r\n]", " ", value) if value else None for value in row] for row in rows]
     assert_same_rows(spark.table(csv_relation(spark, path, "round_trip")), expected)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.functions.geo import ROUTE_COLUMNS, route
+from tripmill.functions.geo import pack_route, unpack_route
 from tripmill.functions.numbers import finite
 from tripmill.functions.times import month_number, pickup_day, trip_seconds, year_month
 from tripmill.functions.validity import valid_amount, valid_coordinates, valid_seconds
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.toolkit.files import literal_path
+from tripmill.toolkit.snapshots import SnapshotTable
 from tripmill.toolkit.subtotals import with_subtotals
 
 # 2^15 HyperLogLog registers: 16 KB per sketch and a standard error under 0.6%.
@@ -22,10 +22,12 @@ ROUTE_WINDOW_DAYS = 28
 # With this many counters a route's count is off by less than 0.025% of all trips.
 TRACKED_ROUTES = 12_000
 FREQUENT_SHARE = 0.0015
+# No more routes than this can each have 0.1% of the trips, so none that qualifies is cut off.
+_MOST_FREQUENT_ROUTES = 1_000
 
-_TASKS_PER_CORE = 4
+# One task merges all of a month's sketches, so a huge scan is done in longer tasks rather than more.
+_MAX_SKETCHING_TASKS = 16_000
 _MERGE_GROUPS = 512
-_ROUTE_PART_BITS = 16
 
 
 def approx_column_cardinality(trips: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def approx_column_cardinality(trips: DataFrame) -> DataFrame:
         )
         for name in TRIP_COLUMNS
     ]
-    by_month = _in_few_tasks(trips).groupBy("folder").agg(*summaries)
+    by_month = trips.coalesce(_MAX_SKETCHING_TASKS).groupBy("folder").agg(*summaries)
     return with_subtotals(by_month, [["folder"]], {"columns": F.array(*estimates)}).select(
         "folder", F.inline("columns")
     )
@@ -69,7 +71,8 @@ def approx_monthly_percentiles(trips: DataFrame, rules: TripRules = DEFAULT_RULE
         for name, value in measures.items()
     ]
     return (
-        _in_few_tasks(trips.where(F.isnotnull("pickup_datetime")))
+        trips.where(F.isnotnull("pickup_datetime"))
+        .coalesce(_MAX_SKETCHING_TASKS)
         .groupBy(month_number(F.col("pickup_datetime")).alias("number"))
         .agg(F.array(*summaries).alias("summaries"))
         .select(*year_month(F.col("number")), F.inline("summaries"))
@@ -80,18 +83,18 @@ def approx_monthly_percentiles(trips: DataFrame, rules: TripRules = DEFAULT_RULE
 
 
 def store_route_sketches(trips: DataFrame, path: str, rules: TripRules = DEFAULT_RULES) -> None:
-    """Replace `path` with one row per pickup day: its trips, and a sketch of the routes driven."""
+    """Store one row per pickup day at `path`, as a new version: its trips, and a sketch of its routes."""
     sketches = (
         trips.where(F.isnotnull("pickup_datetime") & valid_coordinates(rules))
         .groupBy(pickup_day())
-        .agg(F.count("*").alias("trips"), F.hll_sketch_agg(F.xxhash64(*route()), HLL_REGISTER_BITS).alias("routes"))
+        .agg(F.count("*").alias("trips"), F.hll_sketch_agg(pack_route(), HLL_REGISTER_BITS).alias("routes"))
     )
-    sketches.write.mode("overwrite").parquet(path)
+    SnapshotTable(trips.sparkSession, path).write(sketches)
 
 
 def approx_routes_between(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
     """One row with the trips and estimated different routes of any range of days, from the sketches."""
-    days = spark.read.parquet(literal_path(path)).where(F.col("pickup_day").between(first_day, last_day))
+    days = SnapshotTable(spark, path).read().where(F.col("pickup_day").between(first_day, last_day))
     return days.agg(
         F.zeroifnull(F.sum("trips")).alias("trips"),
         F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("approx_routes"),
@@ -102,7 +105,8 @@ def approx_distinct_routes(spark: SparkSession, path: str) -> DataFrame:
     """The estimated different routes of each day and of its trailing 28 days, from the sketches."""
     is_own = F.col("days_later") == 0
     return (
-        spark.read.parquet(literal_path(path))
+        SnapshotTable(spark, path)
+        .read()
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(ROUTE_WINDOW_DAYS - 1))))
         .groupBy(F.date_add("pickup_day", "days_later").alias("pickup_day"))
         .agg(
@@ -120,18 +124,9 @@ def approx_frequent_routes(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -
     Given the sketch's error, every route with 0.2% of the trips is reported and none below 0.1%.
     The tasks' sketches are merged in two stages, so that no task has to merge them all.
     """
-    half_range = 2 ** (_ROUTE_PART_BITS - 1)
-    shifts = {name: place * _ROUTE_PART_BITS for place, name in enumerate(ROUTE_COLUMNS)}
-    packed = sum(F.shiftleft(F.col(name).cast("long") + half_range, shift) for name, shift in shifts.items())
-    unpacked = [
-        (F.shiftrightunsigned("item", shift).bitwiseAND(2 * half_range - 1) - half_range).cast("int").alias(name)
-        for name, shift in shifts.items()
-    ]
-    most_reported = int(1 / FREQUENT_SHARE * 1.5)
     return (
         trips.where(valid_coordinates(rules))
-        .select(*route())
-        .select(packed.alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .select(pack_route().alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("trips"),
@@ -143,12 +138,7 @@ def approx_frequent_routes(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -
             F.sum("trips").alias("all_trips"),
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES})").alias("sketch"),
         )
-        .select("all_trips", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))
+        .select("all_trips", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_MOST_FREQUENT_ROUTES})")))
         .where(F.col("count") >= FREQUENT_SHARE * F.col("all_trips"))
-        .select(*unpacked, F.col("count").alias("approx_trips"), "all_trips")
+        .select(*unpack_route(F.col("item")), F.col("count").alias("approx_trips"), "all_trips")
     )
-
-
-def _in_few_tasks(trips: DataFrame) -> DataFrame:
-    """One task merges all of a month's sketches, so their number follows the cores and not the data."""
-    return trips.coalesce(_TASKS_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism)

@@ -25,9 +25,9 @@ def landing_lateness(trips: DataFrame, late_after_seconds: int = SECONDS_PER_DAY
     A trip is late if it took longer to arrive than the interval between scheduled loads.
     """
     pickup, delay, weight = F.col("pickup_datetime"), F.col("value"), F.col("weight")
-    delays = trips.groupBy("folder", elapsed_seconds(pickup, F.col("landed_at")).alias("value")).agg(
-        F.count("*").alias("weight"), F.count_if(landing_month(pickup) != F.col("folder")).alias("strays")
-    )
+    delays = trips.groupBy(
+        "folder", F.trunc(pickup, "month").alias("month"), elapsed_seconds(pickup, F.col("landed_at")).alias("value")
+    ).agg(F.count("*").alias("weight"))
     delays = materialize(delays, "delays")
     quantiles = exact_quantiles(
         delays.where(delay >= 0),
@@ -38,12 +38,15 @@ def landing_lateness(trips: DataFrame, late_after_seconds: int = SECONDS_PER_DAY
             "max_delay_seconds": at_fraction(1, 1),
         },
     )
+    conditions = {
+        "trips": F.lit(True),
+        "null_pickups": delay.isNull(),
+        "stray_trips": landing_month(F.col("month")) != F.col("folder"),
+        "future_trips": delay < 0,
+        "late_trips": delay > late_after_seconds,
+    }
     counts = delays.groupBy("folder").agg(
-        F.sum(weight).alias("trips"),
-        F.sum(F.when(delay.isNull(), weight).otherwise(0)).alias("null_pickups"),
-        F.sum("strays").alias("stray_trips"),
-        F.sum(F.when(delay < 0, weight).otherwise(0)).alias("future_trips"),
-        F.sum(F.when(delay > late_after_seconds, weight).otherwise(0)).alias("late_trips"),
+        *(F.sum(F.when(holds, weight).otherwise(0)).alias(name) for name, holds in conditions.items())
     )
     return counts.join(quantiles, "folder", "left")
 

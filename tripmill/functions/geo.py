@@ -20,6 +20,7 @@ MILES_PER_DEGREE_LATITUDE = 69.1
 MILES_PER_DEGREE_LONGITUDE = 52.4
 
 _INT_OFFSET = 2**31
+_SHORT_OFFSET = 2**15
 
 
 def grid_index(degrees: Column, per_degree: int = CELLS_PER_DEGREE) -> Column:
@@ -53,6 +54,19 @@ def unpack_cell(packed: Column, names: tuple[str, str] = CELL_COLUMNS) -> list[C
     ]
 
 
+def pack_route() -> Column:
+    """The `route` of a trip with possible coordinates as one 64-bit number, 16 bits to each part."""
+    return sum(F.shiftleft(part.cast("long") + _SHORT_OFFSET, 16 * place) for place, part in enumerate(route()))
+
+
+def unpack_route(packed: Column) -> list[Column]:
+    """The inverse of `pack_route`."""
+    return [
+        (F.shiftright(packed, 16 * place).bitwiseAND(2**16 - 1) - _SHORT_OFFSET).cast("int").alias(name)
+        for place, name in enumerate(ROUTE_COLUMNS)
+    ]
+
+
 def straight_miles() -> Column:
     """The great-circle distance from pickup to dropoff, by the haversine formula."""
     start, end = F.col("pickup_latitude"), F.col("dropoff_latitude")

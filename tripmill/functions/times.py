@@ -2,7 +2,8 @@
 
 Nothing here depends on the session's time zone. `date_format`, `date_trunc`, `unix_timestamp` and
 `timestampdiff` are avoided on purpose: they pass their input through that zone, which moves times
-that fall into its daylight-saving gap.
+that fall into its daylight-saving gap. `convert_timezone` is avoided because it looks its zones up
+anew for every row, which makes it three times as slow.
 """
 
 from pyspark.sql import Column
@@ -59,12 +60,11 @@ def to_utc(time: Column, zone: str) -> Column:
 
     A time that occurs twice takes the earlier moment, and a skipped one the offset before the change.
     """
-    return time if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
+    return time if zone == "UTC" else from_instant(F.to_utc_timestamp(to_instant(time), zone))
 
 
 def to_local(time: Column, zone: str) -> Column:
     """A UTC time on the wall clock of `zone`, with daylight saving."""
-    # `convert_timezone` looks both zones up anew for every row, which makes it three times as slow.
     return time if zone == "UTC" else from_instant(F.from_utc_timestamp(to_instant(time), zone))
 
 

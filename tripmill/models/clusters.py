@@ -1,7 +1,9 @@
-"""Pickup centres by k-means, as candidate sites for cab stands."""
+"""Pickup centres by k-means, as candidate sites for cab stands. Distances are flat-map miles."""
+
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
@@ -9,8 +11,6 @@ from tripmill.functions.geo import MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_L
 from tripmill.functions.validity import end_in_city
 from tripmill.toolkit.frames import small_table
 
-Point = tuple[float, float]
-
 SEED_ATTEMPTS = 16
 SEED_STEPS = 25
 # Refinement ends once moving the centres would gain less than this share of the squared distances.
@@ -19,86 +19,92 @@ MIN_GAIN = 0.001
 _SCALE = np.array([MILES_PER_DEGREE_LATITUDE, MILES_PER_DEGREE_LONGITUDE])
 _RESULT = "cluster_id int, centre_latitude double, centre_longitude double, trips bigint, squared_miles double"
 
+Point = tuple[float, float]
+
+
+class Cluster(NamedTuple):
+    """The pickups nearest to a centre. `farthest` is None if they are all at one point."""
 
-def pickup_clusters(
-    trips: DataFrame, centres: int = 12, seed: int = 7, rules: TripRules = DEFAULT_RULES
-) -> DataFrame:
+    centre: Point
+    trips: int
+    squared_miles: float
+    mean: Point
+    farthest: Point | None
+
+    @property
+    def gain(self) -> float:
+        """By how much `squared_miles` would fall if the centre moved to the mean."""
+        return self.trips * float(np.sum((np.subtract(self.mean, self.centre) * _SCALE) ** 2))
+
+
+def pickup_clusters(trips: DataFrame, count: int = 12, seed: int = 7, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """One row per centre, south to north, with the pickups nearest to it and their squared miles to it.
 
-    Starting positions come from the pickup counts per grid cell, of which the city has a few thousand.
-    They are close enough that Lloyd's algorithm over all pickups needs only a pass or two. There are
-    fewer centres than asked for only if there are fewer different points.
+    Lloyd's algorithm runs over all pickups, from starting centres so good that a pass or two is usual.
+    There are fewer than `count` centres only if there are fewer different points.
     """
     pickups = trips.where(end_in_city("pickup", rules))
-    cells = (
-        pickups.groupBy(*cell("pickup"))
-        .agg(F.avg("pickup_latitude"), F.avg("pickup_longitude"), F.count("*"))
-        .collect()
-    )
-    if not cells:
-        return small_table(trips.sparkSession, [], _RESULT)
-
-    summary = np.array(sorted(cells))
-    sites = _starting_sites(summary[:, 2:4], summary[:, 4], centres, np.random.default_rng(seed))
-    while True:
-        sites = sorted(set(sites))
-        clusters = _assign(pickups, sites)
-        divisible = sorted((c for c in clusters if c.is_divisible), key=lambda c: -c.squared_miles)
-        extra = [(c.far_latitude, c.far_longitude) for c in divisible[: centres - len(clusters)]]
-        gain = sum(c.trips * np.sum((np.array([c.north, c.east]) * _SCALE) ** 2) for c in clusters)
-        if len(clusters) == len(sites) and not extra and gain <= MIN_GAIN * sum(c.squared_miles for c in clusters):
+    centres, clusters = _starting_centres(pickups, count, np.random.default_rng(seed)), []
+    while centres:
+        clusters = _assign(pickups, sorted(centres))
+        # A centre that is missing, or nearest to no pickup, is placed at the edge of a wide cluster.
+        widest_first = sorted(clusters, key=lambda cluster: -cluster.squared_miles)
+        new_centres = [cluster.farthest for cluster in widest_first if cluster.farthest][: count - len(clusters)]
+        gain = sum(cluster.gain for cluster in clusters)
+        if not new_centres and gain <= MIN_GAIN * sum(cluster.squared_miles for cluster in clusters):
             break
-        sites = [(sites[c.site][0] + c.north, sites[c.site][1] + c.east) for c in clusters] + extra
-    return small_table(
-        trips.sparkSession, [(c.site, *sites[c.site], c.trips, c.squared_miles) for c in clusters], _RESULT
-    )
+        centres = [cluster.mean for cluster in clusters] + new_centres
+    rows = [(number, *own.centre, own.trips, own.squared_miles) for number, own in enumerate(clusters)]
+    return small_table(trips.sparkSession, rows, _RESULT)
 
 
-def _assign(pickups: DataFrame, sites: list[Point]) -> list[Row]:
-    """One pass over the pickups: a summary of each site that is nearest to any, ties to the first."""
+def _assign(pickups: DataFrame, centres: list[Point]) -> list[Cluster]:
+    """One pass over the pickups: the cluster of each centre that is nearest to any, ties to the first."""
     latitude, longitude, nearest = F.col("pickup_latitude"), F.col("pickup_longitude"), F.col("nearest")
     distances = [
-        ((latitude - site_latitude) * MILES_PER_DEGREE_LATITUDE) ** 2
-        + ((longitude - site_longitude) * MILES_PER_DEGREE_LONGITUDE) ** 2
-        for site_latitude, site_longitude in sites
+        ((latitude - north) * MILES_PER_DEGREE_LATITUDE) ** 2 + ((longitude - east) * MILES_PER_DEGREE_LONGITUDE) ** 2
+        for north, east in centres
     ]
-    site_latitude, site_longitude = (F.get(F.lit(list(axis)), "site") for axis in zip(*sites, strict=True))
-    return sorted(
+    north, east = (F.get(F.lit(list(axis)), "number") for axis in zip(*centres, strict=True))
+    # Averaging the offsets from the centre lets it settle exactly on a point that many pickups share.
+    mean = F.array(north + F.avg(latitude - north), east + F.avg(longitude - east))
+    is_spread = (F.min(latitude) < F.max(latitude)) | (F.min(longitude) < F.max(longitude))
+    farthest = F.when(is_spread, F.array(F.max_by(latitude, nearest), F.max_by(longitude, nearest)))
+    summaries = (
         pickups.withColumn("distances", F.array(*distances))
         .withColumn("nearest", F.array_min("distances"))
-        .withColumn("site", F.array_position("distances", nearest).cast("int") - 1)
-        .groupBy("site")
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum(nearest).alias("squared_miles"),
-            F.avg(latitude - site_latitude).alias("north"),
-            F.avg(longitude - site_longitude).alias("east"),
-            ((F.min(latitude) < F.max(latitude)) | (F.min(longitude) < F.max(longitude))).alias("is_divisible"),
-            F.max_by(latitude, nearest).alias("far_latitude"),
-            F.max_by(longitude, nearest).alias("far_longitude"),
-        )
-        .collect()
+        .withColumn("number", F.array_position("distances", nearest).cast("int") - 1)
+        .groupBy("number")
+        .agg(F.count("*"), F.sum(nearest), mean, farthest)
     )
+    return [
+        Cluster(centres[number], trips, squared_miles, tuple(middle), edge and tuple(edge))
+        for number, trips, squared_miles, middle, edge in sorted(summaries.collect())
+    ]
 
 
-def _starting_sites(points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> list[Point]:
-    """The best of several weighted k-means++ runs on the grid summary."""
-    miles = points * _SCALE
+def _starting_centres(pickups: DataFrame, count: int, rng: np.random.Generator) -> list[Point]:
+    """The best of several weighted k-means++ runs on the grid cells, of which the city has a few thousand."""
+    by_cell = pickups.groupBy(*cell("pickup")).agg(F.avg("pickup_latitude"), F.avg("pickup_longitude"), F.count("*"))
+    cells = np.array(sorted(by_cell.collect()))
+    if not len(cells):
+        return []
+    miles, weights = cells[:, 2:4] * _SCALE, cells[:, 4]
 
-    def squared_to(sites: np.ndarray) -> np.ndarray:
-        return (miles[:, :1] - sites[:, 0]) ** 2 + (miles[:, 1:] - sites[:, 1]) ** 2
+    def squared_to(centres: np.ndarray) -> np.ndarray:
+        return (miles[:, :1] - centres[:, 0]) ** 2 + (miles[:, 1:] - centres[:, 1]) ** 2
 
     def attempt() -> np.ndarray:
-        sites, pull = np.empty((0, 2)), weights
-        while len(sites) < count and pull.any():
-            sites = np.vstack([sites, rng.choice(miles, p=pull / pull.sum())])
-            pull = weights * squared_to(sites).min(axis=1)
+        centres, pull = np.empty((0, 2)), weights
+        while len(centres) < count and pull.any():
+            centres = np.vstack([centres, rng.choice(miles, p=pull / pull.sum())])
+            pull = weights * squared_to(centres).min(axis=1)
         for _ in range(SEED_STEPS):
-            members = np.eye(len(sites))[squared_to(sites).argmin(axis=1)].T * weights
+            members = np.eye(len(centres))[squared_to(centres).argmin(axis=1)].T * weights
             members = members[members.any(axis=1)]
-            sites = members @ miles / members.sum(axis=1, keepdims=True)
-        return sites
+            centres = members @ miles / members.sum(axis=1, keepdims=True)
+        return centres
 
     attempts = [attempt() for _ in range(SEED_ATTEMPTS)]
-    best = min(attempts, key=lambda sites: weights @ squared_to(sites).min(axis=1))
-    return [tuple(site) for site in (best / _SCALE).tolist()]
+    best = min(attempts, key=lambda centres: weights @ squared_to(centres).min(axis=1))
+    return [tuple(centre) for centre in (best / _SCALE).tolist()]

@@ -1,6 +1,9 @@
 """Exporting all enriched trips in one global pickup order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
@@ -9,7 +12,8 @@ from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, TRIP_COLUMNS, require_columns
 from tripmill.toolkit.balance import range_partitioned, task_count
 from tripmill.toolkit.files import literal_path
-from tripmill.toolkit.scratch import materialize
+from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.joins import broadcast_if_small
 
 
 def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -24,8 +28,8 @@ def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
 
 
 def export_by_pickup(trips: DataFrame, path: str, rules: TripRules = DEFAULT_RULES) -> None:
-    """Replace `path` with Parquet files that are ordered within and, by part number, across files."""
-    order_by_pickup(trips, rules).write.mode("overwrite").parquet(path)
+    """Fill the new folder `path` with Parquet files that are ordered within and, by part number, across files."""
+    order_by_pickup(trips, rules).write.parquet(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -38,12 +42,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         .parquet(literal_path(path))
         .select("*", "_metadata.file_name", "_metadata.row_index")
     )
-    task, piece = (F.regexp_extract("file_name", number, 1).cast("int") for number in (r"part-(\d+)", r"c(\d+)\."))
-    earlier_files = Window.orderBy(task, piece).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("file_name")
-        .count()
-        .select("file_name", F.zeroifnull(F.sum("count").over(earlier_files)).alias("offset"))
+    # One row per file, like the listing that the reader itself holds.
+    sizes = dict(sorted(rows.groupBy("file_name").count().collect(), key=lambda file: _written_order(file.file_name)))
+    starts = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
+    first_ordinals = small_table(spark, starts, "file_name string, first_ordinal bigint")
+    return rows.join(broadcast_if_small(first_ordinals, len(sizes)), "file_name").select(
+        (F.col("first_ordinal") + F.col("row_index")).alias("ordinal"), *ENRICHED_COLUMNS
     )
-    ordinal = F.col("offset") + F.col("row_index") + 1
-    return rows.join(materialize(offsets, "offsets"), "file_name").select(ordinal.alias("ordinal"), *ENRICHED_COLUMNS)
+
+
+def _written_order(file_name: str) -> tuple[int, int]:
+    """The number of the task that wrote a file, and the file's number within that task."""
+    task, piece = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file_name).groups()
+    return int(task), int(piece)

@@ -17,8 +17,9 @@ MART_TABLE = "daily_revenue"
 
 def build_revenue_mart(raw: DataFrame, landing_path: str, database: str, strict: bool = False) -> DataFrame:
     """Land `raw` at `landing_path` in place of the last upload, rebuild the mart, and return it."""
+    trips = require_columns(raw).select(*TRIP_COLUMNS)
     # A space in place of a line break would make a value such as "12\n" readable after all.
-    write_csv(require_columns(raw).select(*TRIP_COLUMNS), landing_path, line_break="\N{SYMBOL FOR NEWLINE}")
+    write_csv(trips, landing_path, "overwrite", line_break="\N{SYMBOL FOR NEWLINE}")
     build_marts(raw.sparkSession, landing_path, database, strict)
     return read_mart(raw.sparkSession, database)
 

@@ -7,6 +7,7 @@ from tripmill.functions.numbers import ceil_div
 from tripmill.functions.times import pickup_day
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, require_columns
 from tripmill.sources.upload import write_csv
+from tripmill.toolkit.balance import task_count
 from tripmill.toolkit.joins import null_safe_join
 from tripmill.toolkit.ranking import row_numbers
 from tripmill.toolkit.scratch import materialize
@@ -16,15 +17,13 @@ COPIES_PER_TASK = 100_000
 
 
 def sample_trips_by_day(trips: DataFrame, path: str, seed: int = DEFAULT_SEED, one_in: int = 100) -> DataFrame:
-    """Write `draw_by_day` to `path` in the landing format, and return the draw."""
+    """Write `draw_by_day` to the new folder `path` in the landing format, and return the draw."""
     sample = materialize(draw_by_day(trips, seed, one_in), "sample")
     write_csv(sample.select(*TRIP_COLUMNS), path)
     return sample
 
 
-def draw_by_day(
-    trips: DataFrame, seed: int = DEFAULT_SEED, one_in: int = 100, margin: float = 7.0
-) -> DataFrame:
+def draw_by_day(trips: DataFrame, seed: int = DEFAULT_SEED, one_in: int = 100, margin: float = 7.0) -> DataFrame:
     """Exactly one in `one_in` rows of each day, rounded up, drawn uniformly and without replacement.
 
     Every row gets a lottery ticket from the seed, its values and its number among identical rows, so
@@ -34,7 +33,8 @@ def draw_by_day(
     """
     days = require_columns(trips).groupBy(pickup_day()).agg(F.count("*").alias("day_trips"))
     days = materialize(days.withColumn("quota", ceil_div(F.col("day_trips"), one_in)), "day-sizes")
-    tickets = null_safe_join(_tickets(trips, seed), days, ["pickup_day"])
+    busiest = days.agg(F.zeroifnull(F.max("day_trips"))).first()[0]
+    tickets = null_safe_join(_tickets(trips, seed, most_copies=busiest), days, ["pickup_day"])
     quota = F.col("quota")
     while True:
         cut_off = (quota + margin * (F.sqrt(quota) + margin)) / F.col("day_trips")
@@ -47,7 +47,7 @@ def draw_by_day(
     return drawn.where(F.col("draw") <= quota).select("pickup_day", "draw", "day_trips", *TRIP_COLUMNS)
 
 
-def _tickets(trips: DataFrame, seed: int) -> DataFrame:
+def _tickets(trips: DataFrame, seed: int, most_copies: int) -> DataFrame:
     """Every row with its `pickup_day` and a `ticket` that is uniform between 0 and 1."""
     # Grouping turns -0.0 into 0.0, so those signs are noted first and put back afterwards.
     negative, signed = [], {}
@@ -58,21 +58,21 @@ def _tickets(trips: DataFrame, seed: int) -> DataFrame:
     groups = trips.groupBy(*TRIP_COLUMNS, sum(negative).alias("signs")).agg(F.count("*").alias("copies"))
     # The hash skips nulls, so it is also told which values they are.
     digest = F.xxhash64(F.lit(seed), "copy", "signs", *TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS))
-    return _each_copy(groups).select(
+    return _each_copy(groups, most_copies).select(
         pickup_day(),
         (digest / 2.0**64 + 0.5).alias("ticket"),
         *(signed.get(name, F.col(name)).alias(name) for name in TRIP_COLUMNS),
     )
 
 
-def _each_copy(groups: DataFrame) -> DataFrame:
+def _each_copy(groups: DataFrame, most_copies: int) -> DataFrame:
     """Each row as often as its `copies` says, numbered in `copy`. Many tasks share a large group."""
     copies, first = F.col("copies"), F.col("first_copy")
     small = groups.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(1))
     large = (
         groups.where(copies > COPIES_PER_TASK)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(groups.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_count(groups.sparkSession, most_copies))
     )
     last = F.least(first + (COPIES_PER_TASK - 1), copies)
     return small.unionByName(large).withColumn("copy", F.explode(F.sequence(first, last)))

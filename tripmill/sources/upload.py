@@ -13,10 +13,8 @@ from tripmill.toolkit.parallel import map_jobs
 from tripmill.toolkit.scratch import scratch_folder
 
 
-def write_csv(
-    df: DataFrame, path: str, append: bool = False, delimiter: str = ",", line_break: str = " "
-) -> None:
-    """Write `df` in the landing format, replacing what is at `path` unless `append` is set.
+def write_csv(df: DataFrame, path: str, mode: str = "error", delimiter: str = ",", line_break: str = " ") -> None:
+    """Write `df` in the landing format, with one of Spark's save modes.
 
     Every file has a header, times are `yyyy-MM-dd HH:mm:ss` and nulls are empty fields. Text is kept
     as it is, except that each CR or LF becomes `line_break`: one record per line keeps files splittable.
@@ -33,7 +31,7 @@ def write_csv(
 
     df.select(*(spelled(name, kind) for name, kind in df.dtypes)).write.options(**CSV_DIALECT).csv(
         path,
-        mode="append" if append else "overwrite",
+        mode=mode,
         sep=delimiter,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
@@ -52,7 +50,7 @@ def land_csv(
     if folder != FLAT_FOLDER and not re.fullmatch(MONTH_FOLDER_PATTERN, folder):
         raise ValueError(f"year and month must have four and two digits, not {year!r} and {month!r}")
     path = f"{Lake(root).landing}/{folder}"
-    write_csv(require_columns(trips).select(*TRIP_COLUMNS), path, append)
+    write_csv(require_columns(trips).select(*TRIP_COLUMNS), path, "append" if append else "overwrite")
     return path
 
 

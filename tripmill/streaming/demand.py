@@ -15,7 +15,7 @@ from tripmill.functions.numbers import finite_revenue
 from tripmill.functions.times import from_instant, to_instant
 from tripmill.functions.validity import end_in_city
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import STATE_STORES, catch_up, into_batch_folders
+from tripmill.streaming.runner import catch_up, into_batch_folders, state_stores
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.snapshots import SnapshotTable
 
@@ -23,6 +23,7 @@ TIMELY_HOURS = 24
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "30 minutes"
 SPELL_GAP = "15 minutes"
+# The state is bounded by the cells and a day's windows, so a large cluster needs no more stores.
 MAX_STATE_STORES = 256
 
 _WINDOWS_DDL = "window_start timestamp_ntz, cell_y int, cell_x int, trips bigint, revenue double, batch bigint"
@@ -51,7 +52,7 @@ def stream_sliding_demand(
         "windows": windows.writeStream.outputMode("update").foreachBatch(into_batch_folders(f"{output}/windows")),
         "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
     }
-    catch_up(deliveries.sparkSession, writers, checkpoint, _state_stores(deliveries.sparkSession))
+    catch_up(deliveries.sparkSession, writers, checkpoint, state_stores(deliveries.sparkSession, MAX_STATE_STORES))
 
 
 def read_sliding_demand(spark: SparkSession, output: str) -> DataFrame:
@@ -83,7 +84,8 @@ def stream_pickup_spells(
     )
     writer = spells.writeStream.foreachBatch(into_batch_folders(f"{output}/closed"))
     # Each task merges its own pickups into spells first, so a busy cell sends on spells, not trips.
-    catch_up(spark, {"spells": writer}, checkpoint, {**_state_stores(spark), _MERGE_SESSIONS_BEFORE_SHUFFLE: True})
+    own_settings = {_MERGE_SESSIONS_BEFORE_SHUFFLE: True, **state_stores(spark, MAX_STATE_STORES)}
+    catch_up(spark, {"spells": writer}, checkpoint, own_settings)
 
     written = FileSystem(spark, output).subfolders(f"{output}/closed")
     if written:
@@ -115,8 +117,3 @@ def _timely_pickups(deliveries: DataFrame, disorder_hours: int, rules: TripRules
         .select(*cell("pickup"), "pickup_datetime", instant, "total_amount")
         .withWatermark("pickup_instant", f"{TIMELY_HOURS + disorder_hours} hours 1 second")
     )
-
-
-def _state_stores(spark: SparkSession) -> dict[str, int]:
-    """The state is bounded by the cells and a day's windows, so a large cluster needs no more stores."""
-    return {STATE_STORES: min(spark.sparkContext.defaultParallelism, MAX_STATE_STORES)}

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType
 from tripmill.functions.times import to_instant
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA, extend
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import STATE_STORES, catch_up, into_batch_folders
+from tripmill.streaming.runner import catch_up, into_batch_folders, state_stores
 
 DISTINCT_SCHEMA = extend(TRIP_SCHEMA, landed_day=DateType())
 
@@ -36,10 +36,7 @@ def stream_distinct_trips(deliveries: DataFrame, output: str, checkpoint: str, d
         .select(*DISTINCT_SCHEMA.names)
     )
     writer = new_trips.writeStream.outputMode("update").foreachBatch(into_batch_folders(output))
-    # This state grows with the traffic, so it takes the configured number of stores, or one per core.
-    spark = deliveries.sparkSession
-    stores = spark.conf.get(STATE_STORES, None) or spark.sparkContext.defaultParallelism
-    catch_up(spark, {"distinct": writer}, checkpoint, {STATE_STORES: stores})
+    catch_up(deliveries.sparkSession, {"distinct": writer}, checkpoint, state_stores(deliveries.sparkSession))
 
 
 def read_distinct_trips(spark: SparkSession, output: str) -> DataFrame:

@@ -11,9 +11,6 @@ from tripmill.toolkit.settings import settings
 # By default a file is ignored if it is a week older than the newest, as a restored one may be.
 EVERY_NEW_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# A query keeps the number of state stores it first ran with, and each writes files in every batch.
-STATE_STORES = "spark.sql.shuffle.partitions"
-
 
 class LateRowsError(RuntimeError):
     """Deliveries came so far out of order that Spark had already dropped the state they belong to."""
@@ -54,6 +51,16 @@ def catch_up(
         raise LateRowsError(f"{dropped} rows arrived behind the watermark; rebuild with a larger allowance")
 
 
+def state_stores(spark: SparkSession, at_most: int | None = None) -> dict[str, int]:
+    """The setting for a query's number of state stores: as configured, or else one per core.
+
+    Each store writes files in every batch, so a query with little state should name a limit.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    stores = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return {setting: min(stores, at_most or stores)}
+
+
 def into_batch_folders(path: str) -> Callable[[DataFrame, int], None]:
     """A sink that writes each micro-batch to `<path>/batch=<id>`. A replayed batch replaces itself."""
     return lambda rows, batch: rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")

@@ -14,10 +14,10 @@ from tripmill.functions.times import trip_seconds
 from tripmill.functions.validity import valid_coordinates, valid_fare, valid_seconds
 from tripmill.operators.mart import daily_totals
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS
-from tripmill.streaming.runner import STATE_STORES, catch_up
+from tripmill.streaming.runner import catch_up, state_stores
 from tripmill.toolkit.snapshots import SnapshotTable
 
-DAILY_STATE_STORES = 4
+MAX_STATE_STORES = 4
 
 
 def stream_daily_revenue(deliveries: DataFrame, output: str, checkpoint: str) -> None:
@@ -50,4 +50,4 @@ def read_totals(spark: SparkSession, output: str) -> DataFrame:
 def _keep_current(totals: DataFrame, output: str, checkpoint: str) -> None:
     table = SnapshotTable(totals.sparkSession, output)
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, batch: table.write(rows, [batch]))
-    catch_up(totals.sparkSession, {"totals": writer}, checkpoint, {STATE_STORES: DAILY_STATE_STORES})
+    catch_up(totals.sparkSession, {"totals": writer}, checkpoint, state_stores(totals.sparkSession, MAX_STATE_STORES))

@@ -1,6 +1,7 @@
 """A small table that is replaced as a whole, together with the record of the batches it includes."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ class SnapshotTable:
             raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
         return self._spark.read.parquet(literal_path(self._folder(version)))
 
-    def write(self, rows: DataFrame, batches: list[int]) -> None:
+    def write(self, rows: DataFrame, batches: Sequence[int] = ()) -> None:
         """Make `rows`, which may be derived from the current version, the new current version."""
         version = self._manifest()["version"] + 1
         rows.write.mode("overwrite").parquet(self._folder(version))
