@@ -100,6 +100,14 @@ def test_the_archive_follows_corrections_and_withdrawals(spark, lake):
     assert_same_rows(changes, [("corrected.csv", 2, 1, 2, True), ("withdrawn.csv", 0, 1, 0, None)])
 
 
+def test_the_archive_takes_a_withdrawal_on_its_own(spark, lake):
+    path = land_file(lake, "2024/01/a.csv", line())
+    archived(spark, lake)
+    path.unlink()
+    files, lines = archived(spark, lake)
+    assert (files.where("replaced_at IS NOT NULL").count(), lines.count()) == (1, 1)
+
+
 def test_inferred_types_can_be_enriched_too(spark, lake):
     land_file(lake, "2024/01/a.csv", line() + ",7", header=HEADER + ",cab")
     inferred = read_landing_month(spark, lake.root, "2024", "01", infer_types=True)

@@ -67,9 +67,9 @@ def test_components_of_long_chains_in_any_numbering(spark):
     assert_same_rows(components, flood_fill(edges).items())
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_shortest_paths_take_many_hops_only_if_cheaper(spark, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 64_000])
+def test_shortest_paths_take_many_hops_only_if_cheaper(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     edges = [*((node, node + 1, 1) for node in range(16)), (0, 16, 17), (0, 3, 3), (5, 5, 0), (9, 0, 1), (40, 0, 1)]
     table = small_table(spark, edges, "source bigint, target bigint, cost bigint")
     paths = shortest_paths(table, small_table(spark, [[0]], "node bigint"))

@@ -19,7 +19,7 @@ from tripmill.plans.export import export_by_pickup, order_by_pickup
 from tripmill.sources import queries as sources
 from tripmill.sources.store import enrich_by_day, write_partitioned
 from tripmill.toolkit import balance
-from tripmill.toolkit.joins import with_fingerprint_in
+from tripmill.toolkit.joins import in_groups_having
 from tripmill.toolkit.scratch import materialize, shared_folder
 from tripmill.toolkit.settings import settings
 
@@ -104,16 +104,18 @@ def test_lost_shuffle_output_is_rebuilt_with_every_row_in_the_same_task(spark, o
     assert Counter(rows.collect()) == before
 
 
-def test_a_hot_fingerprint_is_split_in_the_join(spark):
-    rows = spark.range(300_000, numPartitions=16).select("id", F.greatest("id", F.lit(100_000)).alias("fingerprint"))
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, as_if_large):
-        assert "skew=true" in final_plan(with_fingerprint_in(rows, rows.where("id < 10")))
+def test_a_hot_group_stays_spread_out_in_a_shuffled_join(spark):
+    number = F.col("id")
+    rows = spark.range(3_300_000, numPartitions=60)
+    group = F.when(number < 1_100_000, 7).otherwise(F.floor(number / 2))
+    without_help = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, {**without_help, "spark.sql.shuffle.partitions": 40}):
+        kept = in_groups_having(rows, group, F.min(number) < 3_200_000)
+        by_task = kept.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        assert "SortMergeJoin" in final_plan(by_task)
+        sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 3_200_000
+    assert max(sizes) < 200_000
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

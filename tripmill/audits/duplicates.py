@@ -12,7 +12,7 @@ from tripmill.functions.identity import trip_id
 from tripmill.functions.numbers import finite, is_finite
 from tripmill.functions.times import format_time, whole_seconds
 from tripmill.schema import TIME_COLUMNS, TRIP_COLUMNS
-from tripmill.toolkit.joins import with_fingerprint_in
+from tripmill.toolkit.joins import in_groups_having
 from tripmill.toolkit.ranking import row_numbers
 from tripmill.toolkit.scratch import materialize
 
@@ -23,10 +23,8 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
     A pass over 8-byte fingerprints first finds the few rows that may be copies. Those are then
     compared on their real values, so a fingerprint collision cannot reach the result.
     """
-    marked = trips.withColumn("fingerprint", F.xxhash64(*TRIP_COLUMNS))
-    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1)
     return (
-        with_fingerprint_in(marked, shared)
+        in_groups_having(trips, F.xxhash64(*TRIP_COLUMNS), F.count("*") > 1)
         .groupBy(*TRIP_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -85,12 +83,11 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """
     total = F.col("total_amount")
     group = [*TIME_COLUMNS, "amount"]
-    booked = (
-        trips.where(is_finite(total) & (total != 0))
-        .select(*TIME_COLUMNS, F.abs(total).alias("amount"), (total < 0).alias("is_refund"), "landed_at")
-        .withColumn("fingerprint", F.xxhash64(*group))
+    booked = trips.where(is_finite(total) & (total != 0)).select(
+        *TIME_COLUMNS, F.abs(total).alias("amount"), (total < 0).alias("is_refund"), "landed_at"
     )
-    involved = materialize(with_fingerprint_in(booked, booked.where("is_refund")).drop("fingerprint"), "refunds")
+    # Most charges were never refunded, and need not be sorted.
+    involved = materialize(in_groups_having(booked, F.xxhash64(*group), F.bool_or("is_refund")), "refunds")
     numbered = row_numbers(involved, [*group, "is_refund"], ["landed_at"], "turn")
     charges = numbered.where(~F.col("is_refund")).select(*group, "turn", F.col("landed_at").alias("charge_landed_at"))
     return (

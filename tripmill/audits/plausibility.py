@@ -1,12 +1,12 @@
 """Audits of typed trips whose places, times, distances or fares cannot be right."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.geo import straight_miles
 from tripmill.functions.numbers import is_finite
-from tripmill.functions.times import month_number, pickup_day, trip_seconds, year_month
+from tripmill.functions.times import MONTHS_IN_CALENDAR, month_number, pickup_day, trip_seconds, year_month
 from tripmill.functions.validity import end_in_city, valid_amount, valid_coordinates, valid_fare, valid_seconds
 from tripmill.schema import POINT_COLUMNS, TIME_COLUMNS
 from tripmill.toolkit.joins import broadcast_if_small
@@ -83,31 +83,36 @@ def monthly_fare_drift(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Da
 
     `ks_distance` is the exact two-sample Kolmogorov-Smirnov statistic over every valid fare.
     """
-    pickup, fare, count = F.col("pickup_datetime"), F.col("fare_amount"), F.col("count")
-    priced = trips.where(pickup.isNotNull() & valid_amount(fare, rules))
-    fares = materialize(priced.groupBy(month_number(pickup).alias("number"), fare).count(), "fares")
-
-    def counted_for(months_ahead: int, current: Column, previous: Column) -> Column:
-        number = (F.col("number") + months_ahead).alias("number")
-        return F.struct(number, current.alias("current"), previous.alias("previous"))
-
-    none = F.lit(0).cast("long")
-    compared = (
-        fares.select(fare, F.inline(F.array(counted_for(0, count, none), counted_for(1, none, count))))
-        .groupBy("number", fare)
-        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
-    )
-    current, previous = F.col("current"), F.col("previous")
-    months = compared.groupBy("number").agg(
+    fare, current, previous = F.col("fare_amount"), F.col("current"), F.col("previous")
+    priced = trips.where(F.isnotnull("pickup_datetime") & valid_amount(fare, rules))
+    counts = materialize(_beside_previous_month(priced), "fares")
+    months = counts.groupBy("number").agg(
         F.sum(current).alias("trips"),
         F.sum(previous).alias("previous_trips"),
         F.try_divide(F.sum(fare * current), F.sum(current)).alias("mean_fare"),
         F.try_divide(F.sum(fare * previous), F.sum(previous)).alias("previous_mean_fare"),
     )
-    so_far = running_totals(compared, ["number"], ["fare_amount"], {"up_to": current, "previous_up_to": previous})
+    # The months are sent to the fares, because a shuffle by month would undo the slicing of those.
+    months = broadcast_if_small(months.where(F.least("trips", "previous_trips") > 0), MONTHS_IN_CALENDAR)
+
+    so_far = running_totals(counts, ["number"], ["fare_amount"], {"up_to": current, "previous_up_to": previous})
     gap = F.abs(F.col("up_to") / F.col("trips") - F.col("previous_up_to") / F.col("previous_trips"))
     return (
-        so_far.join(months.where(F.least("trips", "previous_trips") > 0), "number")
+        so_far.join(months, "number")
         .groupBy(*year_month(F.col("number")), "trips", "previous_trips", "mean_fare", "previous_mean_fare")
         .agg(F.max(gap).alias("ks_distance"))
     )
+
+
+def _beside_previous_month(trips: DataFrame) -> DataFrame:
+    """For each month `number` and fare, how often it was paid in the `current` and the `previous` month."""
+    number, count, none = F.col("number"), F.col("count"), F.lit(0).cast("long")
+    as_current = F.struct(number, count.alias("current"), none.alias("previous"))
+    as_previous = F.struct((number + 1).alias("number"), none.alias("current"), count.alias("previous"))
+    return (
+        trips.groupBy(month_number(F.col("pickup_datetime")).alias("number"), "fare_amount")
+        .count()
+        .select("fare_amount", F.inline(F.array(as_current, as_previous)))
+        .groupBy(number, "fare_amount")
+        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
+    )

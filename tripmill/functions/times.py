@@ -14,6 +14,7 @@ from tripmill.config import DEFAULT_RULES, TripRules
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 HOURS_PER_WEEK = 168
+MONTHS_IN_CALENDAR = 12 * 9_999
 
 # Meteorological seasons of the northern hemisphere, by month.
 SEASONS = {

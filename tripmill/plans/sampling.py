@@ -8,7 +8,7 @@ from tripmill.functions.times import pickup_day
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, require_columns
 from tripmill.sources.upload import write_csv
 from tripmill.toolkit.balance import task_count
-from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 from tripmill.toolkit.ranking import row_numbers
 from tripmill.toolkit.scratch import materialize
 
@@ -33,8 +33,9 @@ def draw_by_day(trips: DataFrame, seed: int = DEFAULT_SEED, one_in: int = 100, m
     """
     days = require_columns(trips).groupBy(pickup_day()).agg(F.count("*").alias("day_trips"))
     days = materialize(days.withColumn("quota", ceil_div(F.col("day_trips"), one_in)), "day-sizes")
-    busiest = days.agg(F.zeroifnull(F.max("day_trips"))).first()[0]
-    tickets = null_safe_join(_tickets(trips, seed, most_copies=busiest), days, ["pickup_day"])
+    day_count, busiest = days.agg(F.count("*"), F.zeroifnull(F.max("day_trips"))).first()
+    tickets = _tickets(trips, seed, most_copies=busiest)
+    tickets = null_safe_join(tickets, broadcast_if_small(days, day_count), ["pickup_day"])
     quota = F.col("quota")
     while True:
         cut_off = (quota + margin * (F.sqrt(quota) + margin)) / F.col("day_trips")

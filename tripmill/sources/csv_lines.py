@@ -13,6 +13,7 @@ from tripmill.functions.reuse import built_once
 from tripmill.functions.text import is_filled, parse_number, parse_time, split_fields
 from tripmill.schema import CORRUPT_RECORD, TIME_COLUMNS, TRIP_COLUMNS
 from tripmill.toolkit.fence import computed_once
+from tripmill.toolkit.joins import broadcast_if_small
 
 
 def missing_columns(header: Column) -> Column:
@@ -20,6 +21,11 @@ def missing_columns(header: Column) -> Column:
     return F.array_except(F.lit(list(TRIP_COLUMNS)), split_fields(header))
 
 
+def sent_to_lines(files: DataFrame, file_count: int) -> DataFrame:
+    """A table of files, broadcast if there are few, so that a join leaves a long file's lines spread out."""
+    return broadcast_if_small(files, file_count, row_bytes=512)
+
+
 def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
     """One row per non-blank line, with the columns of both inputs and the eleven typed values.
 

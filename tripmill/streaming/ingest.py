@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.csv_lines import missing_columns, parse_lines
+from tripmill.sources.csv_lines import missing_columns, parse_lines, sent_to_lines
 from tripmill.sources.lake import Lake
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
 from tripmill.streaming.runner import EVERY_NEW_FILE, catch_up
@@ -88,7 +88,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     first_splits = lines.where(F.col("file_block_start") == 0)
     first_lines = first_splits.groupBy("path").agg(F.min("place"), F.min_by("line", "place")).collect()
     headers = small_table(lines.sparkSession, first_lines, "path string, header_place bigint, header string")
-    return headers.withColumn("missing_columns", missing_columns(F.col("header")))
+    return sent_to_lines(headers, len(first_lines)).withColumn("missing_columns", missing_columns(F.col("header")))
 
 
 def _publish(fs: FileSystem, folder: str, output: str) -> None:

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+from tripmill.toolkit.scratch import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_PUSHED_KEYS = 1_000
+MAX_HOT_GROUPS = 500_000
+MIN_HOT_ROWS = 10_000
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast of a narrow table known to have at most `rows` rows; a large one is shuffled."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
+    """Hint a broadcast of a table known to have at most `rows` rows. A large one is left to be shuffled."""
+    return F.broadcast(df) if rows * row_bytes <= MAX_BROADCAST_BYTES else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,16 +26,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def pruned_join(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """An inner join that, if `small` has few keys, also lets the scan of `large` skip all the others."""
-    keys = [row[0] for row in small.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
-    return (large.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else large).join(small, key)
+    """An inner join. If `small` has few rows, it is broadcast and the scan of `large` skips all other keys."""
+    keys = [row[0] for row in small.select(key).take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) > MAX_PUSHED_KEYS:
+        return large.join(small, key)
+    return large.where(F.col(key).isin(set(keys) - {None})).join(F.broadcast(small), key)
 
 
-def with_fingerprint_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose 64-bit `fingerprint` occurs in `wanted`. One value may hold any share of them.
+def in_groups_having(rows: DataFrame, fingerprint: Column, condition: Column) -> DataFrame:
+    """The rows whose group, by a 64-bit `fingerprint`, meets the aggregate `condition`.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. Joining on a rehash, which is one-to-one on 64 bits, puts one after the `distinct`.
+    A group may hold any share of the rows. Those of a hot group are recognised from a broadcast list,
+    and pass through the join with the other groups under keys that keep them spread out.
     """
-    keys = wanted.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("_wanted"))
-    return rows.join(keys, F.xxhash64("fingerprint") == F.col("_wanted"), "left_semi")
+    marked = rows.withColumn("_group", fingerprint)
+    groups = marked.groupBy("_group").agg(F.count("*").alias("size"), condition.alias("wanted"))
+    groups = materialize(groups.where("wanted"), "groups")
+    count, total = groups.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+
+    is_hot = F.col("size") > max(total / MAX_HOT_GROUPS, MIN_HOT_ROWS)
+    hot = groups.where(is_hot).select("_group", F.lit(True).alias("_is_hot"))
+    others = groups.where(~is_hot).select(F.col("_group").alias("_key"), F.lit(True).alias("_is_other"))
+    return (
+        marked.join(broadcast_if_small(hot, MAX_HOT_GROUPS), "_group", "left")
+        .withColumn("_key", F.when(F.col("_is_hot"), F.spark_partition_id()).otherwise(F.col("_group")))
+        .join(broadcast_if_small(others, count), "_key", "left")
+        .where(F.col("_is_hot") | F.col("_is_other"))
+        .select(*rows.columns)
+    )

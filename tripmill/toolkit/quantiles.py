@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ceil_div
-from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 from tripmill.toolkit.scratch import materialize
 
 Position = Callable[[Column], Column]
@@ -69,18 +69,21 @@ def exact_quantiles(
     )
     logarithmic = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BINS)
     first_bins = _bins(values, keys, logarithmic).select("*", F.inline(wanted))
-    targets = materialize(_holding_position(first_bins, keys), "quantile-bins")
-
-    def narrowed(bin_of_value: Column) -> DataFrame:
-        inside = null_safe_join(values, targets.drop("weight"), keys).where(value.between(low, high))
-        return _holding_position(_bins(inside, [*keys, "quantile", "position"], bin_of_value), keys)
-
-    while not targets.where((F.col("weight") > max_sorted_values) & (low < high)).isEmpty():
-        linear = F.when(low < high, F.floor((value - low) / (high - low) * BINS))
-        targets = materialize(narrowed(linear), "quantile-bins")
+    targets = _holding_position(first_bins, keys)
+    is_too_heavy = (F.col("weight") > max_sorted_values) & (low < high)
+    linear = F.when(low < high, F.floor((value - low) / (high - low) * BINS))
+
+    too_heavy = True
+    while too_heavy:
+        targets = materialize(targets, "quantile-bins")
+        count, too_heavy = targets.agg(F.count("*"), F.bool_or(is_too_heavy)).first()
+        paired = null_safe_join(values, broadcast_if_small(targets.drop("weight"), count), keys)
+        inside = paired.where(value.between(low, high))
+        finer_bins = _bins(inside, [*keys, "quantile", "position"], linear if too_heavy else value)
+        targets = _holding_position(finer_bins, keys)
 
     picks = [F.min(F.when(F.col("quantile") == name, low)).alias(name) for name in positions]
-    return narrowed(value).groupBy(*keys).agg(*picks)
+    return targets.groupBy(*keys).agg(*picks)
 
 
 def _bins(values: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
