@@ -8,7 +8,7 @@ from tripmill.functions.geo import CELL_COLUMNS, cell
 from tripmill.functions.numbers import finite_revenue, is_finite
 from tripmill.functions.times import HOURS_PER_WEEK, SECONDS_PER_DAY, SECONDS_PER_HOUR, second_of_day, trip_seconds
 from tripmill.functions.validity import End, end_in_city, valid_seconds
-from tripmill.toolkit.quantiles import exact_quantiles, histogram_quantiles, lower_middle, upper_middle
+from tripmill.toolkit.quantiles import MIDDLE, exact_quantiles, histogram_quantiles, median
 from tripmill.toolkit.scratch import materialize
 
 
@@ -17,34 +17,24 @@ def hour_weekday_profile(trips: DataFrame, rules: TripRules = DEFAULT_RULES) ->
 
     The medians are over timed trips: those with a plausible duration and a distance above zero.
     """
-    pickup, miles, seconds = F.col("pickup_datetime"), F.col("trip_distance"), F.col("seconds")
+    pickup, miles = F.col("pickup_datetime"), F.col("trip_distance")
     is_timed = valid_seconds(trip_seconds(), rules) & is_finite(miles) & (miles > 0)
     slotted = trips.where(pickup.isNotNull()).select(
         ((F.dayofweek(pickup) - 1) * 24 + F.hour(pickup)).alias("slot"),
         F.when(is_timed, trip_seconds()).alias("seconds"),
         miles,
     )
-    middle = {"lower": lower_middle, "upper": upper_middle}
-    median = F.col("lower") / 2 + F.col("upper") / 2
-
-    durations = slotted.groupBy("slot", seconds.alias("value")).agg(F.count("*").alias("weight"))
+    durations = slotted.groupBy("slot", F.col("seconds").alias("value")).agg(F.count("*").alias("weight"))
     durations = materialize(durations, "durations")
     demand = durations.groupBy("slot").agg(F.sum("weight").alias("trips"))
-    typical_duration = histogram_quantiles(
-        durations.where(F.isnotnull("value")), ["slot"], middle, F.sum("weight").alias("timed_trips")
-    ).select("slot", "timed_trips", (median / 60).alias("median_duration_minutes"))
-    speeds = slotted.where(seconds.isNotNull()).select(
-        "slot", (miles * SECONDS_PER_HOUR / seconds).alias("value"), F.lit(1).alias("weight")
-    )
-    typical_speed = exact_quantiles(speeds, ["slot"], middle).select("slot", median.alias("median_mph"))
 
     slot, count = F.col("slot"), F.zeroifnull("trips")
     return (
         trips.sparkSession.range(HOURS_PER_WEEK, numPartitions=1)
         .select(F.col("id").cast("int").alias("slot"))
         .join(demand, "slot", "left")
-        .join(typical_duration, "slot", "left")
-        .join(typical_speed, "slot", "left")
+        .join(_median_duration(durations), "slot", "left")
+        .join(_median_speed(slotted), "slot", "left")
         .select(
             (F.floor(slot / 24) + 1).cast("int").alias("pickup_day_of_week"),
             (slot % 24).alias("pickup_hour"),
@@ -131,6 +121,7 @@ def peak_concurrent_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) ->
         .groupBy("service_day", second)
         .agg(F.sum("change").alias("change"))
     )
+    # The most trips win, and among equals the earliest second.
     peak_second = F.max_by(second, F.col("under_way") * (SECONDS_PER_DAY + 1) - second)
     return (
         changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("service_day").orderBy(second)))
@@ -141,3 +132,17 @@ def peak_concurrent_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) ->
             F.sum(-F.col("change") * second).alias("busy_seconds"),
         )
     )
+
+
+def _median_duration(durations: DataFrame) -> DataFrame:
+    """Plausible durations have few different values, so a slot's whole histogram can be walked."""
+    timed_trips = F.sum("weight").alias("timed_trips")
+    middle = histogram_quantiles(durations.where(F.isnotnull("value")), ["slot"], MIDDLE, timed_trips)
+    return middle.select("slot", "timed_trips", (median() / 60).alias("median_duration_minutes"))
+
+
+def _median_speed(slotted: DataFrame) -> DataFrame:
+    """Nearly every trip has a speed of its own, so the middle is found by narrowing bins."""
+    mph = F.col("trip_distance") * SECONDS_PER_HOUR / F.col("seconds")
+    speeds = slotted.where(F.isnotnull("seconds")).select("slot", mph.alias("value"), F.lit(1).alias("weight"))
+    return exact_quantiles(speeds, ["slot"], MIDDLE).select("slot", median().alias("median_mph"))

@@ -24,14 +24,18 @@ def at_fraction(numerator: int, denominator: int) -> Position:
     return lambda size: ceil_div(size * numerator, denominator)
 
 
-def lower_middle(size: Column) -> Column:
-    return ceil_div(size, 2)
-
-
 def upper_middle(size: Column) -> Column:
     return ceil_div(size + 1, 2)
 
 
+MIDDLE = {"lower_middle": at_fraction(1, 2), "upper_middle": upper_middle}
+
+
+def median() -> Column:
+    """The mean of the values that were found at the `MIDDLE` positions."""
+    return F.col("lower_middle") / 2 + F.col("upper_middle") / 2
+
+
 def histogram_quantiles(
     histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, Position], *others: Column
 ) -> DataFrame:
