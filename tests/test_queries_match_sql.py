@@ -68,3 +68,8 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+def test_raw_csv_survives_another_delimiter(spark, awkward_tables):
+    rows = sources.query_raw_csv(spark, awkward_tables, delimiter="\t")
+    assert_matches_sql(rows, awkward_tables, sources_sql.RAW_CSV_ROWS)

@@ -56,7 +56,8 @@ def coverage_gaps(trips: DataFrame) -> DataFrame:
     pickup, hour = F.col("pickup_datetime"), F.col("hour")
     hours = trips.where(pickup.isNotNull()).groupBy(hour_number(pickup).alias("hour")).count()
     hours = materialize(hours.withColumn("year", F.year(hour_start(hour))), "hours")
-    # Each year finds its own gaps. Its last busy hour looks to the first one of the next busy year.
+    # Each year finds its own gaps. Its last busy hour looks to the first one of the next busy year,
+    # so the only unpartitioned window has one row per year.
     busy_hour = F.struct(hour, "count")
     years = hours.groupBy("year").agg(F.min(busy_hour).alias("first"))
     openings = years.select("year", F.lead("first").over(Window.orderBy("year")).alias("opening"))

@@ -13,22 +13,23 @@ from tripmill.functions.validity import valid_coordinates, valid_seconds
 from tripmill.models.split import DEFAULT_CUT_OFF, split_at
 from tripmill.schema import POINT_COLUMNS
 from tripmill.toolkit.frames import small_table
+from tripmill.toolkit.quantiles import MIDDLE, histogram_quantiles, median
 from tripmill.toolkit.scratch import materialize
 
 # Added to the straight line, because even a trip that ends where it began takes time.
 EXTRA_MILES = 0.3
-DISTANCE_BANDS_PER_LOG = 10
+# Trips are counted in bands that are about 10% wide in distance and 2% in duration.
+DISTANCE_BAND = 0.1
+DURATION_BAND = 0.02
 DAILY_WAVES = 4
 
-# One made-up trip of about two miles and twelve minutes. Its weight is negligible beside real ones,
+# The prior: about two miles take twelve minutes. Its weight is negligible beside that of real trips,
 # but it lets a model be fitted where there is no history at all.
 _PRIOR = (0.8, 12, 0, 2.5, 0.001)
 _SUMMARY = "log_miles double, hour int, weekend int, log_minutes double, weight double"
 
 
-def duration_model(
-    trips: DataFrame, cut_off: str = DEFAULT_CUT_OFF, rules: TripRules = DEFAULT_RULES
-) -> DataFrame:
+def duration_model(trips: DataFrame, cut_off: str = DEFAULT_CUT_OFF, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Learn from the plausible trips before `cut_off`; give actual and predicted minutes of the rest."""
     earlier, later = split_at(trips.where(valid_coordinates(rules) & valid_seconds(trip_seconds(), rules)), cut_off)
     return predict_minutes(fit_duration_model(earlier, rules), later, rules).select(
@@ -42,19 +43,6 @@ def fit_duration_model(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Pi
     The regression sees the median of each distance band and hour, so meters that were left running
     do not pull on it.
     """
-    log_minutes = F.log(trip_seconds() / 60)
-    summary = (
-        trips.withColumns(_conditions(rules))
-        .groupBy(F.rint(F.col("log_miles") * DISTANCE_BANDS_PER_LOG).alias("band"), "hour", "weekend")
-        .agg(
-            F.avg("log_miles").alias("log_miles"),
-            F.percentile_approx(log_minutes, [0.499, 0.501], 1_000).alias("middle"),
-            F.count("*").cast("double").alias("weight"),
-        )
-        .withColumn("log_minutes", (F.get("middle", 0) + F.get("middle", 1)) / 2)
-        .drop("band", "middle")
-        .unionByName(small_table(trips.sparkSession, [_PRIOR], _SUMMARY))
-    )
     waves = [f"{wave}(hour * {n} * pi() / 12)" for n in range(1, DAILY_WAVES + 1) for wave in ("sin", "cos")]
     terms = [
         *(f"pow(log_miles, {power})" for power in (1, 2, 3)),
@@ -69,7 +57,7 @@ def fit_duration_model(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Pi
         VectorAssembler(inputCols=names, outputCol="features"),
         LinearRegression(labelCol="log_minutes", weightCol="weight", solver="normal", regParam=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(summary, "durations"))
+    return Pipeline(stages=stages).fit(materialize(_typical_durations(trips, rules), "durations"))
 
 
 def predict_minutes(model: PipelineModel, trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -79,6 +67,24 @@ def predict_minutes(model: PipelineModel, trips: DataFrame, rules: TripRules = D
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
+def _typical_durations(trips: DataFrame, rules: TripRules) -> DataFrame:
+    """The median `log_minutes` under each combination of `_conditions`, weighted by its trips."""
+
+    def banded(value: Column, width: float) -> Column:
+        return F.rint(value / width) * width
+
+    conditions = _conditions(rules)
+    conditions["log_miles"] = banded(conditions["log_miles"], DISTANCE_BAND)
+    histogram = (
+        trips.withColumns(conditions)
+        .groupBy(*conditions, banded(F.log(trip_seconds() / 60), DURATION_BAND).alias("value"))
+        .agg(F.count("*").alias("weight"))
+    )
+    middle = histogram_quantiles(histogram, list(conditions), MIDDLE, F.sum("weight").alias("weight"))
+    typical = middle.select(*conditions, median().alias("log_minutes"), "weight")
+    return typical.unionByName(small_table(trips.sparkSession, [_PRIOR], _SUMMARY))
+
+
 def _conditions(rules: TripRules) -> dict[str, Column]:
     local = to_local(F.col("pickup_datetime"), rules.local_zone)
     return {

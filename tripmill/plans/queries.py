@@ -30,10 +30,10 @@ def scratch_lake(spark: SparkSession) -> tuple[Lake, str]:
     return lake, database
 
 
-def build_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_revenue_mart(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land the text trips as CSV, publish the staging view, and rebuild and serve the daily mart."""
     lake, database = scratch_lake(spark)
-    return revenue_mart.build_revenue_mart(read_trip_texts(spark, data_dir), lake.flat, database)
+    return revenue_mart.build_revenue_mart(read_trip_texts(spark, data_dir), lake.flat, database, strict)
 
 
 def publish_processed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,10 @@ def export_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_export(spark, path).select("ordinal", "pickup_time_utc", "dropoff_time_utc", "trip_id")
 
 
-def sample_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_trips_by_day(spark: SparkSession, data_dir: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable 1% of every pickup day, and write it as a small landing file."""
-    return sampling.sample_trips_by_day(read_trips(spark, data_dir), Lake(scratch_folder(spark, "sample")).flat)
+    path = Lake(scratch_folder(spark, "sample")).flat
+    return sampling.sample_trips_by_day(read_trips(spark, data_dir), path, seed)
 
 
 def run_adhoc_sql(spark: SparkSession, data_dir: str, text: str = ROWS_IN_EACH_LAYER) -> DataFrame:

@@ -20,6 +20,7 @@ def extend(base: StructType, /, **types: DataType) -> StructType:
     return StructType([*base.fields, *(StructField(name, kind) for name, kind in types.items())])
 
 
+# The columns that every feed must have, in their standard order. Distances are miles, amounts dollars.
 TRIP_SCHEMA = extend(
     StructType(),
     pickup_datetime=TimestampNTZType(),
@@ -38,6 +39,7 @@ TRIP_SCHEMA = extend(
 # A typed trip with the landing month it was filed under and the time it arrived.
 DELIVERY_SCHEMA = extend(TRIP_SCHEMA, folder=StringType(), landed_at=TimestampNTZType())
 
+# The columns of the store, in the order that its readers expect.
 ENRICHED_SCHEMA = extend(
     StructType(),
     trip_id=StringType(),

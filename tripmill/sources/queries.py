@@ -18,11 +18,12 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_landing_files(*read_archive(spark, data_dir))
 
 
-def query_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_raw_csv(spark: SparkSession, data_dir: str, delimiter: str = ",", detect_types: bool = False) -> DataFrame:
     """Publish the text trips as CSV files, and select everything from those files by SQL."""
     path = f"{scratch_folder(spark, 'raw')}/trip_texts"
-    write_csv(read_trip_texts(spark, data_dir), path)
-    return query_sql(spark, f"SELECT * FROM {csv_relation(spark, path, 'raw_trip_texts')}")
+    write_csv(read_trip_texts(spark, data_dir), path, delimiter=delimiter)
+    relation = csv_relation(spark, path, "raw_trip_texts", delimiter=delimiter, detect_types=detect_types)
+    return query_sql(spark, f"SELECT * FROM {relation}")
 
 
 def read_period(

@@ -33,6 +33,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", delimiter: str = ",
         path,
         mode=mode,
         sep=delimiter,
+        # Spark's reader would skip a row of nulls between tabs or control characters as a blank line.
+        quoteAll=max(delimiter) <= " ",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -23,6 +23,7 @@ MIN_TASK_ROWS = 32_000
 MAX_TASK_ROWS = 2_000_000
 
 TASK = "_task"
+# For each key, the numbers of the tasks that take its rows.
 TaskPlan = dict[Hashable, range]
 
 
@@ -74,7 +75,7 @@ def with_task_numbers(df: DataFrame, key: Column, plan: TaskPlan, spread: Column
     """Add `TASK`: the one among its key's tasks that the number `spread` picks for a row."""
     keyed = df.withColumn("_key", key)
     schema = extend(StructType(), _key=keyed.schema["_key"].dataType, _first=IntegerType(), _count=IntegerType())
-    lookup = small_table(df.sparkSession, [(key, tasks.start, len(tasks)) for key, tasks in plan.items()], schema)
+    lookup = small_table(df.sparkSession, [(value, tasks.start, len(tasks)) for value, tasks in plan.items()], schema)
     number = F.zeroifnull(F.col("_first") + F.pmod(spread, F.col("_count"))).cast("int")
     planned = null_safe_join(keyed, broadcast_if_small(lookup, len(plan)), ["_key"], "left")
     return planned.withColumn(TASK, number).drop(*schema.names)
