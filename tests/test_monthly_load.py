@@ -75,7 +75,7 @@ def test_a_restarted_backfill_skips_finished_months_and_redoes_a_half_written_on
     land_file(lake, "2024/03/b.csv")
     land_file(lake, "flat/a.csv", line())
     assert [report.status for report in backfill_months(spark, lake.root, stop_after=2)] == ["loaded", "refused"]
-    with crashing(monthly_load, "replace_side_month"):
+    with crashing(monthly_load, "set_aside"):
         backfill_months(spark, lake.root)
 
     assert [report.folder for report in backfill_months(spark, lake.root)] == ["2024/03"]

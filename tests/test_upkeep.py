@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, column, crashing, data_files, land_file, line, trip, trips_table
 from tripmill.operators.mart import daily_revenue
-from tripmill.plans import compaction
+from tripmill.plans import compaction, rehome
 from tripmill.plans.backfill import backfill_months
 from tripmill.plans.compaction import compact_processed
 from tripmill.plans.mart_merge import merge_daily_revenue, read_merged_mart
@@ -58,6 +58,13 @@ def test_a_trip_is_merged_once_by_its_unrounded_values(spark, lake):
     assert read_merged_trips(spark, lake.processed).count() == 4
 
 
+def test_a_delivery_with_decimal_amounts_matches_the_stored_trips(spark, lake):
+    delivery = trips_table(spark, [trip(fare_amount=14.1)])
+    merge_new_trips(delivery.withColumn("fare_amount", delivery.fare_amount.cast("decimal(8, 2)")), lake.processed)
+    merge_new_trips(delivery, lake.processed)
+    assert column(read_merged_trips(spark, lake.processed), "fare_amount") == [14.1]
+
+
 @pytest.fixture
 def misfiled(spark, lake):
     land_file(lake, "2024/01/a.csv", line("2024-01-05"), line("2024-02-05"), line("2024-02-05"), line(None))
@@ -97,6 +104,23 @@ def test_a_stopped_rehoming_is_finished_by_the_next(spark, misfiled, step, after
     assert_all_at_home(spark, misfiled)
 
 
+@pytest.mark.parametrize("stop_after", [None, "replace_month", "write_side"])
+def test_moved_trips_that_a_correction_withdraws_are_taken_back(spark, misfiled, stop_after):
+    rehome_stray_trips(spark, misfiled.root)
+    # One of January's two strays is now filed under February, whose own stray is gone altogether.
+    land_file(misfiled, "2024/01/a.csv", line("2024-01-05"), line("2024-02-05"), line(None))
+    land_file(misfiled, "2024/02/a.csv", line("2024-02-05"), line("2024-02-05"), line("2024-01-06"))
+    backfill_months(spark, misfiled.root)
+    if stop_after:
+        with crashing(rehome, stop_after, after=True):
+            rehome_stray_trips(spark, misfiled.root)
+
+    for _ in range(2):
+        rehome_stray_trips(spark, misfiled.root)
+    assert column(read_store(spark, misfiled.processed), "date") == ["2024-01-05", "2024-01-06", *["2024-02-05"] * 4]
+    assert_same_rows(rehoming_report(spark, misfiled.root), [("2024-01-06", 0, 1, 1, 1), ("2024-02-05", 2, 2, 2, 4)])
+
+
 @pytest.fixture
 def fragmented(spark, lake) -> str:
     for pickups in (["2024-01-05 12:00", "2024-01-06", None], ["2024-01-05 09:00", None], ["2024-01-05 12:00"]):

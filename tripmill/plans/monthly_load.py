@@ -13,12 +13,12 @@ from tripmill.functions.times import to_utc
 from tripmill.operators.enrich import enrich_trips
 from tripmill.operators.profile import profile
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
-from tripmill.plans.rehome import with_rehomed_trips, without_rehomed_trips
+from tripmill.plans.rehome import set_aside, with_rehomed_trips
 from tripmill.schema import CORRUPT_RECORD, TRIP_COLUMNS, MissingColumnsError
 from tripmill.sources.lake import MONTH_FOLDER_PATTERN, Lake
 from tripmill.sources.landing import LandingReader
 from tripmill.sources.listing import LandedFile, month_files
-from tripmill.sources.side import belongs_in, replace_side_month
+from tripmill.sources.side import belongs_in
 from tripmill.sources.store import enrich_by_day, replace_month
 from tripmill.toolkit.balance import task_count
 from tripmill.toolkit.frames import cached
@@ -99,4 +99,4 @@ def _write(rows: DataFrame, side_rows: int, root: str, folder: str, rules: TripR
         own = enrich_by_day(rows.where("in_month"), rules)
         replace_month(with_rehomed_trips(own, root, year, month), lake.processed, year, month)
     strays = rows.where(~F.col("in_month")).repartition(task_count(rows.sparkSession, side_rows))
-    replace_side_month(without_rehomed_trips(enrich_trips(strays, rules), root, folder), lake.side, folder)
+    set_aside(enrich_trips(strays, rules), root, folder)

@@ -1,13 +1,16 @@
 """Moving trips that were filed under the wrong landing month into the partitions of their own dates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_number
 from tripmill.sources.lake import Lake
-from tripmill.sources.side import SIDE_SCHEMA, read_side, write_side
-from tripmill.sources.store import grouped_by, read_period, read_store, write_partitioned
+from tripmill.sources.side import SIDE_SCHEMA, read_side, replace_side_month, write_side
+from tripmill.sources.store import grouped_by, read_period, read_store, replace_month, write_partitioned
 from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.journal import Journal
 
 
@@ -15,28 +18,18 @@ def rehome_stray_trips(spark: SparkSession, root: str) -> None:
     """Move every side row that has a pickup into the store. Rows without one stay behind.
 
     The moved rows arrive as new files, so a partition's own files are not rewritten. A copy goes to
-    the lake's `rehomed` dataset, by which later reloads know what has moved. A rerun, also after a
-    stop, moves nothing twice.
+    the lake's `rehomed` dataset, by which later reloads know what has moved. Moved trips that a
+    correction has since withdrawn are taken out again. A rerun, also after a stop, moves nothing twice.
     """
     lake = Lake(root)
-
-    def prepare(folder: str) -> None:
-        side = read_side(spark, lake.side)
-        strays = side.where(F.isnotnull("pickup_time_utc"))
-        additions = Lake(f"{folder}/additions")
-        write_partitioned(grouped_by(strays.drop("folder"), F.col("date")), additions.processed)
-        by_month = grouped_by(strays, month_number(F.col("pickup_time_utc")))
-        write_partitioned(by_month, additions.rehomed, by=["year", "month"])
-        write_side(side.where(F.isnull("pickup_time_utc")), f"{folder}/staying")
-
-    def apply(folder: str) -> None:
-        FileSystem(spark, root).merge_into(f"{folder}/additions", root)
-        write_side(read_side(spark, f"{folder}/staying"), lake.side)
-
-    journal = Journal(spark, lake.processed, "rehome", apply)
-    journal.resume()
+    take_back = Journal(spark, lake.processed, "rehome-take-back", partial(_apply_take_back, spark, lake))
+    move = Journal(spark, lake.processed, "rehome", partial(_apply_move, spark, lake))
+    take_back.resume()
+    move.resume()
+    if not read_side(spark, lake.withdrawn).isEmpty():
+        take_back.run(partial(_prepare_take_back, spark, lake))
     if not read_side(spark, lake.side).where(F.isnotnull("pickup_time_utc")).isEmpty():
-        journal.run(prepare)
+        move.run(partial(_prepare_move, spark, lake))
 
 
 def rehoming_report(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +58,46 @@ def with_rehomed_trips(own: DataFrame, root: str, year: int, month: int) -> Data
     return own.unionByName(read_period(spark, rehomed, year, month))
 
 
-def without_rehomed_trips(strays: DataFrame, root: str, folder: str) -> DataFrame:
-    """A landing month's side rows less those already moved, which a reload must not bring back."""
-    spark, rehomed = strays.sparkSession, Lake(root).rehomed
-    if not FileSystem(spark, root).exists(rehomed):
-        return strays
-    moved = read_store(spark, rehomed, SIDE_SCHEMA).where(F.col("folder") == folder)
-    return strays.exceptAll(moved.drop("folder"))
+def set_aside(strays: DataFrame, root: str, folder: str) -> None:
+    """Replace a landing month's side rows, less those already moved, and note the moved ones it has lost."""
+    spark, lake = strays.sparkSession, Lake(root)
+    if FileSystem(spark, root).exists(lake.rehomed):
+        moved = read_store(spark, lake.rehomed, SIDE_SCHEMA).where(F.col("folder") == folder).drop("folder")
+        replace_side_month(moved.exceptAll(strays), lake.withdrawn, folder)
+        strays = strays.exceptAll(moved)
+    replace_side_month(strays, lake.side, folder)
+
+
+def _prepare_move(spark: SparkSession, lake: Lake, folder: str) -> None:
+    side = read_side(spark, lake.side)
+    strays = side.where(F.isnotnull("pickup_time_utc"))
+    additions = Lake(f"{folder}/additions")
+    write_partitioned(grouped_by(strays.drop("folder"), F.col("date")), additions.processed)
+    _write_rehomed(strays, additions.rehomed)
+    write_side(side.where(F.isnull("pickup_time_utc")), Lake(folder).side)
+
+
+def _apply_move(spark: SparkSession, lake: Lake, folder: str) -> None:
+    FileSystem(spark, folder).merge_into(f"{folder}/additions", lake.root)
+    write_side(read_side(spark, Lake(folder).side), lake.side)
+
+
+def _prepare_take_back(spark: SparkSession, lake: Lake, folder: str) -> None:
+    """Write the affected months, and the `rehomed` dataset, as they are without the withdrawn trips."""
+    withdrawn = read_side(spark, lake.withdrawn)
+    for year, month in withdrawn.select("year", "month").distinct().collect():
+        remaining = read_period(spark, lake.processed, year, month).exceptAll(withdrawn.drop("folder"))
+        remaining.write.parquet(f"{folder}/months/{year}-{month}")
+    read_store(spark, lake.rehomed, SIDE_SCHEMA).exceptAll(withdrawn).write.parquet(Lake(folder).rehomed)
+
+
+def _apply_take_back(spark: SparkSession, lake: Lake, folder: str) -> None:
+    for name in FileSystem(spark, folder).subfolders(f"{folder}/months"):
+        remaining = read_store(spark, f"{folder}/months/{name}")
+        replace_month(grouped_by(remaining, F.col("date")), lake.processed, *map(int, name.split("-")))
+    _write_rehomed(read_side(spark, Lake(folder).rehomed), lake.rehomed)
+    write_side(small_table(spark, [], SIDE_SCHEMA), lake.withdrawn)
+
+
+def _write_rehomed(trips: DataFrame, path: str) -> None:
+    write_partitioned(grouped_by(trips, month_number(F.col("pickup_time_utc"))), path, by=["year", "month"])

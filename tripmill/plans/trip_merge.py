@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from tripmill.functions.times import date_key, pickup_day
-from tripmill.schema import ENRICHED_SCHEMA, MONEY_COLUMNS, TRIP_COLUMNS, extend, require_columns
+from tripmill.schema import DELIVERY_SCHEMA, ENRICHED_SCHEMA, MONEY_COLUMNS, TRIP_COLUMNS, extend, require_columns
 from tripmill.sources.store import enrich_by_day, on_dates, read_store, write_partitioned
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.frames import cached
@@ -28,7 +28,9 @@ def merge_new_trips(delivery: DataFrame, path: str) -> None:
     order of their arrival for `first_landed_at` to be the earliest.
     """
     spark = delivery.sparkSession
-    arrived = require_columns(delivery, [*TRIP_COLUMNS, "landed_at"]).select(*TRIP_COLUMNS, "landed_at")
+    names = [*TRIP_COLUMNS, "landed_at"]
+    typed = [F.col(name).cast(DELIVERY_SCHEMA[name].dataType) for name in names]
+    arrived = require_columns(delivery, names).select(*typed)
     # A plain append would also commit whatever a killed earlier one has left in its temporary folder.
     journal = Journal(spark, path, "merge", lambda folder: FileSystem(spark, path).merge_into(folder, path))
     journal.resume()

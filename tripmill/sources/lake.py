@@ -38,6 +38,11 @@ class Lake:
         """A copy of each trip that was moved from the side dataset to the store, with its landing month."""
         return f"{self.root}/rehomed"
 
+    @property
+    def withdrawn(self) -> str:
+        """Rehomed trips that a reload no longer found in their landing month, by landing month."""
+        return f"{self.root}/withdrawn"
+
     @property
     def loads(self) -> str:
         """The outcome of each month's latest load."""
