@@ -27,13 +27,13 @@ from tripmill.toolkit.settings import settings
 JIT_LIMIT = 8000
 
 
-@pytest.fixture
-def one_third_copies(spark, monkeypatch):
+@pytest.fixture(params=[(), ("dropoff_datetime",)], ids=["copies scattered", "copies in one partition"])
+def one_third_copies(spark, monkeypatch, request):
     """3,000 trips over 20 days, of which 1,000 are copies of one, cut up the way billions would be."""
     monkeypatch.setattr(balance, "MIN_TASK_ROWS", 200)
     monkeypatch.setattr(balance, "MAX_TASK_ROWS", 200)
     others = [trip(f"2024-01-{1 + number % 20:02}", minutes=number) for number in range(2000)]
-    return trips_table(spark, [trip()] * 1000 + others).repartition(30)
+    return trips_table(spark, [trip()] * 1000 + others).repartition(30, *request.param)
 
 
 @pytest.mark.parametrize("name", REPORTS)

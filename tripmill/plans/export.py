@@ -10,7 +10,7 @@ from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.times import to_utc
 from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, TRIP_COLUMNS, require_columns
-from tripmill.toolkit.balance import range_partitioned, task_count
+from tripmill.toolkit.balance import range_partitioned
 from tripmill.toolkit.files import literal_path
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.joins import broadcast_if_small
@@ -23,7 +23,7 @@ def order_by_pickup(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
     """
     pickup = to_utc(F.col("pickup_datetime"), rules.source_zone).alias("_pickup")
     keyed = require_columns(trips).select(*TRIP_COLUMNS, pickup)
-    ranges = range_partitioned(keyed, ["_pickup"], task_count(trips.sparkSession, trips.count()))
+    ranges, _ = range_partitioned(keyed, ["_pickup"])
     return enrich_trips(ranges.sortWithinPartitions("_pickup"), rules)
 
 

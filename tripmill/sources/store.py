@@ -23,7 +23,7 @@ def enrich_by_day(trips: DataFrame, rules: TripRules = DEFAULT_RULES, keep: Sequ
     """`enrich_trips` with each day's rows brought together, so that writing gives few, large files.
 
     The shuffle comes first, while the rows are still narrow, and spreads a heavy day over as many
-    tasks as its size calls for. The pickup column is read once more to count the days.
+    tasks as its size calls for. The two time columns are read once more to count the days.
     """
     narrow = require_columns(trips).select(*TRIP_COLUMNS, *keep)
     by_day = grouped_evenly(narrow, F.col("pickup_datetime").try_cast("date"), salt="dropoff_datetime")

@@ -2,9 +2,6 @@
 
 Adaptive execution sizes tasks by compressed bytes. Copies of one trip compress to almost nothing, so
 it would leave a hundred million of them to one task. These shuffles count rows first instead.
-
-Equal rows are told apart by the partition they come from. Unlike a random salt, that is the same when
-a lost task runs again.
 """
 
 import math
@@ -22,6 +19,8 @@ MIN_TASK_ROWS = 32_000
 # About 128 MB of enriched trips in Parquet.
 MAX_TASK_ROWS = 2_000_000
 
+_BUCKETS = 32
+_TIEBREAK = "_tiebreak"
 TASK = "_task"
 # For each key, the numbers of the tasks that take its rows.
 TaskPlan = dict[Hashable, range]
@@ -33,10 +32,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / MAX_TASK_ROWS), to_fill_cores, 1)
 
 
-def range_partitioned(df: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
-    """Partition into consecutive ranges of `order`, splitting even a long run of equal values."""
-    tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(tasks, *order, "_origin").drop("_origin")
+def range_partitioned(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """`df` in consecutive ranges of `order`, and their number. Even a long run of equal values is split."""
+    rows, largest_lump = _lumps(df, F.hash(*order)).agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = task_count(df.sparkSession, rows)
+    tagged = _with_tiebreak(df, by_row=largest_lump > _share(df.sparkSession, rows))
+    return tagged.repartitionByRange(tasks, *order, _TIEBREAK).drop(_TIEBREAK), tasks
 
 
 def grouped_evenly(df: DataFrame, key: Column, salt: str) -> DataFrame:
@@ -44,12 +45,13 @@ def grouped_evenly(df: DataFrame, key: Column, salt: str) -> DataFrame:
 
     The key must have few values, such as dates. A heavy one is cut up by the column `salt`.
     """
-    spark = df.sparkSession
-    sizes = dict(df.groupBy(key).count().collect())
-    rows = sum(sizes.values())
-    plan = plan_tasks(spark, sizes, limit=max(rows / task_count(spark, rows), MIN_TASK_ROWS))
-    numbered = with_task_numbers(df, key, plan, F.hash(salt).cast("long") + F.spark_partition_id())
-    return numbered.repartitionById(tasks_in(plan), F.col(TASK)).drop(TASK)
+    keys = _lumps(df, F.hash(salt), key.alias("key")).groupBy("key").agg(F.sum("count"), F.max("count")).collect()
+    sizes = {value: rows for value, rows, _ in keys}
+    share = _share(df.sparkSession, sum(sizes.values()))
+    plan = plan_tasks(df.sparkSession, sizes, share)
+    tagged = _with_tiebreak(df, by_row=any(largest_lump > share for _, _, largest_lump in keys))
+    numbered = with_task_numbers(tagged, key, plan, F.hash(salt).cast("long") + F.col(_TIEBREAK))
+    return numbered.repartitionById(tasks_in(plan), F.col(TASK)).drop(TASK, _TIEBREAK)
 
 
 def plan_tasks(spark: SparkSession, sizes: Mapping[Hashable, int], limit: float) -> TaskPlan:
@@ -79,3 +81,26 @@ def with_task_numbers(df: DataFrame, key: Column, plan: TaskPlan, spread: Column
     number = F.zeroifnull(F.col("_first") + F.pmod(spread, F.col("_count"))).cast("int")
     planned = null_safe_join(keyed, broadcast_if_small(lookup, len(plan)), ["_key"], "left")
     return planned.withColumn(TASK, number).drop(*schema.names)
+
+
+def _share(spark: SparkSession, rows: int) -> float:
+    """How many of these rows one task should take."""
+    return max(rows / task_count(spark, rows), MIN_TASK_ROWS)
+
+
+def _lumps(df: DataFrame, digest: Column, *keys: Column) -> DataFrame:
+    """A `count` that is at least the size of any set of rows with one digest in one partition."""
+    hashed = df.select(*keys, F.spark_partition_id().alias("origin"), F.pmod(digest, F.lit(_BUCKETS)).alias("bucket"))
+    return hashed.groupBy(*hashed.columns).count()
+
+
+def _with_tiebreak(df: DataFrame, by_row: bool) -> DataFrame:
+    """Add a number that tells equal rows apart. Unlike a random salt, it is the same when a task runs again.
+
+    The partition's number is enough unless one partition holds too many equal rows. Then each row
+    gets its own, after a sort that makes the numbering independent of the order of arrival.
+    """
+    if not by_row:
+        return df.withColumn(_TIEBREAK, F.spark_partition_id())
+    ordered = df.sortWithinPartitions(F.xxhash64(*df.columns), *df.columns)
+    return ordered.withColumn(_TIEBREAK, F.monotonically_increasing_id())

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.toolkit.balance import range_partitioned, task_count
+from tripmill.toolkit.balance import range_partitioned
 from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 from tripmill.toolkit.scratch import materialize
 
@@ -23,8 +23,7 @@ def running_totals(
     Rows go in ascending `order`, nulls first; among ties the order is open. `df` is counted and
     sampled before it is sliced, so it should be cheap to read.
     """
-    slices = task_count(df.sparkSession, df.count())
-    sliced = range_partitioned(df.withColumns(dict(totals)), [*keys, *order], slices)
+    sliced, slices = range_partitioned(df.withColumns(dict(totals)), [*keys, *order])
     sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()), "slices")
     part = [*keys, "_slice"]
 
