@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, given as Spark spells it in `inputFiles`."""
+        return self._fs.getFileStatus(self._path(self._jvm.java.net.URI(uri))).getLen()
+
     def absolute(self, path: str) -> str:
         """A path in full, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -1,52 +1,52 @@
 """Graph algorithms as repeated joins over an edge table with 64-bit `source` and `target` nodes.
 
-Every step refers to the step before it only once, so several steps chain into one query without
-the plan doubling. The state is then written to the shared scratch folder, which cuts the lineage
-and survives the loss of executors. Each algorithm runs until it has converged.
+After a few steps the state is written to the shared scratch folder, which cuts the lineage and
+survives the loss of executors; the state before it is then freed. Each algorithm runs until it has
+converged.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.toolkit.balance import task_count
 from tripmill.toolkit.frames import cached, small_table
 from tripmill.toolkit.joins import broadcast_if_small
-from tripmill.toolkit.scratch import materialize
+from tripmill.toolkit.scratch import Workspace, materialize
 
 _RESTART_NODE = -(2**63)
 
 
-def connected_components(edges: DataFrame, steps_per_query: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for every node on an edge, the component named by its smallest node.
 
     This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), whose steps grow with the logarithm of a component's size. A node's links
-    are windowed together, so it suits graphs whose components have a known size bound.
+    and Beyond" (2014), whose steps grow with the logarithm of a component's size. A node's smallest
+    neighbour comes from a partial aggregate and reaches its links by a join that Spark can split, so
+    the links of a hub never have to meet in one task.
     """
-    source, target = F.col("source"), F.col("target")
-    smallest = F.least(source, F.min(target).over(Window.partitionBy("source")))
-
-    def contracted(links: DataFrame) -> DataFrame:
-        larger_moved = (
-            _both_directions(links)
-            .withColumn("smallest", smallest)
-            .where(target >= source)
-            .select(target.alias("source"), F.col("smallest").alias("target"))
-        )
-        return (
-            larger_moved.withColumn("smallest", smallest)
-            .select(F.explode(F.array(source, target)).alias("source"), F.col("smallest").alias("target"))
-            .distinct()
-        )
+    source, target, smallest = F.col("source"), F.col("target"), F.col("smallest")
+
+    with Workspace("components") as work:
+
+        def with_smallest(links: DataFrame, neighbours: DataFrame) -> DataFrame:
+            least = work.materialize(neighbours.groupBy(source).agg(F.min(F.least(source, target)).alias("smallest")))
+            spent.append(least)
+            return links.join(broadcast_if_small(least, 2 * link_count, row_bytes=32), "source")
 
-    links = edges.select(source, target)
-    while True:
-        for _ in range(steps_per_query):
-            links = contracted(links)
-        links = materialize(links, "components")
+        downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
+        links = work.materialize(downward.distinct())
+        link_count, node_count = links.count(), 0
         # Every target links to itself, so one link per node means that only stars are left.
-        if links.groupBy(source).count().where(F.col("count") > 1).isEmpty():
-            return links.select(source.alias("node"), target.alias("component"))
+        while link_count > node_count:
+            spent = [links]
+            both = _both_directions(links)
+            moved = with_smallest(both.where(target >= source), both).select(target, smallest).toDF(*links.columns)
+            moved = work.materialize(moved)
+            stars = with_smallest(moved, moved).select(F.explode(F.array(source, target)), smallest)
+            links = work.materialize(stars.toDF(*links.columns).distinct())
+            work.release(moved, *spent)
+            link_count, node_count = links.agg(F.count("*"), F.count_distinct(source)).first()
+        return work.retain(links).select(source.alias("node"), target.alias("component"))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int = 6) -> DataFrame:
@@ -68,9 +68,10 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int =
         (~stays).alias("improved"),
     )
 
-    with cached(_by_target(along_edges.union(in_place))) as moves:
+    with Workspace("paths") as work, cached(_by_target(work, along_edges.union(in_place))) as moves:
         node_count = moves.where(stays).count()
         while not best.where("improved").isEmpty():
+            before = best
             for _ in range(steps_per_query):
                 best = (
                     moves.join(broadcast_if_small(best, node_count), F.col("source") == node)
@@ -79,8 +80,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, steps_per_query: int =
                     .agg(F.min(extended).alias("path"))
                     .select(node, "path.*")
                 )
-            best = materialize(best, "paths")
-    return best.drop("improved")
+            best = work.materialize(best, replacing=before)
+        return work.retain(best).drop("improved")
 
 
 def page_rank(
@@ -96,28 +97,30 @@ def page_rank(
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    with cached(_by_target(_walk(edges, nodes, node_count, damping))) as moves:
+    with Workspace("visits") as work, cached(_by_target(work, _walk(edges, nodes, node_count, damping))) as moves:
         visits = small_table(edges.sparkSession, [(_RESTART_NODE, 1.0)], "node bigint, share double")
         change = float("inf")
         while change >= tolerance:
-            before = visits.select("node", -F.col("share"))
+            before = visits
             for _ in range(steps_per_query):
                 visits = (
                     moves.join(broadcast_if_small(visits, node_count + 1), F.col("source") == F.col("node"))
                     .groupBy(F.col("target").alias("node"))
                     .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
                 )
-            visits = materialize(visits, "visits")
-            moved = visits.union(before).groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
-            change = moved.agg(F.sum("moved")).first()[0]
+            visits = work.materialize(visits)
+            both = visits.union(before.select("node", -F.col("share")))
+            change = both.groupBy("node").agg(F.abs(F.sum("share")).alias("moved")).agg(F.sum("moved")).first()[0]
+            work.release(before)
+        work.retain(visits)
 
     time_spent = visits.join(nodes, "node").select("node", (F.col("share") / F.col("leaves")).alias("time"))
     return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
 
 
-def _by_target(moves: DataFrame) -> DataFrame:
+def _by_target(work: Workspace, moves: DataFrame) -> DataFrame:
     """The moves, partitioned by target. Once they are cached so, no step has to shuffle them again."""
-    stored = materialize(moves, "moves")
+    stored = work.materialize(moves)
     return stored.repartition(task_count(moves.sparkSession, stored.count()), "target")
 
 

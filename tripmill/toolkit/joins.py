@@ -18,6 +18,12 @@ def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFra
     return F.broadcast(df) if rows * row_bytes <= MAX_BROADCAST_BYTES else df
 
 
+def broadcast_if_light(df: DataFrame, payload_bytes: Column, row_bytes: int = 64) -> DataFrame:
+    """Hint a broadcast of a table with values of any length, if measuring them shows that it is small."""
+    size = df.agg(F.zeroifnull(F.sum(F.zeroifnull(payload_bytes).cast("long") + row_bytes))).first()[0]
+    return broadcast_if_small(df, size, row_bytes=1)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -1,38 +1,82 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
-import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.toolkit.files import FileSystem
+from tripmill.toolkit.files import FileSystem, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without it."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave it unset. That one works beside its warehouse's tables.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that is removed when the application ends."""
-    parent = shared_folder(spark)
-    folder = FileSystem(spark, parent).new_folder(parent, f"tripmill-{label}")
-    folder.remove_at_exit()
-    return folder.path
+    return _own_folder(spark, label).path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into a scratch table, and return that table.
+    """Compute `df` once into a scratch table that lasts as long as the application, and return that table.
 
     This cuts the lineage, fixes values that depend on the partitioning, and gives Spark the true
     size, from which it decides whether the table may be broadcast.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+class Workspace:
+    """Scratch tables that are needed only within a `with` block, and are freed at its end."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def materialize(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """`df` as a scratch table. Once it is written, the table it is `replacing` is freed."""
+        folder = _own_folder(df.sparkSession, self._label)
+        table = _written(df, folder.path)
+        self._folders[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Free those of `tables` that this workspace wrote."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                folder.remove()
+
+    def retain(self, table: DataFrame) -> DataFrame:
+        """Let one of the tables outlast the block, until the application ends."""
+        self._folders.pop(table, None)
+        return table
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    parent = shared_folder(spark)
+    folder = FileSystem(spark, parent).new_folder(parent, f"tripmill-{label}")
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
