@@ -15,7 +15,8 @@ def vocabulary():
 
 
 def expected_ids(texts, vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pattern, ranks = vocabulary.pattern, vocabulary.ranks
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return [encoding.encode_ordinary(text or "") for text in texts]
 
 
@@ -44,7 +45,8 @@ def test_repeated_rows_and_null_ids_pass_without_a_shuffle(spark, vocabulary):
 
 
 def test_decoding_skips_unknown_ids_and_packing_is_little_endian(spark, vocabulary):
-    decoded, packed = bpe.decode(F.lit([15496, -1, None, 99_999, 995]), vocabulary), bpe.packed(F.lit([258]), vocabulary)
+    decoded = bpe.decode(F.lit([15496, -1, None, 99_999, 995]), vocabulary)
+    packed = bpe.packed(F.lit([258]), vocabulary)
     assert tuple(spark.range(1).select(decoded.alias("a"), packed.alias("b")).first()) == (b"Hello world", b"\2\1\0\0")
 
 

@@ -18,7 +18,8 @@ def phrased(seed, phrases=40):
 
 
 TRAINING = [*map(phrased, range(100)), phrased(0).upper(), *ODD_TEXTS]
-UNSEEN = [phrased(1_000), " ".join(reversed(phrased(1_000).split())), "wholly new words", phrased(1_001, 8_000), *ODD_TEXTS]
+BACKWARD = " ".join(reversed(phrased(1_000).split()))
+UNSEEN = [phrased(1_000), BACKWARD, "wholly new words", phrased(1_001, 8_000), *ODD_TEXTS]
 
 
 def ngrams(text):
@@ -70,7 +71,8 @@ def test_the_compact_filter_is_close_and_knows_word_order(spark, model):
 
 
 def test_joining_gives_the_same_scores_as_broadcasting(spark, model):
-    assert np.allclose(scores(spark, model, max_broadcast_filter_bytes=0, max_broadcast_tokens=40), scores(spark, model))
+    joined = scores(spark, model, max_broadcast_filter_bytes=0, max_broadcast_tokens=40)
+    assert np.allclose(joined, scores(spark, model))
 
 
 def test_the_filter_never_reads_a_count_too_low_and_seldom_too_high(model):

@@ -21,7 +21,10 @@ def menu(rng, lines):
 def crf(spark):
     rng = random.Random(1)
     shapes = [(rng.randint(1, 4), rng.randint(1, 4), rng.randint(1, 4)) for _ in range(40)]
-    pages = [(f"{paragraphs(rng, a)}\n{menu(rng, b)}\n{paragraphs(rng, c)}", [True] * a + [False] * b + [True] * c) for a, b, c in shapes]
+    pages = [
+        (f"{paragraphs(rng, a)}\n{menu(rng, b)}\n{paragraphs(rng, c)}", [True] * a + [False] * b + [True] * c)
+        for a, b, c in shapes
+    ]
     return fit_line_labeller(small_table(spark, [*pages, (None, None), ("unlabelled", [])], LABELLED))
 
 
@@ -57,7 +60,8 @@ def test_the_fit_uses_neighbours_where_features_are_noisy():
 
 def test_base_measures_match_brute_force(spark, crf):
     rng = random.Random(4)
-    texts = ["".join(rng.choices(["a", "A", "é#", "<", " ", " ", "\n", "\n", "\t"], k=rng.randint(1, 300))) for _ in range(200)]
+    pieces = ["a", "A", "é#", "<", " ", " ", "\n", "\n", "\t"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 300))) for _ in range(200)]
     unique = [f"w{number}" for number in range(50)]
     texts += [" ".join(words) for words in (unique, unique[1:], unique + ["x"] * 50, unique + ["x"] * 51)]
     texts += [*ODD_TEXTS, paragraphs(rng, 2_000)]
@@ -77,7 +81,7 @@ def test_the_content_share_decides(spark, crf):
 
 def test_weak_labels_mark_junk_documents_and_recurring_lines(spark):
     docs = documents(spark, [f"Footer\nStory {number}" for number in range(5)] + ["Junk", "Unrated"])
-    labels = small_table(spark, [*((number, 1) for number in range(5)), (5, 0), (6, None)], "doc_id bigint, quality int")
+    labels = small_table(spark, enumerate([1, 1, 1, 1, 1, 0, None]), "doc_id bigint, quality int")
     labelled = dict(weak_line_labels(docs, labels).collect())
     assert labelled == {**{f"Footer\nStory {number}": [False, True] for number in range(5)}, "Junk": [False]}
 

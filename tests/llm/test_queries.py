@@ -70,8 +70,9 @@ def test_line_dedup_matches_its_sql(spark, medium_tables):
 )
 def test_precision_and_recall_on_held_out_labels(spark, medium_tables, query, verdict, label, least):
     folder = medium_tables.replace("sf0.01", "sf0.1")
-    judged = query(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where(held_out(queries.LABEL_FOLDS))
-    flagged, bad, both = judged.agg(*map(F.count_if, (F.expr(verdict), F.expr(label), F.expr(verdict) & F.expr(label)))).first()
+    labels = read_table(spark, folder, "labels").where(held_out(queries.LABEL_FOLDS))
+    counts = map(F.count_if, (F.expr(verdict), F.expr(label), F.expr(verdict) & F.expr(label)))
+    flagged, bad, both = query(spark, folder).join(labels, "doc_id").agg(*counts).first()
     assert both / flagged >= least and both / bad >= least
 
 

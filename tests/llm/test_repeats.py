@@ -31,7 +31,8 @@ def brute_force_repeats(texts, size):
     for doc_id, data in enumerate(texts):
         for start in range(len(data)):
             for end in range(start + size, len(data) + 1):
-                places[data[start:end]].append((doc_id, start, data[start - 1 : start] or doc_id, data[end:][:1] or doc_id))
+                left, right = data[start - 1 : start] or doc_id, data[end : end + 1] or doc_id
+                places[data[start:end]].append((doc_id, start, left, right))
     return {
         (len(string), frozenset(place[:2] for place in found))
         for string, found in places.items()
@@ -48,9 +49,11 @@ def tangled_texts(seed):
     rng = random.Random(seed)
     source = prose(rng, 40)
     excerpts = [source[start : start + rng.randint(10, 120)] for start in rng.choices(range(150), k=40)]
-    texts = [prose(rng, 2) + first + prose(rng, rng.randint(0, 2)) + second for first, second in zip(excerpts, excerpts[20:])]
+    pairs = zip(excerpts, excerpts[20:])
+    texts = [prose(rng, 2) + first + prose(rng, rng.randint(0, 2)) + second for first, second in pairs]
     thue_morse = "".join("ab"[number.bit_count() % 2] for number in range(128))
-    return [*texts, source, source, "x" * 90, "x" * 40 + "tail of a run", "ab" * 50 + "tail of a run", thue_morse, *ODD_TEXTS]
+    runs = ["x" * 90, "x" * 40 + "tail of a run", "ab" * 50 + "tail of a run"]
+    return [*texts, source, source, *runs, thue_morse, *ODD_TEXTS]
 
 
 @given(st.text("ab", min_size=9, max_size=60))
@@ -73,7 +76,8 @@ def test_every_maximal_repeat_is_listed_once_with_all_its_occurrences(spark):
     for row in rows:
         groups[row.repeat_id, row.length].add((row.doc_id, row.start))
     assert len(rows) == len(set(rows))
-    assert {(length, frozenset(found)) for (_, length), found in groups.items()} == brute_force_repeats(encoded(texts), 16)
+    listed = {(length, frozenset(found)) for (_, length), found in groups.items()}
+    assert listed == brute_force_repeats(encoded(texts), 16)
 
 
 @pytest.mark.parametrize("size", [16, 41])

@@ -36,7 +36,8 @@ def scan(spark, ledger, history, rules=BASE_RULES):
 
 def test_spans_match_a_plain_scan(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ["Token", "api_KEY", "ſecret", "secret", " = ", ":", '"', "AKIA", "X7" * 6, "XY", HEX, HEX[1:], "😀", " ", "\n"]
+    pieces = ["Token", "api_KEY", "ſecret", "secret", " = ", ":", '"']
+    pieces += ["AKIA", "X7" * 6, "XY", HEX, HEX[1:], "😀", " ", "\n"]
     texts = ["".join(rng.choices(pieces, k=25)) for _ in range(300)] + [*ODD_TEXTS, "f" * 500_000, f"{HEX} " * 20_000]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     rows, expected = by_id(secret_findings(spark, str(tmp_path))), list(map(brute_force, texts))

@@ -71,14 +71,16 @@ def test_groups_of_texts_match_brute_force(spark):
     originals = [prose(rng, 600) for _ in range(6)]
     texts = [*ODD_TEXTS, *originals, *(f"{text} {prose(rng, n)}" for text in originals for n in (0, 3, 12, 300))]
     texts += ["TWO  words", "a b c d e", "É é", prose(rng, 20_000)]
-    rows, fingerprints = by_id(near_duplicate_groups(documents(spark, texts))), list(map(brute_force_fingerprint, texts))
+    rows = by_id(near_duplicate_groups(documents(spark, texts)))
+    fingerprints = list(map(brute_force_fingerprint, texts))
     assert [row.fingerprint for row in rows] == fingerprints
     assert [row.component_id for row in rows] == brute_force_groups(fingerprints)
 
 
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(random.Random(seed), 2_000) for seed in range(3))
-    rows = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second), (None, third), (8, ""), (9, None)]
+    rows = [(5, first), (3, first + " more"), (None, first), (7, second), (7, second), (None, third)]
+    rows += [(8, ""), (9, None)]
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

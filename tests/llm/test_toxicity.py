@@ -55,7 +55,8 @@ def test_nystroem_features_give_the_kernel_back_on_the_landmarks():
 
 def test_insults_are_found_in_disguise_and_clean_texts_pass(spark, machine):
     rng = random.Random(2)
-    disguised = ["HALFWIT!!", "d.u.n.d.e.r.h.e.a.d", "h a l f w i t", "nincoompoop", "blockxhead", "dundrhead", "half-wit"]
+    disguised = ["HALFWIT!!", "d.u.n.d.e.r.h.e.a.d", "h a l f w i t"]
+    disguised += ["nincoompoop", "blockxhead", "dundrhead", "half-wit"]
     texts = [sentence(rng, word) for word in disguised] + [prose(rng, 200) + " head" for _ in range(50)]
     rows = by_id(score_toxicity(documents(spark, texts), machine))
     assert [row.worst_word for row in rows[: len(disguised)]] == disguised
@@ -74,7 +75,7 @@ def test_only_the_insulting_sentences_of_toxic_documents_are_labelled_toxic(spar
     rng = random.Random(4)
     toxic = [f"{sentence(rng)} {sentence(rng, insult)}\n{sentence(rng)}" for insult in INSULTS * 8]
     texts = [*toxic, *[toxic[0]] * 50, *(f"{sentence(rng)} {sentence(rng)}" for _ in range(200))]
-    labels = small_table(spark, [(number, int(number < 82)) for number in range(len(texts))], "doc_id bigint, toxic int")
+    labels = small_table(spark, enumerate([1] * 82 + [0] * 200), "doc_id bigint, toxic int")
     rows = label_sentences(documents(spark, texts), labels).collect()
     assert all(row.label == any(insult in row.text for insult in INSULTS) for row in rows)
     assert 25 <= sum(row.label for row in rows) <= len(toxic)

@@ -145,7 +145,7 @@ def _merged(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
         return byte_tokens[F.conv(F.hex(F.substring(word, at + 1, 1)), 16, 10).cast("int")]
 
     start = _let(F.transform(positions, byte_token), first_parts)
-    return F.aggregate(positions, start, step, lambda parts: F.transform(parts, lambda part: token_of(part).cast("int")))
+    return F.transform(F.aggregate(positions, start, step), lambda part: token_of(part).cast("int"))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:

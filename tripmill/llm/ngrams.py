@@ -23,6 +23,7 @@ from tripmill.toolkit.scratch import materialize
 LEVELS = 64
 
 _BEGIN, _END = 1, 2
+_PACKED = "slice bigint, order bigint, packed binary"
 _TOKENS_PER_RUN = 1 << 21
 # Text bytes per slice and order, which gives a slice about a million n-grams.
 _BYTES_PER_SLICE = 12 << 20
@@ -51,7 +52,8 @@ class NgramCounts:
 
     def words(self) -> DataFrame:
         """(`key`, `count`) for every distinct token."""
-        return self.table.where(F.col("order") == 1).select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "count")
+        unigrams = self.table.where(F.col("order") == 1)
+        return unigrams.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "count")
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> NgramCounts:
         return _merged(group, min_count if group["order"][0].as_py() > 1 else 1)
 
     texts = ids_and_texts(docs).select("text")
-    packed = texts.mapInArrow(lambda rows: _count_runs(rows, order, slices), "slice bigint, order bigint, packed binary")
+    packed = texts.mapInArrow(lambda batches: _count_runs(batches, order, slices), _PACKED)
     schema = "slice bigint, order bigint, keys array<bigint>, counts array<bigint>, levels array<bigint>, total bigint"
     table = materialize(packed.groupBy("slice", "order").applyInArrow(merge, schema), "ngrams")
 
