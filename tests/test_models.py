@@ -158,6 +158,14 @@ def test_a_spike_and_an_outage_do_not_move_the_forecast(spark):
     assert column(forecast, "forecast_trips") == pytest.approx([0] * (744 - 31) + [4] * 31)
 
 
+def test_old_history_counts_and_wrong_clocks_do_not(spark):
+    per_day = {at("2022-06-30 08:00") - timedelta(days=back): 30 for back in range(70)}
+    per_day |= {at("2024-11-20 03:00") - timedelta(days=back): 1 for back in range(30)} | {at("1970-01-01"): 3_000}
+    history = [trip(hour) for hour, trips in per_day.items() for _ in range(trips)]
+    forecast = demand_forecast(trips_table(spark, history), zone="UTC")
+    assert column(forecast, "forecast_trips") == pytest.approx([0] * (744 - 31) + [30] * 31)
+
+
 def test_the_forecast_keeps_to_local_clocks(spark):
     summer = [trip(at("2024-10-01 12:00") - timedelta(days=back)) for back in range(70)]
     busy = demand_forecast(trips_table(spark, summer)).where("forecast_trips > 0")

@@ -8,12 +8,15 @@ from tripmill.functions.times import HOURS_PER_WEEK, hour_number, hour_start, ti
 from tripmill.toolkit.scratch import materialize
 
 DEFAULT_START = "2024-12-01"
-HISTORY_WEEKS = 52
+# A day counts half as much toward the weekly pattern as one that is this much younger.
+HALF_LIFE_DAYS = 364
 LEVEL_DAYS = 21
 # A day with less than half or over twice the usual trips of its weekday is an outage or a spike.
 USUAL_RATIO = 2.0
 # How many weeks on either side tell what is usual for a weekday.
 NEIGHBOUR_WEEKS = 3
+# Wrong clocks put trips on lone days, or on days that have less than this share of a typical one's.
+MIN_VOLUME_SHARE = 0.05
 
 
 def demand_forecast(
@@ -21,18 +24,17 @@ def demand_forecast(
 ) -> DataFrame:
     """For each UTC hour of `days` days from `start`: actual pickups, last week's, and the forecast.
 
-    The forecast is the past year's weekly pattern, scaled to the level of the last three weeks. The
+    The forecast is the whole history's weekly pattern, scaled to the level of its last three weeks. The
     pattern follows the clocks of `zone`, as riders do. It is learned only from ordinary days before
     `start`; outages, spikes and far-off clocks play no part. `naive_trips`, which repeats the last
     week before `start`, is the figure to beat.
     """
     pickup, ahead, count = F.col("pickup_datetime"), F.col("hours_ahead"), F.col("count")
     origin = hour_number(time_literal(start))
-    first, end = hour_start(origin - HISTORY_WEEKS * HOURS_PER_WEEK), hour_start(origin + days * 24)
     local = to_local(hour_start(origin + ahead), zone)
     calendar = {"day": F.unix_date(local.cast("date")), "weekday": F.weekday(local), "hour": F.hour(local)}
     hours = (
-        trips.where((pickup >= first) & (pickup < end))
+        trips.where(pickup < hour_start(origin + days * 24))
         .groupBy((hour_number(pickup) - origin).alias("hours_ahead"))
         .count()
     )
@@ -52,24 +54,39 @@ def demand_forecast(
 
 def _expected_trips(history: DataFrame) -> DataFrame:
     """`forecast_trips` for each local `weekday` and `hour`, from the past hours that had pickups."""
-    trips, reach = F.col("trips"), 7 * NEIGHBOUR_WEEKS
-    same_weekday = Window.partitionBy("weekday")
-    usual = F.percentile(trips, 0.5).over(same_weekday.orderBy("day").rangeBetween(-reach, reach))
+    trips, weight, same_weekday = F.col("trips"), F.col("weight"), Window.partitionBy("weekday")
+    age = F.max("day").over(same_weekday) - F.col("day")
+    days = (
+        _ordinary_days(history)
+        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .withColumn("weight", weight / F.sum(weight).over(same_weekday))
+        .withColumn("mean", F.sum(weight * trips).over(same_weekday))
+    )
+    level = days.orderBy(F.desc("day")).limit(LEVEL_DAYS).agg(F.sum(trips) / F.sum("mean")).scalar()
+    return (
+        history.join(days, ["day", "weekday"])
+        .groupBy("weekday", "hour")
+        .agg(F.sum(weight * F.col("count")).alias("pattern"))
+        .select("weekday", "hour", (F.col("pattern") * level).alias("forecast_trips"))
+    )
+
+
+def _ordinary_days(history: DataFrame) -> DataFrame:
+    """The `day`, `weekday` and `trips` of the whole days that are no outage, no spike and no wrong clock's."""
+    trips, usual, reach = F.col("trips"), F.col("usual"), 7 * NEIGHBOUR_WEEKS
+    nearby = Window.partitionBy("weekday").orderBy("day").rangeBetween(-reach, reach)
     # The history ends at a UTC midnight, and so part of the way through a local day.
     is_whole = F.max("hours_ahead") - F.max("hour") + 24 <= 0
-    ordinary_days = (
+    days = (
         history.groupBy("day", "weekday")
         .agg(F.sum("count").alias("trips"), is_whole.alias("is_whole"))
         .where("is_whole")
-        .withColumn("ratio", trips / usual)
-        .where(F.col("ratio").between(1 / USUAL_RATIO, USUAL_RATIO))
-        .withColumns({"weeks": F.count("*").over(same_weekday), "mean": F.avg(trips).over(same_weekday)})
-    )
-    recent = ordinary_days.orderBy(F.desc("day")).limit(LEVEL_DAYS)
-    level = recent.agg(F.sum(trips) / F.sum("mean")).scalar()
-    return (
-        history.join(ordinary_days, ["day", "weekday"])
-        .groupBy("weekday", "hour")
-        .agg(F.sum(F.col("count") / F.col("weeks")).alias("pattern"))
-        .select("weekday", "hour", (F.col("pattern") * level).alias("forecast_trips"))
+        .withColumns({"usual": F.percentile(trips, 0.5).over(nearby), "weeks": F.count("*").over(nearby)})
+        .withColumn("most_weeks", F.max("weeks").over(Window.partitionBy("weekday")))
+        .where(F.col("weeks") >= F.least("most_weeks", F.lit(NEIGHBOUR_WEEKS)))
+        .where((trips / usual).between(1 / USUAL_RATIO, USUAL_RATIO))
     )
+    days = materialize(days, "days")
+    # The volume of the day on which the average trip falls.
+    typical = days.agg(F.sum(usual * usual) / F.sum(usual)).scalar()
+    return days.where(usual >= MIN_VOLUME_SHARE * typical).select("day", "weekday", "trips")
