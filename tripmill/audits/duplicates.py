@@ -45,33 +45,28 @@ def trip_id_collisions(trips: DataFrame, digits: int = DEFAULT_RULES.id_digits,
     times, and `repeat` if the rows are copies.
     """
     pickup, dropoff = map(F.col, TIME_COLUMNS)
-    texts = format_time(pickup), format_time(dropoff)
-    time_pairs = (
+    times = F.struct(*(whole_seconds(F.col(name)).alias(name) for name in TIME_COLUMNS))
+
+    def id_of(pair: Column, width: int) -> Column:
+        return trip_id(*(format_time(pair[name]) for name in TIME_COLUMNS), width)
+
+    # Different time pairs hash evenly, so an id has only a few, however many trips share them.
+    by_id = (
         trips.where(pickup.isNotNull() & dropoff.isNotNull())
         .groupBy(*TRIP_COLUMNS)
         .count()
-        .groupBy(*(whole_seconds(F.col(name)).alias(name) for name in TIME_COLUMNS))
-        .agg(F.sum("count").alias("trips"), F.count("*").alias("distinct_trips"))
-        .select(
-            trip_id(*texts, digits).alias("trip_id"),
-            trip_id(*texts, wide_digits).alias("wide_id"),
-            "trips",
-            "distinct_trips",
-        )
+        .groupBy(id_of(F.struct(*TIME_COLUMNS), digits).alias("trip_id"))
+        .agg(F.sum("count").alias("trips"), F.count("*").alias("distinct_trips"), F.collect_set(times).alias("pairs"))
     )
-    cause = F.when(F.col("time_pairs") > 1, "hash").when(F.col("distinct_trips") > 1, "same_times")
-    # Different time pairs hash evenly, so one shuffle by id can serve the distinct count as well.
-    return (
-        time_pairs.repartition("trip_id")
-        .groupBy("trip_id")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.count("*").alias("time_pairs"),
-            F.sum("distinct_trips").alias("distinct_trips"),
-            F.count_distinct("wide_id").alias("wide_ids"),
-        )
-        .where(F.col("trips") > 1)
-        .withColumn("cause", cause.otherwise("repeat"))
+    wide_ids = F.array_distinct(F.transform("pairs", lambda pair: id_of(pair, wide_digits)))
+    cause = F.when(F.size("pairs") > 1, "hash").when(F.col("distinct_trips") > 1, "same_times")
+    return by_id.where(F.col("trips") > 1).select(
+        "trip_id",
+        "trips",
+        F.size("pairs").cast("long").alias("time_pairs"),
+        "distinct_trips",
+        F.size(wide_ids).cast("long").alias("wide_ids"),
+        cause.otherwise("repeat").alias("cause"),
     )
 
 
