@@ -1,19 +1,18 @@
 """A repeatable random sample of every pickup day, as a small landing file for development."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ceil_div
 from tripmill.functions.times import pickup_day
 from tripmill.schema import DOUBLE_COLUMNS, TRIP_COLUMNS, require_columns
 from tripmill.sources.upload import write_csv
-from tripmill.toolkit.balance import task_count
 from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
+from tripmill.toolkit.multisets import each_copy
 from tripmill.toolkit.ranking import row_numbers
 from tripmill.toolkit.scratch import materialize
 
 DEFAULT_SEED = 42
-COPIES_PER_TASK = 100_000
 
 
 def sample_trips_by_day(trips: DataFrame, path: str, seed: int = DEFAULT_SEED, one_in: int = 100) -> DataFrame:
@@ -33,13 +32,13 @@ def draw_by_day(trips: DataFrame, seed: int = DEFAULT_SEED, one_in: int = 100, m
     """
     days = require_columns(trips).groupBy(pickup_day()).agg(F.count("*").alias("day_trips"))
     days = materialize(days.withColumn("quota", ceil_div(F.col("day_trips"), one_in)), "day-sizes")
-    day_count, busiest = days.agg(F.count("*"), F.zeroifnull(F.max("day_trips"))).first()
-    tickets = _tickets(trips, seed, most_copies=busiest)
-    tickets = null_safe_join(tickets, broadcast_if_small(days, day_count), ["pickup_day"])
-    quota = F.col("quota")
+    sized, quota = broadcast_if_small(days, days.count()), F.col("quota")
+    rows = trips.select(pickup_day(), *TRIP_COLUMNS, _negative_zeros().alias("signs"))
+    # The hash skips nulls, so it is also told which values they are.
+    rows = rows.withColumn("digest", F.xxhash64(F.lit(seed), "signs", *TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS)))
     while True:
         cut_off = (quota + margin * (F.sqrt(quota) + margin)) / F.col("day_trips")
-        contenders = materialize(tickets.where(F.col("ticket") <= cut_off), "contenders")
+        contenders = materialize(_contenders(rows, sized, cut_off), "contenders")
         found = null_safe_join(days, contenders.groupBy("pickup_day").count(), ["pickup_day"], "left")
         if found.where(F.zeroifnull("count") < quota).isEmpty():
             break
@@ -48,32 +47,34 @@ def draw_by_day(trips: DataFrame, seed: int = DEFAULT_SEED, one_in: int = 100, m
     return drawn.where(F.col("draw") <= quota).select("pickup_day", "draw", "day_trips", *TRIP_COLUMNS)
 
 
-def _tickets(trips: DataFrame, seed: int, most_copies: int) -> DataFrame:
-    """Every row with its `pickup_day` and a `ticket` that is uniform between 0 and 1."""
-    # Grouping turns -0.0 into 0.0, so those signs are noted first and put back afterwards.
-    negative, signed = [], {}
-    for bit, name in enumerate(DOUBLE_COLUMNS):
-        value = F.col(name)
-        negative.append(F.when((value == 0) & value.cast("string").startswith("-"), 2**bit).otherwise(0))
-        signed[name] = F.when(F.getbit("signs", F.lit(bit)) == 1, -value).otherwise(value)
-    groups = trips.groupBy(*TRIP_COLUMNS, sum(negative).alias("signs")).agg(F.count("*").alias("copies"))
-    # The hash skips nulls, so it is also told which values they are.
-    digest = F.xxhash64(F.lit(seed), "copy", "signs", *TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS))
-    return _each_copy(groups, most_copies).select(
-        pickup_day(),
-        (digest / 2.0**64 + 0.5).alias("ticket"),
-        *(signed.get(name, F.col(name)).alias(name) for name in TRIP_COLUMNS),
-    )
+def _contenders(rows: DataFrame, days: DataFrame, cut_off: Column) -> DataFrame:
+    """The rows whose `ticket` is at most `cut_off`, with the columns of their day.
+
+    A first copy's ticket follows from its values. Which further copies contend is worked out on the
+    8-byte digests alone, so only rows with a contending copy are ever shuffled whole.
+    """
+
+    def ticket(copy: Column) -> Column:
+        return F.xxhash64("digest", copy.cast("long")) / 2.0**64 + 0.5
 
+    def contending_copies(groups: DataFrame) -> DataFrame:
+        copies = null_safe_join(each_copy(groups.withColumnRenamed("count", "copies")), days, ["pickup_day"])
+        return copies.withColumn("ticket", ticket(F.col("copy"))).where(F.col("ticket") <= cut_off)
 
-def _each_copy(groups: DataFrame, most_copies: int) -> DataFrame:
-    """Each row as often as its `copies` says, numbered in `copy`. Many tasks share a large group."""
-    copies, first = F.col("copies"), F.col("first_copy")
-    small = groups.where(copies <= COPIES_PER_TASK).withColumn("first_copy", F.lit(1))
-    large = (
-        groups.where(copies > COPIES_PER_TASK)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(task_count(groups.sparkSession, most_copies))
+    repeated = contending_copies(rows.groupBy("pickup_day", "digest").count().where(F.col("count") > 1))
+    repeated = materialize(repeated.select("digest", F.lit(True).alias("repeat_contends")).distinct(), "repeats")
+    marked = null_safe_join(rows, days, ["pickup_day"]).join(
+        broadcast_if_small(repeated, repeated.count(), row_bytes=32), "digest", "left"
     )
-    last = F.least(first + (COPIES_PER_TASK - 1), copies)
-    return small.unionByName(large).withColumn("copy", F.explode(F.sequence(first, last)))
+    hopeful = marked.where((ticket(F.lit(1)) <= cut_off) | F.col("repeat_contends"))
+    signed = {
+        name: F.when(F.getbit("signs", F.lit(bit)) == 1, -F.col(name)).otherwise(F.col(name))
+        for bit, name in enumerate(DOUBLE_COLUMNS)
+    }
+    return contending_copies(hopeful.groupBy(*rows.columns).count()).withColumns(signed)
+
+
+def _negative_zeros() -> Column:
+    """One bit for each amount that is -0.0. Grouping turns those into 0.0, so the signs are put back afterwards."""
+    is_negative_zero = ((F.col(name) == 0) & F.col(name).cast("string").startswith("-") for name in DOUBLE_COLUMNS)
+    return sum(F.when(found, 2**bit).otherwise(0) for bit, found in enumerate(is_negative_zero))
