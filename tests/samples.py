@@ -83,6 +83,15 @@ def crashing(owner: object, name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def bytes_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Measure what Spark reads from files within the block. The list holds the figure afterwards."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    measured, before = [], statistics.get("file").getLong("bytesRead")
+    yield measured
+    measured.append(statistics.get("file").getLong("bytesRead") - before)
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan with which `df` ran, after adaptive execution has had its say."""
     df.collect()

@@ -58,6 +58,17 @@ def test_landed_files_can_be_audited(spark, lake, capsys):
     assert "too_few_fields" in capsys.readouterr().out
 
 
+def test_findings_and_the_store_are_published_under_a_prefix(spark, lake, database):
+    land_file(lake, "2024/01/a.csv", line(), "made-up junk")
+    named = {"root": lake.root, "database": database, "prefix": "cab_"}
+    run("findings", **named)
+    for job in ("reload-and-rehome", "verify"):
+        run(job, root=lake.root)
+    query = "SELECT item, (SELECT count(*) FROM cab_processed) AS trips FROM cab_findings"
+    run("sql", query=query, save=f"{lake.root}/answer", **named)
+    assert spark.read.parquet(f"{lake.root}/answer").collect() == [("made-up junk", 1)]
+
+
 def test_a_refusal_ends_with_a_message_and_a_failure_code(spark, lake, capsys):
     land_file(lake, "2024/01/a.csv", header=HEADER.replace("tip_amount", "tip"))
     assert main(["load-month", "--root", lake.root, "--year", "2024", "--month", "01"]) == 1

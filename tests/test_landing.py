@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.samples import HEADER, at, column, crashing, land_file, line, trip, trips_table
+from tests.samples import HEADER, at, bytes_read, column, crashing, land_file, line, trip, trips_table
 from tripmill.audits.landing import file_version_diff, quarantine_corrupt_lines
 from tripmill.operators.enrich import enrich_trips
-from tripmill.plans.archiving import update_archive
+from tripmill.plans.archiving import archived_lines, update_archive
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources import landing
-from tripmill.sources.landing import read_landing_month, read_landing_zone
+from tripmill.sources.landing import LandingReader, read_landing_month, read_landing_zone
+from tripmill.sources.listing import month_files
 from tripmill.sources.upload import land_by_folder, land_csv
 from tripmill.tables import read_archive
 from tripmill.toolkit.files import FileSystem
@@ -41,9 +42,7 @@ def test_malformed_lines_keep_their_text_and_their_readable_values(spark, lake):
     assert column(rows, "fare_amount") == [14.0] * 4 + [None] * 2
 
 
-@pytest.mark.parametrize("max_fetched_headers", [0, 100])
-def test_line_ends_byte_order_marks_and_compression(spark, lake, monkeypatch, max_fetched_headers):
-    monkeypatch.setattr(landing, "MAX_FETCHED_HEADERS", max_fetched_headers)
+def test_line_ends_byte_order_marks_and_compression(spark, lake):
     folder = land_file(lake, "2024/01/only a header.csv").parent
     (folder / "placeholder.csv").touch()
     (folder / "windows.csv").write_bytes(f"{HEADER}\r\n{line()}\r\n".encode("utf-8-sig"))
@@ -56,7 +55,17 @@ def test_line_ends_byte_order_marks_and_compression(spark, lake, monkeypatch, ma
 def test_every_one_of_many_small_files_loses_just_its_header(spark, lake):
     for number in range(40):
         land_file(lake, f"2024/01/{number}.csv", line(passenger_count=number))
-    assert column(read_landing_month(spark, lake.root, "2024", "01"), "passenger_count") == list(range(40))
+    rows = read_landing_month(spark, lake.root, "2024", "01")
+    assert column(rows, "passenger_count") == list(range(40))
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_headers_come_from_the_starts_of_the_files(spark, lake):
+    files = [land_file(lake, f"2024/01/{n}.csv", *[line()] * 20_000, header=f"{HEADER},c{n:02}") for n in range(12)]
+    listed = month_files(spark, lake.root, "2024", "01")
+    with bytes_read(spark) as read:
+        assert LandingReader(spark, listed).extra_columns == [f"c{n:02}" for n in range(12)]
+    assert 0 < read[0] < sum(file.stat().st_size for file in files) / 10
 
 
 def test_a_long_file_is_read_in_splits_and_numbered_throughout(spark, lake, monkeypatch):
@@ -100,6 +109,28 @@ def test_the_archive_follows_corrections_and_withdrawals(spark, lake):
     assert_same_rows(changes, [("corrected.csv", 2, 1, 2, True), ("withdrawn.csv", 0, 1, 0, None)])
 
 
+def test_the_archive_numbers_versions_and_takes_parts_for_one_file(spark, lake):
+    emptied, resent = land_file(lake, "2024/01/emptied.csv", "a"), land_file(lake, "2024/01/resent.csv", header="h")
+    land_file(lake, "2024/01/long.part-10.csv", "d", header="h")
+    land_file(lake, "2024/01/long.part-9.csv", "b", "", header="h")
+    land_file(lake, "backup/other.csv", "x")
+    archived(spark, lake)
+    emptied.write_text("")
+    land_file(lake, "2024/01/resent.csv", header="h")
+    archived(spark, lake)
+    resent.unlink()
+    archived(spark, lake)
+    expected = [
+        ("emptied.csv", 1, "replaced", 1, HEADER),
+        ("emptied.csv", 1, "replaced", 2, "a"),
+        ("emptied.csv", 2, "current", 1, ""),
+        ("resent.csv", 1, "replaced", 1, "h"),
+        ("resent.csv", 2, "withdrawn", 1, "h"),
+        *(("long.csv", 1, "current", number, text) for number, text in enumerate(["h", "b", "", "d"], start=1)),
+    ]
+    assert_same_rows(archived_lines(spark, f"{lake.root}/tables").drop("folder"), expected)
+
+
 def test_the_archive_takes_a_withdrawal_on_its_own(spark, lake):
     path = land_file(lake, "2024/01/a.csv", line())
     archived(spark, lake)
@@ -138,6 +169,16 @@ def test_landing_again_replaces_only_that_folder(spark, lake):
     assert column(landed, "pickup_datetime")[-1] == at("2024-01-20 10:00:00")
 
 
+def test_new_months_are_written_once_and_landed_ones_replaced(spark, lake):
+    with bytes_read(spark) as read:
+        land_by_folder(trips_table(spark, [trip(), trip(), trip("2024-02-01")]), lake.root)
+    assert read == [0]
+    land_by_folder(trips_table(spark, [trip() | dict.fromkeys(TRIP_COLUMNS), trip("2024-03-01")]), lake.root)
+    landed = read_landing_zone(spark, lake.root).select("landing_folder", "total_amount")
+    assert_same_rows(landed, [("2024/01", None), ("2024/02", 17.0), ("2024/03", 17.0)])
+    assert [path.name for path in Path(lake.landing).iterdir()] == ["2024"]
+
+
 @pytest.mark.parametrize("period", [("2024", None), ("2024", "1"), ("2024", ".."), ("", "")])
 def test_only_a_whole_month_can_be_replaced(spark, lake, period):
     with pytest.raises(ValueError, match="four and two digits"):

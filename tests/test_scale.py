@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import data_files, final_plan, trip, trips_table
+from tests.samples import bytes_read, data_files, final_plan, trip, trips_table
 from tripmill.analytics import queries as analytics
 from tripmill.audits import queries as audits
 from tripmill.cli import REPORTS
@@ -18,9 +18,10 @@ from tripmill.operators import queries as operators
 from tripmill.plans.export import export_by_pickup, order_by_pickup
 from tripmill.sources import queries as sources
 from tripmill.sources.store import enrich_by_day, write_partitioned
-from tripmill.toolkit import balance
-from tripmill.toolkit.joins import in_groups_having
-from tripmill.toolkit.scratch import materialize, shared_folder
+from tripmill.tables import table_path
+from tripmill.toolkit import balance, multisets
+from tripmill.toolkit.joins import in_groups_having, spread_join
+from tripmill.toolkit.scratch import Workspace, materialize, shared_folder
 from tripmill.toolkit.settings import settings
 
 # The longest method, in bytes, that the JVM compiles.
@@ -118,6 +119,42 @@ def test_a_hot_group_stays_spread_out_in_a_shuffled_join(spark):
     assert max(sizes) < 200_000
 
 
+def test_ids_are_compared_in_two_shuffles(spark, small_tables):
+    assert final_plan(audits.trip_id_collisions(spark, small_tables)).count("Exchange hashpartitioning") == 2
+
+
+def test_rows_are_counted_before_and_after_enrichment_in_one_pass(spark, medium_tables):
+    with bytes_read(spark) as read:
+        audits.row_counts(spark, medium_tables).collect()
+    assert read[0] < 1.5 * Path(table_path(medium_tables, "landing_lines")).stat().st_size
+
+
+def test_the_remaining_copies_of_a_hot_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(multisets, "COPIES_PER_TASK", 50)
+    rows = spark.range(3_000).select(F.when(F.col("id") < 100, F.col("id")).alias("value"))
+    remaining = multisets.difference(rows, rows.where("value < 90 OR value IS NULL").distinct())
+    by_task = Counter(row[1] for row in remaining.select("value", F.spark_partition_id()).collect())
+    assert by_task.total() == 2_909
+    assert max(by_task.values()) <= 100 + 2_909 / spark.sparkContext.defaultParallelism
+
+
+def test_a_join_too_large_to_broadcast_keeps_a_hot_key_spread_out(spark):
+    large = spark.range(6_000, numPartitions=60).select(F.least("id", F.lit(99)).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = spread_join(large, spark.range(100).toDF("key"), "key", small_bytes=2**40)
+        by_task = Counter(row[1] for row in joined.select("key", F.spark_partition_id()).collect())
+    assert by_task.total() == 6_000 and max(by_task.values()) < 2_000
+
+
+def test_a_workspace_frees_its_tables_unless_they_are_retained(spark):
+    with Workspace("test") as work:
+        tables = [work.materialize(spark.range(1, numPartitions=1)) for _ in range(2)]
+        tables.append(work.retain(work.materialize(tables[0], replacing=tables[0])))
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        assert [path.exists() for path in paths] == [False, True, True]
+    assert [path.exists() for path in paths] == [False, False, True]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     (path,) = materialize(spark.range(1, numPartitions=1), "test").inputFiles()

@@ -12,7 +12,8 @@ from tripmill.session import DEFAULT_SETTINGS
 from tripmill.sources.store import read_store
 from tripmill.streaming import demand, distinct, totals
 from tripmill.streaming.ingest import ingest_new_files, read_refused_files
-from tripmill.streaming.runner import LateRowsError, read_deliveries
+from tripmill.streaming.runner import read_deliveries
+from tripmill.streaming.watermarks import read_late_trips
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.settings import settings
 from tripmill.toolkit.snapshots import SnapshotTable
@@ -106,10 +107,21 @@ def test_repeats_of_one_day_go_across_batches_and_a_replay(spark, feed):
     assert_same_rows(kept, [(0.0, 15), (3.0, 15), (0.001, 15), (0.0, 16)])
 
 
-def test_a_delivery_behind_the_watermark_is_not_lost_in_silence(feed):
-    feed.deliver(trip("2024-03-01")).run(distinct.stream_distinct_trips)
-    with pytest.raises(LateRowsError):
-        feed.deliver(trip("2024-01-01")).run(distinct.stream_distinct_trips)
+@pytest.mark.parametrize(
+    ("job", "counted"),
+    [
+        (distinct.stream_distinct_trips, lambda *where: distinct.read_distinct_trips(*where).count()),
+        (demand.stream_sliding_demand, lambda *where: sum(column(demand.read_sliding_demand(*where), "trips")) / 2),
+        (demand.stream_pickup_spells, lambda *where: sum(column(demand.read_pickup_spells(*where), "trips"))),
+    ],
+)
+def test_rows_behind_the_watermark_are_kept_aside_through_retries(spark, feed, job, counted):
+    feed.deliver(trip("2024-03-01")).deliver(trip("2024-01-01"), trip("2024-03-02")).run(job, files_per_batch=1)
+    with crashing(FileSystem, "write_text", after=True):
+        feed.deliver(trip("2024-02-01"), trip("2024-03-02 05:00"), trip("2024-04-01")).run(job)
+    feed.run(job)
+    assert column(read_late_trips(spark, feed.output), "pickup_datetime") == [at("2024-01-01"), at("2024-02-01")]
+    assert counted(spark, feed.output) == 4
 
 
 def test_sliding_windows_count_timely_trips_twice_and_set_the_others_aside(spark, feed):

@@ -1,8 +1,9 @@
 """Merging, rehoming and compacting, each also stopped midway."""
 
 import math
-import shutil
 from datetime import timedelta
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, column, crashing, data_files, land_file, line, trip, trips_table
 from tripmill.operators.mart import daily_revenue
-from tripmill.plans import compaction, rehome
+from tripmill.plans import rehome, trip_merge
 from tripmill.plans.backfill import backfill_months
 from tripmill.plans.compaction import compact_processed
 from tripmill.plans.mart_merge import merge_daily_revenue, read_merged_mart
@@ -104,13 +105,14 @@ def test_a_stopped_rehoming_is_finished_by_the_next(spark, misfiled, step, after
     assert_all_at_home(spark, misfiled)
 
 
-@pytest.mark.parametrize("stop_after", [None, "replace_month", "write_side"])
+@pytest.mark.parametrize("stop_after", [None, "prepare_partitions", "swap_partitions", "write_side"])
 def test_moved_trips_that_a_correction_withdraws_are_taken_back(spark, misfiled, stop_after):
     rehome_stray_trips(spark, misfiled.root)
     # One of January's two strays is now filed under February, whose own stray is gone altogether.
     land_file(misfiled, "2024/01/a.csv", line("2024-01-05"), line("2024-02-05"), line(None))
     land_file(misfiled, "2024/02/a.csv", line("2024-02-05"), line("2024-02-05"), line("2024-01-06"))
     backfill_months(spark, misfiled.root)
+    unaffected = data_files(f"{misfiled.processed}/year=2024/month=1")
     if stop_after:
         with crashing(rehome, stop_after, after=True):
             rehome_stray_trips(spark, misfiled.root)
@@ -119,6 +121,8 @@ def test_moved_trips_that_a_correction_withdraws_are_taken_back(spark, misfiled,
         rehome_stray_trips(spark, misfiled.root)
     assert column(read_store(spark, misfiled.processed), "date") == ["2024-01-05", "2024-01-06", *["2024-02-05"] * 4]
     assert_same_rows(rehoming_report(spark, misfiled.root), [("2024-01-06", 0, 1, 1, 1), ("2024-02-05", 2, 2, 2, 4)])
+    assert unaffected <= data_files(misfiled.processed)
+    assert not Path(misfiled.processed, "year=2023/month=6/date=2023-06-01").exists()
 
 
 @pytest.fixture
@@ -139,13 +143,12 @@ def test_compaction_rewrites_only_crowded_partitions_in_pickup_order(spark, frag
     assert pq.ParquetFile(merged).read()["pickup_hour"].to_pylist() == [9, 12, 12]
 
 
-@pytest.mark.parametrize("replaced", [False, True])
-def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, replaced):
+# After the first rename comes the worst moment: a partition's old files are gone and its new ones not yet in place.
+@pytest.mark.parametrize(("step", "after"), [("swap_in", False), ("_rename", True), ("swap_in", True)])
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, step, after):
     rows = rows_of(read_store(spark, fragmented))
-    with crashing(compaction, "write_partitioned", after=replaced):
+    with crashing(FileSystem, step, after):
         compact_processed(spark, fragmented)
-    # The worst moment: a partition's old files are gone and its new ones not yet in place.
-    shutil.rmtree(f"{fragmented}/year=2024/month=1/date=2024-01-05")
     with pytest.raises(UnfinishedChangeError, match="compaction"):
         merge_new_trips(trips_table(spark, [trip()]), fragmented)
 
@@ -153,11 +156,32 @@ def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, repla
     assert_same_rows(read_store(spark, fragmented), rows)
 
 
-def test_a_partition_above_the_target_size_becomes_several_even_files(spark, lake):
-    day = trips_table(spark, [trip(at("2024-01-05") + timedelta(seconds=second)) for second in range(600)])
-    for _ in range(6):
-        write_partitioned(enrich_by_day(day), lake.processed, replace="nothing")
-    size = sum(path.stat().st_size for path in data_files(lake.processed))
+def append_fragments(spark, lake, fragments) -> int:
+    """Append a file with trips at these seconds of one day for each fragment. Returns the bytes of all."""
+    for seconds in fragments:
+        trips = trips_table(spark, [trip(at("2024-01-05") + timedelta(seconds=second)) for second in seconds])
+        write_partitioned(enrich_by_day(trips), lake.processed, replace="nothing")
+    return sum(path.stat().st_size for path in data_files(lake.processed))
+
+
+def test_a_partition_above_the_target_size_becomes_even_files_of_separate_times(spark, lake):
+    size = append_fragments(spark, lake, [range(first, 3_600, 6) for first in range(6)])
     compact_processed(spark, lake.processed, target_bytes=size // 3 + 1)
-    rows = [pq.ParquetFile(path).metadata.num_rows for path in data_files(lake.processed)]
-    assert rows == pytest.approx([1200] * 3, abs=6)
+    files = sorted(pq.ParquetFile(path).read()["pickup_time_utc"].to_pylist() for path in data_files(lake.processed))
+    assert list(map(len, files)) == pytest.approx([1200] * 3, abs=6)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+
+
+def test_fragments_that_shrink_below_the_target_become_one_file_in_one_run(spark, lake):
+    size = append_fragments(spark, lake, [[second] for second in range(8)])
+    assert column(compact_processed(spark, lake.processed, target_bytes=size // 3 + 1), "files_after") == [1]
+    files = data_files(lake.processed)
+    compact_processed(spark, lake.processed, target_bytes=size // 3 + 1)
+    assert data_files(lake.processed) == files
+
+
+def test_a_small_delivery_is_compared_with_little_more_than_itself(spark, lake):
+    stored = [trip(f"2024-01-{1 + number % 20:02}", minutes=number) for number in range(1_000)]
+    merge_new_trips(trips_table(spark, stored), lake.processed)
+    delivery = trips_table(spark, [*stored[:20], trip("2024-01-03", minutes=0.5)])
+    assert trip_merge._possible_repeats(delivery, lake.processed).count() == 20

@@ -9,9 +9,9 @@ from tripmill.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, is_filled,
 from tripmill.operators.profile import profile
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.archive import current_files, current_rows
-from tripmill.sources.csv_lines import corrupt_records, missing_columns, parse_lines, sent_to_lines
+from tripmill.sources.csv_lines import corrupt_records, missing_columns, parse_lines
 from tripmill.sources.store import read_store
-from tripmill.toolkit.joins import pruned_join
+from tripmill.toolkit.joins import pruned_join, spread_join
 
 logger = logging.getLogger(__name__)
 
@@ -66,10 +66,9 @@ def infer_landing_schema(files: DataFrame, lines: DataFrame) -> DataFrame:
     make a column `string`, as is having no value at all.
     """
     headers = current_files(files).select("file_id", split_fields(F.col("header")).alias("names"))
-    widths = sent_to_lines(headers.select("file_id", F.size("names").alias("width")), files.count())
+    widths = headers.select("file_id", F.size("names").alias("width"))
     kinds = (
-        lines.where(is_filled(F.col("line")))
-        .join(widths, "file_id")
+        spread_join(lines.where(is_filled(F.col("line"))), widths, "file_id")
         .withColumn("fields", split_fields(F.col("line")))
         .select("file_id", F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))))
         .where(is_filled(F.col("col")))
@@ -102,8 +101,8 @@ def preview_landing(files: DataFrame, lines: DataFrame, first: int = 5, corrupt:
         numbered = rows.withColumn("ordinal", F.row_number().over(arrival)).where(F.col("ordinal") <= limit)
         return numbered.select(F.lit(kind).alias("kind"), "ordinal", "file_id", "line_no", "line")
 
-    current = sent_to_lines(current_files(files), files.count())
-    unparsed = current.join(lines.where(is_filled(F.col("line"))), "file_id")
+    current = current_files(files)
+    unparsed = spread_join(lines.where(is_filled(F.col("line"))), current, "file_id")
     malformed = corrupt_records(parse_lines(current, lines, "file_id"))
     chosen = leading(unparsed, "first", first).union(leading(malformed, "corrupt", corrupt))
     return parse_lines(current, chosen, "file_id").select(

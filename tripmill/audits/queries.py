@@ -16,8 +16,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all current files, the corrupt ones, and the rows that enriching them gives."""
-    rows = read_landing_files(*read_archive(spark, data_dir))
-    return profile.row_counts(rows, enrich.enrich_trips(rows))
+    return profile.row_counts(read_landing_files(*read_archive(spark, data_dir)), enrich.enrich_trips)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

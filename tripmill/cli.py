@@ -20,6 +20,7 @@ from tripmill.plans import (
     archiving,
     backfill,
     compaction,
+    corrections,
     export,
     load_requests,
     mart_merge,
@@ -29,6 +30,7 @@ from tripmill.plans import (
     revenue_mart,
     sampling,
     trip_merge,
+    verification,
 )
 from tripmill.schema import MissingColumnsError
 from tripmill.session import start_session
@@ -65,6 +67,8 @@ OPTIONS = {
     "--checkpoint": {"help": "the shared folder in which the job keeps its progress"},
     "--landing-path": {"help": "the CSV files to build from, if not the lake's flat zone"},
     "--database": {"default": "trips", "help": "the catalog database (default: %(default)s)"},
+    "--prefix": {"default": "", "help": "what the names of the store's and the findings' tables begin with"},
+    "--store": {"help": "the store to check, if not the lake's own"},
     "--table": {"help": "a registered table, as database.name"},
     "--query": {"help": "the SQL text"},
     "--batch": {"type": int, "help": "the batch's number"},
@@ -147,12 +151,31 @@ def _reload(spark, args):
     return backfill.reload_corrected_months(spark, args.root, _rules(args)).orderBy("date")
 
 
-@command("serve-requests", "--root --requests", f"--database {ZONES}")
+@command("reload-and-rehome", "--root", ZONES)
+def _reload_and_rehome(spark, args):
+    """Reload the corrected months, and make the rehomed trips match their files again."""
+    return corrections.reload_after_rehome(spark, args.root, _rules(args)).orderBy("date")
+
+
+@command("findings", "--root", f"--database --prefix {ZONES}")
+def _findings(spark, args):
+    """Load every unfinished month, and publish the corrupt lines and the gaps in extra columns."""
+    catalog.create_database(spark, args.database, Lake(args.root).database(args.database))
+    return backfill.publish_load_findings(spark, args.root, args.database, args.prefix, _rules(args))
+
+
+@command("verify", "--root", f"--store {ZONES}")
+def _verify(spark, args):
+    """List the trips that are lost, doubled or out of date in the store, and log the months to reload."""
+    return verification.verify_store(spark, args.root, args.store, _rules(args)).differences
+
+
+@command("serve-requests", "--root --requests", f"--database --prefix {ZONES}")
 def _serve_requests(spark, args):
     """Load the months that trigger events ask for, and register the store."""
     catalog.create_database(spark, args.database, Lake(args.root).database(args.database))
     requests = spark.read.parquet(args.requests)
-    return load_requests.serve_load_requests(requests, args.root, args.database, rules=_rules(args))
+    return load_requests.serve_load_requests(requests, args.root, args.database, args.prefix, rules=_rules(args))
 
 
 @command("ingest", "--root --output --checkpoint", ZONES)
@@ -162,12 +185,12 @@ def _ingest(spark, args):
     return ingest.read_refused_files(spark, args.output)
 
 
-@command("publish", "--trips --root", f"--database {ZONES}")
+@command("publish", "--trips --root", f"--database --prefix {ZONES}")
 def _publish(spark, args):
     """Rebuild the whole store from typed trips, and register it."""
     lake, trips = Lake(args.root), spark.read.parquet(args.trips)
     catalog.create_database(spark, args.database, lake.database(args.database))
-    table = publish.publish_processed_trips(trips, lake.processed, args.database, rules=_rules(args))
+    table = publish.publish_processed_trips(trips, lake.processed, args.database, args.prefix, _rules(args))
     return publish.partition_summary(spark, table).orderBy("date")
 
 
@@ -189,14 +212,14 @@ def _build_mart(spark, args):
 @command("stale-days", "--root", "--database")
 def _stale_days(spark, args):
     """List the days on which the stored mart has fallen behind the flat zone."""
-    adhoc.open_lake(spark, args.root, args.database)
+    adhoc.open_lake(spark, args.root, args.database, query=revenue_mart.MART_TABLE)
     return revenue_mart.stale_mart_days(spark, args.database).orderBy("pickup_day")
 
 
-@command("sql", "--root --query", "--database")
+@command("sql", "--root --query", "--database --prefix")
 def _sql(spark, args):
-    """Run SQL over raw_trips, staged_trips, daily_revenue and processed."""
-    adhoc.open_lake(spark, args.root, args.database)
+    """Run SQL over raw_trips, staged_trips, daily_revenue, processed and findings."""
+    adhoc.open_lake(spark, args.root, args.database, args.prefix, args.query)
     return adhoc.run_adhoc_sql(spark, args.database, args.query)
 
 

@@ -1,25 +1,26 @@
 """Counts of rows, malformed rows, nulls and NaNs, for any table, in one aggregation."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmill.functions.reuse import built_once
 from tripmill.functions.text import quoted_name
 from tripmill.schema import CORRUPT_RECORD
+from tripmill.toolkit.frames import small_table
 
 NAN_CHECKED_TYPES = ("double", "int")
 
 
-def row_counts(raw: DataFrame, enriched: DataFrame) -> DataFrame:
-    """One row with `input_rows`, `corrupt_rows` and `output_rows`, which shows whether a step lost any."""
-    read = raw.select(F.lit(True).alias("is_input"), _corrupt_text(CORRUPT_RECORD in raw.columns).alias("corrupt"))
-    return read.union(enriched.select(F.lit(False), F.lit(None))).agg(
-        F.count_if("is_input").alias("input_rows"),
-        F.count("corrupt").alias("corrupt_rows"),
-        F.count_if(~F.col("is_input")).alias("output_rows"),
-    )
+def row_counts(raw: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `step` on `raw` in one pass, and show in `input_rows`, `corrupt_rows` and `output_rows` if it lost any."""
+    read, made = Observation(), Observation()
+    corrupt = F.count(_corrupt_text(CORRUPT_RECORD in raw.columns)).alias("corrupt_rows")
+    result = step(raw.observe(read, F.count("*").alias("input_rows"), corrupt))
+    result.observe(made, F.count("*").alias("output_rows")).write.format("noop").mode("append").save()
+    counts = read.get | made.get
+    return small_table(raw.sparkSession, [counts.values()], ", ".join(f"{name} bigint" for name in counts))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -39,10 +40,14 @@ def profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     Under the name `*` stand `rows` and `corrupt`. Each of `columns` has `nulls`, and each numeric
     one has `nans`.
     """
+    return df.groupBy(*by).agg(profile_entries(df, columns).alias("entries")).select(*by, F.inline("entries"))
+
+
+def profile_entries(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The rows of `profile` as one aggregate, an array, which can also be observed during other work."""
     kinds = dict(df.dtypes)
     numeric = tuple(name for name in columns if kinds[name] in NAN_CHECKED_TYPES)
-    entries = _entries(tuple(columns), numeric, CORRUPT_RECORD in kinds)
-    return df.groupBy(*by).agg(entries.alias("entries")).select(*by, F.inline("entries"))
+    return _entries(tuple(columns), numeric, CORRUPT_RECORD in kinds)
 
 
 @built_once

@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.text import quoted_name
 from tripmill.plans.revenue_mart import MART_TABLE, RAW_TABLE, notice_new_files, publish_staging_view
-from tripmill.sources.catalog import create_database, qualified, query_sql, register_dataset, table_folder
+from tripmill.sources.catalog import create_database, dataset_name, keep_registered, qualified, query_sql, table_folder
+from tripmill.sources.findings import register_findings
 from tripmill.sources.lake import Lake
 from tripmill.toolkit.files import FileSystem
 
 
-def open_lake(spark: SparkSession, root: str, database: str) -> None:
+def open_lake(spark: SparkSession, root: str, database: str, prefix: str = "", query: str | None = None) -> None:
     """Name the layers that a lake has in `database`, without loading or rebuilding any of them.
 
-    They are `raw_trips` (the flat zone's CSV files), `staged_trips` (their typed view),
-    `daily_revenue` (the mart) and `processed` (the store).
+    They are `raw_trips` (the flat zone's CSV files), `staged_trips` (their typed view), `daily_revenue`
+    (the mart), `<prefix>processed` (the store) and `<prefix>findings` (what the loads found). Given the
+    text of a `query`, the last two are not even listed unless it mentions them.
     """
     lake, fs = Lake(root), FileSystem(spark, root)
+
+    def is_wanted(path: str) -> bool:
+        return query is None or dataset_name(path, prefix).lower() in query.lower()
+
     create_database(spark, database, lake.database(database))
-    register_dataset(spark, lake.processed, database)
+    if is_wanted(lake.processed):
+        keep_registered(spark, lake.processed, database, prefix)
+    if is_wanted(lake.findings) and fs.exists(lake.findings):
+        register_findings(spark, lake.findings, database, prefix)
     if fs.exists(lake.flat):
         publish_staging_view(spark, lake.flat, database)
     mart, mart_folder = qualified(database, MART_TABLE), table_folder(spark, database, MART_TABLE)

@@ -1,7 +1,6 @@
 """Loading many months: the first backfill, and reloads after files were corrected or withdrawn."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +8,14 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.functions.numbers import finite_revenue
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
-from tripmill.plans.monthly_load import attempt_load
-from tripmill.schema import CORRUPT_RECORD
+from tripmill.plans.monthly_load import load_months
+from tripmill.sources.catalog import register_dataset
+from tripmill.sources.findings import register_findings, summarize_findings
 from tripmill.sources.lake import Lake
-from tripmill.sources.landing import LandingReader
 from tripmill.sources.listing import LandedFile, list_months
 from tripmill.sources.side import read_side
-from tripmill.sources.store import read_store
+from tripmill.sources.store import month_folder, read_months, read_store
 from tripmill.toolkit.frames import small_table
-from tripmill.toolkit.parallel import map_jobs
 from tripmill.toolkit.scratch import materialize
 
 
@@ -30,14 +28,14 @@ def backfill_months(
 ) -> list[MonthReport]:
     """Load every landing month that is not finished yet, oldest first, and report on those.
 
-    A month is finished once it was loaded or refused from the files it has now, so a restart skips
-    those and redoes one that was half written. `stop_after` ends the run after that many months.
+    A month is finished once it was loaded or refused from the files it has now and by these rules, so a
+    restart skips those and redoes one that was half written. `stop_after` ends the run after that many.
     """
     recorded = LoadLedger(spark, root).reports()
     unfinished = [
         (folder, files)
         for folder, files in list_months(spark, root).items()
-        if not (folder in recorded and recorded[folder].settles(files))
+        if not (folder in recorded and recorded[folder].settles(files, rules))
     ]
     return _load_all(spark, root, dict(unfinished[:stop_after]), rules)
 
@@ -45,7 +43,9 @@ def backfill_months(
 def backfill_account(spark: SparkSession, root: str) -> DataFrame:
     """Account for the rows of every recorded month: read, corrupt, stored and set aside.
 
-    Stored and side rows are counted in the written data, so a loss would show as a shortfall.
+    Stored and side rows are counted in the written data, so a loss would show as a shortfall. A rehomed
+    trip stays a side row of the month it came from. None of a refused month's rows are in either place,
+    whatever an earlier load has left there.
     """
     lake = Lake(root)
     months = small_table(
@@ -56,64 +56,86 @@ def backfill_account(spark: SparkSession, root: str) -> DataFrame:
         ],
         "folder string, status string, files bigint, input_rows bigint, corrupt_rows bigint",
     )
-    side = read_side(spark, lake.side).groupBy("folder").agg(F.count("*").alias("side_rows"))
+    rehomed = read_side(spark, lake.rehomed)
+    side = _surplus(read_side(spark, lake.side).union(rehomed), read_side(spark, lake.withdrawn), "folder")
+    written = {
+        name: F.when(F.col("status") == "refused", 0).otherwise(F.zeroifnull(name))
+        for name in ("stored_rows", "stored_days", "side_rows")
+    }
     return (
-        months.join(stored_by_month(read_store(spark, lake.processed)), "folder", "left")
-        .join(side, "folder", "left")
-        .fillna(0, ["stored_rows", "stored_days", "side_rows"])
+        months.join(own_trips_by_month(read_store(spark, lake.processed), rehomed), "folder", "left")
+        .join(side.withColumnRenamed("rows", "side_rows"), "folder", "left")
+        .withColumns(written)
     )
 
 
-def stored_by_month(store: DataFrame) -> DataFrame:
-    """`stored_rows` and `stored_days` of each month of the store, named like its landing `folder`."""
-    days = store.groupBy("year", "month", "date").count()
-    return days.groupBy(F.format_string("%04d/%02d", "year", "month").alias("folder")).agg(
-        F.sum("count").alias("stored_rows"), F.count("*").alias("stored_days")
+def own_trips_by_month(store: DataFrame, rehomed: DataFrame) -> DataFrame:
+    """The `stored_rows` and `stored_days` that each landing `folder` has in the store, without those moved in."""
+    days = _surplus(store, rehomed, "year", "month", "date")
+    return days.groupBy(month_folder().alias("folder")).agg(
+        F.sum("rows").alias("stored_rows"), F.count_if(F.col("rows") > 0).alias("stored_days")
     )
 
 
 def reload_corrected_months(spark: SparkSession, root: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Reload the months whose files have changed since their last load; show every day before and after.
+    """Reload the months whose files or rules have changed since their last load; show every day before and after.
 
     A month whose files were all withdrawn is emptied. One that now has a file without a required
-    column stays as it was, and so does every month whose files are unchanged.
+    column stays as it was, and so does every month that is unchanged. Only reloaded months are read twice.
     """
+    store = Lake(root).processed
+    before = materialize(_day_totals(read_store(spark, store)), "days-before")
+    reloaded = [report.folder for report in reload_changed_months(spark, root, rules) if report.status == "loaded"]
+    after = before.where(~F.col("folder").isin(reloaded)).union(_day_totals(read_months(spark, store, reloaded)))
+    return (
+        before.alias("before")
+        .join(after.alias("after"), "date", "full")
+        .select(
+            "date",
+            F.zeroifnull("before.trips").alias("trips_before"),
+            F.zeroifnull("after.trips").alias("trips_after"),
+            F.col("before.revenue").alias("revenue_before"),
+            F.col("after.revenue").alias("revenue_after"),
+        )
+    )
+
+
+def reload_changed_months(spark: SparkSession, root: str, rules: TripRules = DEFAULT_RULES) -> list[MonthReport]:
+    """The loads of `reload_corrected_months`, without its comparison."""
     landed = list_months(spark, root)
     changed = {
         folder: landed.get(folder, [])
         for folder, report in LoadLedger(spark, root).reports().items()
-        if not report.settles(landed.get(folder, []))
+        if not report.settles(landed.get(folder, []), rules)
     }
-    before = materialize(_day_totals(spark, root, "before"), "days-before")
-    _load_all(spark, root, changed, rules)
-    return before.join(_day_totals(spark, root, "after"), "date", "full").select(
-        "date",
-        F.zeroifnull("trips_before").alias("trips_before"),
-        F.zeroifnull("trips_after").alias("trips_after"),
-        "revenue_before",
-        "revenue_after",
-    )
+    return _load_all(spark, root, changed, rules)
 
 
-def _day_totals(spark: SparkSession, root: str, moment: str) -> DataFrame:
-    dated = read_store(spark, Lake(root).processed).where(F.isnotnull("date"))
-    return dated.groupBy("date").agg(
-        F.count("*").alias(f"trips_{moment}"), finite_revenue().alias(f"revenue_{moment}")
-    )
+def publish_load_findings(
+    spark: SparkSession, root: str, database: str, prefix: str = "", rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """Backfill, register the store and the loads' findings for SQL, and summarise the findings from their table."""
+    lake = Lake(root)
+    backfill_months(spark, root, rules=rules)
+    register_dataset(spark, lake.processed, database, prefix)
+    return summarize_findings(spark, register_findings(spark, lake.findings, database, prefix))
+
+
+def _surplus(rows: DataFrame, less: DataFrame, *keys: str) -> DataFrame:
+    """By `keys`, how many more `rows` the one table has than the other."""
+    signed = rows.select(*keys, F.lit(1).alias("sign")).union(less.select(*keys, F.lit(-1)))
+    return signed.groupBy(*keys).agg(F.sum("sign").alias("rows"))
+
+
+def _day_totals(store: DataFrame) -> DataFrame:
+    by_day = store.where(F.isnotnull("date")).groupBy(month_folder().alias("folder"), "date")
+    return by_day.agg(F.count("*").alias("trips"), finite_revenue().alias("revenue"))
 
 
 def _load_all(
     spark: SparkSession, root: str, months: Mapping[str, Sequence[LandedFile]], rules: TripRules
 ) -> list[MonthReport]:
-    def load(folder: str) -> MonthReport:
-        report = attempt_load(spark, root, folder, months[folder], rules)
-        if report.status != "refused":
-            return report
-        at_stake = LandingReader(spark, months[folder]).rows()
-        rows, corrupt = at_stake.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
-        return LoadLedger(spark, root).record(replace(report, input_rows=rows, corrupt_rows=corrupt))
-
-    reports = map_jobs(spark, load, months)
+    reports = load_months(spark, root, months, rules)
     failures = [f"{report.folder}: {report.problem}" for report in reports if report.status == "failed"]
     if failures:
         raise MonthsFailedError("\n".join(failures))

@@ -1,50 +1,83 @@
 """Merging the small files that repeated appends leave in the store."""
 
-import json
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import finite_revenue
-from tripmill.sources.store import discover_schema, on_dates, partition_sizes, read_store, write_partitioned
-from tripmill.toolkit.balance import TASK, plan_tasks, tasks_in, with_task_numbers
-from tripmill.toolkit.files import FileSystem, literal_path
+from tripmill.functions.times import second_of_day
+from tripmill.sources.store import (
+    discover_schema,
+    on_dates,
+    partition_folder,
+    partition_sizes,
+    prepare_partitions,
+    read_store,
+    swap_partitions,
+)
+from tripmill.toolkit.balance import TASK, TaskPlan, plan_tasks, tasks_in, with_task_numbers
 from tripmill.toolkit.frames import small_table
-from tripmill.toolkit.joins import null_safe_join
+from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 from tripmill.toolkit.journal import Journal
 
 TARGET_FILE_BYTES = 128 << 20
 
+_MINUTES_PER_DAY = 1_440
+
 
 def compact_processed(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size needs, then describe every partition.
+    """Rewrite the partitions that have at least twice the files their size needs, then describe every partition.
 
-    The rows are copied aside before any partition is replaced, so a stop loses none and the next run
-    finishes the work. A heavy day is rewritten by one task for each of its new files.
+    The new files are written aside, a heavy day's by one task each and in ranges of pickup time, and
+    are then moved in. A stop thus loses no row, and the next run finishes the work. Fragments shrink when
+    they are merged; a partition that is still crowded by its new size is merged further at once, so that
+    another run finds nothing to do.
     """
-    fs = FileSystem(spark, path)
+    journal = Journal(spark, path, "compaction", partial(swap_partitions, spark, path))
+    journal.resume()
 
-    def apply(folder: str) -> None:
-        rows = spark.read.parquet(literal_path(f"{folder}/rows"))
-        by_file = rows.repartitionById(fs.read_json(f"{folder}/plan.json")["tasks"], F.col(TASK))
-        write_partitioned(by_file.drop(TASK), path, replace="partitions")
+    def sizes() -> list[Row]:
+        return partition_sizes(spark, path).withColumn("folder", partition_folder()).collect()
 
-    journal = Journal(spark, path, "compaction", apply)
-    journal.resume()
-    partitions = partition_sizes(spark, path).collect()
-    crowded = {day.date: day.bytes for day in partitions if day.files > math.ceil(day.bytes / target_bytes)}
-
-    def prepare(folder: str) -> None:
-        plan = plan_tasks(spark, crowded, limit=target_bytes)
-        rows = read_store(spark, path, discover_schema(spark, path)).where(on_dates(crowded))
-        dealt = with_task_numbers(rows, F.col("date"), plan, F.monotonically_increasing_id())
-        dealt.write.parquet(f"{folder}/rows")
-        fs.write_text(f"{folder}/plan.json", json.dumps({"tasks": tasks_in(plan)}))
-
-    if crowded:
-        journal.run(prepare)
-    return _describe(spark, path, partitions)
+    partitions = before = sizes()
+    while crowded := [day for day in partitions if day.files >= 2 * math.ceil(day.bytes / target_bytes)]:
+        journal.run(partial(_prepare, spark, path, crowded, target_bytes))
+        partitions = sizes()
+    return _describe(spark, path, before)
+
+
+def _prepare(spark: SparkSession, path: str, crowded: list[Row], target_bytes: int, folder: str) -> None:
+    plan = plan_tasks(spark, {day.date: day.bytes for day in crowded}, limit=target_bytes)
+    rows = read_store(spark, path, discover_schema(spark, path)).where(on_dates(plan))
+    dealt = with_task_numbers(_with_file_numbers(rows, plan), F.col("date"), plan, F.col("_file"))
+    by_file = dealt.repartitionById(tasks_in(plan), F.col(TASK)).drop(TASK, "_file")
+    prepare_partitions(by_file, [day.folder for day in crowded], folder)
+
+
+def _with_file_numbers(rows: DataFrame, plan: TaskPlan) -> DataFrame:
+    """Add `_file`, which cuts a day into even ranges of pickup time. A busy minute is dealt over several."""
+    heavy = [(date, len(tasks)) for date, tasks in plan.items() if len(tasks) > 1]
+    if not heavy:
+        return rows.withColumn("_file", F.lit(0))
+    timed = rows.withColumn("_minute", F.floor(second_of_day(F.col("pickup_time_utc")) / 60))
+    day = Window.partitionBy("date")
+    minutes = timed.where(on_dates([date for date, _ in heavy])).groupBy("date", "_minute").count()
+    minutes = null_safe_join(minutes, small_table(rows.sparkSession, heavy, "date string, files int"), ["date"]).select(
+        "date",
+        "_minute",
+        F.struct(
+            "count",
+            (F.sum("count").over(day.orderBy("_minute")) - F.col("count")).alias("earlier"),
+            (F.col("files") / F.sum("count").over(day)).alias("files_per_row"),
+        ).alias("_place"),
+    )
+    rank = F.col("_place.earlier") + F.pmod(F.monotonically_increasing_id(), F.col("_place.count"))
+    minutes = broadcast_if_small(minutes, len(heavy) * _MINUTES_PER_DAY)
+    placed = null_safe_join(timed, minutes, ["date", "_minute"], "left")
+    number = F.zeroifnull(F.floor(rank * F.col("_place.files_per_row")))
+    return placed.withColumn("_file", number).drop("_minute", "_place")
 
 
 def _describe(spark: SparkSession, path: str, partitions_before: list[Row]) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.plans.backfill import stored_by_month
-from tripmill.plans.monthly_load import attempt_load
-from tripmill.sources.catalog import register_dataset
+from tripmill.plans.backfill import own_trips_by_month
+from tripmill.plans.monthly_load import load_months
+from tripmill.sources.catalog import keep_registered
 from tripmill.sources.lake import Lake
-from tripmill.sources.listing import list_months
+from tripmill.sources.listing import list_months, month_folders
+from tripmill.sources.store import month_folder, read_months
 from tripmill.toolkit.frames import small_table
-from tripmill.toolkit.parallel import map_jobs
 
 # The year and month that an event stands for if it names none, as the daily schedule's events do.
 DEFAULT_PERIOD = ("2024", "01")
@@ -48,30 +48,32 @@ def serve_load_requests(
     """Load each requested month once, register the store, and give the outcome of every request.
 
     `status` is `invalid`, `no_files`, `refused`, `loaded` or, after an unforeseen error, `failed`; no
-    month stops another. A payload is only ever compared with the folders that exist, and never
-    becomes part of a path.
+    month stops another. A payload is only ever compared with the month folders that exist, and only
+    the requested months are listed, read and counted. Rehomed trips count as side rows of their source.
     """
-    spark = requests.sparkSession
+    spark, lake = requests.sparkSession, Lake(root)
     resolved = resolve_requests(requests, default_period)
-    landed = list_months(spark, root)
-    requested = resolved.where(F.col("folder").isin(list(landed))).select("folder").distinct()
-    reports = map_jobs(
-        spark,
-        lambda folder: attempt_load(spark, root, folder, landed[folder], rules),
-        sorted(row.folder for row in requested.collect()),
-    )
+    requested = resolved.where(F.col("folder").isin(month_folders(spark, root))).select("folder").distinct()
+    landed = {}
+    for (folder,) in sorted(requested.collect()):
+        landed |= list_months(spark, root, folder)
+    reports = load_months(spark, root, landed, rules)
+    loaded = [report for report in reports if report.status == "loaded"]
+    counts = {report.folder: (report.input_rows, report.corrupt_rows) for report in loaded}
     outcomes = small_table(
         spark,
-        [(report.folder, report.status, report.input_rows, report.corrupt_rows) for report in reports],
+        [(report.folder, report.status, *counts.get(report.folder, (None, None))) for report in reports],
         "folder string, status string, input_rows bigint, corrupt_rows bigint",
     )
 
-    table = register_dataset(spark, Lake(root).processed, database, prefix)
+    table = spark.table(keep_registered(spark, lake.processed, database, prefix, months=list(landed)))
+    moved_in = read_months(spark, lake.rehomed, counts)
+    stored = own_trips_by_month(table.where(month_folder().isin(list(counts))), moved_in)
     stored_rows = F.when(F.col("status") == "loaded", F.zeroifnull("stored_rows"))
     unserved = F.when(F.isnull("folder"), "invalid").otherwise("no_files")
     return (
         resolved.join(outcomes, "folder", "left")
-        .join(stored_by_month(spark.table(table)), "folder", "left")
+        .join(stored, "folder", "left")
         .select(
             "request_id",
             "folder",

@@ -1,31 +1,41 @@
 """The monthly load: one landing folder in, one month of the store replaced."""
 
 import logging
-import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
+from tripmill.functions.text import is_filled, parse_number
 from tripmill.functions.times import to_utc
 from tripmill.operators.enrich import enrich_trips
-from tripmill.operators.profile import profile
+from tripmill.operators.profile import profile_entries
 from tripmill.plans.load_ledger import LoadLedger, MonthReport
 from tripmill.plans.rehome import set_aside, with_rehomed_trips
 from tripmill.schema import CORRUPT_RECORD, TRIP_COLUMNS, MissingColumnsError
-from tripmill.sources.lake import MONTH_FOLDER_PATTERN, Lake
+from tripmill.sources.csv_lines import corrupt_records
+from tripmill.sources.findings import replace_findings
+from tripmill.sources.lake import Lake, year_and_month
 from tripmill.sources.landing import LandingReader
 from tripmill.sources.listing import LandedFile, month_files
 from tripmill.sources.side import belongs_in
 from tripmill.sources.store import enrich_by_day, replace_month
 from tripmill.toolkit.balance import task_count
-from tripmill.toolkit.frames import cached
 from tripmill.toolkit.journal import require_settled
+from tripmill.toolkit.parallel import map_jobs
+from tripmill.toolkit.scratch import Workspace
 
 logger = logging.getLogger(__name__)
 
+SHOWN_ROWS = 5
+SHOWN_CORRUPT_LINES = 20
+# Months are loaded side by side only as long as they have no more landed bytes than this together.
+MAX_CONCURRENT_BYTES = 256 << 30
+
 
 def load_month(
     spark: SparkSession, root: str, year: str, month: str, rules: TripRules = DEFAULT_RULES
@@ -33,70 +43,120 @@ def load_month(
     """Check, profile and enrich `landing/<year>/<month>`, and replace that month in the store.
 
     Every non-blank line ends up in the store or, if its pickup is missing or in another month, in
-    the side dataset. Bad values are counted and flagged but never block the load. A file that lacks
-    a required column does: `MissingColumnsError` is raised before any line is read or written.
+    the side dataset. Bad values never block the load: they are flagged and counted, and the lake's
+    findings keep the corrupt lines. A file that lacks a required column does, as an empty one does:
+    `MissingColumnsError` is raised before any line is read or written.
     """
-    return load_folder(spark, root, f"{year}/{month}", month_files(spark, root, year, month), rules)
+    landed = LandingReader(spark, month_files(spark, root, year, month)).require_columns()
+    return _load(spark, root, f"{year}/{month}", landed, rules)
 
 
-def load_folder(
-    spark: SparkSession, root: str, folder: str, files: Sequence[LandedFile], rules: TripRules = DEFAULT_RULES
-) -> MonthReport:
-    """`load_month` for files that are already listed. Without any, the month is emptied."""
-    landed = LandingReader(spark, files).require_columns()
-    require_settled(spark, Lake(root).processed)
-    ledger = LoadLedger(spark, root)
-    # Parsed once for three uses, and in full before the old month makes way.
-    with cached(_sorted_out(landed, folder, rules)) as rows:
-        counts = _counts(rows)
-        ledger.record(MonthReport.of(folder, files, "started"))
-        _write(rows, counts["side_rows"], root, folder, rules)
-    report = ledger.record(MonthReport.of(folder, files, "loaded", **counts))
-    logger.info("loaded %s: %s", folder, counts)
-    return report
+def load_months(
+    spark: SparkSession, root: str, months: Mapping[str, Sequence[LandedFile]], rules: TripRules = DEFAULT_RULES
+) -> list[MonthReport]:
+    """`load_month` for each of these listed months. One without files is emptied.
+
+    A refusal or failure is reported instead of raised. A refused month keeps its trips as they were, but
+    its lines are counted and its findings stored, so that whoever repairs it can see all that is wrong.
+    """
+
+    def attempt(folder: str) -> MonthReport:
+        try:
+            return _load_or_refuse(spark, root, folder, LandingReader(spark, months[folder]), rules)
+        except Exception as error:
+            logger.exception("could not load %s", folder)
+            return MonthReport.of(folder, months[folder], rules, "failed", problem=str(error))
 
+    largest = max((sum(file.size for file in files) for files in months.values()), default=0)
+    return map_jobs(spark, attempt, months, at_most=MAX_CONCURRENT_BYTES // max(largest, 1))
 
-def attempt_load(
-    spark: SparkSession, root: str, folder: str, files: Sequence[LandedFile], rules: TripRules = DEFAULT_RULES
+
+def _load_or_refuse(
+    spark: SparkSession, root: str, folder: str, landed: LandingReader, rules: TripRules
 ) -> MonthReport:
-    """`load_folder` for one month of many: a refusal or failure is reported instead of raised."""
     try:
-        return load_folder(spark, root, folder, files, rules)
+        landed.require_columns()
     except MissingColumnsError as refusal:
         logger.warning("refused %s: %s", folder, refusal)
-        return MonthReport.of(folder, files, "refused", problem=str(refusal))
-    except Exception as error:
-        logger.exception("could not load %s", folder)
-        return MonthReport.of(folder, files, "failed", problem=str(error))
-
-
-def _sorted_out(landed: LandingReader, folder: str, rules: TripRules) -> DataFrame:
-    in_month = belongs_in(to_utc(F.col("pickup_datetime"), rules.source_zone), F.lit(folder))
-    return landed.rows().select(*TRIP_COLUMNS, CORRUPT_RECORD, in_month.alias("in_month"))
-
-
-def _counts(rows: DataFrame) -> dict:
-    """The count fields of a `MonthReport`."""
-    totals, stored_rows = Counter(), 0
-    for row in profile(rows, TRIP_COLUMNS, by=["in_month"]).collect():
-        totals[row.metric, row.column_name] += row.value
-        if row.in_month and row.metric == "rows":
-            stored_rows = row.value
-    return {
-        "input_rows": totals["rows", "*"],
-        "corrupt_rows": totals["corrupt", "*"],
-        "stored_rows": stored_rows,
-        "side_rows": totals["rows", "*"] - stored_rows,
-        "nulls": {name: count for (metric, name), count in totals.items() if metric == "nulls"},
-        "nans": {name: count for (metric, name), count in totals.items() if metric == "nans"},
-    }
-
-
-def _write(rows: DataFrame, side_rows: int, root: str, folder: str, rules: TripRules) -> None:
-    lake = Lake(root)
-    if re.fullmatch(MONTH_FOLDER_PATTERN, folder):
-        year, month = map(int, folder.split("/"))
-        own = enrich_by_day(rows.where("in_month"), rules)
-        replace_month(with_rehomed_trips(own, root, year, month), lake.processed, year, month)
-    strays = rows.where(~F.col("in_month")).repartition(task_count(rows.sparkSession, side_rows))
-    set_aside(enrich_trips(strays, rules), root, folder)
+        with Workspace("load") as work:
+            rows, report = _staged(work, folder, landed, rules)
+            report = _with_findings(rows, replace(report, stored_rows=0, side_rows=0), root)
+        return LoadLedger(spark, root).record(replace(report, status="refused", problem=str(refusal)))
+    return _load(spark, root, folder, landed, rules)
+
+
+def _load(spark: SparkSession, root: str, folder: str, landed: LandingReader, rules: TripRules) -> MonthReport:
+    lake, ledger, period = Lake(root), LoadLedger(spark, root), year_and_month(folder)
+    require_settled(spark, lake.processed)
+    with Workspace("load") as work:
+        rows, report = _staged(work, folder, landed, rules)
+        ledger.record(report)
+
+        def store_own_trips() -> None:
+            own = enrich_by_day(rows.where("in_month"), rules)
+            replace_month(with_rehomed_trips(own, root, *period), lake.processed, *period)
+
+        def store_strays() -> None:
+            strays = rows.where(~F.col("in_month")).repartition(task_count(spark, report.side_rows))
+            set_aside(enrich_trips(strays, rules), root, folder)
+
+        report = _with_findings(rows, report, root, store_own_trips, store_strays)
+    return ledger.record(replace(report, status="loaded"))
+
+
+def _staged(work: Workspace, folder: str, landed: LandingReader, rules: TripRules) -> tuple[DataFrame, MonthReport]:
+    """Parse the files once, and in full before the old month makes way. All counts are taken on the way."""
+    extras, observed = landed.extra_columns, Observation()
+    in_month = belongs_in(to_utc(F.col("pickup_datetime"), rules.source_zone), F.lit(folder)).alias("in_month")
+    origin = F.when(F.isnotnull(CORRUPT_RECORD), F.col("file_name")).alias("file_name")
+    parsed = landed.rows(extras).select(*TRIP_COLUMNS, CORRUPT_RECORD, origin, in_month, "extra_values")
+    measures = (
+        profile_entries(parsed, TRIP_COLUMNS).alias("profile"),
+        F.array(*map(_extra_column_counts, range(len(extras)))).cast("array<array<bigint>>").alias("extras"),
+        F.count_if("in_month").alias("own"),
+    )
+    rows = work.materialize(parsed.observe(observed, *measures).drop("extra_values"))
+
+    found, counts = observed.get, {"rows": {}, "corrupt": {}, "nulls": {}, "nans": {}}
+    for name, metric, value in found["profile"]:
+        counts[metric][name] = value
+    for name, (nulls, nans) in zip(extras, found["extras"], strict=True):
+        counts["nulls"][name], counts["nans"][name] = nulls, nans
+    return rows, MonthReport.of(
+        folder,
+        landed.files,
+        rules,
+        "started",
+        input_rows=counts["rows"]["*"],
+        corrupt_rows=counts["corrupt"]["*"],
+        stored_rows=found["own"],
+        side_rows=counts["rows"]["*"] - found["own"],
+        nulls=counts["nulls"],
+        nans=counts["nans"],
+    )
+
+
+def _extra_column_counts(number: int) -> Column:
+    """An extra column's nulls and NaNs. It has NaNs only if it is numeric, that is, if all its values are."""
+    text = F.col("extra_values")[number]
+    is_numeric = F.count_if(is_filled(text) & parse_number(text).isNull()) == 0
+    nans = F.when(is_numeric, F.count_if(F.isnan(parse_number(text)))).otherwise(0)
+    return F.array(F.count(text) - F.count_if(is_filled(text)), nans)
+
+
+def _with_findings(rows: DataFrame, report: MonthReport, root: str, *writes: Callable[[], None]) -> MonthReport:
+    """Store the month's findings side by side with the other `writes`, and show some of its rows."""
+    nulls, nans = ({k: v for k, v in by.items() if k not in TRIP_COLUMNS} for by in (report.nulls, report.nans))
+    as_text = rows.select(F.array(*(F.col(name).cast("string") for name in TRIP_COLUMNS)))
+    jobs = [
+        *writes,
+        partial(replace_findings, rows, nulls, nans, Lake(root).findings, report.folder),
+        partial(as_text.take, SHOWN_ROWS),
+        partial(corrupt_records(rows).select(CORRUPT_RECORD).take, min(report.corrupt_rows, SHOWN_CORRUPT_LINES)),
+    ]
+    *_, sample, corrupt = map_jobs(rows.sparkSession, call, jobs)
+    sample_rows = [dict(zip(TRIP_COLUMNS, values, strict=True)) for (values,) in sample]
+    report = replace(report, sample_rows=sample_rows, corrupt_lines=[line for (line,) in corrupt])
+    logger.info("%s has %d rows, such as %s", report.folder, report.input_rows, report.sample_rows)
+    logger.info("%s has %d corrupt lines, such as %s", report.folder, report.corrupt_rows, report.corrupt_lines)
+    return report

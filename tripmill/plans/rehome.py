@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import month_number
 from tripmill.sources.lake import Lake
 from tripmill.sources.side import SIDE_SCHEMA, read_side, replace_side_month, write_side
-from tripmill.sources.store import grouped_by, read_period, read_store, replace_month, write_partitioned
+from tripmill.sources.store import (
+    grouped_by,
+    month_folder,
+    on_dates,
+    partition_folder,
+    prepare_partitions,
+    read_months,
+    read_period,
+    read_store,
+    swap_partitions,
+    write_partitioned,
+)
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.journal import Journal
+from tripmill.toolkit.multisets import difference
+from tripmill.toolkit.scratch import Workspace
 
 
 def rehome_stray_trips(spark: SparkSession, root: str) -> None:
@@ -19,19 +32,24 @@ def rehome_stray_trips(spark: SparkSession, root: str) -> None:
 
     The moved rows arrive as new files, so a partition's own files are not rewritten. A copy goes to
     the lake's `rehomed` dataset, by which later reloads know what has moved. Moved trips that a
-    correction has since withdrawn are taken out again. A rerun, also after a stop, moves nothing twice.
+    correction has since withdrawn are taken out again, for which only their dates are rewritten. A rerun,
+    also after a stop, moves nothing twice.
     """
     lake = Lake(root)
-    take_back = Journal(spark, lake.processed, "rehome-take-back", partial(_apply_take_back, spark, lake))
-    move = Journal(spark, lake.processed, "rehome", partial(_apply_move, spark, lake))
-    take_back.resume()
-    move.resume()
+    finish_stopped_rehoming(spark, root)
+    take_back, move = _journals(spark, lake)
     if not read_side(spark, lake.withdrawn).isEmpty():
         take_back.run(partial(_prepare_take_back, spark, lake))
     if not read_side(spark, lake.side).where(F.isnotnull("pickup_time_utc")).isEmpty():
         move.run(partial(_prepare_move, spark, lake))
 
 
+def finish_stopped_rehoming(spark: SparkSession, root: str) -> None:
+    """Complete the change that a stopped rehoming has left pending, before which no month can be loaded."""
+    for journal in _journals(spark, Lake(root)):
+        journal.resume()
+
+
 def rehoming_report(spark: SparkSession, root: str) -> DataFrame:
     """For each date that has received trips: how many, from how many folders, and what it holds now."""
     lake = Lake(root)
@@ -63,11 +81,18 @@ def set_aside(strays: DataFrame, root: str, folder: str) -> None:
     spark, lake = strays.sparkSession, Lake(root)
     if FileSystem(spark, root).exists(lake.rehomed):
         moved = read_store(spark, lake.rehomed, SIDE_SCHEMA).where(F.col("folder") == folder).drop("folder")
-        replace_side_month(moved.exceptAll(strays), lake.withdrawn, folder)
-        strays = strays.exceptAll(moved)
+        replace_side_month(difference(moved, strays), lake.withdrawn, folder)
+        strays = difference(strays, moved)
     replace_side_month(strays, lake.side, folder)
 
 
+def _journals(spark: SparkSession, lake: Lake) -> tuple[Journal, Journal]:
+    return (
+        Journal(spark, lake.processed, "rehome-take-back", partial(_apply_take_back, spark, lake)),
+        Journal(spark, lake.processed, "rehome", partial(_apply_move, spark, lake)),
+    )
+
+
 def _prepare_move(spark: SparkSession, lake: Lake, folder: str) -> None:
     side = read_side(spark, lake.side)
     strays = side.where(F.isnotnull("pickup_time_utc"))
@@ -83,18 +108,19 @@ def _apply_move(spark: SparkSession, lake: Lake, folder: str) -> None:
 
 
 def _prepare_take_back(spark: SparkSession, lake: Lake, folder: str) -> None:
-    """Write the affected months, and the `rehomed` dataset, as they are without the withdrawn trips."""
+    """Write the dates that lose trips, and the `rehomed` dataset, as they are without the withdrawn trips."""
     withdrawn = read_side(spark, lake.withdrawn)
-    for year, month in withdrawn.select("year", "month").distinct().collect():
-        remaining = read_period(spark, lake.processed, year, month).exceptAll(withdrawn.drop("folder"))
-        remaining.write.parquet(f"{folder}/months/{year}-{month}")
-    read_store(spark, lake.rehomed, SIDE_SCHEMA).exceptAll(withdrawn).write.parquet(Lake(folder).rehomed)
+    partitions = dict(withdrawn.select("date", partition_folder()).distinct().collect())
+    months = [month for (month,) in withdrawn.select(month_folder()).distinct().collect()]
+    stored = read_months(spark, lake.processed, months).where(on_dates(partitions))
+    with Workspace("take-back") as work:
+        remaining = work.materialize(difference(stored, withdrawn.drop("folder")))
+        prepare_partitions(grouped_by(remaining, F.col("date")), partitions.values(), folder)
+    difference(read_side(spark, lake.rehomed), withdrawn).write.parquet(Lake(folder).rehomed)
 
 
 def _apply_take_back(spark: SparkSession, lake: Lake, folder: str) -> None:
-    for name in FileSystem(spark, folder).subfolders(f"{folder}/months"):
-        remaining = read_store(spark, f"{folder}/months/{name}")
-        replace_month(grouped_by(remaining, F.col("date")), lake.processed, *map(int, name.split("-")))
+    swap_partitions(spark, lake.processed, folder)
     _write_rehomed(read_side(spark, Lake(folder).rehomed), lake.rehomed)
     write_side(small_table(spark, [], SIDE_SCHEMA), lake.withdrawn)
 

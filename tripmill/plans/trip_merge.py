@@ -9,11 +9,13 @@ from tripmill.schema import DELIVERY_SCHEMA, ENRICHED_SCHEMA, MONEY_COLUMNS, TRI
 from tripmill.sources.store import enrich_by_day, on_dates, read_store, write_partitioned
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.frames import cached
+from tripmill.toolkit.joins import MAX_BROADCAST_BYTES
 from tripmill.toolkit.journal import Journal
 
 # Enrichment rounds these, so the store also keeps them as delivered in order to tell trips apart.
 _UNROUNDED = {name: f"unrounded_{name}" for name in ("trip_distance", *MONEY_COLUMNS)}
 _STORED_AS = {"pickup_datetime": "pickup_time_utc", "dropoff_datetime": "dropoff_time_utc", **_UNROUNDED}
+_FINGERPRINT_BYTES = 16
 
 MERGED_SCHEMA = extend(ENRICHED_SCHEMA, first_landed_at=TimestampNTZType())
 _STORED_SCHEMA = extend(MERGED_SCHEMA, **dict.fromkeys(_UNROUNDED.values(), DoubleType()))
@@ -52,9 +54,7 @@ def _new_trips(arrived: DataFrame, path: str) -> DataFrame:
 
     Copies combine before the shuffle, so a trip that was sent a billion times is no burden.
     """
-    days = arrived.select(pickup_day()).distinct().select(date_key(F.col("pickup_day"))).collect()
-    stored = read_store(arrived.sparkSession, path, _STORED_SCHEMA).where(on_dates([day for (day,) in days]))
-    held = stored.select(*(F.col(_STORED_AS.get(name, name)).alias(name) for name in TRIP_COLUMNS))
+    held = _possible_repeats(arrived, path)
     return (
         arrived.unionByName(held.withColumn("held", F.lit(True)), allowMissingColumns=True)
         .groupBy(*TRIP_COLUMNS)
@@ -62,3 +62,18 @@ def _new_trips(arrived: DataFrame, path: str) -> DataFrame:
         .where(F.col("held") == 0)
         .drop("held")
     )
+
+
+def _possible_repeats(arrived: DataFrame, path: str) -> DataFrame:
+    """The stored trips of the delivery's days that share a fingerprint with one of its rows.
+
+    A small delivery that touches many days thus shuffles about its own size. One with too many
+    fingerprints to broadcast is compared with the whole of its days.
+    """
+    days = dict(arrived.groupBy(pickup_day()).count().select(date_key(F.col("pickup_day")), "count").collect())
+    stored = read_store(arrived.sparkSession, path, _STORED_SCHEMA).where(on_dates(days))
+    held = stored.select(*(F.col(_STORED_AS.get(name, name)).alias(name) for name in TRIP_COLUMNS))
+    if sum(days.values()) * _FINGERPRINT_BYTES > MAX_BROADCAST_BYTES:
+        return held
+    fingerprints = F.broadcast(arrived.select(F.xxhash64(*TRIP_COLUMNS).alias("fingerprint")))
+    return held.join(fingerprints, F.xxhash64(*TRIP_COLUMNS) == F.col("fingerprint"), "semi")

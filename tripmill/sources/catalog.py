@@ -1,21 +1,19 @@
 """Publishing files and queries under names that SQL can use, and keeping those names current."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.text import quoted_name
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS
-from tripmill.sources.lake import CSV_DIALECT
-from tripmill.sources.store import discover_schema, partition_sizes
+from tripmill.sources.lake import CSV_DIALECT, year_and_month
+from tripmill.sources.store import NULL_PARTITION, discover_schema, partition_folder, partition_sizes
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.scratch import materialize
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class CatalogChanges:
@@ -95,13 +93,43 @@ def register_dataset(spark: SparkSession, path: str, database: str, prefix: str
 
     Columns and partitions are discovered from the files; a store without files gets the standard columns.
     """
-    table = _free_name(spark, database, prefix + path.rstrip("/").rpartition("/")[2])
     schema = discover_schema(spark, path) or ENRICHED_SCHEMA
+    table = register_partitioned(spark, path, database, dataset_name(path, prefix), schema, PARTITION_COLUMNS)
+    _sync_partitions(spark, table, path)
+    return table
+
+
+def keep_registered(
+    spark: SparkSession, path: str, database: str, prefix: str = "", months: Collection[str] | None = None
+) -> str:
+    """`register_dataset`, unless the store is registered already. Returns the name to query.
+
+    An existing table keeps its columns, so no file is opened. Its partitions are brought up to date
+    from a listing of the changed `months`, named like landing folders, or else of the whole store.
+    """
+    table, fs = qualified(database, dataset_name(path, prefix)), FileSystem(spark, path)
+    if not spark.catalog.tableExists(table) or _location(spark, table).replace(":///", ":/") != fs.absolute(path):
+        return register_dataset(spark, path, database, prefix)
+    within = [""] if months is None else ["year={}/month={}/".format(*year_and_month(month)) for month in months]
+    _sync_partitions(spark, table, path, within)
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def dataset_name(path: str, prefix: str = "") -> str:
+    return prefix + path.rstrip("/").rpartition("/")[2]
+
+
+def register_partitioned(
+    spark: SparkSession, path: str, database: str, name: str, schema: StructType, by: Sequence[str]
+) -> str:
+    """Declare a Parquet dataset as a table that has no partitions yet. Returns the name to query."""
+    table = _free_name(spark, database, name)
+    FileSystem(spark, path).make_folder(path)
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_sql_text(_absolute(spark, path))}"
+        f"PARTITIONED BY ({', '.join(by)}) LOCATION {_sql_text(_absolute(spark, path))}"
     )
-    _sync_partitions(spark, table, path)
     return table
 
 
@@ -111,9 +139,7 @@ def refresh_dataset(spark: SparkSession, table: str) -> CatalogChanges:
     New columns and partitions are added and vanished partitions dropped. The table's `deprecated`
     property tells whether all of its data is gone.
     """
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    path = [row.data_type for row in details if row.col_name == "Location"][-1]
-
+    path = _location(spark, table)
     known = {name.lower() for name in spark.table(table).columns}
     new_fields = [field for field in discover_schema(spark, path) or [] if field.name.lower() not in known]
     if new_fields:
@@ -131,14 +157,17 @@ def refresh_dataset(spark: SparkSession, table: str) -> CatalogChanges:
     )
 
 
-def _sync_partitions(spark: SparkSession, table: str, path: str) -> tuple[set[str], set[str]]:
-    """Have the table list exactly the partitions that hold files. Returns the old and the new list."""
-    steps = [
-        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
-        for name in PARTITION_COLUMNS
-    ]
-    on_disk = {row[0] for row in partition_sizes(spark, path).select(F.concat_ws("/", *steps)).collect()}
-    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+
+def _sync_partitions(
+    spark: SparkSession, table: str, path: str, within: Sequence[str] = ("",)
+) -> tuple[set[str], set[str]]:
+    """Have the table list exactly those partitions in the folders `within` that hold files. Returns old and new."""
+    on_disk = {row[0] for row in partition_sizes(spark, path, within).select(partition_folder()).collect()}
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect() if row[0].startswith(tuple(within))}
     if on_disk - listed:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(_partition_specs(on_disk - listed))}")
     if listed - on_disk:

@@ -5,6 +5,8 @@ the faults in the columns that a query happens to read. Landed files reorder and
 here each line is bound by the names in its own file's header, and judged as a whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tripmill.functions.reuse import built_once
 from tripmill.functions.text import is_filled, parse_number, parse_time, split_fields
 from tripmill.schema import CORRUPT_RECORD, TIME_COLUMNS, TRIP_COLUMNS
 from tripmill.toolkit.fence import computed_once
-from tripmill.toolkit.joins import broadcast_if_small
+from tripmill.toolkit.joins import spread_join
 
 
 def missing_columns(header: Column) -> Column:
@@ -21,12 +23,9 @@ def missing_columns(header: Column) -> Column:
     return F.array_except(F.lit(list(TRIP_COLUMNS)), split_fields(header))
 
 
-def sent_to_lines(files: DataFrame, file_count: int) -> DataFrame:
-    """A table of files, broadcast if there are few, so that a join leaves a long file's lines spread out."""
-    return broadcast_if_small(files, file_count, row_bytes=512)
-
-
-def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
+def parse_lines(
+    files: DataFrame, lines: DataFrame, file_key: str, extra_columns: Sequence[str] = (), files_bytes: int | None = None
+) -> DataFrame:
     """One row per non-blank line, with the columns of both inputs and the eleven typed values.
 
     `files` has a `header` and `lines` a `line`; `file_key` joins them. Absent, empty and unreadable
@@ -36,14 +35,21 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
     - `reason`: `repeated_header`, `too_few_fields`, `too_many_fields` or `bad_value`
     - `bad_columns`: for `bad_value`, the unreadable columns, joined by commas
     - `corrupt_record`: the raw line
+
+    `extra_values` has the text of each of `extra_columns`: null if the file has no such column, and
+    empty if the line is too short for it. `files_bytes` saves measuring the size of `files`.
     """
-    layouts = files.withColumn("_names", split_fields(F.col("header"))).withColumns(_layout()).drop("_names")
-    filled = layouts.join(lines.where(is_filled(F.col("line"))), file_key)
-    bound = computed_once(filled.withColumn("_fields", split_fields(F.col("line"))), _bound_fields())
+    layout = {**_layout(), "_extra_places": _places(extra_columns)}
+    layouts = files.withColumn("_names", split_fields(F.col("header"))).withColumns(layout).drop("_names")
+    filled = spread_join(lines.where(is_filled(F.col("line"))), layouts, file_key, files_bytes)
+    places = [F.col("_extra_places")[number] for number in range(len(extra_columns))]
+    extras = F.array(*(F.when(place >= 0, F.coalesce(F.get("_fields", place), F.lit(""))) for place in places))
+    texts = {**_bound_fields(), "extra_values": extras.cast("array<string>")}
+    bound = computed_once(filled.withColumn("_fields", split_fields(F.col("line"))), texts)
     rows = computed_once(bound, _values())
     for step in _verdict_steps():
         rows = rows.withColumns(step)
-    return rows.drop("_fields", *_layout(), *_bound_fields())
+    return rows.drop("_fields", *layout, *_bound_fields())
 
 
 def corrupt_records(rows: DataFrame) -> DataFrame:
@@ -53,9 +59,13 @@ def corrupt_records(rows: DataFrame) -> DataFrame:
 
 @built_once
 def _layout() -> dict[str, Column]:
-    """A header's number of fields, and the place of each trip column among them, -1 if it is absent."""
-    places = [F.array_position("_names", name).cast("int") - 1 for name in TRIP_COLUMNS]
-    return {"_width": F.size("_names"), "_places": F.array(*places)}
+    """A header's number of fields, and the place of each trip column among them."""
+    return {"_width": F.size("_names"), "_places": _places(TRIP_COLUMNS)}
+
+
+def _places(names: Sequence[str]) -> Column:
+    """Where a header first has each of `names`, from 0, or -1 if it does not."""
+    return F.array(*(F.array_position("_names", name) - 1 for name in names)).cast("array<int>")
 
 
 @built_once

@@ -9,6 +9,11 @@ MONTH_FOLDER_PATTERN = "[0-9]{4}/[0-9]{2}"
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+def year_and_month(folder: str) -> tuple[int, int]:
+    year, month = folder.split("/")
+    return int(year), int(month)
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -43,6 +48,11 @@ class Lake:
         """Rehomed trips that a reload no longer found in their landing month, by landing month."""
         return f"{self.root}/withdrawn"
 
+    @property
+    def findings(self) -> str:
+        """The corrupt lines and the counts of extra columns of each month's latest load, by landing month."""
+        return f"{self.root}/findings"
+
     @property
     def loads(self) -> str:
         """The outcome of each month's latest load."""

@@ -34,5 +34,9 @@ def write_side(enriched: DataFrame, path: str) -> None:
 
 def replace_side_month(enriched: DataFrame, path: str, folder: str) -> None:
     """Replace the rows of one landing month."""
-    escaped = re.sub(r"[/%=:]", lambda match: f"%{ord(match[0]):02X}", folder)
-    write_partitioned(enriched, f"{path}/folder={escaped}", by=[])
+    write_partitioned(enriched, f"{path}/{folder_partition(folder)}", by=[])
+
+
+def folder_partition(folder: str) -> str:
+    """The name that Spark gives to the partition of a landing month."""
+    return "folder=" + re.sub(r"[/%=:]", lambda match: f"%{ord(match[0]):02X}", folder)

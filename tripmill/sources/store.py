@@ -1,7 +1,9 @@
 """The store: enriched trips as Parquet under `year=/month=/date=` of the UTC pickup."""
 
 import datetime
+import json
 from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.errors import AnalysisException
@@ -12,10 +14,12 @@ from pyspark.sql.types import LongType, StructType
 from tripmill.config import DEFAULT_RULES, TripRules
 from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import ENRICHED_SCHEMA, PARTITION_COLUMNS, TRIP_COLUMNS, extend, require_columns
+from tripmill.sources.lake import year_and_month
 from tripmill.toolkit.balance import grouped_evenly
 from tripmill.toolkit.files import FileSystem, literal_path
 from tripmill.toolkit.frames import small_table
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_SCHEMA = StructType([ENRICHED_SCHEMA[name] for name in PARTITION_COLUMNS])
 
 
@@ -85,6 +89,39 @@ def read_period(
     return read_store(spark, path, within=within)
 
 
+def read_months(spark: SparkSession, path: str, folders: Collection[str]) -> DataFrame:
+    """The enriched trips of the months that these landing folders name. No other month is even listed."""
+    months = (read_period(spark, path, *year_and_month(folder)) for folder in folders)
+    return reduce(DataFrame.union, months, small_table(spark, [], ENRICHED_SCHEMA))
+
+
+def month_folder() -> Column:
+    """A stored row's year and month as `yyyy/MM`, the name of that month's landing folder."""
+    return F.concat_ws("/", F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month").cast("string"), 2, "0"))
+
+
+def partition_folder() -> Column:
+    """A stored row's partition as `year=…/month=…/date=…`."""
+    steps = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in PARTITION_COLUMNS)
+    return F.format_string("year=%s/month=%s/date=%s", *steps)
+
+
+def prepare_partitions(enriched: DataFrame, partitions: Collection[str], folder: str) -> None:
+    """Write the final files of the store's `partitions` to `folder`. Those without rows are to disappear."""
+    write_partitioned(enriched, f"{folder}/partitions")
+    FileSystem(enriched.sparkSession, folder).write_text(f"{folder}/plan.json", json.dumps({"swap": list(partitions)}))
+
+
+def swap_partitions(spark: SparkSession, path: str, folder: str) -> None:
+    """Move the partitions prepared in `folder` into the store. A call that was stopped can be repeated.
+
+    The files that they supersede are kept under the store's `_superseded`, which readers do not see.
+    """
+    fs, aside = FileSystem(spark, path), f"{path}/_superseded/{folder.rpartition('/')[2]}"
+    for name in fs.read_json(f"{folder}/plan.json")["swap"]:
+        fs.swap_in(f"{folder}/partitions/{name}", f"{path}/{name}", f"{aside}/{name}")
+
+
 def on_dates(dates: Collection[str | None]) -> Column:
     """A partition filter for these dates, where None stands for the trips without a pickup."""
     listed = F.col("date").isin([date for date in dates if date is not None])
@@ -102,11 +139,11 @@ def discover_schema(spark: SparkSession, path: str) -> StructType | None:
     return StructType([*files.schema.fields, *PARTITION_SCHEMA.fields])
 
 
-def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The number of `files` and `bytes` in each partition, from a listing taken now. No file is opened."""
-    listing = small_table(spark, [], extend(PARTITION_SCHEMA, length=LongType()))
-    if FileSystem(spark, path).exists(path):
-        found = spark.read.format("binaryFile").load(literal_path(path))
+def partition_sizes(spark: SparkSession, path: str, within: Collection[str] = ("",)) -> DataFrame:
+    """The `files` and `bytes` of each partition, from a listing of the folders `within`. No file is opened."""
+    listing, fs = small_table(spark, [], extend(PARTITION_SCHEMA, length=LongType())), FileSystem(spark, path)
+    if folders := [literal_path(f"{path}/{folder}") for folder in within if fs.exists(f"{path}/{folder}")]:
+        found = spark.read.format("binaryFile").option("basePath", path).load(folders)
         if "date" in found.columns:
             listing = found
     partition = [F.col(field.name).cast(field.dataType).alias(field.name) for field in PARTITION_SCHEMA]

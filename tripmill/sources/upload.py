@@ -1,6 +1,8 @@
 """Writing trips to the landing zone."""
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,23 @@ from tripmill.functions.text import quoted_name
 from tripmill.functions.times import format_time
 from tripmill.schema import TRIP_COLUMNS, require_columns
 from tripmill.sources.lake import CSV_DIALECT, FLAT_FOLDER, MONTH_FOLDER_PATTERN, Lake
+from tripmill.toolkit.files import FileSystem, literal_path
 from tripmill.toolkit.parallel import map_jobs
-from tripmill.toolkit.scratch import scratch_folder
+from tripmill.toolkit.settings import settings
 
+OPEN_FILES_PER_TASK = 32
 
-def write_csv(df: DataFrame, path: str, mode: str = "error", delimiter: str = ",", line_break: str = " ") -> None:
-    """Write `df` in the landing format, with one of Spark's save modes.
+
+def on_one_line(text: Column, line_break: str = " ") -> Column:
+    """`text` with the character `line_break` for each CR or LF."""
+    has_break = text.contains("\n") | text.contains("\r")
+    return F.when(has_break, F.translate(text, "\r\n", line_break * 2)).otherwise(text)
+
+
+def write_csv(
+    df: DataFrame, path: str, mode: str = "error", delimiter: str = ",", line_break: str = " ", by: Sequence[str] = ()
+) -> None:
+    """Write `df` in the landing format, with one of Spark's save modes, partitioned `by` some columns.
 
     Every file has a header, times are `yyyy-MM-dd HH:mm:ss` and nulls are empty fields. Text is kept
     as it is, except that each CR or LF becomes `line_break`: one record per line keeps files splittable.
@@ -25,11 +38,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", delimiter: str = ",
         if kind.startswith("timestamp"):
             column = format_time(column)
         elif kind == "string":
-            has_break = column.contains("\n") | column.contains("\r")
-            column = F.when(has_break, F.translate(column, "\r\n", line_break * 2)).otherwise(column)
+            column = on_one_line(column, line_break)
         return column.alias(name)
 
-    df.select(*(spelled(name, kind) for name, kind in df.dtypes)).write.options(**CSV_DIALECT).csv(
+    texts = df.select(*(spelled(name, kind) for name, kind in df.dtypes))
+    texts.write.options(**CSV_DIALECT).partitionBy(*by).csv(
         path,
         mode=mode,
         sep=delimiter,
@@ -59,20 +72,29 @@ def land_csv(
 def land_by_folder(trips: DataFrame, root: str) -> list[str]:
     """Land each trip in the month its `folder` column names, or in the flat zone if it names none.
 
-    Spark can only partition into `key=value` folders. So the trips are split that way once, and each
-    landing folder is then written from its own share: two passes, however many months there are.
+    All months are written in one pass to a hidden folder, from which a new month is simply moved into
+    place. A month that has landed before is overwritten with its new text. Returns the folders' paths.
     """
-    spark = trips.sparkSession
-    is_month = F.col("folder").rlike(rf"^{MONTH_FOLDER_PATTERN}\z")
+    spark, zone = trips.sparkSession, Lake(root).landing
+    fs, is_month = FileSystem(spark, root), F.col("folder").rlike(rf"^{MONTH_FOLDER_PATTERN}\z")
     filed = require_columns(trips).select(
         *TRIP_COLUMNS, F.when(is_month, F.col("folder")).otherwise(FLAT_FOLDER).alias("folder")
     )
-    split_path = f"{scratch_folder(spark, 'upload')}/trips"
-    filed.write.partitionBy("folder").parquet(split_path)
-    shares = spark.read.schema(filed.schema).parquet(split_path)
-
-    def land(folder: str) -> str:
-        period = [] if folder == FLAT_FOLDER else folder.split("/")
-        return land_csv(shares.where(F.col("folder") == folder), root, *period)
-
-    return map_jobs(spark, land, sorted(row.folder for row in shares.select("folder").distinct().collect()))
+    staging = fs.new_folder(zone, "_upload")
+    written = f"{staging.path}/trips"
+
+    def land(partition: str) -> str:
+        source, target = f"{written}/{partition}", f"{zone}/{unquote(partition.removeprefix('folder='))}"
+        if fs.exists(target):
+            write_csv(spark.read.options(**CSV_DIALECT).csv(literal_path(source)), target, "overwrite")
+        else:
+            fs.move(source, target)
+        return target
+
+    try:
+        # With a file open for each month, a task need not sort its rows by month first.
+        with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK}):
+            write_csv(filed, written, by=["folder"])
+        return map_jobs(spark, land, fs.subfolders(written))
+    finally:
+        staging.remove()

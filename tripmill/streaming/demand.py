@@ -2,9 +2,13 @@
 
 Both count only timely trips, which arrive within a day of their pickup. That is decided before the
 watermark, so a clock that is years ahead cannot advance it. As long as deliveries come in the order
-of their arrival, give or take `disorder_hours`, no timely trip falls behind the watermark.
+of their arrival, give or take `disorder_hours`, no timely trip falls behind the watermark. One that
+does is kept for `read_late_trips`.
 """
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +19,8 @@ from tripmill.functions.numbers import finite_revenue
 from tripmill.functions.times import from_instant, to_instant
 from tripmill.functions.validity import end_in_city
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import catch_up, into_batch_folders, state_stores
+from tripmill.streaming.runner import catch_up, state_stores
+from tripmill.streaming.watermarks import EVENT_TIME, WatermarkedJob
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.snapshots import SnapshotTable
 
@@ -41,18 +46,12 @@ def stream_sliding_demand(
     Each batch stores the windows it changed under `<output>/windows`, so open ones are visible at
     once. Trips that are not timely are appended to `<output>/untimely`.
     """
-    windows = (
-        _timely_pickups(deliveries, disorder_hours, rules)
-        .groupBy(F.window("pickup_instant", WINDOW_LENGTH, WINDOW_STEP), *CELL_COLUMNS)
-        .agg(F.count("*").alias("trips"), finite_revenue().alias("revenue"))
-        .select(from_instant(F.col("window.start")).alias("window_start"), *CELL_COLUMNS, "trips", "revenue")
-    )
-    untimely = deliveries.where(~_is_timely())
-    writers = {
-        "windows": windows.writeStream.outputMode("update").foreachBatch(into_batch_folders(f"{output}/windows")),
-        "untimely": untimely.writeStream.format("parquet").option("path", f"{output}/untimely"),
-    }
-    catch_up(deliveries.sparkSession, writers, checkpoint, state_stores(deliveries.sparkSession, MAX_STATE_STORES))
+    spark = deliveries.sparkSession
+    untimely = deliveries.where(~_is_timely()).writeStream.format("parquet").option("path", f"{output}/untimely")
+    catch_up(spark, {"untimely": untimely}, checkpoint)
+    job = _pickup_job("windows", _windows, "update", disorder_hours)
+    own_settings = state_stores(spark, MAX_STATE_STORES)
+    job.run(_countable(deliveries, rules), f"{output}/windows", output, checkpoint, own_settings)
 
 
 def read_sliding_demand(spark: SparkSession, output: str) -> DataFrame:
@@ -72,26 +71,16 @@ def stream_pickup_spells(
     the stream has caught up are copied from its state to `<output>/open`.
     """
     spark = deliveries.sparkSession
-    spells = (
-        _timely_pickups(deliveries, disorder_hours, rules)
-        .groupBy(F.session_window("pickup_instant", SPELL_GAP), *CELL_COLUMNS)
-        .agg(
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-            F.count("*").alias("trips"),
-        )
-        .drop("session_window")
-    )
-    writer = spells.writeStream.foreachBatch(into_batch_folders(f"{output}/closed"))
     # Each task merges its own pickups into spells first, so a busy cell sends on spells, not trips.
     own_settings = {_MERGE_SESSIONS_BEFORE_SHUFFLE: True, **state_stores(spark, MAX_STATE_STORES)}
-    catch_up(spark, {"spells": writer}, checkpoint, own_settings)
+    job = _pickup_job("spells", _spells, "append", disorder_hours)
+    job.run(_countable(deliveries, rules), f"{output}/closed", output, checkpoint, own_settings)
 
     written = FileSystem(spark, output).subfolders(f"{output}/closed")
     if written:
         last_batch = max(int(name.removeprefix("batch=")) for name in written)
         state = spark.read.format("statestore").option("batchId", last_batch).load(f"{checkpoint}/spells")
-        still_open = state.select("value.*").drop("session_window").toDF(*spells.columns)
+        still_open = state.select("value.*").drop("session_window").toDF(*StructType.fromDDL(_SPELLS_DDL).names[:-1])
         SnapshotTable(spark, f"{output}/open").write(still_open, [last_batch])
 
 
@@ -110,10 +99,32 @@ def _is_timely() -> Column:
     return pickup.isNotNull() & F.col("landed_at").between(pickup, deadline)
 
 
-def _timely_pickups(deliveries: DataFrame, disorder_hours: int, rules: TripRules) -> DataFrame:
-    instant = to_instant(F.col("pickup_datetime")).alias("pickup_instant")
+def _countable(deliveries: DataFrame, rules: TripRules) -> DataFrame:
+    return deliveries.where(_is_timely() & end_in_city("pickup", rules))
+
+
+def _pickup_job(name: str, aggregate: Callable[[DataFrame], DataFrame], mode: str, disorder: int) -> WatermarkedJob:
+    delay = timedelta(hours=TIMELY_HOURS + disorder, seconds=1)
+    return WatermarkedJob(name, to_instant(F.col("pickup_datetime")), delay, aggregate, mode)
+
+
+def _windows(pickups: DataFrame) -> DataFrame:
+    return (
+        pickups.select(*cell("pickup"), EVENT_TIME, "total_amount")
+        .groupBy(F.window(EVENT_TIME, WINDOW_LENGTH, WINDOW_STEP), *CELL_COLUMNS)
+        .agg(F.count("*").alias("trips"), finite_revenue().alias("revenue"))
+        .select(from_instant(F.col("window.start")).alias("window_start"), *CELL_COLUMNS, "trips", "revenue")
+    )
+
+
+def _spells(pickups: DataFrame) -> DataFrame:
     return (
-        deliveries.where(_is_timely() & end_in_city("pickup", rules))
-        .select(*cell("pickup"), "pickup_datetime", instant, "total_amount")
-        .withWatermark("pickup_instant", f"{TIMELY_HOURS + disorder_hours} hours 1 second")
+        pickups.select(*cell("pickup"), EVENT_TIME, "pickup_datetime")
+        .groupBy(F.session_window(EVENT_TIME, SPELL_GAP), *CELL_COLUMNS)
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+            F.count("*").alias("trips"),
+        )
+        .drop("session_window")
     )

@@ -1,5 +1,7 @@
 """Passing a stream of trips on without the repeats that arrive on the same day."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -7,7 +9,8 @@ from pyspark.sql.types import DateType
 from tripmill.functions.times import to_instant
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA, extend
 from tripmill.sources.store import read_store
-from tripmill.streaming.runner import catch_up, into_batch_folders, state_stores
+from tripmill.streaming.runner import state_stores
+from tripmill.streaming.watermarks import EVENT_TIME, WatermarkedJob
 
 DISTINCT_SCHEMA = extend(TRIP_SCHEMA, landed_day=DateType())
 
@@ -16,27 +19,26 @@ def stream_distinct_trips(deliveries: DataFrame, output: str, checkpoint: str, d
     """Append each trip to `output` once for every day on which it arrives.
 
     The watermark follows the arrival day, not the pickup, so wrong clocks shut out nothing and only
-    the last days' trips are remembered. Deliveries may be out of order by `disorder_days`.
+    the last days' trips are remembered. Deliveries may be out of order by `disorder_days`; rows that
+    come later still are kept for `read_late_trips`.
     """
     landed_day = F.col("landed_at").cast("date")
-    arrivals = deliveries.select(
-        *TRIP_COLUMNS,
-        landed_day.alias("landed_day"),
-        to_instant((landed_day + 1).cast("timestamp_ntz")).alias("day_end"),
-    )
-    # `dropDuplicates` would shuffle all copies of a trip to one task, whereas an aggregation combines
-    # them first. A trip is new if it has been seen in one batch only. The batch's time stands for the
-    # batch, and is the same when that is replayed.
-    new_trips = (
-        arrivals.withColumn("batch_time", F.current_timestamp())
-        .withWatermark("day_end", f"{disorder_days + 1} days")
-        .groupBy(*arrivals.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*DISTINCT_SCHEMA.names)
-    )
-    writer = new_trips.writeStream.outputMode("update").foreachBatch(into_batch_folders(output))
-    catch_up(deliveries.sparkSession, {"distinct": writer}, checkpoint, state_stores(deliveries.sparkSession))
+
+    def new_trips(arrivals: DataFrame) -> DataFrame:
+        # `dropDuplicates` would shuffle all copies of a trip to one task, whereas an aggregation combines
+        # them first. A trip is new if it has been seen in one batch only. The batch's time stands for the
+        # batch, and is the same when that is replayed.
+        return (
+            arrivals.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*TRIP_COLUMNS, landed_day.alias("landed_day"), EVENT_TIME)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .select(*DISTINCT_SCHEMA.names)
+        )
+
+    day_end = to_instant((landed_day + 1).cast("timestamp_ntz"))
+    job = WatermarkedJob("distinct", day_end, timedelta(days=disorder_days + 1), new_trips, "update")
+    job.run(deliveries, output, output, checkpoint, state_stores(deliveries.sparkSession))
 
 
 def read_distinct_trips(spark: SparkSession, output: str) -> DataFrame:

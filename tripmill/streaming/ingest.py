@@ -1,28 +1,35 @@
 """Keeping an enriched dataset up to date with the landing zone, taking each new file exactly once."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.config import DEFAULT_RULES, TripRules
+from tripmill.functions.times import pickup_day
+from tripmill.operators.enrich import enrich_trips
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.csv_lines import missing_columns, parse_lines, sent_to_lines
 from tripmill.sources.lake import Lake
-from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
+from tripmill.sources.landing import LandingReader
+from tripmill.sources.listing import LandedFile, by_month, file_entries, landed_files
+from tripmill.sources.store import read_store, write_partitioned
 from tripmill.streaming.runner import EVERY_NEW_FILE, catch_up
 from tripmill.toolkit.files import FileSystem
-from tripmill.toolkit.frames import cached, small_table
+from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.journal import Journal
+from tripmill.toolkit.settings import settings
 
 logger = logging.getLogger(__name__)
 
-# A batch's trips are cached while they are written. A single larger file makes a batch of its own.
+# What a crash can make the stream do again. A single larger file makes a batch of its own.
 MAX_BYTES_PER_BATCH = 512 << 30
 
-_REFUSED = "_reports/refused"
+_REPORTS = {"refused": "path string, missing_columns array<string>", "ignored": "path string"}
+_BINARY_FILES_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# Creating a day's file takes time however small it is, so even a small batch is written by all cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def ingest_new_files(
@@ -36,61 +43,56 @@ def ingest_new_files(
     """Enrich the monthly CSV files that have landed since the last run, and append them to `output`.
 
     Every non-blank line is kept, under the year, month and date of its own pickup. A file that lacks
-    a required column is refused whole and listed by `read_refused_files`. Files are known by their
-    path, so a correction under the same name has to go through the monthly load instead.
+    a required column is refused whole and listed by `read_refused_files`, and one that is no month's CSV
+    file by `read_ignored_files`. Files are known by their path, so a correction under the same name has
+    to go through the monthly load instead.
     """
-    lake, zone_fs = Lake(root), FileSystem(spark, root)
-    if not zone_fs.exists(lake.landing):
+    lake = Lake(root)
+    if not FileSystem(spark, root).exists(lake.landing):
         raise FileNotFoundError(f"there is no landing zone at {lake.landing}")
-    # Files differ in their columns, so they stream as lines and get the trip schema by their headers.
-    lines = (
-        spark.readStream.schema("line string")
-        .options(**EVERY_NEW_FILE, maxBytesPerTrigger=max_bytes_per_batch)
-        .text(lake.landing)
-        .select("line", F.col("_metadata.file_path").alias("path"), "_metadata.file_block_start")
-        .where(~F.col("path").startswith(f"{zone_fs.uri(lake.flat)}/"))
-    )
+    # Files differ in their columns. So the stream is one of their names, and each gets the trip schema by its header.
+    source = spark.readStream.format("binaryFile").schema(_BINARY_FILES_DDL)
+    arrivals = file_entries(source.options(**EVERY_NEW_FILE, maxBytesPerTrigger=max_bytes_per_batch).load(lake.landing))
     journal = Journal(spark, output, "ingest", lambda folder: _publish(FileSystem(spark, output), folder, output))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         name = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_id}"
-        journal.run(lambda folder: _prepare(batch, folder, rules), name)
+        journal.run(lambda folder: _prepare(spark, landed_files(spark, root, batch.collect()), folder, rules), name)
 
-    catch_up(spark, {"ingest": lines.writeStream.foreachBatch(append)}, checkpoint)
+    catch_up(spark, {"ingest": arrivals.writeStream.foreachBatch(append)}, checkpoint)
 
 
 def read_refused_files(spark: SparkSession, output: str) -> DataFrame:
     """The `path` and `missing_columns` of every file that any run has refused."""
-    schema = StructType.fromDDL("path string, missing_columns array<string>")
-    return read_store(spark, f"{output}/{_REFUSED}", schema)
+    return _read_report(spark, output, "refused")
 
 
-def _prepare(batch: DataFrame, folder: str, rules: TripRules) -> None:
-    """Write a batch's enriched trips, and the list of its refused files, to `folder`."""
-    # A batch's partitions are fixed, so a line has the same place each time it is read.
-    lines = batch.withColumn("place", F.monotonically_increasing_id())
-    headers = _headers(lines)
-    is_complete = F.size("missing_columns") == 0
+def read_ignored_files(spark: SparkSession, output: str) -> DataFrame:
+    """The `path` of every file that any run has found outside the months and the flat zone."""
+    return _read_report(spark, output, "ignored")
 
-    refused = headers.where(~is_complete).select("path", "missing_columns")
-    for path, missing in refused.collect():
-        logger.warning("refused %s, which lacks %s", path, ", ".join(missing))
-    if not refused.isEmpty():
-        refused.write.parquet(f"{folder}/refused")
 
-    parsed = parse_lines(headers.where(is_complete), lines, "path").where(F.col("place") != F.col("header_place"))
-    with cached(parsed.select(*TRIP_COLUMNS)) as trips:
-        write_partitioned(enrich_by_day(trips, rules), f"{folder}/trips")
+def _read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return read_store(spark, f"{output}/_reports/{name}", StructType.fromDDL(_REPORTS[name]))
+
 
+def _prepare(spark: SparkSession, files: Sequence[LandedFile], folder: str, rules: TripRules) -> None:
+    """Write a batch's enriched trips and its reports to `folder`, reading and parsing each line once."""
+    landed = LandingReader(spark, [file for month in by_month(files).values() for file in month])
+    refused = [(file.uri, missing) for file, missing in landed.missing_columns.items()]
+    for path, missing in refused:
+        logger.warning("refused %s, which lacks %s", path, ", ".join(missing))
+    for name, rows in {"refused": refused, "ignored": [(file.uri,) for file in files if file.is_ignored]}.items():
+        if rows:
+            small_table(spark, rows, _REPORTS[name]).coalesce(1).write.parquet(f"{folder}/reports/{name}")
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line. That is one row per file, like the listing that the stream itself holds."""
-    first_splits = lines.where(F.col("file_block_start") == 0)
-    first_lines = first_splits.groupBy("path").agg(F.min("place"), F.min_by("line", "place")).collect()
-    headers = small_table(lines.sparkSession, first_lines, "path string, header_place bigint, header string")
-    return sent_to_lines(headers, len(first_lines)).withColumn("missing_columns", missing_columns(F.col("header")))
+    rows = landed.only([file for file in landed.files if file not in landed.missing_columns]).rows()
+    # Counting the days first would mean keeping or parsing the lines twice. Rebalancing splits a heavy day too.
+    by_day = rows.select(*TRIP_COLUMNS, pickup_day()).hint("rebalance", "pickup_day")
+    with settings(spark, _SMALL_TASKS):
+        write_partitioned(enrich_trips(by_day, rules), f"{folder}/trips")
 
 
 def _publish(fs: FileSystem, folder: str, output: str) -> None:
     fs.merge_into(f"{folder}/trips", output)
-    fs.merge_into(f"{folder}/refused", f"{output}/{_REFUSED}")
+    fs.merge_into(f"{folder}/reports", f"{output}/_reports")

@@ -1,6 +1,6 @@
 """The stream of deliveries, and running queries until they have caught up with it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,10 +12,6 @@ from tripmill.toolkit.settings import settings
 EVERY_NEW_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-class LateRowsError(RuntimeError):
-    """Deliveries came so far out of order that Spark had already dropped the state they belong to."""
-
-
 def read_deliveries(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere under `inbox`, oldest first, as a stream of typed trips."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA).options(**EVERY_NEW_FILE)
@@ -45,11 +41,6 @@ def catch_up(
         for query in queries:
             query.stop()
 
-    batches = [batch for query in queries for batch in query.recentProgress]
-    dropped = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    if dropped:
-        raise LateRowsError(f"{dropped} rows arrived behind the watermark; rebuild with a larger allowance")
-
 
 def state_stores(spark: SparkSession, at_most: int | None = None) -> dict[str, int]:
     """The setting for a query's number of state stores: as configured, or else one per core.
@@ -61,6 +52,6 @@ def state_stores(spark: SparkSession, at_most: int | None = None) -> dict[str, i
     return {setting: min(stores, at_most or stores)}
 
 
-def into_batch_folders(path: str) -> Callable[[DataFrame, int], None]:
-    """A sink that writes each micro-batch to `<path>/batch=<id>`. A replayed batch replaces itself."""
-    return lambda rows, batch: rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write a micro-batch to `<path>/batch=<id>`. A replayed batch replaces itself."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")

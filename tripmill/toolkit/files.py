@@ -22,16 +22,22 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(self._conf)
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def describe(self, uri: str) -> tuple[str, int, int]:
+        """The `uri`, bytes and modification time in milliseconds of a file that `inputFiles` names."""
+        status = self._fs.getFileStatus(self._path(self._jvm.java.net.URI(uri)))
+        return self.uri(status.getPath().toString()), status.getLen(), status.getModificationTime()
+
     def size(self, uri: str) -> int:
-        """The bytes of a file, given as Spark spells it in `inputFiles`."""
-        return self._fs.getFileStatus(self._path(self._jvm.java.net.URI(uri))).getLen()
+        return self.describe(uri)[1]
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
 
     def absolute(self, path: str) -> str:
         """A path in full, with its scheme."""
@@ -49,22 +55,6 @@ class FileSystem:
         """The names of the visible folders directly in `folder`; none if it does not exist."""
         return sorted(name for name, status in self._children(folder).items() if status.isDirectory())
 
-    def first_lines(self, paths: list[str]) -> list[str]:
-        """The first line of each file, compressed or not. The rest of a file is not read."""
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
-        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
-
-        def first_line(path: str) -> str:
-            file = self._path(path)
-            codec, stream = codecs.getCodec(file), self._fs.open(file)
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            with closing(buffered(decoded(stream, "UTF-8"))) as reader:
-                return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
-
-        with ThreadPoolExecutor(METADATA_THREADS) as pool:
-            return list(pool.map(first_line, paths))
-
     def read_json(self, path: str) -> dict | None:
         """A small JSON object, or None if the file is absent or its writer was stopped midway."""
         if not self.exists(path):
@@ -85,6 +75,17 @@ class FileSystem:
         self._fs.mkdirs(destination.getParent())
         self._rename(source, target)
 
+    def swap_in(self, source: str, target: str, aside: str) -> None:
+        """Move `target` to `aside`, where it stays, and put `source` in its place if there is one.
+
+        Repeating an interrupted call finishes it, and repeating a finished one does nothing.
+        """
+        if not self.exists(aside):
+            self.make_folder(target)
+            self.move(target, aside)
+        if self.exists(source):
+            self.move(source, target)
+
     def merge_into(self, source: str, target: str) -> None:
         """Move the files under `source` to the same places under `target`.
 

@@ -11,6 +11,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_PUSHED_KEYS = 1_000
 MAX_HOT_GROUPS = 500_000
 MIN_HOT_ROWS = 10_000
+SALTS = 64
 
 
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
@@ -31,11 +32,25 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread_join(large: DataFrame, small: DataFrame, key: str, small_bytes: int | None = None) -> DataFrame:
+    """An inner join in which the rows of a hot key stay spread over many tasks.
+
+    `small` is broadcast if its bytes allow it, which are measured unless the caller knows them.
+    Otherwise each of its rows is sent to `SALTS` tasks, among which the rows of `large` are dealt.
+    """
+    if small_bytes is None:
+        small_bytes = small.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32))).first()[0]
+    if small_bytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(small).join(large, key)
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return copies.join(large.withColumn("_salt", F.spark_partition_id() % SALTS), [key, "_salt"]).drop("_salt")
+
+
 def pruned_join(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """An inner join. If `small` has few rows, it is broadcast and the scan of `large` skips all other keys."""
     keys = [row[0] for row in small.select(key).take(MAX_PUSHED_KEYS + 1)]
     if len(keys) > MAX_PUSHED_KEYS:
-        return large.join(small, key)
+        return spread_join(large, small, key)
     return large.where(F.col(key).isin(set(keys) - {None})).join(F.broadcast(small), key)
 
 

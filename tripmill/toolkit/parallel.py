@@ -13,9 +13,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_jobs(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_jobs(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_most: int = CONCURRENT_JOBS
+) -> list[Result]:
     """`job` for each item, a few at a time, so that one job's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(max(at_most, 1), CONCURRENT_JOBS)) as pool:
         # Wrapped once per item, so that each job has its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
