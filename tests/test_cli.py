@@ -28,8 +28,9 @@ def test_from_landing_to_sql(spark, trips_path, lake, database, capsys):
     run("load-month", local_zone="UTC", **january)
     assert json.loads(capsys.readouterr().out)["side_rows"] == 1
 
-    for job in ("backfill", "reload", "rehome"):
-        run(job, root=lake.root)
+    for job in ("backfill", "reload"):
+        run(job, root=lake.root, local_zone="UTC")
+    run("rehome", root=lake.root)
     run("compact", output=lake.processed)
     for job in ("build-mart", "stale-days"):
         run(job, root=lake.root, database=database)

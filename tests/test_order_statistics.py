@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import column, data_files, trip, trips_table
 from tripmill.operators.enrich import enrich_trips
-from tripmill.plans import queries, sampling
+from tripmill.plans import queries
 from tripmill.plans.export import export_by_pickup, read_export
 from tripmill.plans.sampling import draw_by_day, sample_trips_by_day
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.tables import read_trips
-from tripmill.toolkit import balance
+from tripmill.toolkit import balance, multisets
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.quantiles import at_fraction, exact_quantiles, upper_middle
 from tripmill.toolkit.ranking import row_numbers, running_totals
@@ -31,7 +31,7 @@ def small_tasks(monkeypatch):
     """Have a few hundred rows cut up the way billions would be."""
     monkeypatch.setattr(balance, "MIN_TASK_ROWS", 20)
     monkeypatch.setattr(balance, "MAX_TASK_ROWS", 200)
-    monkeypatch.setattr(sampling, "COPIES_PER_TASK", 7)
+    monkeypatch.setattr(multisets, "COPIES_PER_TASK", 7)
 
 
 @pytest.mark.parametrize("max_sorted_values", [1, 10_000])
