@@ -37,9 +37,11 @@ MAX_FOLDED_BYTES = 256
 # The least of them is thus the leftmost of the best merges.
 _FIELD_BITS = 20
 _FIELD = (1 << _FIELD_BITS) - 1
+_POSITION = _FIELD << _FIELD_BITS
 _NO_MERGE = _FIELD
 # Spark searches a map from end to end, so the rank map is an array of this many small maps.
-_MAP_BUCKETS = 16_381
+_MAP_BUCKETS = 1 << 15
+_BUCKET_SHIFT = 6
 
 
 @dataclass(frozen=True)
@@ -76,12 +78,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_remembered_bytes: int =
     pattern, ranks = vocabulary.pattern, docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     numbered = ids_and_texts(docs).mapInArrow(
         lambda batches: _number_words(batches, pattern, max_remembered_bytes),
-        "known int, words array<binary>, doc_ids array<bigint>, sizes binary, numbers binary",
+        "known int, words array<array<smallint>>, doc_ids array<bigint>, sizes binary, numbers binary",
     )
 
     def merge_words(rank_map: Column) -> Column:
         return F.transform(
-            "words", lambda word: F.when(F.length(word) <= MAX_FOLDED_BYTES, _merged(word, vocabulary, rank_map))
+            "words", lambda word: F.when(F.size(word) <= MAX_FOLDED_BYTES, _merged(word, vocabulary, rank_map))
         )
 
     merged = numbered.withColumn("tokens", _let(_rank_map(vocabulary), merge_words))
@@ -106,53 +108,45 @@ def _concatenated(ids: Column, pieces: dict[int, bytes]) -> Column:
 
 
 def _merged(word: Column, vocabulary: Vocabulary, rank_map: Column) -> Column:
-    """The tokens of one word, from a fold that applies the best remaining merge in each step."""
+    """The tokens of one word, from a fold over its bytes that applies the best remaining merge in each step."""
     byte_tokens = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    positions = F.sequence(F.lit(0), F.length(word) - 1)
 
     def token_of(part: Column) -> Column:
         return part.bitwiseAND(_FIELD)
 
-    def ranked(part: Column, following: Column) -> Column:
-        pair = F.shiftleft(token_of(part), _FIELD_BITS).bitwiseOR(following)
-        rank = F.coalesce(F.get(rank_map, (pair % _MAP_BUCKETS).cast("int"))[pair], F.lit(_NO_MERGE).cast("long"))
-        return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(part.bitwiseAND((1 << 2 * _FIELD_BITS) - 1))
+    def part_of(token: Column, position: Column, following: Column) -> Column:
+        bucket = F.shiftleft(token, _BUCKET_SHIFT).bitwiseXOR(token).bitwiseXOR(following).bitwiseAND(_MAP_BUCKETS - 1)
+        rank = F.ifnull(rank_map[bucket][F.shiftleft(token, _FIELD_BITS).bitwiseOR(following)], F.lit(_NO_MERGE))
+        return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(position).bitwiseOR(token)
 
-    def first_parts(tokens: Column) -> Column:
-        return F.transform(
-            tokens, lambda token, at: ranked(F.shiftleft(at, _FIELD_BITS).bitwiseOR(token), F.get(tokens, at + 1))
-        )
+    def first_part(byte: Column, at: Column) -> Column:
+        return part_of(byte_tokens[byte], F.shiftleft(at, _FIELD_BITS), byte_tokens[F.get(word, at + 1)])
 
     def merge_at(parts: Column, at: Column) -> Column:
         token = F.shiftright(parts[at], 2 * _FIELD_BITS)
-        joined = parts[at].bitwiseAND(_FIELD << _FIELD_BITS).bitwiseOR(token)
-        return F.transform(
-            F.sequence(F.lit(0), F.size(parts) - 2),
-            lambda index: (
-                F.when(index > at, parts[index + 1])
-                .when(index == at, ranked(joined, token_of(F.get(parts, at + 2))))
-                .when(index == at - 1, ranked(parts[index], token))
-                .otherwise(parts[index])
-            ),
-        )
+
+        def updated(part: Column, index: Column) -> Column:
+            position = part.bitwiseAND(_POSITION)
+            joined = part_of(token, position, token_of(F.get(parts, at + 2)))
+            return _if(index == at, joined, _if(index + 1 == at, part_of(token_of(part), position, token), part))
+
+        return _if(token < _NO_MERGE, F.transform(F.array_remove(parts, parts[at + 1]), updated), parts)
 
     def step(parts: Column, _: Column) -> Column:
-        best = F.array_min(parts)
-        merged = _let((F.array_position(parts, best) - 1).cast("int"), lambda at: merge_at(parts, at))
-        return F.when(best < _NO_MERGE << 2 * _FIELD_BITS, merged).otherwise(parts)
+        return _let((F.array_position(parts, F.array_min(parts)) - 1).cast("int"), lambda at: merge_at(parts, at))
+
+    return F.transform(F.aggregate(word, F.transform(word, first_part), step), lambda part: token_of(part))
 
-    def byte_token(at: Column) -> Column:
-        return byte_tokens[F.conv(F.hex(F.substring(word, at + 1, 1)), 16, 10).cast("int")]
 
-    start = _let(F.transform(positions, byte_token), first_parts)
-    return F.transform(F.aggregate(positions, start, step), lambda part: token_of(part).cast("int"))
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Inside a higher-order function, which Spark interprets, this is quicker than `when`."""
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
     buckets = [{} for _ in range(_MAP_BUCKETS)]
     for left, right, rank in vocabulary.merges():
-        pair = left << _FIELD_BITS | right
-        buckets[pair % _MAP_BUCKETS][pair] = rank
+        buckets[(left << _BUCKET_SHIFT ^ left ^ right) % _MAP_BUCKETS][left << _FIELD_BITS | right] = rank
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
@@ -179,11 +173,12 @@ def _number_words(batches: Iterator[pa.RecordBatch], pattern: str, max_bytes: in
             sizes = np.fromiter(map(len, split), np.int32)
             numbers = np.fromiter(map(numbering.__getitem__, chain.from_iterable(split)), np.int32)
             words = [word.encode() for word in islice(reversed(numbering), len(numbering) - known)][::-1]
-            remembered_bytes += sum(map(len, words))
+            spelled = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
+            remembered_bytes += len(spelled)
             yield pa.record_batch(
                 {
                     "known": pa.array([known], pa.int32()),
-                    "words": pa.array([words], pa.list_(pa.binary())),
+                    "words": arrays.as_lists(arrays.as_lists(spelled, list(map(len, words))), [len(words)]),
                     "doc_ids": arrays.as_lists(batch["doc_id"][rows], [len(chunk)]),
                     "sizes": [sizes.tobytes()],
                     "numbers": [numbers.tobytes()],
@@ -199,7 +194,7 @@ def _string_together(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int])
             known, words, doc_ids, sizes, numbers, tokens = (column[row] for column in batch.columns)
             tokens = tokens.values.cast(table.type)
             if tokens.null_count:
-                pairs = zip(tokens.to_pylist(), words.as_py())
+                pairs = zip(tokens.to_pylist(), map(bytes, words.as_py()))
                 tokens = pa.array([folded or _merged_by_heap(word, ranks) for folded, word in pairs], table.type)
             table = pa.concat_arrays([table[: known.as_py()], tokens])
             by_word = table.take(np.frombuffer(numbers.as_buffer(), np.int32))
