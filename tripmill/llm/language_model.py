@@ -29,6 +29,8 @@ MAX_BROADCAST_FILTER_BYTES = 256 << 20
 # The most frequent tokens' exact counts are broadcast, and those of the others are joined.
 MAX_BROADCAST_TOKENS = 1 << 21
 
+# A rarer token is looked up so seldom that sending it to every worker costs more than joining it.
+_MIN_BROADCAST_COUNT = 4
 # A context that was seen this often gives its order half of the full weight.
 _HALF_TRUST = 20
 # The count that each quantised value stands for: the geometric middle of its range.
@@ -97,7 +99,8 @@ def score_documents(
     """
     # Tokens from this count on are few enough to broadcast. The others are too rare to skew a join.
     at_least = model.counts.levels[0, ::-1].cumsum()[::-1]
-    frequent = F.col("count") >= 1 << max(int(np.argmax(at_least <= max_broadcast_tokens)) - 1, 0)
+    lowest_level = int(np.argmax(at_least <= max_broadcast_tokens))
+    frequent = F.col("count") >= max(2**lowest_level // 2, _MIN_BROADCAST_COUNT)
     baseline = _frequent_token_baseline(model.counts.words().where(frequent))
     by_join = model.filter.shape.size > max_broadcast_filter_bytes
     modelled, model_field = (_listed_keys, "keys array<bigint>") if by_join else (_probing(model), "score double")
