@@ -8,6 +8,7 @@ from tripmill.toolkit.joins import broadcast_if_light, broadcast_if_small
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 _SMALL_FILE_BYTES = 32 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_of() -> Column:
@@ -20,8 +21,13 @@ def document_key() -> Column:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """`docs`, dealt out over all cores if it comes from so few small files that most cores would be idle."""
+    """`docs`, dealt out over all cores if it comes from so few small files that most cores would be idle.
+
+    Unless the session has a batch size for Python, it gets a small one, which saves memory on both sides.
+    """
     spark, files = docs.sparkSession, docs.inputFiles()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = spark.sparkContext.defaultParallelism
     if 0 < 2 * len(files) <= cores and all(FileSystem(spark, file).size(file) <= _SMALL_FILE_BYTES for file in files):
         return docs.repartition(cores)
@@ -33,6 +39,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("long"), text_of().alias("text")))
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, or a variant of it that no column of `df` has."""
     taken = {column.lower() for column in df.columns}

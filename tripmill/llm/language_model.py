@@ -160,13 +160,13 @@ def _frequent_token_baseline(frequent: DataFrame) -> _Step:
 def _probing(model: LanguageModel) -> _Step:
     """A step that scores texts with the broadcast filter."""
     shape, smoothing = model.filter.shape, model.smoothing
-    bits = model.filter.table.sparkSession.sparkContext.broadcast(model.filter.collected())
+    bits = model.filter.table.sparkSession.sparkContext.broadcast(model.filter.collected().tobytes())
 
     def score(keys: np.ndarray, offsets: np.ndarray) -> dict:
         codes = np.empty(keys.shape, np.int8)
         for row, of_order in zip(codes, keys):
             distinct, which = np.unique(of_order, return_inverse=True)
-            row[:] = probe(bits.value, shape.block_of(distinct), distinct)[which]
+            row[:] = probe(np.frombuffer(bits.value, np.uint8), shape.block_of(distinct), distinct)[which]
         return {"score": smoothing.log_probabilities(codes, offsets)}
 
     return score

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
 from tripmill.llm.chunks import Chunk, chunks, span_hashes
-from tripmill.llm.documents import ids_and_texts, text_of
+from tripmill.llm.documents import ids_and_texts, shuffle_tasks, text_of
 from tripmill.toolkit.scratch import materialize
 
 LEVELS = 64
 
 _BEGIN, _END = 1, 2
 _PACKED = "slice bigint, order bigint, packed binary"
-_TOKENS_PER_RUN = 1 << 21
+_TOKENS_PER_RUN = 1_400_000
 # Text bytes per slice and order, which gives a slice about a million n-grams.
 _BYTES_PER_SLICE = 12 << 20
 
@@ -91,8 +91,7 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> NgramCounts:
     if order < 1:
         raise ValueError("the order must be at least 1")
     documents, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text_of())))).first()
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(math.ceil(size * order / _BYTES_PER_SLICE), tasks)
+    slices = max(math.ceil(size * order / _BYTES_PER_SLICE), shuffle_tasks(docs))
 
     def merge(group: pa.Table) -> pa.Table:
         return _merged(group, min_count if group["order"][0].as_py() > 1 else 1)

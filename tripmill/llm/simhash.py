@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm import arrays, golay
 from tripmill.llm.chunks import Chunk, per_text
-from tripmill.llm.documents import attach, document_key, free_name, ids_and_texts
+from tripmill.llm.documents import attach, document_key, free_name, ids_and_texts, shuffle_tasks
 from tripmill.toolkit.graph import connected_components
 from tripmill.toolkit.joins import broadcast_if_small
 from tripmill.toolkit.scratch import Workspace, materialize
@@ -102,10 +102,9 @@ def fingerprint_components(
             yield _spanning_links(batch, max_distance)
 
     with Workspace("simhash") as work:
-        tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         distinct = work.materialize(fingerprints.select("fingerprint").distinct())
         # A fingerprint's keys are 300 times its size, so the tasks that make them are not sized by input bytes.
-        keys = _keys(distinct.repartition(tasks, "fingerprint"))
+        keys = _keys(distinct.repartition(shuffle_tasks(distinct), "fingerprint"))
         tiled = _in_tiles(keys, work.materialize(_crowded_keys(distinct, tile_rows)))
         joined = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile")
         components = connected_components(joined.mapInArrow(verify, "source bigint, target bigint"))
