@@ -69,9 +69,30 @@ def test_the_interval_scan_finds_the_maximal_repeats_of_a_string(text):
     assert found == brute_force_repeats([text.encode()], 8)
 
 
-def test_every_maximal_repeat_is_listed_once_with_all_its_occurrences(spark):
-    texts = tangled_texts(1)
-    rows = maximal_repeats(documents(spark, texts), min_bytes=16).collect()
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of stretches that each pass of a search goes on with."""
+    sizes, select = [], repeats._in_varied_buckets
+
+    def counted(work, stretches):
+        selected = select(work, stretches)
+        sizes.append(selected.count())
+        return selected
+
+    monkeypatch.setattr(repeats, "_in_varied_buckets", counted)
+    return sizes
+
+
+def around_one_passage(rng):
+    passage = prose(rng, 5)
+    return [prose(rng, 6) + passage + prose(rng, 6) for _ in range(150)]
+
+
+@pytest.mark.parametrize("max_bucket_bytes", [repeats.MAX_BUCKET_BYTES, 700])
+def test_every_maximal_repeat_is_listed_once_with_all_its_occurrences(spark, passes, max_bucket_bytes):
+    texts = tangled_texts(1) + around_one_passage(random.Random(1))
+    rows = maximal_repeats(documents(spark, texts), 16, max_bucket_bytes).collect()
+    assert (len(passes) > 2) == (max_bucket_bytes == 700)
     groups = defaultdict(set)
     for row in rows:
         groups[row.repeat_id, row.length].add((row.doc_id, row.start))
@@ -86,19 +107,21 @@ def test_removal_matches_brute_force(spark, size):
     assert removal(remove_repeats(documents(spark, texts), size)) == list(brute_force_removal(texts, size))
 
 
-def test_a_passage_that_most_documents_share_is_cut_finer_without_changing_the_result(spark, monkeypatch):
-    rng, heavy_counts = random.Random(2), []
-    passage = prose(rng, 5)
-    texts = [prose(rng, 6) + passage + prose(rng, 6) for _ in range(150)] + tangled_texts(3)
+def test_a_passage_that_most_documents_share_is_cut_finer_without_changing_the_result(spark, passes):
+    texts = around_one_passage(random.Random(2)) + tangled_texts(3)
+    result = remove_repeats(documents(spark, texts), 16, max_bucket_bytes=200)
+    assert removal(result) == list(brute_force_removal(texts, 16))
+    assert len(passes) > 2
 
-    def counted(variants, max_bytes, heavy_buckets=repeats._heavy_buckets):
-        heavy_counts.append(heavy_buckets(variants, max_bytes).count())
-        return heavy_buckets(variants, max_bytes)
 
-    monkeypatch.setattr(repeats, "_heavy_buckets", counted)
-    result = remove_repeats(documents(spark, texts), 16, max_bucket_bytes=700)
-    assert removal(result) == list(brute_force_removal(texts, 16))
-    assert len(heavy_counts) > 2
+def test_a_large_group_of_near_copies_is_cut_up_at_a_linear_cost(spark, passes):
+    rng = random.Random(5)
+    original = prose(rng, 60)
+    edits = [(rng.randrange(len(original)), prose(rng, 1)) for _ in range(1_500)]
+    texts = [original[:at] + word + original[at:] for at, word in edits]
+    result = remove_repeats(documents(spark, texts), 100, max_bucket_bytes=20_000)
+    assert removal(result) == list(brute_force_removal(texts, 100))
+    assert len(passes) > 2 and sum(passes) < sum(map(len, texts)) / 4
 
 
 def test_the_threshold_is_exact_and_long_runs_stay_linear(spark):

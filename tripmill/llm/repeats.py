@@ -12,8 +12,10 @@ could hold for a whole corpus. It is therefore built in buckets that can be scan
 3. A maximal repeat needs variety on both sides. Buckets whose stretches all begin alike or all end
    alike, which includes all unique text, are found by a partial aggregate and go no further.
 4. Equal stretches are one *variant*, whose text is fetched and scanned once, however many copies it has.
-5. A bucket with too many variants for one task is cut again in finer bands. In the finest, variants
-   differ only in the byte on either side of a repeat, so the cutting always succeeds.
+5. A bucket with too many variants for one task is cut again, until all parts fit. To list repeats it is
+   cut in finer bands. But among many near copies almost every substring is a maximal repeat, and the
+   list is far longer than the text. So to remove repeats, the bucket's documents are instead cut into
+   short overlapping *excerpts*, whose maximal repeats cover the same bytes at a linear cost.
 
 Strings are compared by 64-bit fingerprints.
 """
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
 from tripmill.llm.chunks import CHUNK_BYTES, Chunk, chunks
-from tripmill.llm.documents import KEY_TYPE, attach, document_key, ids_and_texts
+from tripmill.llm.documents import KEY_TYPE, attach, document_key, ids_and_texts, shuffle_tasks
 from tripmill.llm.suffix_array import DIVERSE, GRAM, Fingerprints, SuffixArray, build_suffix_array
 from tripmill.toolkit.joins import broadcast_if_small
 from tripmill.toolkit.scratch import Workspace, materialize
@@ -43,7 +45,8 @@ MIN_REPEAT_BYTES = 400
 MAX_BUCKET_BYTES = 4 << 20
 
 _BAND_RATIO = 4
-_FEW_VARIANTS = 8
+# Cutting a bucket that is smaller than this, or has no more variants than this, is not worth a pass.
+_SMALL_BUCKET_BYTES, _FEW_VARIANTS = 1 << 19, 8
 _LONGEST_TEXT = 1 << 31
 # What makes a stretch differ even from a copy of itself: it has its document's start or end, or the
 # minimizer more than once.
@@ -55,6 +58,8 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 class Band(NamedTuple):
+    """A band with `limit` equal to `shortest` is one of excerpts: stretches that count as documents of their own."""
+
     shortest: int
     limit: int
     stride: int
@@ -62,7 +67,8 @@ class Band(NamedTuple):
     def finer(self) -> list["Band"]:
         """Bands that together have the same lengths, and whose stretches have less room to differ."""
         edges = np.unique(np.linspace(self.shortest, self.limit, _BAND_RATIO + 1).astype(int)).tolist()
-        return [Band(low, high, max(self.stride // _BAND_RATIO, 1)) for low, high in pairwise(edges)]
+        lengths = list(pairwise(edges)) or [(self.shortest, self.limit)]
+        return [Band(low, high, max(self.stride // _BAND_RATIO, 1)) for low, high in lengths]
 
 
 def maximal_repeats(
@@ -73,9 +79,12 @@ def maximal_repeats(
     `repeat_id` is the XXH64 of the repeated bytes, and `start` counts UTF-8 bytes from 0. Occurrences
     may overlap and may lie in one document, but never cross documents. A repeated row is a copy.
     """
-    texts = ids_and_texts(docs)
     with Workspace("repeats") as work:
-        found = _search(work, texts, min_bytes, max_bucket_bytes, _occurrences, "repeat_id bigint")
+        search = _Search(work, ids_and_texts(docs), min_bytes, max_bucket_bytes)
+        heavy = search.add_documents()
+        while heavy:
+            heavy = search.add_finer(heavy.stretches)
+        found = search.scan(_occurrences, "repeat_id bigint")
         return materialize(found.select("repeat_id", "length", "doc.doc_id", "start"), "repeats")
 
 
@@ -91,7 +100,14 @@ def remove_repeats(
     """
     texts = ids_and_texts(docs)
     with Workspace("repeats") as work:
-        found = _search(work, texts, min_bytes, max_bucket_bytes, _covered_spans)
+        search = _Search(work, texts, min_bytes, max_bucket_bytes)
+        heavy = search.add_documents()
+        heavy = heavy and search.add_excerpts(heavy.stretches)
+        while heavy:
+            # Copies of an excerpt cover each other wholly, so one of them is enough to compare with the rest.
+            search.add_apart(heavy)
+            heavy = search.add_finer(heavy.variants)
+        found = search.scan(_covered_spans)
         span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
         covered = materialize(found.groupBy("doc").agg(F.collect_set(span).alias("spans")), "repeats")
 
@@ -123,51 +139,90 @@ class _Shard(NamedTuple):
 _Report = Callable[[_Shard], Iterator[dict[str, np.ndarray]]]
 
 
-def _search(
-    work: Workspace, texts: DataFrame, min_bytes: int, max_bucket_bytes: int, report: _Report, *extra_columns: str
-) -> DataFrame:
-    """What `report` says of each variant, placed at every copy of it as `doc`, `start` and `length`."""
-    if min_bytes < 2 * GRAM:
-        raise ValueError(f"min_bytes must be at least {2 * GRAM}")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.whole_groups(batches, "bucket"):
-            edges = np.append(arrays.runs(batch["bucket"].to_numpy())[0], batch.num_rows)
-            for buckets in arrays.slices(Chunk(batch["text"]).offsets[edges], CHUNK_BYTES):
-                yield from _scan_buckets(batch[edges[buckets.start] : edges[buckets.stop]], report)
-
-    stretches, variants = _bucketed(work, texts, min_bytes, max_bucket_bytes)
-    scanned = (
-        _with_text(work, texts, variants)
-        .drop("doc")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(scan, ", ".join(("variant bigint, offset bigint, length bigint", *extra_columns)))
-    )
-    copies = stretches.select("variant", "doc", "first")
-    return copies.join(scanned, "variant").withColumn("start", F.col("first") + F.col("offset"))
-
-
-def _bucketed(work: Workspace, texts: DataFrame, min_bytes: int, max_bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The stretches of all buckets that may hold a maximal repeat, and one stretch of each variant."""
-    data = F.col("text").cast("binary")
-    whole = texts.where(F.octet_length(data) >= min_bytes).select(document_key().alias("doc"), data.alias("text"))
-    cut = whole.mapInArrow(lambda batches: _cut_documents(batches, min_bytes), _STRETCHES)
-    all_stretches, all_variants = [], []
-    while True:
-        stretches = _in_varied_buckets(work, cut)
+class _Buckets(NamedTuple):
+    """All `stretches` of some buckets, and one of each of their `variants` with its number of `copies`."""
+
+    stretches: DataFrame
+    variants: DataFrame
+
+
+class _Search:
+    """Gathers buckets that fit a task, and scans them. Adding stretches returns the buckets that do not fit, if any."""
+
+    def __init__(self, work: Workspace, texts: DataFrame, min_bytes: int, max_bucket_bytes: int):
+        if min_bytes < 2 * GRAM:
+            raise ValueError(f"min_bytes must be at least {2 * GRAM}")
+        self._work, self._texts = work, texts.where(F.octet_length("text") >= min_bytes)
+        self._min_bytes, self._max_bucket_bytes = min_bytes, max_bucket_bytes
+        self._gathered: list[_Buckets] = []
+
+    def add_documents(self) -> _Buckets | None:
+        lengths = [self._min_bytes]
+        while lengths[-1] < _LONGEST_TEXT:
+            lengths.append(lengths[-1] * _BAND_RATIO)
+        return self._add_whole(self._texts, [Band(length, length * _BAND_RATIO, length // 2) for length in lengths])
+
+    def add_excerpts(self, stretches: DataFrame) -> _Buckets | None:
+        """Add the documents of these stretches once more, as excerpts."""
+        holders = self._work.materialize(stretches.select("doc").distinct())
+        texts = attach(self._texts, holders, "holder", F.lit(0), "inner")
+        return self._add_whole(texts, [Band(self._min_bytes, self._min_bytes, self._min_bytes // 2)])
+
+    def add_finer(self, stretches: DataFrame) -> _Buckets | None:
+        places = stretches.select("doc", *_PLACE).distinct()
+        return self._add(_with_text(self._work, self._texts, places).mapInArrow(_cut_finer, _STRETCHES))
+
+    def add_apart(self, buckets: _Buckets) -> None:
+        """Give each variant that has copies a bucket to itself."""
+        copied = buckets.variants.where(F.col("copies") > 1)
+        self._gathered.append(_Buckets(buckets.stretches, copied.withColumn("bucket", F.col("variant"))))
+
+    def scan(self, report: _Report, *extra_columns: str) -> DataFrame:
+        """What `report` says of each variant, placed at every copy of it as `doc`, `start` and `length`."""
+
+        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.whole_groups(batches, "bucket"):
+                edges = np.append(arrays.runs(batch["bucket"].to_numpy())[0], batch.num_rows)
+                for buckets in arrays.slices(Chunk(batch["text"]).offsets[edges], CHUNK_BYTES):
+                    yield from _scan_buckets(batch[edges[buckets.start] : edges[buckets.stop]], report)
+
+        stretches, variants = (reduce(DataFrame.union, tables) for tables in zip(*self._gathered))
+        scanned = (
+            _with_text(self._work, self._texts, variants)
+            .drop("doc")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(scan_partition, ", ".join(("variant bigint, offset bigint, length bigint", *extra_columns)))
+        )
+        copies = stretches.select("variant", "doc", "first")
+        return copies.join(scanned, "variant").withColumn("start", F.col("first") + F.col("offset"))
+
+    def _add_whole(self, texts: DataFrame, bands: list[Band]) -> _Buckets | None:
+        whole = texts.select(document_key().alias("doc"), F.col("text").cast("binary"))
+        return self._add(whole.mapInArrow(lambda batches: _cut_documents(batches, bands), _STRETCHES))
+
+    def _add(self, stretches: DataFrame) -> _Buckets | None:
+        stretches = _in_varied_buckets(self._work, stretches)
         by_variant = stretches.groupBy("bucket", "variant")
         variants = by_variant.agg(F.min(F.struct("doc", *_PLACE)).alias("one"), F.count("*").alias("copies"))
-        variants = work.materialize(variants.select("bucket", "variant", "copies", "one.*"))
-        heavy = work.materialize(_heavy_buckets(variants, max_bucket_bytes))
+        variants = self._work.materialize(variants.select("bucket", "variant", "copies", "one.*"))
+        if not self._gathered:
+            self._max_bucket_bytes = min(self._max_bucket_bytes, _uneven_bytes(variants))
+        heavy = self._work.materialize(_heavy_buckets(variants, self._max_bucket_bytes))
         heavy_count = heavy.count()
-        heavy = broadcast_if_small(heavy, heavy_count)
-        all_stretches.append(stretches.join(heavy, "bucket", "anti"))
-        all_variants.append(variants.join(heavy, "bucket", "anti"))
-        if not heavy_count:
-            return reduce(DataFrame.union, all_stretches), reduce(DataFrame.union, all_variants)
-        again = stretches.join(heavy, "bucket", "semi").select("doc", *_PLACE)
-        cut = _with_text(work, texts, again.distinct()).mapInArrow(_cut_finer, _STRETCHES)
+
+        def part(how: str) -> _Buckets:
+            listed = broadcast_if_small(heavy, heavy_count)
+            return _Buckets(stretches.join(listed, "bucket", how), variants.join(listed, "bucket", how))
+
+        self._gathered.append(part("anti"))
+        return part("semi") if heavy_count else None
+
+
+def _uneven_bytes(variants: DataFrame) -> float:
+    """The size from which one bucket would make its task several times as long as the others."""
+    total = variants.agg(F.zeroifnull(F.sum(F.col("count") + F.col("limit")))).first()[0]
+    return max(2 * total / shuffle_tasks(variants), _SMALL_BUCKET_BYTES)
 
 
 def _heavy_buckets(variants: DataFrame, max_bytes: int) -> DataFrame:
@@ -211,15 +266,13 @@ def _with_text(work: Workspace, texts: DataFrame, stretches: DataFrame) -> DataF
     return holders.select("doc", F.inline(F.transform("stretches", with_text)))
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of whole documents, in every band that a document is long enough for."""
+def _cut_documents(batches: Iterator[pa.RecordBatch], bands: list[Band]) -> Iterator[pa.RecordBatch]:
+    """The stretches of whole documents, in each of the ascending `bands` that a document is long enough for."""
     for batch in batches:
-        shortest = min_bytes
-        while (batch := batch.filter(pc.greater_equal(pc.binary_length(batch["text"]), shortest))).num_rows:
-            band = Band(shortest, shortest * _BAND_RATIO, shortest // 2)
+        for band in bands:
+            batch = batch.filter(pc.greater_equal(pc.binary_length(batch["text"]), band.shortest))
             for rows, chunk in chunks(batch["text"]):
                 yield _stretches(batch["doc"][rows], chunk, np.zeros(len(chunk), np.int64), _LONGEST_TEXT, band)
-            shortest = band.limit
 
 
 def _cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +309,9 @@ def _stretches(docs: pa.Array, chunk: Chunk, first: np.ndarray, count: np.ndarra
     occurrences = np.searchsorted(passed, last) - np.searchsorted(passed, start)
     occurrences += np.count_nonzero(sliding_window_view(pieces, band.stride)[last] == minimizer[:, None], axis=1)
     text_start, text_end = chunk.offsets[row], chunk.offsets[row + 1]
-    marks = _AT_START * (start == text_start) + _AT_END * (last + band.limit > text_end) + _PERIODIC * (occurrences > 1)
+    is_excerpt = band.limit == band.shortest
+    at_start, at_end = (start == text_start) | is_excerpt, (last + band.limit > text_end) | is_excerpt
+    marks = _AT_START * at_start + _AT_END * at_end + _PERIODIC * (occurrences > 1)
     head_end = np.where(occurrences > 1, last, start) + band.shortest
     return pa.record_batch(
         {
@@ -286,12 +341,13 @@ def _scan_buckets(variants: pa.RecordBatch, report: _Report) -> Iterator[pa.Reco
     first, count, shortest, limit, bucket, copies = arrays.columns_of(variants, *_PLACE[:4], "bucket", "copies")
     chunk = Chunk(variants["text"])
     begins = chunk.offsets[:-1] + (first > 0)
+    opens_document, limit = (first == 0) | (limit == shortest), np.where(limit == shortest, _LONGEST_TEXT, limit)
     # Copies have the same left byte, unless they begin their documents. Then a second one stands for the rest.
-    twins = np.flatnonzero((first == 0) & (copies > 1))
+    twins = np.flatnonzero(opens_document & (copies > 1))
     row = np.concatenate((arrays.owners(count), twins))
     starts = np.concatenate((arrays.ranges(begins, count), begins[twins]))
     ends = np.minimum(starts + limit[row], chunk.offsets[row + 1])
-    left = np.where(starts == chunk.offsets[row], DIVERSE, chunk.data[starts - 1].astype(np.int16))
+    left = np.where((starts == begins[row]) & opens_document[row], DIVERSE, chunk.data[starts - 1].astype(np.int16))
     array = build_suffix_array(chunk.data, starts, ends, left, shortest[row], bucket[row])
     for found in report(_Shard(chunk, array, row[array.suffix], starts[array.suffix], limit[row[array.suffix]])):
         start = found.pop("start")
