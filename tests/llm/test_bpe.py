@@ -40,14 +40,13 @@ def test_a_task_may_forget_its_words_between_blocks(spark, vocabulary):
 
 def test_repeated_rows_and_null_ids_pass_without_a_shuffle(spark, vocabulary):
     encoded = bpe.encode(table(spark, [(None, "Hello"), (1, " world"), (1, " world")]), vocabulary)
-    assert [tuple(row) for row in by_id(encoded)] == [(None, [15496]), (1, [995]), (1, [995])]
+    assert [tuple(row) for row in by_id(encoded)] == [(None, [15496], b"\x88<\0\0"), *[(1, [995], b"\xe3\3\0\0")] * 2]
     assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
 
 
-def test_decoding_skips_unknown_ids_and_packing_is_little_endian(spark, vocabulary):
+def test_decoding_skips_unknown_ids(spark, vocabulary):
     decoded = bpe.decode(F.lit([15496, -1, None, 99_999, 995]), vocabulary)
-    packed = bpe.packed(F.lit([258]), vocabulary)
-    assert tuple(spark.range(1).select(decoded.alias("a"), packed.alias("b")).first()) == (b"Hello world", b"\2\1\0\0")
+    assert spark.range(1).select(decoded.alias("text")).first().text == b"Hello world"
 
 
 def test_a_vocabulary_must_have_every_byte():

@@ -79,6 +79,11 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def as_binaries(data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(byte_offsets) - 1, buffers)
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -74,7 +74,10 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, max_remembered_bytes: int = MAX_REMEMBERED_BYTES) -> DataFrame:
-    """(`doc_id`, `ids`) for each row of `docs`, without special tokens. A null or empty text has no ids."""
+    """(`doc_id`, `ids`, `packed`) for each row of `docs`, without special tokens. A null or empty text has no ids.
+
+    `packed` has the ids as little-endian unsigned 32-bit numbers, the form that trainers read.
+    """
     pattern, ranks = vocabulary.pattern, docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     numbered = ids_and_texts(docs).mapInArrow(
         lambda batches: _number_words(batches, pattern, max_remembered_bytes),
@@ -87,23 +90,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_remembered_bytes: int =
         )
 
     merged = numbered.withColumn("tokens", _let(_rank_map(vocabulary), merge_words))
-    return merged.mapInArrow(lambda blocks: _string_together(blocks, ranks.value), "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>, packed binary"
+    return merged.mapInArrow(lambda blocks: _string_together(blocks, ranks.value), schema)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. Null ids, and those that the vocabulary lacks, are skipped."""
-    return _concatenated(ids, {rank: token for token, rank in vocabulary.ranks.items()})
-
-
-def packed(ids: Column, vocabulary: Vocabulary) -> Column:
-    """An array of the vocabulary's ids as little-endian unsigned 32-bit numbers, the form that trainers read."""
-    return _concatenated(ids, {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()})
-
-
-def _concatenated(ids: Column, pieces: dict[int, bytes]) -> Column:
-    by_id = [base64.b64encode(pieces.get(number, b"")).decode() for number in range(max(pieces) + 1)]
+    pieces = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
     # Only strings can be joined in linear time. Casts between them and binary leave the bytes as they are.
-    table = _literal(by_id, "array<binary>").cast("array<string>")
+    table = _literal([pieces.get(rank) for rank in range(max(pieces) + 1)], "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
@@ -199,7 +194,9 @@ def _string_together(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int])
             table = pa.concat_arrays([table[: known.as_py()], tokens])
             by_word = table.take(np.frombuffer(numbers.as_buffer(), np.int32))
             offsets = by_word.offsets.take(arrays.offsets_of(np.frombuffer(sizes.as_buffer(), np.int32)))
-            yield pa.record_batch({"doc_id": doc_ids.values, "ids": pa.ListArray.from_arrays(offsets, by_word.values)})
+            ids = pa.ListArray.from_arrays(offsets, by_word.values)
+            packed = arrays.as_binaries(by_word.values.to_numpy().astype("<u4"), 4 * offsets.to_numpy())
+            yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids, "packed": packed})
 
 
 def _merged_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
