@@ -389,8 +389,7 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         counts = np.bincount(owner, minlength=len(chunk))
         data = np.delete(chunk.data, arrays.ranges(starts - owner, ends - starts))
         offsets = chunk.offsets - arrays.offsets_of(ends - starts)[arrays.offsets_of(counts)]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
         merged = arrays.as_structs(start=starts - origins[owner], end=ends - origins[owner])
-        kept = pa.Array.from_buffers(pa.binary(), len(chunk), buffers)
+        kept = arrays.as_binaries(data, offsets)
         results.append(arrays.as_structs(spans=arrays.as_lists(merged, counts), kept=kept))
     return pa.concat_arrays(results)
