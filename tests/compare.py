@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("trips", "trip_texts", "landing_files", "landing_lines", "load_requests")
+TABLES = ("trips", "trip_texts", "landing_files", "landing_lines", "load_requests", "documents")
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
