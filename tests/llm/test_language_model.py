@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, ta
 from tripmill.llm.language_model import INTERPOLATION, score_documents, train_language_model
 from tripmill.llm.log_frequency_filter import probe
 from tripmill.llm.ngrams import quantised
+from tripmill.toolkit.settings import settings
 
 PHRASES = [prose(random.Random(seed), 4) for seed in range(150)]
 
@@ -19,6 +20,7 @@ def phrased(seed, phrases=40):
 
 TRAINING = [*map(phrased, range(100)), phrased(0).upper(), *ODD_TEXTS]
 BACKWARD = " ".join(reversed(phrased(1_000).split()))
+BOTH_WAYS = pytest.mark.parametrize("limit", [1 << 30, 0], ids=["broadcast", "shards"])
 UNSEEN = [phrased(1_000), BACKWARD, "wholly new words", phrased(1_001, 8_000), *ODD_TEXTS]
 
 
@@ -70,9 +72,11 @@ def test_the_compact_filter_is_close_and_knows_word_order(spark, model):
     assert found[0, 2] == pytest.approx(found[1, 2]) and found[0, 3] > found[0, 2] > found[1, 3]
 
 
-def test_joining_gives_the_same_scores_as_broadcasting(spark, model):
-    joined = scores(spark, model, max_broadcast_filter_bytes=0, max_broadcast_tokens=40)
-    assert np.allclose(joined, scores(spark, model))
+@pytest.mark.parametrize("shards", [1, 3, 20])
+def test_shards_give_the_same_scores_as_broadcasting(spark, model, shards):
+    with settings(spark, {"spark.sql.shuffle.partitions": shards}):
+        sharded = scores(spark, model, max_broadcast_filter_bytes=0, max_broadcast_tokens=40)
+    assert np.allclose(sharded, scores(spark, model), rtol=1e-9)
 
 
 def test_the_filter_never_reads_a_count_too_low_and_seldom_too_high(model):
@@ -83,12 +87,19 @@ def test_the_filter_never_reads_a_count_too_low_and_seldom_too_high(model):
     assert excess.min() == 0 and (excess > 0).mean() < 0.03
 
 
-def test_repeated_rows_and_null_ids_are_scored_one_by_one(spark, model):
+@BOTH_WAYS
+def test_repeated_rows_and_null_ids_are_scored_one_by_one(spark, model, limit):
     docs = table(spark, [(None, PHRASES[0]), (None, PHRASES[0]), (1, PHRASES[0]), (1, PHRASES[0])])
-    rows = score_documents(docs, model, max_broadcast_tokens=0).collect()
+    rows = score_documents(docs, model, limit, max_broadcast_tokens=0).collect()
     assert [(row.n_tokens, row.n_known) for row in rows] == [(5, 5)] * 4
 
 
-def test_a_model_of_nothing_finds_everything_certain(spark):
-    row = score_documents(documents(spark, ["some words"]), train_language_model(documents(spark, []))).first()
+@BOTH_WAYS
+def test_a_model_of_nothing_finds_everything_certain(spark, limit):
+    row = score_documents(documents(spark, ["some words"]), train_language_model(documents(spark, [])), limit).first()
     assert tuple(row) == (0, 3, 0, 0, 0, 1)
+
+
+@BOTH_WAYS
+def test_an_empty_table_has_no_scores(spark, model, limit):
+    assert score_documents(documents(spark, []), model, limit).isEmpty()

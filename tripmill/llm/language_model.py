@@ -4,33 +4,36 @@ The model interpolates the relative frequencies of n-grams of every order (Jelin
 All the counts that it needs come from membership probes of the filter.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
-from tripmill.llm.chunks import Chunk, per_text
+from tripmill.llm.chunks import Chunk, chunks, per_text
 from tripmill.llm.documents import ids_and_texts
-from tripmill.llm.log_frequency_filter import BITS_PER_INSERTION, BLOCK_BYTES, LogFrequencyFilter, build_filter, probe
+from tripmill.llm.log_frequency_filter import BITS_PER_INSERTION, LogFrequencyFilter, build_filter, probe
 from tripmill.llm.ngrams import LEVELS, NgramCounts, count_ngrams, ngram_keys, preceding
-from tripmill.toolkit.scratch import materialize
+from tripmill.toolkit.scratch import Workspace, materialize
 
 # The weight of the bigram against the unigram, and of the trigram against both, after a common context.
 INTERPOLATION = (0.4, 0.15)
 MIN_NGRAM_COUNT = 2
 # What is added to the count of every token, and of the one that stands for all unknown tokens.
 ADDITIVE_SMOOTHING = 0.1
-# A larger filter stays a table, and the probes are shuffled to it. The scores are the same.
+# A larger filter stays in shards, and packed probes are shuffled to them. The scores are the same.
 MAX_BROADCAST_FILTER_BYTES = 256 << 20
 # The most frequent tokens' exact counts are broadcast, and those of the others are joined.
 MAX_BROADCAST_TOKENS = 1 << 21
 
 # A rarer token is looked up so seldom that sending it to every worker costs more than joining it.
 _MIN_BROADCAST_COUNT = 4
+# The texts of about this many bytes ask a sharded filter together, once for each n-gram that they have.
+_REQUEST_BYTES = 4 << 20
+_FOUND = "n_tokens bigint, gain double, rare array<bigint>, score double"
 # A context that was seen this often gives its order half of the full weight.
 _HALF_TRUST = 20
 # The count that each quantised value stands for: the geometric middle of its range.
@@ -102,25 +105,15 @@ def score_documents(
     lowest_level = int(np.argmax(at_least <= max_broadcast_tokens))
     frequent = F.col("count") >= max(2**lowest_level // 2, _MIN_BROADCAST_COUNT)
     baseline = _frequent_token_baseline(model.counts.words().where(frequent))
-    by_join = model.filter.shape.size > max_broadcast_filter_bytes
-    modelled, model_field = (_listed_keys, "keys array<bigint>") if by_join else (_probing(model), "score double")
-    order = model.counts.order
-
-    def first_pass(chunk: Chunk) -> pa.Array:
-        keys, offsets = ngram_keys(chunk, order)
-        return arrays.as_structs(**baseline(keys[0], offsets), **modelled(keys, offsets))
-
-    fields = f"n_tokens bigint, gain double, rare array<bigint>, {model_field}"
-    passed = ids_and_texts(docs).select("doc_id", per_text(first_pass, fields, F.col("text")).alias("found"))
-    rows = materialize(passed.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "scores")
+    score = _scored_by_broadcast if model.filter.shape.size <= max_broadcast_filter_bytes else _scored_by_shards
+    rows = score(ids_and_texts(docs), model, baseline)
 
     rare = rows.select("row", F.explode("rare").alias("key")).join(model.counts.words().where(~frequent), "key")
     gain = F.log10(1 + F.col("count") / ADDITIVE_SMOOTHING)
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
-    scored = rows.join(_scores_by_join(rows, model), "row") if by_join else rows
     if_unknown = F.col("n_tokens") * float(np.log10(ADDITIVE_SMOOTHING / model.smoothing.unigram_total))
     return (
-        scored.select("row", "doc_id", "n_tokens", "gain", "score", F.size("rare").alias("n_rare"))
+        rows.select("row", "doc_id", "n_tokens", "gain", "score", F.size("rare").alias("n_rare"))
         .join(rare, "row", "left")
         .select(
             "doc_id",
@@ -157,45 +150,60 @@ def _frequent_token_baseline(frequent: DataFrame) -> _Step:
     return baseline
 
 
-def _probing(model: LanguageModel) -> _Step:
-    """A step that scores texts with the broadcast filter."""
-    shape, smoothing = model.filter.shape, model.smoothing
-    bits = model.filter.table.sparkSession.sparkContext.broadcast(model.filter.collected().tobytes())
+def _scored_by_broadcast(texts: DataFrame, model: LanguageModel, baseline: _Step) -> DataFrame:
+    """The `_numbered` findings of one pass over the texts, in which every worker has the whole filter."""
+    shape, smoothing, order = model.filter.shape, model.smoothing, model.counts.order
+    bits = texts.sparkSession.sparkContext.broadcast(model.filter.collected().tobytes())
 
-    def score(keys: np.ndarray, offsets: np.ndarray) -> dict:
+    def score(chunk: Chunk) -> pa.Array:
+        keys, offsets = ngram_keys(chunk, order)
         codes = np.empty(keys.shape, np.int8)
         for row, of_order in zip(codes, keys):
             distinct, which = np.unique(of_order, return_inverse=True)
             row[:] = probe(np.frombuffer(bits.value, np.uint8), shape.block_of(distinct), distinct)[which]
-        return {"score": smoothing.log_probabilities(codes, offsets)}
+        return arrays.as_structs(**baseline(keys[0], offsets), score=smoothing.log_probabilities(codes, offsets))
 
-    return score
+    found = per_text(score, _FOUND, F.col("text")).alias("found")
+    return _numbered(texts.select("doc_id", found).select("doc_id", "found.*"))
 
 
-def _listed_keys(keys: np.ndarray, offsets: np.ndarray) -> dict:
-    return {"keys": arrays.as_lists(keys.T.ravel().view(np.int64), np.diff(offsets) * len(keys))}
+def _scored_by_shards(texts: DataFrame, model: LanguageModel, baseline: _Step) -> DataFrame:
+    """The same findings from a filter of any size. Compressed bundles of texts wait for the counts they ask for."""
+    smoothing, order = model.smoothing, model.counts.order
 
+    def ngrams_of(bundle: pa.Buffer) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        rows = pa.ipc.open_stream(bundle).read_next_batch()
+        keys, offsets = zip(*(ngram_keys(chunk, order) for _, chunk in chunks(rows["text"])))
+        return rows["doc_id"], np.hstack(keys), arrays.offsets_of(np.concatenate(list(map(np.diff, offsets))))
 
-def _scores_by_join(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """(`row`, `score`) from the `keys` of `rows`. Each distinct key is sent to its block and probed once."""
-    shape, smoothing, order = model.filter.shape, model.smoothing, model.counts.order
+    def distinct_keys(bundle: pa.Buffer) -> np.ndarray:
+        keys = np.sort(ngrams_of(bundle)[1], axis=None)
+        return keys[arrays.changes(keys)]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, answer in zip(batch["payload"], batch["codes"]):
+                doc_ids, keys, offsets = ngrams_of(bundle.as_buffer())
+                _, which = np.unique(keys, return_inverse=True)
+                scores = smoothing.log_probabilities(np.frombuffer(answer.as_buffer(), np.int8)[which], offsets)
+                yield pa.record_batch({"doc_id": doc_ids, **baseline(keys[0], offsets), "score": scores})
 
-    def block_of(keys: pa.Array) -> pa.Array:
-        return pa.array(shape.block_of(keys.to_numpy().view(np.uint64)))
+    with Workspace("bundles") as work:
+        bundles = texts.mapInArrow(_bundled, "payload binary")
+        requests = work.materialize(bundles.withColumn("request", F.monotonically_increasing_id()))
+        answered = requests.join(model.filter.look_up(requests, distinct_keys).hint("merge"), "request")
+        return _numbered(answered.mapInArrow(score, f"doc_id bigint, {_FOUND}"))
 
-    def probed(keys: pa.Array, blocks: pa.Array) -> pa.Array:
-        return pa.array(probe(Chunk(blocks).data, np.arange(len(keys)), keys.to_numpy().view(np.uint64)))
 
-    def log_probability(codes: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(arrays.list_sizes(codes) // order)
-        return pa.array(smoothing.log_probabilities(codes.flatten().to_numpy().reshape(-1, order).T, offsets))
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, _ in chunks(batch["text"], _REQUEST_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch[rows])
+            yield pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
 
-    def in_order(code: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct("pos", code.alias("code"))))["code"]
 
-    wanted = rows.select("row", F.posexplode("keys").alias("pos", "key"))
-    placed = wanted.select("key").distinct().withColumn("block", F.arrow_udf(block_of, "bigint")("key"))
-    code = F.arrow_udf(probed, "tinyint")("key", F.coalesce("bits", F.lit(bytes(BLOCK_BYTES))))
-    codes = placed.join(model.filter.blocks(), "block", "left").select("key", code.alias("code"))
-    by_row = wanted.join(codes, "key").groupBy("row").agg(in_order(F.col("code")).alias("codes"))
-    return by_row.select("row", F.arrow_udf(log_probability, "double")("codes").alias("score"))
+def _numbered(found: DataFrame) -> DataFrame:
+    """`found` as a table in which `row` tells even repeated documents apart."""
+    return materialize(found.withColumn("row", F.monotonically_increasing_id()), "scores")

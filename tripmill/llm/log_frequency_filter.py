@@ -5,11 +5,11 @@ by probing these pairs until one is absent. A count is never read too low, and o
 once in a hundred. See Talbot and Osborne, "Smoothed Bloom filter language models" (2007).
 
 All bits of an n-gram lie in one block. The filter can thus be built slice by slice in separate tasks,
-and one that is too large to broadcast can be joined to as a table of blocks.
+and one that is too large to broadcast can be probed by tasks that each hold a *shard* of a few slices.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
-from tripmill.llm.ngrams import LEVELS, NgramCounts, quantised, slice_of
+from tripmill.llm.documents import shuffle_tasks
+from tripmill.llm.ngrams import LEVELS, NgramCounts, pack, quantised, slice_of, unpack
 from tripmill.toolkit.scratch import materialize
 
 BITS_PER_INSERTION = 10
@@ -26,6 +27,7 @@ BLOCK_BYTES = 128
 
 _HASHES = 5
 _ADDRESS_BITS = 10
+_SHARD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -56,12 +58,33 @@ class LogFrequencyFilter:
             bits[number] = np.frombuffer(part, np.uint8)
         return bits.ravel()
 
-    def blocks(self) -> DataFrame:
-        """(`block`, `bits`) for each block of those slices."""
-        numbers = F.sequence(F.lit(0), F.lit(self.shape.blocks_per_slice - 1))
-        parts = F.transform(numbers, lambda number: F.substring("bits", number * BLOCK_BYTES + 1, BLOCK_BYTES))
-        block = F.col("slice") * self.shape.blocks_per_slice + F.col("pos")
-        return self.table.select("slice", F.posexplode(parts)).select(block, "col").toDF("block", "bits")
+    def look_up(self, requests: DataFrame, keys_of: Callable[[pa.Buffer], np.ndarray]) -> DataFrame:
+        """(`request`, `codes`) for (`request`, `payload`), without bringing the filter together anywhere.
+
+        `keys_of` makes a payload into ascending distinct keys, and `codes` has a byte for each: its quantised
+        count. A request sends one packed row to a shard, so a frequent key makes no shard heavier than another.
+        """
+        shape = self.shape
+        shards = max(math.ceil(shape.size / _SHARD_BYTES), shuffle_tasks(requests))
+        width = math.ceil(shape.slices / shards)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for request, payload in zip(batch["request"].to_pylist(), batch["payload"]):
+                    keys = keys_of(payload.as_buffer())
+                    shard = slice_of(keys, shape.slices) // width
+                    heads, _ = arrays.runs(shard)
+                    packed = list(map(pack, np.split(keys, heads[1:])))
+                    yield pa.record_batch({"shard": shard[heads], "number": [request] * len(heads), "data": packed})
+
+        asked = requests.mapInArrow(ask, "shard bigint, number bigint, data binary").withColumn("asks", F.lit(True))
+        held = self.table.select(F.floor(F.col("slice") / width), "slice", "bits", F.lit(False))
+        met = asked.union(held).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("asks")
+        answers = met.mapInArrow(lambda rows: _answer(rows, shape, width), "request bigint, shard bigint, codes binary")
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "codes")))["codes"]
+        # Only strings can be joined in linear time. Casts between them and binary leave the bytes as they are.
+        codes = F.array_join(in_order.cast("array<string>"), "").cast("binary")
+        return answers.groupBy("request").agg(codes.alias("codes"))
 
 
 def build_filter(counts: NgramCounts, bits_per_insertion: int = BITS_PER_INSERTION) -> LogFrequencyFilter:
@@ -100,6 +123,21 @@ def probe(bits: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _answer(batches: Iterator[pa.RecordBatch], shape: FilterShape, width: int) -> Iterator[pa.RecordBatch]:
+    """Fill a shard from its `width` slices, which come first, and probe it for each row that `asks`."""
+    bits = np.zeros((width, shape.blocks_per_slice * BLOCK_BYTES), np.uint8)
+    for batch in batches:
+        held = batch["asks"].false_count
+        for number, part in zip(batch["number"][:held].to_pylist(), batch["data"]):
+            bits[number % width] = np.frombuffer(part.as_buffer(), np.uint8)
+        if len(asked := batch[held:]):
+            parts = [unpack(packed)[0] for packed in asked["data"].to_pylist()]
+            keys = np.concatenate(parts)
+            codes = probe(bits.ravel(), shape.block_of(keys) % (width * shape.blocks_per_slice), keys)
+            by_row = arrays.as_binaries(codes, arrays.offsets_of(list(map(len, parts))))
+            yield pa.record_batch({"request": asked["number"], "shard": asked["shard"], "codes": by_row})
+
+
 def _addresses(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """The bits within its block that stand for each key at this level."""
     hashes = arrays.chain(keys, level)

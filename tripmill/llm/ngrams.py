@@ -124,23 +124,25 @@ def _packed_slices(run: list[np.ndarray], slices: int) -> Iterator[pa.RecordBatc
     for order, parts in enumerate(zip(*run), 1):
         keys, counts = np.unique(np.concatenate(parts), return_counts=True)
         heads, _ = arrays.runs(slice_of(keys, slices))
-        packed = list(map(_pack, np.split(keys, heads[1:]), np.split(counts, heads[1:])))
+        packed = list(map(pack, np.split(keys, heads[1:]), np.split(counts, heads[1:])))
         yield pa.record_batch({"slice": slice_of(keys[heads], slices), "order": [order] * len(heads), "packed": packed})
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as their differences, and their counts. Bytes of like significance go together to compress well."""
-    numbers = np.stack((np.diff(keys, prepend=np.uint64(0)), counts.view(np.uint64)), axis=1)
+def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Sorted keys as their differences, and numbers about them. Bytes of like significance go together to compress."""
+    numbers = np.stack((np.diff(keys, prepend=np.uint64(0)), *(column.view(np.uint64) for column in columns)), axis=1)
     return zstandard.compress(numbers.view(np.uint8).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1).T.copy().view(np.uint64).T
-    return steps.cumsum(), counts.astype(np.int64)
+def unpack(packed: bytes, columns: int = 0) -> tuple[np.ndarray, ...]:
+    """The keys and the `columns` further arrays that `pack` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * (1 + columns), -1)
+    steps, *numbers = planes.T.copy().view(np.uint64).T
+    return steps.cumsum(), *(column.astype(np.int64) for column in numbers)
 
 
 def _merged(group: pa.Table, min_count: int) -> pa.Table:
-    keys, counts = map(np.concatenate, zip(*map(_unpack, group["packed"].to_pylist())))
+    keys, counts = map(np.concatenate, zip(*(unpack(run, columns=1) for run in group["packed"].to_pylist())))
     order = np.argsort(keys)
     heads, _ = arrays.runs(keys[order])
     keys, counts = keys[order[heads]], np.add.reduceat(counts[order], heads)
