@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tripmill.session import STARTUP_SETTINGS
 from tripmill.sources.lake import Lake
 
 
@@ -16,10 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # The tests run the same plans again and again, so their generated code is worth keeping.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

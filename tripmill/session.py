@@ -11,13 +11,22 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Defaults that have to be given when a session starts. Jobs run the same plans for every month or batch.
+STARTUP_SETTINGS = {
+    # One load generates nearly the hundred classes that Spark would keep, so the next would compile many again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams run in copies of the session, which share generated code only if they share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def start_session(name: str) -> SparkSession:
-    """The running session, or else a new one with `DEFAULT_SETTINGS`."""
+    """The running session, or else a new one with `DEFAULT_SETTINGS` and `STARTUP_SETTINGS`."""
     running = SparkSession.getActiveSession()
     if running:
         return running
     given = SparkContext.getOrCreate(SparkConf().setAppName(name)).getConf()
-    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if not given.contains(key)}
+    unset = {key: value for key, value in (DEFAULT_SETTINGS | STARTUP_SETTINGS).items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
