@@ -35,7 +35,7 @@ def brute_force(texts):
     total = sum(count + 0.1 for gram, count in counts.items() if len(gram) == 1) + 0.1
 
     def estimate(gram):
-        level = counts[gram].bit_length() if counts[gram] > 1 or len(gram) == 1 else 0
+        level = counts[gram].bit_length()
         return math.sqrt(2 ** (level - 1) * (2**level - 1))
 
     for text in texts:
@@ -72,6 +72,13 @@ def test_the_compact_filter_is_close_and_knows_word_order(spark, model):
     assert found[0, 2] == pytest.approx(found[1, 2]) and found[0, 3] > found[0, 2] > found[1, 3]
 
 
+def test_ngrams_seen_once_are_in_the_model(model):
+    counts = Counter(gram for text in TRAINING for grams in ngrams(text) for gram in grams)
+    seen_once = Counter(len(gram) for gram, count in counts.items() if count == 1)
+    assert model.counts.levels[:, 1].tolist() == [seen_once[n] for n in (1, 2, 3)]
+    assert seen_once[2] and seen_once[3]
+
+
 @pytest.mark.parametrize("shards", [1, 3, 20])
 def test_shards_give_the_same_scores_as_broadcasting(spark, model, shards):
     with settings(spark, {"spark.sql.shuffle.partitions": shards}):

@@ -21,7 +21,6 @@ from tripmill.toolkit.scratch import Workspace, materialize
 
 # The weight of the bigram against the unigram, and of the trigram against both, after a common context.
 INTERPOLATION = (0.4, 0.15)
-MIN_NGRAM_COUNT = 2
 # What is added to the count of every token, and of the one that stands for all unknown tokens.
 ADDITIVE_SMOOTHING = 0.1
 # A larger filter stays in shards, and packed probes are shuffled to them. The scores are the same.
@@ -75,13 +74,14 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     weights: Sequence[float] = INTERPOLATION,
-    min_count: int = MIN_NGRAM_COUNT,
+    min_count: int = 1,
     bits_per_insertion: int = BITS_PER_INSERTION,
 ) -> LanguageModel:
     """A model of all rows of `docs`, with one order above the unigram for each of the `weights`.
 
     Repeated rows count each time, and a null text is just an end token. A model of no rows gives every
-    text the probability 1.
+    text the probability 1. Every n-gram is kept, unless a higher `min_count` is asked for: n-grams of two
+    or more tokens that are rarer than that then score as never seen.
     """
     counts = count_ngrams(docs, len(weights) + 1, min_count)
     smoothing = Smoothing(tuple(weights), counts.documents, counts.tokens, counts.vocabulary)
