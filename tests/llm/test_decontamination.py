@@ -17,23 +17,24 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", (text or "").lower()).lstrip()
 
 
-def least_edits(pattern, text):
-    """The edit distance of `pattern` to the closest substring of `text`, from the full matrix."""
+def passage_matches(item, text, rules):
+    """The edits of every passage of `item` that is close enough to a substring of `text`, from the full matrices."""
     chars, across = np.array([ord(char) for char in text], int), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for char in pattern:
+    wanted, costs = np.array([ord(char) for char in item], int), np.zeros((len(item), len(text) + 1), int)
+    for length in range(1, min(len(item), 2 * rules.passage_chars) + 1):
+        costs = costs[: len(item) - length + 1]
         step = costs + 1
-        step[1:] = np.minimum(step[1:], costs[:-1] + (chars != ord(char)))
-        costs = np.minimum.accumulate(step - across) + across
-    return costs.min()
+        step[:, 1:] = np.minimum(step[:, 1:], costs[:, :-1] + (chars != wanted[length - 1 :, None]))
+        costs = np.minimum.accumulate(step - across, axis=1) + across
+        if length >= max(min(len(item), rules.passage_chars), rules.min_chars):
+            edits = costs.min(axis=1)
+            yield from edits[edits <= rules.edit_budget(np.array(length))]
 
 
 def brute_force(text, items, rules):
     for item_id, item in items:
-        item = folded(item).rstrip()
-        passages = [item[start : start + rules.passage_chars] for start in rules.passage_starts(len(item))]
-        edits = min((least_edits(passage, folded(text)) for passage in passages), default=None)
-        if passages and edits <= rules.edit_budget(np.array(len(passages[0]))):
+        edits = min(passage_matches(folded(item).rstrip(), folded(text), rules), default=None)
+        if edits is not None:
             yield item_id, edits
 
 
@@ -61,9 +62,25 @@ def test_case_spacing_and_excerpts_do_not_hide_a_leak(spark):
     rng = random.Random(2)
     item, filler = prose(rng, 60), prose(rng, 100_000)
     texts = [item.upper().replace(" ", ",\n  "), f"{filler} {item[100:300]}", item[:70], item[70:140], filler]
+    texts.append(item[:50])
     rows = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark(spark, [(7, item), (7, item)])))
-    assert [len(row.matches) for row in rows] == [1, 1, 0, 0, 0]
-    assert rows[1].matches[0].end == len(filler) + 1 + 140
+    assert [len(row.matches) for row in rows] == [1, 1, 1, 1, 0, 0]
+    assert rows[1].matches[0].end == len(filler) + 1 + 60 - (item[99] == " ")
+
+
+@pytest.mark.parametrize("length", [60, 75, 130])
+def test_a_verbatim_excerpt_is_found_at_every_offset(spark, length):
+    item = prose(random.Random(4), 110)
+    texts = [f"xxx{item[start : start + length]}xxx" for start in range(len(item) - length + 1)]
+    rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, [(7, item)])))
+    assert [list(map(tuple, row.matches)) for row in rows] == [[(7, 0, 63)]] * len(texts)
+
+
+def test_a_longer_passage_has_a_larger_budget(spark):
+    item = prose(random.Random(5), 40).replace(" ", "")[:100]
+    texts = [item[:45] + "x" * edits + item[45 + edits :] for edits in (10, 11)]
+    rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, [(7, item)])))
+    assert [list(map(tuple, row.matches)) for row in rows] == [[(7, 10, 100)], []]
 
 
 def test_dropping_keeps_every_column_and_every_clean_row(spark):

@@ -2,9 +2,10 @@
 
 If a passage of m characters matches some text with at most k edits, the two share at least
 m + 1 - q(k + 1) q-grams (the q-gram lemma), and these lie on k + 1 neighbouring diagonals of the
-alignment matrix. Shared q-grams are therefore counted in overlapping bands of diagonals, and only the
-bands that reach this bound are aligned. No match within the budget is missed. See Rasmussen, Stoye and
-Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length" (2006).
+alignment matrix. Shared q-grams are therefore counted in overlapping bands of diagonals. In the bands that
+reach this bound, the passages at every offset are put to the same test with shorter grams, and those that
+pass are aligned. No match within the budget is missed. See Rasmussen, Stoye and Myers, "Efficient q-gram
+filters for finding all epsilon-matches over a given length" (2006).
 
 The benchmark is indexed in blocks of bounded size, which are broadcast. Documents are never shuffled.
 """
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +30,23 @@ MAX_BLOCK_CHARS = 1_000_000
 _MATCHES = "array<struct<item_id: bigint, edits: int, end: int>>"
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 18
-_BANDS_AT_ONCE = 1 << 12
+_BANDS_AT_ONCE = 1 << 9
+_ALIGNMENTS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
 class MatchRules:
     """What counts as a leak. Lengths are those after folding case and reducing all but letters and digits to a space.
 
-    An item is looked for in passages of `passage_chars` that overlap by half, so any excerpt of one and
-    a half times that length is found. A passage may differ by `edit_rate` of its length, or by as many
-    edits as still leave one q-gram intact if that is fewer. Items under `min_chars` would match by
-    chance, and are ignored.
+    A passage is any part of an item, at any offset, of `passage_chars` up to twice as many characters, or
+    all of a shorter item. The default is about 13 words. A passage may differ by `edit_rate` of its length,
+    or by as many edits as still leave one q-gram intact if that is fewer. Items under `min_chars` would
+    match by chance, and are ignored.
     """
 
     q: int = 8
     edit_rate: float = 0.1
-    passage_chars: int = 120
+    passage_chars: int = 60
     min_chars: int = 24
 
     def __post_init__(self):
@@ -53,9 +56,18 @@ class MatchRules:
     def edit_budget(self, length: np.ndarray) -> np.ndarray:
         return np.minimum((length * self.edit_rate + 1e-9).astype(np.int64), length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, (self.passage_chars + 1) // 2), last] if length >= self.min_chars else []
+    @property
+    def longest_passage(self) -> int:
+        return 2 * self.passage_chars
+
+    @property
+    def section_chars(self) -> int:
+        """Items are indexed in sections of this length that overlap by half, so each passage lies wholly in one."""
+        return 2 * self.longest_passage
+
+    def section_starts(self, length: int) -> range:
+        stop = max(length - self.longest_passage, 1) if length >= self.min_chars else 0
+        return range(0, stop, self.longest_passage)
 
 
 def find_contamination(
@@ -133,48 +145,52 @@ class _Folded:
         return text, sources - self._origins[text]
 
 
+def _sections(item: str, rules: MatchRules, folding: np.ndarray) -> list[np.ndarray]:
+    chars = _Folded([item], folding, gap=0).chars
+    chars = chars[:-1] if len(chars) and chars[-1] == _SPACE else chars
+    return [chars[at : at + rules.section_chars] for at in rules.section_starts(len(chars))]
+
+
 class _PassageIndex:
-    """The passages of some benchmark items, and a hash table from q-grams to their places in them."""
+    """The sections of some benchmark items, and a hash table from q-grams to their places in them."""
 
     def __init__(self, items: list[tuple[int, str]], rules: MatchRules, folding: np.ndarray):
         self.q, self.folding = rules.q, folding
-        passages = []
-        for item_id, text in items:
-            chars = _Folded([text], folding, gap=0).chars
-            chars = chars[:-1] if len(chars) and chars[-1] == _SPACE else chars
-            passages += [(item_id, chars[at : at + rules.passage_chars]) for at in rules.passage_starts(len(chars))]
-        self.item_ids = np.array([item_id for item_id, _ in passages], np.int64)
-        self.lengths = np.array([len(chars) for _, chars in passages], np.int64)
-        self.chars = np.zeros((len(passages), rules.passage_chars), np.uint32)
-        for row, (_, chars) in zip(self.chars, passages):
+        sections = [(item_id, chars) for item_id, text in items for chars in _sections(text, rules, folding)]
+        self.item_ids = np.array([item_id for item_id, _ in sections], np.int64)
+        self.lengths = np.array([len(chars) for _, chars in sections], np.int64)
+        self.chars = np.zeros((len(sections), rules.section_chars), np.uint32)
+        for row, (_, chars) in zip(self.chars, sections):
             row[: len(chars)] = chars
 
-        self.budgets = rules.edit_budget(self.lengths)
-        self.needed_hits = self.lengths + 1 - self.q * (self.budgets + 1)
+        # The edits that a passage of each length may have. Of the lengths with one budget, the least matches first.
+        self.budgets = rules.edit_budget(np.arange(rules.longest_passage + 1))
+        self.passage_lengths = rules.passage_chars + arrays.runs(self.budgets[rules.passage_chars :])[0]
+        self.short_q = (self.q + 1) // 2
+        self.needed_hits, self.needed_short_hits = self._least_shared(self.q), self._least_shared(self.short_q)
         # A band is two neighbouring cells of diagonals, so some band holds any budget + 1 consecutive ones.
         self.cell_bits = int(self.budgets.max(initial=1) - 1).bit_length()
         self.band_width = 2 << self.cell_bits
-        self.reach = rules.passage_chars + self.band_width
+        self.reach = rules.section_chars + self.band_width
 
         gram_counts = self.lengths - self.q + 1
-        passage, offset = arrays.owners(gram_counts), arrays.ranges(np.zeros_like(gram_counts), gram_counts)
-        self.slot_bits = max(len(passage).bit_length() + 1, 18)
-        slots = self._slots(self.chars.ravel())[passage * rules.passage_chars + offset]
-        # Adding a text position to a posting gives the passage in the high half and the diagonal in the low half.
-        self.postings = ((passage << 32) - offset)[np.argsort(slots, kind="stable")]
+        section, offset = arrays.owners(gram_counts), arrays.ranges(np.zeros_like(gram_counts), gram_counts)
+        self.slot_bits = max(len(section).bit_length() + 1, 18)
+        slots = self._slots(self.chars.ravel())[section * rules.section_chars + offset]
+        # Adding a text position to a posting gives the section in the high half and the diagonal in the low half.
+        self.postings = ((section << 32) - offset)[np.argsort(slots, kind="stable")]
         self.slot_offsets = arrays.offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
 
     def search(self, chunk: Chunk) -> pa.Array:
         """For each text, the best match of every item that it contains."""
         folded = _Folded(chunk.strings(), self.folding, self.reach)
-        passage, diagonal = self._promising_bands(folded.chars)
-        edits, last = np.zeros_like(passage), np.zeros_like(passage)
-        for at in range(0, len(passage), _BANDS_AT_ONCE):
-            some = slice(at, at + _BANDS_AT_ONCE)
-            edits[some], last[some] = self._align(folded.chars, passage[some], diagonal[some])
-
-        within = edits <= self.budgets[passage]
-        item_id, edits, (text, last) = self.item_ids[passage[within]], edits[within], folded.locate(last[within])
+        candidates = self._promising_starts(folded.chars, *self._promising_bands(folded.chars))
+        aligned = [np.zeros((3, 0), np.int64)]
+        for at in range(0, candidates.shape[1], _ALIGNMENTS_AT_ONCE):
+            aligned += self._align(folded.chars, *candidates[:, at : at + _ALIGNMENTS_AT_ONCE])
+
+        item_id, edits, last = np.hstack(aligned)
+        text, last = folded.locate(last)
         order = np.lexsort((last, edits, item_id, text))
         best = order[arrays.changes(text[order], item_id[order])]
         matches = arrays.as_structs(
@@ -182,6 +198,11 @@ class _PassageIndex:
         )
         return arrays.as_lists(matches, np.bincount(text[best], minlength=len(chunk)))
 
+    def _least_shared(self, q: int) -> np.ndarray:
+        """For each section, the fewest q-grams that one of its passages shares with a text that it matches."""
+        lengths = np.minimum(self.lengths, self.passage_lengths[:, None])
+        return (lengths + 1 - q * (self.budgets[lengths] + 1)).min(axis=0)
+
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """The hash table slot of every q-gram. Q-grams that share a slot only add hits, and lose none."""
         count = max(len(chars) - self.q + 1, 0)
@@ -192,7 +213,7 @@ class _PassageIndex:
         return (hashes >> (32 - self.slot_bits)).astype(np.intp)
 
     def _promising_bands(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the first diagonal of every band with as many hits as the q-gram lemma asks for."""
+        """The section and the first diagonal of every band with as many hits as the q-gram lemma asks for."""
         slots = self._slots(chars)
         firsts = self.slot_offsets.take(slots)
         sizes = self.slot_offsets[1:].take(slots) - firsts
@@ -216,14 +237,72 @@ class _PassageIndex:
         bands = np.unique(np.concatenate(bands)) << self.cell_bits
         return bands >> 32, bands & 0xFFFFFFFF
 
-    def _align(self, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least edit distance of each passage to any text within its band, and that text's last position."""
-        across = np.arange(self.band_width, dtype=np.int32)[:, None]
-        text = chars.take(diagonal + np.arange(self.reach)[:, None], mode="clip")
-        wanted, lengths = self.chars[passage].T, self.lengths[passage]
-        costs = np.zeros((self.band_width, len(passage)), np.int32)
-        for row in range(lengths.max()):
-            step = costs + (text[row : row + self.band_width] != wanted[row])
+    def _promising_starts(self, chars: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The section, diagonal and start, as three rows, of every passage that has enough short grams in its band."""
+        q, found = self.short_q, [np.zeros((3, 0), np.int64)]
+        # Comparing only the low bytes is faster, and loses no hit.
+        windows = sliding_window_view(chars.astype(np.uint8), self.reach)
+        for at in range(0, len(sections), _BANDS_AT_ONCE):
+            section, diagonal = sections[at : at + _BANDS_AT_ONCE], diagonals[at : at + _BANDS_AT_ONCE]
+            shared = _shared_grams(self.chars[section], windows[diagonal], q)
+            inside = np.arange(shared.shape[1]) <= self.lengths[section, None] - q
+            kept = np.flatnonzero((shared & inside).sum(axis=1, dtype=np.int32) >= self.needed_short_hits[section])
+            if not len(kept):
+                continue
+
+            lengths = self.lengths[section[kept], None]
+            missing = np.zeros((len(kept), shared.shape[1] + 1), np.int32)
+            np.cumsum(inside[kept] & ~shared[kept], axis=1, out=missing[:, 1:])
+            promising = np.zeros(missing.shape, bool)
+            for length in self.passage_lengths:
+                grams, fitting = length + 1 - q, np.minimum(length, lengths)
+                lost = missing[:, grams:] - missing[:, :-grams]
+                fits = np.arange(lost.shape[1]) <= lengths - fitting
+                promising[:, : lost.shape[1]] |= fits & (lost <= q * self.budgets[fitting])
+            band, start = np.nonzero(promising)
+            found.append(np.stack((section[kept[band]], diagonal[kept[band]], start)))
+        return np.hstack(found)
+
+    def _align(
+        self, chars: np.ndarray, section: np.ndarray, diagonal: np.ndarray, start: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The item, edits and last text position, as three rows, of the shortest passage that matches from each start.
+
+        A longer passage from the same start needs no fewer edits.
+        """
+        across = np.arange(self.band_width)[:, None]
+        shortest = np.minimum(self.lengths, self.passage_lengths[0])
+        costs = np.zeros((self.band_width, len(section)), np.int32)
+        for row in range(self.passage_lengths[-1]):
+            first = diagonal + start + row
+            step = costs + (chars.take(first + across) != self.chars[section, start + row])
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(step - across) + across, costs)
-        return costs.min(axis=0), diagonal + costs.argmin(axis=0) + lengths - 1
+            for skipped in (1 << bit for bit in range(self.cell_bits + 1)):
+                np.minimum(step[skipped:], step[:-skipped] + skipped, out=step[skipped:])
+            costs, edits = step, step.min(axis=0)
+
+            matched = (row + 1 >= shortest[section]) & (edits <= self.budgets[row + 1])
+            if matched.any():
+                last = first[matched] + costs[:, matched].argmin(axis=0)
+                yield np.stack((self.item_ids[section[matched]], edits[matched], last))
+            alive = ~matched & (edits <= self.budgets[-1]) & (start + row + 1 < self.lengths[section])
+            if not alive.any():
+                break
+            if not alive.all():
+                section, diagonal, start = section[alive], diagonal[alive], start[alive]
+                costs = costs.compress(alive, axis=1)
+
+
+def _shared_grams(sections: np.ndarray, windows: np.ndarray, q: int) -> np.ndarray:
+    """For each q-gram of each section, whether its low bytes are on some diagonal of the longer window of that row."""
+    padded = np.zeros(windows.shape, np.uint8)
+    padded[:, : sections.shape[1]] = sections
+    diagonals = windows.shape[1] - sections.shape[1]
+    wanted, text, shared = padded.ravel()[:-diagonals], windows.ravel(), np.zeros(windows.size, bool)
+    for diagonal in range(diagonals):
+        equal, length = wanted == text[diagonal : diagonal + len(wanted)], 1
+        while length < q:
+            more = min(length, q - length)
+            equal, length = equal[:-more] & equal[more:], length + more
+        shared[: len(equal)] |= equal
+    return shared.reshape(windows.shape)[:, : sections.shape[1] + 1 - q]
