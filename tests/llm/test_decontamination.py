@@ -1,10 +1,13 @@
+import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
+from tripmill.llm import decontamination
 from tripmill.llm.decontamination import MatchRules, drop_contaminated, find_contamination
 from tripmill.toolkit.frames import small_table
 
@@ -83,6 +86,33 @@ def test_a_longer_passage_has_a_larger_budget(spark):
     assert [list(map(tuple, row.matches)) for row in rows] == [[(7, 10, 100)], []]
 
 
+def test_blocks_are_built_in_tasks_and_held_one_at_a_time(spark, monkeypatch):
+    rng = random.Random(6)
+    long, short = prose(rng, 50), prose(rng, 15)
+    docs = table(spark, [(None, long), (1, f"{long} {short}"), (1, f"{long} {short}"), (1, "clean"), (2, None)])
+    items = benchmark(spark, [(8, long), (7, short)])
+    load, held, counts = decontamination._loaded, weakref.WeakSet(), []
+    build, own_process = decontamination._PassageIndex.__init__, os.getpid()
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("an index was built outside a task")
+        build(*arguments)
+
+    def counting(block):
+        held.add(index := load(block))
+        counts.append(len(held))
+        return index
+
+    monkeypatch.setattr(decontamination._PassageIndex, "__init__", build_elsewhere)
+    monkeypatch.setattr(decontamination, "_loaded", counting)
+    in_blocks = find_contamination(docs, items, max_block_chars=100).collect()
+    assert counts == [1, 1, 1]
+    assert sorted(len(row.matches) for row in in_blocks) == [0, 0, 1, 2, 2]
+    assert sorted(in_blocks, key=str) == sorted(find_contamination(docs, items).collect(), key=str)
+    assert by_id(drop_contaminated(docs, items, max_block_chars=300)) == by_id(docs)[3:]
+
+
 def test_dropping_keeps_every_column_and_every_clean_row(spark):
     item = prose(random.Random(3), 20)
     docs = table(spark, [(1, item), (None, item), (None, "clean"), (2, None), (2, None)])

@@ -7,9 +7,13 @@ reach this bound, the passages at every offset are put to the same test with sho
 pass are aligned. No match within the budget is missed. See Rasmussen, Stoye and Myers, "Efficient q-gram
 filters for finding all epsilon-matches over a given length" (2006).
 
-The benchmark is indexed in blocks of bounded size, which are broadcast. Documents are never shuffled.
+Spark tasks index the benchmark in blocks of bounded size, and each pass over the documents has one block
+broadcast. With a single block, documents are never shuffled. With more, their matches are joined to them.
 """
 
+import functools
+import math
+import pickle
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,12 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
 from tripmill.llm.chunks import Chunk, per_text
-from tripmill.llm.documents import free_name, ids_and_texts, spread
+from tripmill.llm.documents import attach, document_key, free_name, ids_and_texts, spread
+from tripmill.toolkit.scratch import Workspace, materialize
 
 # An index takes about 40 bytes for each character of its block.
 MAX_BLOCK_CHARS = 1_000_000
@@ -79,8 +84,7 @@ def find_contamination(
     needs, and the code point of the document at which the first such match has its `end`. Items
     without an id or a text are ignored, and an empty benchmark matches nothing.
     """
-    matches = _matches(benchmark, rules, max_block_chars).alias("matches")
-    found = ids_and_texts(docs).select("doc_id", matches)
+    found = _with_matches(ids_and_texts(docs), "matches", benchmark, rules, max_block_chars)
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
@@ -89,29 +93,69 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
     name = free_name(docs, "matches")
-    matched = spread(docs).withColumn(name, _matches(benchmark, rules, max_block_chars))
+    matched = _with_matches(spread(docs), name, benchmark, rules, max_block_chars)
     return matched.where(F.size(name) == 0).drop(name)
 
 
-def _matches(benchmark: DataFrame, rules: MatchRules, max_block_chars: int) -> Column:
+def _with_matches(
+    docs: DataFrame, name: str, benchmark: DataFrame, rules: MatchRules, max_block_chars: int
+) -> DataFrame:
+    """`docs` with the matches of each row in the column `name`."""
+    nothing = F.array().cast(_MATCHES)
+    with Workspace("benchmark") as work:
+        indexes = _block_indexes(benchmark, rules, max_block_chars, work)
+        blocks = [indexes.where(F.col("block") == block) for (block,) in indexes.select("block").collect()]
+        if not blocks:
+            return docs.withColumn(name, nothing)
+        if len(blocks) == 1:
+            return docs.withColumn(name, per_text(_loaded(blocks[0]).search, _MATCHES, F.col("text")))
+
+        found = functools.reduce(DataFrame.union, [_block_matches(docs, block, work) for block in blocks])
+        best = found.groupBy("doc", "match.item_id").agg(F.min("match").alias("match"))
+        merged = materialize(best.groupBy("doc").agg(F.sort_array(F.collect_list("match")).alias("matches")), "leaks")
+    matched = attach(docs, merged, name, 40 * F.size("matches"))
+    return matched.withColumn(name, F.coalesce(F.col(name)["matches"], nothing))
+
+
+def _block_indexes(benchmark: DataFrame, rules: MatchRules, max_chars: int, work: Workspace) -> DataFrame:
+    """A scratch table with the pickled `index` of each `block` of about `max_chars`. An item may lie in several."""
     folding = _folding_table()
-    indexes = (_PassageIndex(items, rules, folding) for items in _blocks(benchmark, max_block_chars))
-    found = [per_text(index.search, _MATCHES, F.col("text")) for index in indexes if len(index.item_ids)]
-    return F.concat(F.array().cast(_MATCHES), *found)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_item = [_sections(text, rules, folding) for text in Chunk(batch["text"]).strings()]
+            chars = pa.array([section.tobytes() for sections in by_item for section in sections], pa.binary())
+            item_ids = batch["item_id"].take(arrays.owners(np.fromiter(map(len, by_item), np.int64)))
+            yield pa.record_batch({"item_id": item_ids, "chars": chars})
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        if sections := [(row["item_id"], np.frombuffer(row["chars"], np.uint32)) for row in rows]:
+            # Workers get the class by value and cannot pickle it by name, so only the fields are stored.
+            yield pa.record_batch({"index": [pickle.dumps(vars(_PassageIndex(sections, rules, folding)))]})
 
-def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items in order of their ids, in blocks of about `max_chars`."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
-    block, chars = [], 0
-    for item_id, text in items.orderBy("item_id", "text").toLocalIterator():
-        if chars >= max_chars and item_id != block[-1][0]:
-            yield block
-            block, chars = [], 0
-        block.append((item_id, text))
-        chars += len(text)
-    if block:
-        yield block
+    stored = work.materialize(items.mapInArrow(cut, "item_id bigint, chars binary"))
+    blocks = max(math.ceil(stored.count() / max(max_chars // rules.longest_passage, 1)), 1)
+    indexes = stored.repartition(blocks).mapInArrow(build, "index binary")
+    return work.materialize(indexes.withColumn("block", F.spark_partition_id()))
+
+
+def _loaded(block: DataFrame) -> "_PassageIndex":
+    index = object.__new__(_PassageIndex)
+    vars(index).update(pickle.loads(block.select("index").collect()[0][0]))
+    return index
+
+
+def _block_matches(docs: DataFrame, block: DataFrame, work: Workspace) -> DataFrame:
+    """A scratch table of each `doc` and `match` of one block, whose index is freed again after the pass."""
+    index = docs.sparkSession.sparkContext.broadcast(_loaded(block))
+    try:
+        matches = per_text(lambda chunk: index.value.search(chunk), _MATCHES, F.col("text"))
+        found = docs.select(document_key().alias("doc"), matches.alias("matches"))
+        return work.materialize(found.select("doc", F.explode("matches").alias("match")))
+    finally:
+        index.destroy()
 
 
 def _folding_table() -> np.ndarray:
@@ -154,9 +198,8 @@ def _sections(item: str, rules: MatchRules, folding: np.ndarray) -> list[np.ndar
 class _PassageIndex:
     """The sections of some benchmark items, and a hash table from q-grams to their places in them."""
 
-    def __init__(self, items: list[tuple[int, str]], rules: MatchRules, folding: np.ndarray):
+    def __init__(self, sections: list[tuple[int, np.ndarray]], rules: MatchRules, folding: np.ndarray):
         self.q, self.folding = rules.q, folding
-        sections = [(item_id, chars) for item_id, text in items for chars in _sections(text, rules, folding)]
         self.item_ids = np.array([item_id for item_id, _ in sections], np.int64)
         self.lengths = np.array([len(chars) for _, chars in sections], np.int64)
         self.chars = np.zeros((len(sections), rules.section_chars), np.uint32)
