@@ -86,6 +86,14 @@ def test_weak_labels_mark_junk_documents_and_recurring_lines(spark):
     assert labelled == {**{f"Footer\nStory {number}": [False, True] for number in range(5)}, "Junk": [False]}
 
 
+def test_recurrence_is_counted_in_different_texts_beyond_the_sample(spark):
+    texts = ["Footer\nQuote\nStory", *(f"Footer\nStory {number}" for number in range(4))]
+    texts += [f"Quote\nQuote\nEssay {number}" for number in range(3)] * 3
+    labels = small_table(spark, [(0, 1)], "doc_id bigint, quality int")
+    labelled = weak_line_labels(documents(spark, texts), labels, max_documents=1)
+    assert dict(labelled.collect()) == {texts[0]: [False, True, True]}
+
+
 def test_without_labels_everything_is_content(spark):
     crf = fit_line_labeller(small_table(spark, [], LABELLED))
     assert judge_quality(documents(spark, [menu(random.Random(6), 9)]), crf).first().content_share == 1

@@ -16,7 +16,8 @@ from tripmill.llm import arrays
 from tripmill.llm.chain_crf import ChainCrf, fit_chain_crf
 from tripmill.llm.chunks import Chunk, byte_hasher, per_text
 from tripmill.llm.documents import free_name, ids_and_texts, labelled_sample, spread
-from tripmill.toolkit.scratch import materialize
+from tripmill.toolkit.joins import broadcast_if_small
+from tripmill.toolkit.scratch import Workspace, materialize
 
 MAX_LABELLED_DOCUMENTS = 3_000
 MAX_TRAINING_LINES = 40_000
@@ -84,20 +85,22 @@ def weak_line_labels(
     """(`text`, `is_content`): labelled lines of at most `max_documents` documents with a `quality` in `labels`.
 
     Every line of a document of quality 0 is boilerplate. In the others, so is a short line that recurs in
-    `min_recurrence` different texts of the sample, as headers, footers and licence notices do.
+    `min_recurrence` different texts of all `docs`, labelled or not, as headers, footers and licence notices do.
     """
     sample = materialize(labelled_sample(docs, labels, F.col("quality"), max_documents), "line-labels")
-    lines = F.split("text", "\n")
-    short = sample.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(lines)).alias("line"))
-    short = short.where(F.length("line") <= max_template_chars).distinct()
-    recurring = short.groupBy("line").count().where(F.col("count") >= min_recurrence)
-    templates = short.join(recurring, "line").groupBy("digest").agg(F.collect_list("line").alias("templates"))
+    short = _short_lines(sample, max_template_chars)
+    with Workspace("line-counts") as work:
+        wanted = work.materialize(short.select("key").distinct())
+        everywhere = _short_lines(ids_and_texts(docs), max_template_chars).select("key", "digest")
+        copies = everywhere.join(broadcast_if_small(wanted, wanted.count()), "key", "semi").distinct()
+        recurring = materialize(copies.groupBy("key").count().where(F.col("count") >= min_recurrence), "templates")
+    templates = short.join(recurring, "key").groupBy("digest").agg(F.collect_set("line").alias("templates"))
 
     def is_content(line: Column) -> Column:
         return (F.col("label") > 0) & ~F.coalesce(F.array_contains("templates", line), F.lit(False))
 
     marked = sample.join(templates, F.xxhash64("text") == F.col("digest"), "left")
-    return marked.select("text", F.transform(lines, is_content).alias("is_content"))
+    return marked.select("text", F.transform(F.split("text", "\n"), is_content).alias("is_content"))
 
 
 def fit_line_labeller(labelled: DataFrame, max_lines: int = MAX_TRAINING_LINES) -> ChainCrf:
@@ -124,6 +127,14 @@ def fit_line_labeller(labelled: DataFrame, max_lines: int = MAX_TRAINING_LINES)
     return fit_chain_crf(features, sample["label"].to_numpy(), arrays.runs(sample["run"].to_numpy())[1])
 
 
+def _short_lines(texts: DataFrame, max_chars: int) -> DataFrame:
+    """For each text's hash `digest`, every distinct `line` of at most `max_chars`, and its hash `key`."""
+    # Hashing beside the explode would hash the whole text again for every line.
+    hashed = texts.select("text", F.xxhash64("text").alias("digest"))
+    lines = hashed.select("digest", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    return lines.where(F.length("line") <= max_chars).withColumn("key", F.xxhash64("line"))
+
+
 def _base_failed(measures: Column, rules: QualityRules) -> Column:
     words = measures["n_words"]
     return (words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeated_percent * words)
