@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -106,6 +107,13 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path):
     assert_same_rows(predict_minutes(PipelineModel.load(f"{tmp_path}/model"), trips), predict_minutes(model, trips))
 
 
+def test_tips_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    trips = trips_table(spark, [trip(), trip(), trip(tip_amount=0.0), trip("2024-11-05")])
+    trips.observe(Observation(), F.count("*")).collect()
+    (scored,) = tip_model(trips).collect()
+    assert 0.5 < scored.tip_probability < 1
+
+
 def test_every_later_trip_gets_a_tip_probability(spark, data_dir):
     scored = queries.tip_model(spark, data_dir)
     counts = f"{sql.BOTH_IN_BOX} AND {sql.in_range('fare_amount')} AND {sql.in_range('tip_amount')}"

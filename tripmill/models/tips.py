@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
@@ -13,7 +13,7 @@ from tripmill.functions.times import to_local
 from tripmill.functions.validity import valid_amount, valid_coordinates
 from tripmill.models.split import DEFAULT_CUT_OFF, split_at
 from tripmill.toolkit.frames import small_table
-from tripmill.toolkit.scratch import materialize
+from tripmill.toolkit.scratch import materialize, scratch_folder
 
 LARGEST_PARTY = 6
 # Each effect is pulled toward zero as by a normal prior with this standard deviation, in log odds.
@@ -58,7 +58,7 @@ def fit_tip_model(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Pipelin
             weightCol="weight", regParam=1 / (EFFECT_SPREAD**2 * total), standardization=False, maxIter=30, tol=1e-5
         ),
     ]
-    return Pipeline(stages=stages).fit(summary)
+    return _without_training_summary(Pipeline(stages=stages).fit(summary), trips.sparkSession)
 
 
 def predict_tips(model: PipelineModel, trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -67,6 +67,17 @@ def predict_tips(model: PipelineModel, trips: DataFrame, rules: TripRules = DEFA
     return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
 
 
+def _without_training_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The same model, saved and loaded again.
+
+    A fresh classifier takes its training summary, and with it the session, to the tasks that score.
+    A session that has ever had an `Observation` cannot be serialized.
+    """
+    path = f"{scratch_folder(spark, 'tips')}/model"
+    model.write().session(spark).save(path)
+    return PipelineModel.read().session(spark).load(path)
+
+
 def _categories(rules: TripRules) -> dict[str, Column]:
     hour, party = F.hour(to_local(F.col("pickup_datetime"), rules.local_zone)), F.col("passenger_count")
     return {
