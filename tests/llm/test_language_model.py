@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, ta
 from tripmill.llm.language_model import INTERPOLATION, score_documents, train_language_model
 from tripmill.llm.log_frequency_filter import probe
 from tripmill.llm.ngrams import quantised
+from tripmill.toolkit import scratch
 from tripmill.toolkit.settings import settings
 
 PHRASES = [prose(random.Random(seed), 4) for seed in range(150)]
@@ -79,6 +80,21 @@ def test_ngrams_seen_once_are_in_the_model(model):
     assert seen_once[2] and seen_once[3]
 
 
+def test_training_stores_only_a_few_bytes_for_each_ngram(spark, monkeypatch):
+    tables, write = [], scratch._written
+
+    def noted(df, folder):
+        tables.append(write(df, folder))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    rng = random.Random(1)
+    words = prose(rng, 300).split()
+    trained = train_language_model(documents(spark, [" ".join(rng.choices(words, k=1_000)) for _ in range(40)]))
+    distinct = trained.counts.levels.sum()
+    assert distinct > 40_000 and sum(stored.toArrow().nbytes for stored in tables) < 3 * distinct
+
+
 @pytest.mark.parametrize("shards", [1, 3, 20])
 def test_shards_give_the_same_scores_as_broadcasting(spark, model, shards):
     with settings(spark, {"spark.sql.shuffle.partitions": shards}):

@@ -9,8 +9,9 @@ and one that is too large to broadcast can be probed by tasks that each hold a *
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
 from tripmill.llm.documents import shuffle_tasks
-from tripmill.llm.ngrams import LEVELS, NgramCounts, pack, quantised, slice_of, unpack
+from tripmill.llm.ngrams import LEVELS, NgramCounts, SliceCounts, pack, quantised, slice_of, unpack
 from tripmill.toolkit.scratch import materialize
 
 BITS_PER_INSERTION = 10
@@ -92,20 +93,21 @@ def build_filter(counts: NgramCounts, bits_per_insertion: int = BITS_PER_INSERTI
     wanted_bits = int(counts.levels.sum(axis=0) @ np.arange(LEVELS)) * bits_per_insertion
     shape = FilterShape(counts.slices, max(math.ceil(wanted_bits / (counts.slices * BLOCK_BYTES * 8)), 1))
 
-    def fill(group: pa.Table) -> pa.Table:
-        keys = group["keys"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        codes = quantised(group["counts"].combine_chunks().flatten().to_numpy())
-        first_bit = shape.block_of(keys) % shape.blocks_per_slice * (BLOCK_BYTES * 8)
-        bits = np.zeros(shape.blocks_per_slice * BLOCK_BYTES * 8, bool)
-        for level in range(1, codes.max(initial=0) + 1):
-            reached = codes >= level
-            keys, codes, first_bit = keys[reached], codes[reached], first_bit[reached]
-            for address in _addresses(keys, level):
-                bits[first_bit + address] = True
-        return pa.table({"slice": group["slice"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    by_slice = counts.table.select("slice", "keys", "counts").groupBy("slice")
-    return LogFrequencyFilter(materialize(by_slice.applyInArrow(fill, "slice bigint, bits binary"), "filter"), shape)
+    def fill(parts: Iterable[SliceCounts]) -> Iterator[tuple[int, bytes]]:
+        for number, of_slice in groupby(parts, lambda part: part.slice):
+            bits = np.zeros(shape.blocks_per_slice * BLOCK_BYTES * 8, bool)
+            for part in of_slice:
+                keys, codes = part.keys, quantised(part.counts)
+                first_bit = shape.block_of(keys) % shape.blocks_per_slice * (BLOCK_BYTES * 8)
+                for level in range(1, codes.max(initial=0) + 1):
+                    reached = codes >= level
+                    keys, codes, first_bit = keys[reached], codes[reached], first_bit[reached]
+                    for address in _addresses(keys, level):
+                        bits[first_bit + address] = True
+            yield number, np.packbits(bits, bitorder="little").tobytes()
+
+    slices = counts.unigrams.sparkSession.createDataFrame(counts.parts.mapPartitions(fill), "slice bigint, bits binary")
+    return LogFrequencyFilter(materialize(slices, "filter"), shape)
 
 
 def probe(bits: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:

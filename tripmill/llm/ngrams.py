@@ -3,16 +3,23 @@
 There are several n-grams for every word, too many to shuffle as a row each. A task counts a few
 million at a time and sends them sorted and packed, one row for each *slice* of the hash range. A
 frequent n-gram is thus one entry per such run, and slices are evenly filled whatever the text.
+
+The counts of the longer n-grams take twice the space of the text, so they are never stored. Each use
+adds them up from the shuffled runs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
@@ -24,19 +31,33 @@ LEVELS = 64
 
 _BEGIN, _END = 1, 2
 _PACKED = "slice bigint, order bigint, packed binary"
+_COUNTS = "slice bigint, order bigint, keys array<bigint>, counts array<bigint>"
 _TOKENS_PER_RUN = 1_400_000
 # Text bytes per slice and order, which gives a slice about a million n-grams.
 _BYTES_PER_SLICE = 12 << 20
 
 
+class SliceCounts(NamedTuple):
+    """The distinct n-grams of one `slice` and `order`."""
+
+    slice: int
+    order: int
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def as_row(self) -> tuple:
+        return self.slice, self.order, self.keys.view(np.int64).tolist(), self.counts.tolist()
+
+
 @dataclass(frozen=True)
 class NgramCounts:
-    """`table` has one row per `slice` and `order`, with the n-grams' `keys` and `counts` as arrays.
+    """`parts` has all `SliceCounts`, those of one slice side by side. Only the `unigrams` are stored.
 
     `levels[n - 1, q]` is the number of n-grams whose count has the quantised value q.
     """
 
-    table: DataFrame
+    parts: RDD
+    unigrams: DataFrame
     slices: int
     levels: np.ndarray
     documents: int
@@ -50,10 +71,18 @@ class NgramCounts:
     def vocabulary(self) -> int:
         return int(self.levels[0].sum())
 
+    @property
+    def table(self) -> DataFrame:
+        """One row per `slice` and `order`, with the n-grams' `keys` and `counts` as arrays."""
+        return self.unigrams.sparkSession.createDataFrame(self.parts.map(SliceCounts.as_row), _COUNTS)
+
     def words(self) -> DataFrame:
         """(`key`, `count`) for every distinct token."""
-        unigrams = self.table.where(F.col("order") == 1)
-        return unigrams.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "count")
+        return self.unigrams.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "count")
+
+    def release(self) -> None:
+        """Have Spark free the shuffled runs. A later use of `parts` or `table` counts the texts again."""
+        self.parts.cleanShuffleDependencies(blocking=True)
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
@@ -93,19 +122,20 @@ def count_ngrams(docs: DataFrame, order: int, min_count: int) -> NgramCounts:
     documents, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text_of())))).first()
     slices = max(math.ceil(size * order / _BYTES_PER_SLICE), shuffle_tasks(docs))
 
-    def merge(group: pa.Table) -> pa.Table:
-        return _merged(group, min_count if group["order"][0].as_py() > 1 else 1)
-
     texts = ids_and_texts(docs).select("text")
     packed = texts.mapInArrow(lambda batches: _count_runs(batches, order, slices), _PACKED)
-    schema = "slice bigint, order bigint, keys array<bigint>, counts array<bigint>, levels array<bigint>, total bigint"
-    table = materialize(packed.groupBy("slice", "order").applyInArrow(merge, schema), "ngrams")
+    # All jobs on one RDD read the same shuffle, whereas each query on a DataFrame would write its own.
+    runs = packed.repartitionById(slices, F.col("slice").cast("int")).rdd
+    parts = runs.mapPartitions(lambda rows: _merged(rows, min_count))
+    schema = f"{_COUNTS}, levels array<bigint>, total bigint"
+    table = materialize(docs.sparkSession.createDataFrame(parts.map(_summary), schema, verifySchema=False), "ngrams")
 
     levels = np.zeros((order, LEVELS), np.int64)
     for n, level, ngrams in table.select("order", F.posexplode("levels")).groupBy("order", "pos").sum("col").collect():
         levels[n - 1, level] = ngrams
-    tokens = table.where(F.col("order") == 1).agg(F.zeroifnull(F.sum("total"))).first()[0]
-    return NgramCounts(table, slices, levels, documents, tokens)
+    unigrams = table.where(F.col("order") == 1)
+    tokens = unigrams.agg(F.zeroifnull(F.sum("total"))).first()[0]
+    return NgramCounts(parts, unigrams, slices, levels, documents, tokens)
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch], order: int, slices: int) -> Iterator[pa.RecordBatch]:
@@ -141,12 +171,19 @@ def unpack(packed: bytes, columns: int = 0) -> tuple[np.ndarray, ...]:
     return steps.cumsum(), *(column.astype(np.int64) for column in numbers)
 
 
-def _merged(group: pa.Table, min_count: int) -> pa.Table:
-    keys, counts = map(np.concatenate, zip(*(unpack(run, columns=1) for run in group["packed"].to_pylist())))
-    order = np.argsort(keys)
-    heads, _ = arrays.runs(keys[order])
-    keys, counts = keys[order[heads]], np.add.reduceat(counts[order], heads)
-    keys, counts = keys[counts >= min_count], counts[counts >= min_count]
-    lists = {"keys": keys.view(np.int64), "counts": counts, "levels": np.bincount(quantised(counts))}
-    columns = {name: arrays.as_lists(values, [len(values)]) for name, values in lists.items()}
-    return pa.table({"slice": group["slice"][:1], "order": group["order"][:1], **columns, "total": [counts.sum()]})
+def _merged(rows: Iterable[Row], min_count: int) -> Iterator[SliceCounts]:
+    """Add up the runs of a task, which has those of one slice."""
+    slice_and_order = itemgetter(0, 1)
+    for (number, order), runs in groupby(sorted(rows, key=slice_and_order), slice_and_order):
+        keys, counts = map(np.concatenate, zip(*(unpack(run.packed, columns=1) for run in runs)))
+        by_key = np.argsort(keys)
+        heads, _ = arrays.runs(keys[by_key])
+        keys, counts = keys[by_key[heads]], np.add.reduceat(counts[by_key], heads)
+        kept = counts >= (min_count if order > 1 else 1)
+        yield SliceCounts(number, order, keys[kept], counts[kept])
+
+
+def _summary(part: SliceCounts) -> tuple:
+    """A part's row, without its n-grams unless they are unigrams, with its `levels` and its `total` count."""
+    listed = part if part.order == 1 else part._replace(keys=part.keys[:0], counts=part.counts[:0])
+    return *listed.as_row(), np.bincount(quantised(part.counts)).tolist(), int(part.counts.sum())
