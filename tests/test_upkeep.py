@@ -7,17 +7,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, column, crashing, data_files, land_file, line, trip, trips_table
 from tripmill.operators.mart import daily_revenue
-from tripmill.plans import rehome, trip_merge
+from tripmill.plans import compaction, rehome, trip_merge
 from tripmill.plans.backfill import backfill_months
 from tripmill.plans.compaction import compact_processed
 from tripmill.plans.mart_merge import merge_daily_revenue, read_merged_mart
 from tripmill.plans.monthly_load import load_month
 from tripmill.plans.rehome import rehome_stray_trips, rehoming_report
 from tripmill.plans.trip_merge import merge_new_trips, read_merged_trips
+from tripmill.sources import store
 from tripmill.sources.side import read_side
 from tripmill.sources.store import enrich_by_day, read_store, write_partitioned
 from tripmill.toolkit.files import FileSystem
@@ -172,6 +174,30 @@ def test_a_partition_above_the_target_size_becomes_even_files_of_separate_times(
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_a_file_of_many_rows_is_in_pickup_order_though_no_task_sorts_it_whole(spark, lake, monkeypatch, files):
+    size = append_fragments(spark, lake, [[*range(first, 3_000, 4), *[1_500] * 300] for first in range(4)])
+    for _ in range(2):
+        others = trips_table(spark, [trip("2024-01-06"), *[trip(None)] * 300])
+        write_partitioned(enrich_by_day(others), lake.processed, replace="nothing")
+    rows, sorted_by_task = rows_of(read_store(spark, lake.processed)), []
+
+    def counted(enriched, *arguments, **options):
+        sorted_by_task.extend(column(enriched.groupBy(F.spark_partition_id()).count(), "count"))
+        write_partitioned(enriched, *arguments, **options)
+
+    for module in (store, compaction):
+        monkeypatch.setattr(module, "write_partitioned", counted)
+    report = compact_processed(spark, lake.processed, target_bytes=size // files + 1, max_sort_rows=500)
+    assert_same_rows(report.select("date", "files_after"), [("2024-01-05", files), ("2024-01-06", 1), (None, 1)])
+    assert_same_rows(read_store(spark, lake.processed), rows)
+    assert sum(sorted_by_task) == len(rows) and max(sorted_by_task) <= 500
+    paths = data_files(f"{lake.processed}/year=2024/month=1/date=2024-01-05")
+    parts = sorted(pq.ParquetFile(path).read()["pickup_time_utc"].to_pylist() for path in paths)
+    times = [time for part in parts for time in part]
+    assert times == sorted(times)
+
+
 def test_fragments_that_shrink_below_the_target_become_one_file_in_one_run(spark, lake):
     size = append_fragments(spark, lake, [[second] for second in range(8)])
     assert column(compact_processed(spark, lake.processed, target_bytes=size // 3 + 1), "files_after") == [1]

@@ -1,13 +1,15 @@
 """Merging the small files that repeated appends leave in the store."""
 
 import math
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import finite_revenue
 from tripmill.functions.times import second_of_day
+from tripmill.schema import PARTITION_COLUMNS
 from tripmill.sources.store import (
     discover_schema,
     on_dates,
@@ -16,24 +18,34 @@ from tripmill.sources.store import (
     prepare_partitions,
     read_store,
     swap_partitions,
+    write_partitioned,
 )
 from tripmill.toolkit.balance import TASK, TaskPlan, plan_tasks, tasks_in, with_task_numbers
+from tripmill.toolkit.files import FileSystem, literal_path
 from tripmill.toolkit.frames import small_table
 from tripmill.toolkit.joins import broadcast_if_small, null_safe_join
 from tripmill.toolkit.journal import Journal
+from tripmill.toolkit.parallel import map_one_task_jobs
 
 TARGET_FILE_BYTES = 128 << 20
+# A file with more rows is sorted by several tasks. Sorting takes about 350 bytes of memory a row.
+MAX_SORT_ROWS = 500_000
 
 _MINUTES_PER_DAY = 1_440
+_RUN = "sorted_run"
 
 
-def compact_processed(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_processed(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES, max_sort_rows: int = MAX_SORT_ROWS
+) -> DataFrame:
     """Rewrite the partitions that have at least twice the files their size needs, then describe every partition.
 
     The new files are written aside, a heavy day's by one task each and in ranges of pickup time, and
     are then moved in. A stop thus loses no row, and the next run finishes the work. Fragments shrink when
     they are merged; a partition that is still crowded by its new size is merged further at once, so that
     another run finds nothing to do.
+
+    A file's size says little about its rows, so one of over `max_sort_rows` is sorted in parts.
     """
     journal = Journal(spark, path, "compaction", partial(swap_partitions, spark, path))
     journal.resume()
@@ -43,18 +55,63 @@ def compact_processed(spark: SparkSession, path: str, target_bytes: int = TARGET
 
     partitions = before = sizes()
     while crowded := [day for day in partitions if day.files >= 2 * math.ceil(day.bytes / target_bytes)]:
-        journal.run(partial(_prepare, spark, path, crowded, target_bytes))
+        journal.run(partial(_prepare, spark, path, crowded, target_bytes, max_sort_rows))
         partitions = sizes()
     return _describe(spark, path, before)
 
 
-def _prepare(spark: SparkSession, path: str, crowded: list[Row], target_bytes: int, folder: str) -> None:
-    plan = plan_tasks(spark, {day.date: day.bytes for day in crowded}, limit=target_bytes)
-    rows = read_store(spark, path, discover_schema(spark, path)).where(on_dates(plan))
+def _prepare(
+    spark: SparkSession, path: str, crowded: list[Row], target_bytes: int, max_sort_rows: int, folder: str
+) -> None:
+    store = read_store(spark, path, discover_schema(spark, path))
+    files = {day.date: math.ceil(day.bytes / target_bytes) for day in crowded}
+    counts = dict.fromkeys(files, 0) | dict(store.where(on_dates(files)).groupBy("date").count().collect())
+    long_days = {day.date: day.folder for day in crowded if counts[day.date] > files[day.date] * max_sort_rows}
+
+    # Days share a task only as far as both their bytes and their rows allow.
+    short_days = [day for day in crowded if day.date not in long_days]
+    loads = {day.date: max(day.bytes, counts[day.date] * target_bytes // max_sort_rows) for day in short_days}
+    plan = plan_tasks(spark, loads, limit=target_bytes)
+    rows = store.where(on_dates(plan))
     dealt = with_task_numbers(_with_file_numbers(rows, plan), F.col("date"), plan, F.col("_file"))
     by_file = dealt.repartitionById(tasks_in(plan), F.col(TASK)).drop(TASK, "_file")
     prepare_partitions(by_file, [day.folder for day in crowded], folder)
 
+    if long_days:
+        # Ranges come from a sample, so runs aim at half the limit.
+        runs = math.ceil(2 * sum(map(counts.get, long_days)) / max_sort_rows)
+        wanted = {partition: files[date] for date, partition in long_days.items()}
+        _prepare_from_runs(store.where(on_dates(long_days)), runs, wanted, folder)
+
+
+def _prepare_from_runs(rows: DataFrame, runs: int, files: dict[str, int], folder: str) -> None:
+    """Prepare so many `files` for each partition, without any task holding a file's rows.
+
+    Separate tasks sort consecutive ranges of pickup time, the `runs`, and even equal times are cut over
+    several. A file is then some runs in a row, which pass through its task as they are read.
+    """
+    spark, schema = rows.sparkSession, rows.drop(*PARTITION_COLUMNS).schema
+    numbered = rows.withColumn(_RUN, F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(runs, "date", "pickup_time_utc", _RUN)
+    write_partitioned(ranges.withColumn(_RUN, F.spark_partition_id()), f"{folder}/runs", by=[*PARTITION_COLUMNS, _RUN])
+
+    fs, planned = FileSystem(spark, folder), []
+    for partition, count in files.items():
+        names = sorted(fs.subfolders(f"{folder}/runs/{partition}"), key=lambda name: int(name.partition("=")[2]))
+        edges = sorted({len(names) * number // count for number in range(count + 1)})
+        planned += [(partition, names[first:end]) for first, end in pairwise(edges)]
+
+    def concatenate(file: tuple[str, list[str]]) -> None:
+        partition, names = file
+        paths = (literal_path(f"{folder}/runs/{partition}/{name}") for name in names)
+        in_order = reduce(DataFrame.union, (spark.read.schema(schema).parquet(path).coalesce(1) for path in paths))
+        written = f"{folder}/files/{partition}/{names[0]}"
+        in_order.coalesce(1).write.parquet(written)
+        for name in fs.file_names(written):
+            fs.move(f"{written}/{name}", f"{folder}/partitions/{partition}/{name}")
+
+    map_one_task_jobs(spark, concatenate, planned)
+
 
 def _with_file_numbers(rows: DataFrame, plan: TaskPlan) -> DataFrame:
     """Add `_file`, which cuts a day into even ranges of pickup time. A busy minute is dealt over several."""

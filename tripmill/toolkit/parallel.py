@@ -17,7 +17,18 @@ def map_jobs(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_most: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """`job` for each item, a few at a time, so that one job's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(min(max(at_most, 1), CONCURRENT_JOBS)) as pool:
+    return _in_threads(spark, job, items, min(max(at_most, 1), CONCURRENT_JOBS))
+
+
+def map_one_task_jobs(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`map_jobs` for jobs of a single task, of which every core can run one."""
+    return _in_threads(spark, job, items, spark.sparkContext.defaultParallelism)
+
+
+def _in_threads(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> list[Result]:
+    with ThreadPoolExecutor(threads) as pool:
         # Wrapped once per item, so that each job has its own copy of the caller's job group and tags.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
