@@ -2,6 +2,8 @@
 
 import math
 import os
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,7 @@ from tripmill.session import DEFAULT_SETTINGS
 from tripmill.sources.store import read_store
 from tripmill.streaming import demand, distinct, totals
 from tripmill.streaming.ingest import ingest_new_files, read_refused_files
-from tripmill.streaming.runner import read_deliveries
+from tripmill.streaming.runner import count_deliveries, read_deliveries
 from tripmill.streaming.watermarks import read_late_trips
 from tripmill.toolkit.files import FileSystem
 from tripmill.toolkit.settings import settings
@@ -107,6 +109,17 @@ def test_repeats_of_one_day_go_across_batches_and_a_replay(spark, feed):
     assert_same_rows(kept, [(0.0, 15), (3.0, 15), (0.001, 15), (0.0, 16)])
 
 
+def test_a_large_batch_is_shared_among_more_stores_that_stay_off_the_heap(spark, feed, monkeypatch):
+    monkeypatch.setattr(distinct, "MAX_STORE_ROWS", 3)
+    monkeypatch.setattr(distinct, "MAX_HEAP_ROWS_PER_CORE", 0)
+    for fares in (range(30), range(20, 40)):
+        feed.deliver(*(trip(fare_amount=float(fare)) for fare in fares))
+        feed.run(partial(distinct.stream_distinct_trips, batch_rows=count_deliveries(spark, feed.inbox)))
+    assert column(distinct.read_distinct_trips(spark, feed.output), "fare_amount") == list(range(40))
+    rocksdb_snapshots = Path(feed.checkpoint).glob("distinct/state/0/*/*.zip")
+    assert len({snapshot.parent for snapshot in rocksdb_snapshots}) == 10
+
+
 @pytest.mark.parametrize(
     ("job", "counted"),
     [

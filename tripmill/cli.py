@@ -37,7 +37,7 @@ from tripmill.session import start_session
 from tripmill.sources import catalog, upload
 from tripmill.sources.lake import Lake
 from tripmill.streaming import demand, distinct, ingest, totals
-from tripmill.streaming.runner import read_deliveries
+from tripmill.streaming.runner import count_deliveries, read_deliveries
 from tripmill.toolkit.journal import UnfinishedChangeError
 
 REPORTS = {
@@ -264,7 +264,8 @@ def _sample(spark, args):
 @command("stream", "--job --inbox --output --checkpoint")
 def _stream(spark, args):
     """Bring a streaming job up to date with the deliveries that have arrived."""
-    STREAMS[args.job](read_deliveries(spark, args.inbox), args.output, args.checkpoint)
+    sizing = {"batch_rows": count_deliveries(spark, args.inbox)} if args.job == "distinct-trips" else {}
+    STREAMS[args.job](read_deliveries(spark, args.inbox), args.output, args.checkpoint, **sizing)
 
 
 @command("archive", "--root --data-dir")

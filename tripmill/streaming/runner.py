@@ -20,6 +20,11 @@ def read_deliveries(spark: SparkSession, inbox: str, max_files_per_batch: int |
     return reader.parquet(inbox)
 
 
+def count_deliveries(spark: SparkSession, inbox: str) -> int:
+    """The rows that lie under `inbox` now, which a new stream would take as its first batch."""
+    return spark.read.schema(DELIVERY_SCHEMA).options(**EVERY_NEW_FILE).parquet(inbox).count()
+
+
 def catch_up(
     spark: SparkSession,
     writers: Mapping[str, DataStreamWriter],
@@ -42,13 +47,14 @@ def catch_up(
             query.stop()
 
 
-def state_stores(spark: SparkSession, at_most: int | None = None) -> dict[str, int]:
+def state_stores(spark: SparkSession, at_most: int | None = None, at_least: int = 1) -> dict[str, int]:
     """The setting for a query's number of state stores: as configured, or else one per core.
 
     Each store writes files in every batch, so a query with little state should name a limit.
+    One with much state should name how many it needs `at_least`.
     """
     setting = "spark.sql.shuffle.partitions"
-    stores = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    stores = max(int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism), at_least)
     return {setting: min(stores, at_most or stores)}
 
 
