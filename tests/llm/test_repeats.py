@@ -124,6 +124,16 @@ def test_a_large_group_of_near_copies_is_cut_up_at_a_linear_cost(spark, passes):
     assert len(passes) > 2 and sum(passes) < sum(map(len, texts)) / 4
 
 
+def test_many_runs_of_one_phrase_are_not_cut_into_their_periods(spark, passes):
+    # Spam made up for the test. The longest runs have no copy, and two phrases occur in one text only.
+    rng = random.Random(6)
+    texts = [prose(rng, 3) + "buy now, " * times + prose(rng, 3) for times in [*range(4, 60), *range(200, 230)]]
+    texts += [texts[-9], "buy now, " * 40 + "buy now, now, " * 40, "sell, " * 100]
+    result = remove_repeats(documents(spark, texts), 48, max_bucket_bytes=15_000)
+    assert removal(result) == list(brute_force_removal(texts, 48))
+    assert len(passes) > 2 and max(passes) < 20 * len(texts)
+
+
 def test_the_threshold_is_exact_and_long_runs_stay_linear(spark):
     rng = random.Random(4)
     enough, too_short = ("".join(rng.choices("abcdefgh", k=size)) for size in (400, 399))

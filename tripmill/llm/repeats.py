@@ -16,6 +16,8 @@ could hold for a whole corpus. It is therefore built in buckets that can be scan
    cut in finer bands. But among many near copies almost every substring is a maximal repeat, and the
    list is far longer than the text. So to remove repeats, the bucket's documents are instead cut into
    short overlapping *excerpts*, whose maximal repeats cover the same bytes at a linear cost.
+6. An excerpt with more suffixes than its stride repeats itself, and would fall into a few stretches for
+   each period. It is scanned alone for its own repeats, and passes on only one copy of each finer stretch.
 
 Strings are compared by 64-bit fingerprints.
 """
@@ -53,6 +55,7 @@ _LONGEST_TEXT = 1 << 31
 _AT_START, _AT_END, _PERIODIC = 1, 2, 4
 
 _PLACE = ("first", "count", "shortest", "limit", "stride")
+_VARIANT = ("bucket", "head", "tail", "count", "marks")
 _STRETCHES = f"doc {KEY_TYPE}, " + ", ".join(f"{name} bigint" for name in (*_PLACE, "bucket", "head", "tail", "marks"))
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -173,8 +176,8 @@ class _Search:
         return self._add(_with_text(self._work, self._texts, places).mapInArrow(_cut_finer, _STRETCHES))
 
     def add_apart(self, buckets: _Buckets) -> None:
-        """Give each variant that has copies a bucket to itself."""
-        copied = buckets.variants.where(F.col("copies") > 1)
+        """Give each variant that has copies, or that repeats itself, a bucket of its own."""
+        copied = buckets.variants.where((F.col("copies") > 1) | (F.col("count") > F.col("stride")))
         self._gathered.append(_Buckets(buckets.stretches, copied.withColumn("bucket", F.col("variant"))))
 
     def scan(self, report: _Report, *extra_columns: str) -> DataFrame:
@@ -246,7 +249,7 @@ def _in_varied_buckets(work: Workspace, stretches: DataFrame) -> DataFrame:
     buckets = stretches.groupBy("bucket").agg((both_sides | marked(_PERIODIC)).alias("varied"))
     varied = work.materialize(buckets.where("varied").select("bucket"))
     chosen = stretches.join(broadcast_if_small(varied, varied.count(), row_bytes=32), "bucket", "semi")
-    variant = F.xxhash64("bucket", "head", "tail", "count", "marks").alias("variant")
+    variant = F.xxhash64(*_VARIANT).alias("variant")
     return work.materialize(chosen.select("bucket", variant, "doc", *_PLACE), replacing=stretches)
 
 
@@ -279,19 +282,23 @@ def _cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches that the suffixes of the given stretches form in the next finer bands."""
     for batch in batches:
         bands, which = np.unique(np.stack(arrays.columns_of(batch, *Band._fields), 1), axis=0, return_inverse=True)
-        for number, band in enumerate(bands.tolist()):
+        for number, band in enumerate(map(Band._make, bands.tolist())):
             alike = batch.filter(which == number)
             for rows, chunk in chunks(alike["text"]):
                 first, count = arrays.columns_of(alike[rows], "first", "count")
-                for finer in Band(*band).finer():
+                scanned_apart = (count > band.stride) & (band.limit == band.shortest)
+                for finer in band.finer():
                     if len(chunk.data) >= finer.shortest:
-                        yield _stretches(alike["doc"][rows], chunk, first, count, finer)
+                        yield _stretches(alike["doc"][rows], chunk, first, count, finer, scanned_apart)
 
 
-def _stretches(docs: pa.Array, chunk: Chunk, first: np.ndarray, count: np.ndarray | int, band: Band) -> pa.RecordBatch:
+def _stretches(
+    docs: pa.Array, chunk: Chunk, first: np.ndarray, count: np.ndarray | int, band: Band, once: np.ndarray | None = None
+) -> pa.RecordBatch:
     """The stretches of `count` suffixes of each text, which begins one byte before position `first` of its document.
 
-    `head` and `tail` are fingerprints of a stretch's text up to and from its minimizer.
+    `head` and `tail` are fingerprints of a stretch's text up to and from its minimizer. A text for which
+    `once` is true gives only the first copy of each variant.
     """
     fingerprints = Fingerprints(chunk.data)
     pieces = fingerprints.sliding(band.shortest - band.stride + 1)
@@ -313,7 +320,7 @@ def _stretches(docs: pa.Array, chunk: Chunk, first: np.ndarray, count: np.ndarra
     at_start, at_end = (start == text_start) | is_excerpt, (last + band.limit > text_end) | is_excerpt
     marks = _AT_START * at_start + _AT_END * at_end + _PERIODIC * (occurrences > 1)
     head_end = np.where(occurrences > 1, last, start) + band.shortest
-    return pa.record_batch(
+    stretches = pa.record_batch(
         {
             "doc": docs.take(row),
             "first": start - begins[row] + first[row],
@@ -325,6 +332,11 @@ def _stretches(docs: pa.Array, chunk: Chunk, first: np.ndarray, count: np.ndarra
             "marks": marks,
         }
     )
+    if once is None or not once[row].any():
+        return stretches
+    listed, variants = ~once[row], np.stack((row, *arrays.columns_of(stretches, *_VARIANT)), 1)
+    listed[np.unique(variants, axis=0, return_index=True)[1]] = True
+    return stretches.filter(listed)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
