@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, table, words_of
 from tripmill.llm.language_model import INTERPOLATION, score_documents, train_language_model
 from tripmill.llm.log_frequency_filter import probe
-from tripmill.llm.ngrams import quantised
+from tripmill.llm.ngrams import quantised, unique_keys
 from tripmill.toolkit import scratch
 from tripmill.toolkit.settings import settings
 
@@ -102,6 +103,26 @@ def test_shards_give_the_same_scores_as_broadcasting(spark, model, shards):
     assert np.allclose(sharded, scores(spark, model), rtol=1e-9)
 
 
+def test_a_large_filter_is_not_copied_to_every_worker(spark, monkeypatch):
+    large = train_language_model(documents(spark, TRAINING), bits_per_insertion=20_000)
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    assert np.allclose(scores(spark, large), list(brute_force(UNSEEN)))
+    assert large.filter.shape.size > 32 << 20 and sum(sizes) < 1 << 20
+
+
+@pytest.mark.parametrize("count", [0, 1, 255, 256, 70_000])
+@pytest.mark.parametrize("spread", [5, 1 << 20, 1 << 64], ids=["copies", "close", "scattered"])
+def test_keys_are_told_apart_by_all_their_bits(count, spread):
+    keys = ~np.random.default_rng(1).integers(spread, size=count, dtype=np.uint64)
+    assert all(map(np.array_equal, unique_keys(keys), np.unique(keys, return_inverse=True)))
+
+
 def test_the_filter_never_reads_a_count_too_low_and_seldom_too_high(model):
     stored, bits = model.counts.table.toArrow(), model.filter.collected()
     keys, counts = (stored[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts"))

@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm import arrays
+from tripmill.llm.chunks import chunks
 from tripmill.llm.documents import shuffle_tasks
 from tripmill.llm.ngrams import LEVELS, NgramCounts, SliceCounts, pack, quantised, slice_of, unpack
 from tripmill.toolkit.scratch import materialize
 
 BITS_PER_INSERTION = 10
 BLOCK_BYTES = 128
+# About the most of the filter that one task holds.
+SHARD_BYTES = 16 << 20
 
 _HASHES = 5
 _ADDRESS_BITS = 10
-_SHARD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class LogFrequencyFilter:
         count. A request sends one packed row to a shard, so a frequent key makes no shard heavier than another.
         """
         shape = self.shape
-        shards = max(math.ceil(shape.size / _SHARD_BYTES), shuffle_tasks(requests))
+        shards = max(math.ceil(shape.size / SHARD_BYTES), shuffle_tasks(requests))
         width = math.ceil(shape.slices / shards)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +134,8 @@ def _answer(batches: Iterator[pa.RecordBatch], shape: FilterShape, width: int) -
         held = batch["asks"].false_count
         for number, part in zip(batch["number"][:held].to_pylist(), batch["data"]):
             bits[number % width] = np.frombuffer(part.as_buffer(), np.uint8)
-        if len(asked := batch[held:]):
+        for rows, _ in chunks(batch["data"][held:]):
+            asked = batch[held:][rows]
             parts = [unpack(packed)[0] for packed in asked["data"].to_pylist()]
             keys = np.concatenate(parts)
             codes = probe(bits.ravel(), shape.block_of(keys) % (width * shape.blocks_per_slice), keys)

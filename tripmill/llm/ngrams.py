@@ -94,6 +94,21 @@ def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((keys >> 32) * slices >> 32).astype(np.int64)
 
 
+def unique_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each key among them.
+
+    Sorting values is several times faster than sorting indexes, so a key carries its index in its lowest
+    bits. A second sort, of what is then nearly in order, settles the keys that differ only in those bits.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    order = order[np.argsort(keys[order], kind="stable")]
+    keys, places = keys[order], np.empty(len(keys), np.min_scalar_type(low))
+    first = arrays.changes(keys)
+    places[order] = first.cumsum(dtype=places.dtype) - 1
+    return keys[first], places
+
+
 def preceding(values: np.ndarray, offsets: np.ndarray, at_start: float) -> np.ndarray:
     """For each token, the value of the token before it in its text."""
     shifted = np.roll(values, 1)
@@ -161,7 +176,7 @@ def _packed_slices(run: list[np.ndarray], slices: int) -> Iterator[pa.RecordBatc
 def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
     """Sorted keys as their differences, and numbers about them. Bytes of like significance go together to compress."""
     numbers = np.stack((np.diff(keys, prepend=np.uint64(0)), *(column.view(np.uint64) for column in columns)), axis=1)
-    return zstandard.compress(numbers.view(np.uint8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).T.flatten(), 1)
 
 
 def unpack(packed: bytes, columns: int = 0) -> tuple[np.ndarray, ...]:
