@@ -81,6 +81,21 @@ def test_only_the_insulting_sentences_of_toxic_documents_are_labelled_toxic(spar
     assert 25 <= sum(row.label for row in rows) <= len(toxic)
 
 
+def test_one_wrong_label_does_not_make_an_insult(spark):
+    rng = random.Random(5)
+    rows = [(sentence(rng, insult), 1) for insult in INSULTS * 10] + [(sentence(rng), 0) for _ in range(300)]
+    machine = fit_toxicity(small_table(spark, [*rows, ("gardening", 1)], SENTENCES), landmarks=128)
+    scored = by_id(score_toxicity(documents(spark, ["gardening", *INSULTS]), machine))
+    assert [row.predicted for row in scored] == [0] + [1] * len(INSULTS)
+
+
+def test_a_small_sample_teaches_insults_that_it_has_only_once(spark):
+    rng = random.Random(6)
+    rows = [(text, 1) for text in [*INSULTS, "halfwit!"]] + [(sentence(rng), 0) for _ in range(20)]
+    machine = fit_toxicity(small_table(spark, rows, SENTENCES), landmarks=128)
+    assert [row.predicted for row in by_id(score_toxicity(documents(spark, INSULTS), machine))] == [1] * len(INSULTS)
+
+
 @pytest.mark.parametrize("rows", [[], [("halfwit", 1)], [("hello", 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, rows):
     machine = fit_toxicity(small_table(spark, rows, SENTENCES))

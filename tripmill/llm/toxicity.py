@@ -26,6 +26,8 @@ MAX_ROUND_WORDS = 1_200
 LANDMARKS = 768
 
 _ROUNDS = 4
+# The greatest share of all witnesses that is put down to wrong labels.
+_MAX_NOISE = 0.05
 # A margin of 1 becomes a score of 0.98.
 _SCORE_SLOPE = 4.0
 _LONGEST_TRAINING_WORD = 24
@@ -66,7 +68,7 @@ def fit_toxicity(
         known = sentences.select(F.xxhash64("text").alias("id"), "text", "label").dropna()
         witnesses, counts = _witnesses(work, known)
         insults = witnesses.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_round_words)
-        insults = dict(insults.collect())
+        insults = _corroborated(dict(insults.collect()))
         innocent = counts.where(F.col("clean") > 0).select("word", "clean")
         clean, hardness = {}, F.col("clean")
         for _ in range(_ROUNDS if insults else 0):
@@ -124,6 +126,16 @@ def _witnesses(work: Workspace, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     return held.withColumn("enough", enough).where(F.col("evidence") >= F.col("enough")).select("id", "word"), counts
 
 
+def _corroborated(witnesses: dict[str, int]) -> dict[str, int]:
+    """`witnesses` without those of a single sentence, if they are few enough to come from wrong labels.
+
+    A wrongly labelled sentence has a witness too: an innocent word that no other sentence points to. In a
+    small sample many real insults also occur only once, and then all are kept.
+    """
+    recurring = {word: n for word, n in witnesses.items() if n > 1}
+    return recurring if len(witnesses) - len(recurring) <= _MAX_NOISE * sum(witnesses.values()) else witnesses
+
+
 def _without_near_copies(sample: DataFrame, sketches: int = 4) -> DataFrame:
     """The ids of the documents that are the first with each of a few min-hashes of their runs of eight words."""
 
