@@ -53,6 +53,17 @@ def test_the_pipeline_makes_nothing_of_tables_without_text(spark, textless_folde
     assert corpus_pipeline.run(spark, textless_folder).isEmpty()
 
 
+def test_shared_passages_of_over_50_words_are_reported_though_too_short_to_cut(spark, tmp_path):
+    def numbered(prefix, count):
+        return " ".join(f"{prefix}{number}" for number in range(count))
+
+    enough, too_few, own = numbered("a", 51), numbered("b", 50), numbered("c", 60)
+    texts = [f"one {enough} two", enough.replace(" ", "\n"), f"three {too_few}", f"{too_few} four", f"{own} {own}"]
+    rows = by_id(queries.repeated_substrings(spark, write_folder(spark, tmp_path, list(enumerate(texts)))))
+    assert [(row.n_shared_words, row.n_shared_passages) for row in rows] == [(51, 1), (51, 1), (0, 0), (0, 0), (0, 0)]
+    assert [row.n_removed for row in rows] == [0] * len(texts)
+
+
 def test_line_dedup_matches_its_sql(spark, medium_tables):
     with duckdb.connect() as database:
         database.read_parquet(table_path(medium_tables, "documents")).create_view("documents")

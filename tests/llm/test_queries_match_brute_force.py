@@ -27,9 +27,11 @@ def sha256(data: bytes) -> str:
 
 
 def test_repeated_substrings(spark, medium_tables, corpus):
+    removals = test_repeats.brute_force_removal(corpus.values(), 400)
+    passages = test_repeats.brute_force_passages(corpus.values(), 51)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, (size, spans, kept) in zip(corpus, test_repeats.brute_force_removal(corpus.values(), 400))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept), sum(words for *_, words in shared), len(shared))
+        for doc_id, (size, spans, kept), shared in zip(corpus, removals, passages)
     ]
     assert_same_rows(queries.repeated_substrings(spark, medium_tables), expected)
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -40,6 +41,23 @@ def brute_force_repeats(texts, size):
     }
 
 
+def brute_force_passages(texts, size):
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", data)) for data in encoded(texts)]
+    plain = [[word[0] for word in found] for found in words]
+    windows = [[b" ".join(found[at : at + size]) for at in range(len(found) - size + 1)] for found in plain]
+    holders = Counter(window for own in windows for window in set(own))
+    for found, own in zip(words, windows):
+        covered = np.zeros(len(found), bool)
+        for at, window in enumerate(own):
+            covered[at : at + size] |= holders[window] > 1
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
+        yield [(found[first].start(), found[stop - 1].end(), stop - first) for first, stop in edges]
+
+
+def passages(result):
+    return [list(map(tuple, row.passages)) for row in by_id(result)]
+
+
 def removal(result):
     return [(row.n_bytes, [list(span) for span in row.spans], bytes(row.kept)) for row in by_id(result)]
 
@@ -149,3 +167,29 @@ def test_repeated_rows_are_copies_and_null_ids_are_documents(spark):
     assert Counter((row.doc_id, bytes(row.kept)) for row in result.collect()) == Counter(
         [(1, b""), (1, b""), (None, b""), (2, b""), (2, third.encode())]
     )
+
+
+@pytest.mark.parametrize("max_bucket_bytes", [repeats.MAX_BUCKET_BYTES, 2_000])
+def test_shared_passages_match_brute_force(spark, passes, max_bucket_bytes):
+    # Near copies and spam made up for the test.
+    rng = random.Random(7)
+    source, own = prose(rng, 150).split(), prose(rng, 20)
+    excerpts = [" ".join(source[start : start + rng.randint(5, 90)]) for start in rng.choices(range(120), k=90)]
+    texts = [" ".join([prose(rng, 3), *rng.choices(excerpts, k=3), excerpt, own[:9], excerpt]) for excerpt in excerpts]
+    texts += ["\n ".join([*source[:at], prose(rng, 1), *source[at:]]) for at in rng.choices(range(150), k=60)]
+    texts += [f"{prose(rng, 2)} {'buy it now ' * times}{prose(rng, 2)}" for times in range(3, 40)]
+    texts += [" ".join(rng.choices("ab", k=200)) for _ in range(30)]
+    thue_morse = " ".join("xy"[number.bit_count() % 2] for number in range(3_000))
+    texts += [texts[0], f"{own} and {own}", "sell " * 100, thue_morse, thue_morse[500:560], *ODD_TEXTS]
+    result = remove_repeats(documents(spark, texts), 10_000, max_bucket_bytes, passage_words=16)
+    assert passages(result) == list(brute_force_passages(texts, 16))
+    assert (len(passes) > 3) == (max_bucket_bytes == 2_000)
+
+
+def test_repeated_rows_and_null_ids_share_passages(spark):
+    first, second, third = (prose(random.Random(seed), 20) for seed in range(3))
+    docs = table(spark, [(1, first), (1, first), (None, second), (2, second), (2, third), (None, None)])
+    rows = remove_repeats(docs, passage_words=16).collect()
+    assert Counter((row.doc_id, sum(passage.n_words for passage in row.passages)) for row in rows) == Counter(
+        [(1, 20), (1, 20), (None, 20), (2, 20), (2, 0), (None, 0)]
+    )

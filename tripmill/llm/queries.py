@@ -11,7 +11,7 @@ from tripmill.llm.chain_crf import ChainCrf
 from tripmill.llm.decontamination import find_contamination
 from tripmill.llm.documents import held_out
 from tripmill.llm.line_dedup import dedup_lines
-from tripmill.llm.repeats import remove_repeats
+from tripmill.llm.repeats import MIN_PASSAGE_WORDS, remove_repeats
 from tripmill.llm.simhash import near_duplicate_groups
 from tripmill.tables import read_table
 from tripmill.toolkit.scratch import scratch_folder
@@ -23,13 +23,19 @@ JUNK, TOXIC, GOOD = GRADES = range(3)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and what is left without them."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in repeats of 400 bytes or more, and what is left without them.
+
+    The last two columns count what it shares with other documents in passages of over 50 words, cut or not.
+    """
+    shared_words = F.aggregate("passages.n_words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return remove_repeats(read_table(spark, data_dir, "documents"), passage_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        shared_words.alias("n_shared_words"),
+        F.size("passages").cast("long").alias("n_shared_passages"),
     )
 
 

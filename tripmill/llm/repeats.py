@@ -19,11 +19,12 @@ could hold for a whole corpus. It is therefore built in buckets that can be scan
 6. An excerpt with more suffixes than its stride repeats itself, and would fall into a few stretches for
    each period. It is scanned alone for its own repeats, and passes on only one copy of each finer stretch.
 
-Strings are compared by 64-bit fingerprints.
+Strings are compared by 64-bit fingerprints. To find the `passages` that documents share, the same search
+runs over words in place of bytes.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,14 +36,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm import arrays
-from tripmill.llm.chunks import CHUNK_BYTES, Chunk, chunks
+from tripmill.llm import arrays, passages
+from tripmill.llm.chunks import CHUNK_BYTES, Chunk, chunks, per_text
 from tripmill.llm.documents import KEY_TYPE, attach, document_key, ids_and_texts, shuffle_tasks
-from tripmill.llm.suffix_array import DIVERSE, GRAM, Fingerprints, SuffixArray, build_suffix_array
+from tripmill.llm.suffix_array import DIVERSE, GRAM, Fingerprints, SuffixArray, build_suffix_array, widened
 from tripmill.toolkit.joins import broadcast_if_small
 from tripmill.toolkit.scratch import Workspace, materialize
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 # A scan needs about 60 bytes of memory for each byte of a bucket's text.
 MAX_BUCKET_BYTES = 4 << 20
 
@@ -74,6 +76,31 @@ class Band(NamedTuple):
         return [Band(low, high, max(self.stride // _BAND_RATIO, 1)) for low, high in lengths]
 
 
+class _Alphabet(NamedTuple):
+    """What a search compares and counts in: the bytes of a text, or the symbols that `encode` makes of it."""
+
+    symbol: np.dtype
+    encode: Callable[[Chunk], pa.Array] | None = None
+
+    def column(self, text: Column) -> Column:
+        return per_text(self.encode, "binary", text) if self.encode else text.cast("binary")
+
+    def array(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self.encode(chunk) for _, chunk in chunks(texts)]) if self.encode else texts
+
+    def read(self, encoded: pa.Array) -> Chunk:
+        """A chunk whose `data` and `offsets` are in symbols."""
+        chunk = Chunk(encoded)
+        chunk.data, chunk.offsets = chunk.data.view(self.symbol), chunk.offsets // self.symbol.itemsize
+        return chunk
+
+    def chunks(self, encoded: pa.Array) -> Iterator[tuple[slice, Chunk]]:
+        return ((rows, self.read(chunk.texts)) for rows, chunk in chunks(encoded, CHUNK_BYTES * self.symbol.itemsize))
+
+
+_BYTES = _Alphabet(np.dtype(np.uint8))
+
+
 def maximal_repeats(
     docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_bytes: int = MAX_BUCKET_BYTES
 ) -> DataFrame:
@@ -83,7 +110,7 @@ def maximal_repeats(
     may overlap and may lie in one document, but never cross documents. A repeated row is a copy.
     """
     with Workspace("repeats") as work:
-        search = _Search(work, ids_and_texts(docs), min_bytes, max_bucket_bytes)
+        search = _Search(work, ids_and_texts(docs), _BYTES, min_bytes, max_bucket_bytes)
         heavy = search.add_documents()
         while heavy:
             heavy = search.add_finer(heavy.stretches)
@@ -92,7 +119,10 @@ def maximal_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every occurrence of the `maximal_repeats` out of the texts; none is spared.
 
@@ -100,31 +130,27 @@ def remove_repeats(
     Each row of `docs` gives `doc_id`, `n_bytes`, the maximal removed runs as `spans` (`start`, `end`),
     and the remaining bytes as `kept`. That is binary, since a cut may fall within a character.
     Repeated rows are copies of each other. Null and short texts have no spans.
+
+    Many short words can be copied without reaching `min_bytes`. Given `passage_words`, a last column
+    `passages` (`start`, `end`, `n_words`) therefore lists what is covered by runs of that many words that
+    another document has too, whatever the white space between them. This changes nothing in what is cut.
     """
     texts = ids_and_texts(docs)
-    with Workspace("repeats") as work:
-        search = _Search(work, texts, min_bytes, max_bucket_bytes)
-        heavy = search.add_documents()
-        heavy = heavy and search.add_excerpts(heavy.stretches)
-        while heavy:
-            # Copies of an excerpt cover each other wholly, so one of them is enough to compare with the rest.
-            search.add_apart(heavy)
-            heavy = search.add_finer(heavy.variants)
-        found = search.scan(_covered_spans)
-        span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-        covered = materialize(found.groupBy("doc").agg(F.collect_set(span).alias("spans")), "repeats")
+    covered = _spans_by_document(texts, _BYTES, min_bytes, max_bucket_bytes, _covered_spans)
+    marked, listed = attach(texts, covered, "covered", 32 * F.size("spans")), {}
+    if passage_words is not None:
+        shared = _shared_windows(texts, passage_words, max_bucket_bytes)
+        marked = attach(marked, shared, "shared", 32 * F.size("spans"))
+        listed = {"passages": _passages(F.col("shared.spans"), passage_words)}
 
     data, spans = F.col("text").cast("binary"), F.col("covered.spans")
     cut = F.arrow_udf(_without_spans, f"spans {_SPANS}, kept binary")(F.when(spans.isNotNull(), data), spans)
-    return (
-        attach(texts, covered, "covered", 32 * F.size("spans"))
-        .withColumn("cut", cut)
-        .select(
-            "doc_id",
-            F.octet_length(data).cast("long").alias("n_bytes"),
-            "cut.spans",
-            F.when(spans.isNull(), data).otherwise(F.col("cut.kept")).alias("kept"),
-        )
+    return marked.withColumns({"cut": cut, **listed}).select(
+        "doc_id",
+        F.octet_length(data).cast("long").alias("n_bytes"),
+        "cut.spans",
+        F.when(spans.isNull(), data).otherwise(F.col("cut.kept")).alias("kept"),
+        *listed,
     )
 
 
@@ -152,15 +178,15 @@ class _Buckets(NamedTuple):
 class _Search:
     """Gathers buckets that fit a task, and scans them. Adding stretches returns the buckets that do not fit, if any."""
 
-    def __init__(self, work: Workspace, texts: DataFrame, min_bytes: int, max_bucket_bytes: int):
-        if min_bytes < 2 * GRAM:
-            raise ValueError(f"min_bytes must be at least {2 * GRAM}")
-        self._work, self._texts = work, texts.where(F.octet_length("text") >= min_bytes)
-        self._min_bytes, self._max_bucket_bytes = min_bytes, max_bucket_bytes
+    def __init__(self, work: Workspace, texts: DataFrame, alphabet: _Alphabet, shortest: int, max_bucket_bytes: int):
+        if shortest < 2 * GRAM:
+            raise ValueError(f"{'passage_words' if alphabet.encode else 'min_bytes'} must be at least {2 * GRAM}")
+        self._work, self._texts = work, texts.where(F.octet_length("text") >= shortest)
+        self._alphabet, self._shortest, self._max_bucket_bytes = alphabet, shortest, max_bucket_bytes
         self._gathered: list[_Buckets] = []
 
     def add_documents(self) -> _Buckets | None:
-        lengths = [self._min_bytes]
+        lengths = [self._shortest]
         while lengths[-1] < _LONGEST_TEXT:
             lengths.append(lengths[-1] * _BAND_RATIO)
         return self._add_whole(self._texts, [Band(length, length * _BAND_RATIO, length // 2) for length in lengths])
@@ -169,11 +195,12 @@ class _Search:
         """Add the documents of these stretches once more, as excerpts."""
         holders = self._work.materialize(stretches.select("doc").distinct())
         texts = attach(self._texts, holders, "holder", F.lit(0), "inner")
-        return self._add_whole(texts, [Band(self._min_bytes, self._min_bytes, self._min_bytes // 2)])
+        return self._add_whole(texts, [Band(self._shortest, self._shortest, self._shortest // 2)])
 
     def add_finer(self, stretches: DataFrame) -> _Buckets | None:
         places = stretches.select("doc", *_PLACE).distinct()
-        return self._add(_with_text(self._work, self._texts, places).mapInArrow(_cut_finer, _STRETCHES))
+        places = _with_text(self._work, self._texts, self._alphabet, places)
+        return self._add(places.mapInArrow(partial(_cut_finer, self._alphabet), _STRETCHES))
 
     def add_apart(self, buckets: _Buckets) -> None:
         """Give each variant that has copies, or that repeats itself, a bucket of its own."""
@@ -182,16 +209,17 @@ class _Search:
 
     def scan(self, report: _Report, *extra_columns: str) -> DataFrame:
         """What `report` says of each variant, placed at every copy of it as `doc`, `start` and `length`."""
+        alphabet = self._alphabet
 
         def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.whole_groups(batches, "bucket"):
                 edges = np.append(arrays.runs(batch["bucket"].to_numpy())[0], batch.num_rows)
                 for buckets in arrays.slices(Chunk(batch["text"]).offsets[edges], CHUNK_BYTES):
-                    yield from _scan_buckets(batch[edges[buckets.start] : edges[buckets.stop]], report)
+                    yield from _scan_buckets(alphabet, batch[edges[buckets.start] : edges[buckets.stop]], report)
 
         stretches, variants = (reduce(DataFrame.union, tables) for tables in zip(*self._gathered))
         scanned = (
-            _with_text(self._work, self._texts, variants)
+            _with_text(self._work, self._texts, alphabet, variants)
             .drop("doc")
             .repartition("bucket")
             .sortWithinPartitions("bucket")
@@ -202,16 +230,17 @@ class _Search:
 
     def _add_whole(self, texts: DataFrame, bands: list[Band]) -> _Buckets | None:
         whole = texts.select(document_key().alias("doc"), F.col("text").cast("binary"))
-        return self._add(whole.mapInArrow(lambda batches: _cut_documents(batches, bands), _STRETCHES))
+        return self._add(whole.mapInArrow(partial(_cut_documents, self._alphabet, bands), _STRETCHES))
 
     def _add(self, stretches: DataFrame) -> _Buckets | None:
         stretches = _in_varied_buckets(self._work, stretches)
         by_variant = stretches.groupBy("bucket", "variant")
         variants = by_variant.agg(F.min(F.struct("doc", *_PLACE)).alias("one"), F.count("*").alias("copies"))
         variants = self._work.materialize(variants.select("bucket", "variant", "copies", "one.*"))
+        text_bytes = (F.col("count") + F.col("limit")) * self._alphabet.symbol.itemsize
         if not self._gathered:
-            self._max_bucket_bytes = min(self._max_bucket_bytes, _uneven_bytes(variants))
-        heavy = self._work.materialize(_heavy_buckets(variants, self._max_bucket_bytes))
+            self._max_bucket_bytes = min(self._max_bucket_bytes, _uneven_bytes(variants, text_bytes))
+        heavy = self._work.materialize(_heavy_buckets(variants, text_bytes, self._max_bucket_bytes))
         heavy_count = heavy.count()
 
         def part(how: str) -> _Buckets:
@@ -222,16 +251,46 @@ class _Search:
         return part("semi") if heavy_count else None
 
 
-def _uneven_bytes(variants: DataFrame) -> float:
+def _spans_by_document(
+    texts: DataFrame, alphabet: _Alphabet, shortest: int, max_bucket_bytes: int, report: _Report
+) -> DataFrame:
+    """(`doc`, `spans`): the ranges that `report` gives for the repeats of `shortest` symbols or more."""
+    with Workspace("repeats") as work:
+        search = _Search(work, texts, alphabet, shortest, max_bucket_bytes)
+        heavy = search.add_documents()
+        heavy = heavy and search.add_excerpts(heavy.stretches)
+        while heavy:
+            # Copies of an excerpt cover each other wholly, so one of them is enough to compare with the rest.
+            search.add_apart(heavy)
+            heavy = search.add_finer(heavy.variants)
+        span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+        return materialize(search.scan(report).groupBy("doc").agg(F.collect_set(span).alias("spans")), "repeats")
+
+
+def _shared_windows(texts: DataFrame, size: int, max_bucket_bytes: int) -> DataFrame:
+    """(`doc`, `spans`): where in a document's symbols `size` words start that another document has too."""
+    words = _Alphabet(passages.SYMBOL, partial(passages.encode, size=size))
+    return _spans_by_document(texts, words, size, max_bucket_bytes, partial(_covered_spans, trim=size - 1))
+
+
+def _passages(windows: Column, size: int) -> Column:
+    def locate(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        return passages.locate(texts, repeated, size)
+
+    data = F.when(windows.isNotNull(), F.col("text").cast("binary"))
+    return F.arrow_udf(locate, passages.PASSAGES_TYPE)(data, windows)
+
+
+def _uneven_bytes(variants: DataFrame, text_bytes: Column) -> float:
     """The size from which one bucket would make its task several times as long as the others."""
-    total = variants.agg(F.zeroifnull(F.sum(F.col("count") + F.col("limit")))).first()[0]
+    total = variants.agg(F.zeroifnull(F.sum(text_bytes))).first()[0]
     return max(2 * total / shuffle_tasks(variants), _SMALL_BUCKET_BYTES)
 
 
-def _heavy_buckets(variants: DataFrame, max_bytes: int) -> DataFrame:
+def _heavy_buckets(variants: DataFrame, text_bytes: Column, max_bytes: int) -> DataFrame:
     """The buckets with too much text, unless that is because of a few very long variants or cannot be helped."""
     can_be_cut = (F.col("stride") > 1) | (F.col("limit") > F.col("shortest") + 1)
-    too_much = (F.sum(F.col("count") + F.col("limit")) > max_bytes) & (F.count("*") > _FEW_VARIANTS)
+    too_much = (F.sum(text_bytes) > max_bytes) & (F.count("*") > _FEW_VARIANTS)
     return variants.where(can_be_cut).groupBy("bucket").agg(too_much.alias("heavy")).where("heavy").select("bucket")
 
 
@@ -253,38 +312,43 @@ def _in_varied_buckets(work: Workspace, stretches: DataFrame) -> DataFrame:
     return work.materialize(chosen.select("bucket", variant, "doc", *_PLACE), replacing=stretches)
 
 
-def _with_text(work: Workspace, texts: DataFrame, stretches: DataFrame) -> DataFrame:
+def _with_text(work: Workspace, texts: DataFrame, alphabet: _Alphabet, stretches: DataFrame) -> DataFrame:
     """Each stretch, for each row of its document, with the `text` from the byte before it to its band's limit."""
     fields = [name for name in stretches.columns if name != "doc"]
     wanted = work.materialize(stretches.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("stretches")))
 
     def with_text(stretch: Column) -> Column:
-        begin = F.greatest(stretch["first"] - 1, F.lit(0))
-        size = F.least(stretch["first"] + stretch["count"] - 1 + stretch["limit"], F.octet_length("data")) - begin
+        begin = F.greatest(stretch["first"] - 1, F.lit(0)) * alphabet.symbol.itemsize
+        end = (stretch["first"] + stretch["count"] - 1 + stretch["limit"]) * alphabet.symbol.itemsize
+        size = F.least(end, F.octet_length("data")) - begin
         return stretch.withField("text", F.substring("data", (begin + 1).cast("int"), size.cast("int")))
 
     holders = attach(texts, wanted, "wanted", 8 * (len(fields) + 2) * F.size("stretches"), "inner")
     # The generator makes Spark convert a text to binary once, instead of once per stretch.
-    holders = holders.select("wanted.*", F.explode(F.array(F.col("text").cast("binary"))).alias("data"))
+    holders = holders.select("wanted.*", F.explode(F.array(alphabet.column(F.col("text")))).alias("data"))
     return holders.select("doc", F.inline(F.transform("stretches", with_text)))
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], bands: list[Band]) -> Iterator[pa.RecordBatch]:
+def _cut_documents(
+    alphabet: _Alphabet, bands: list[Band], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The stretches of whole documents, in each of the ascending `bands` that a document is long enough for."""
     for batch in batches:
+        batch = pa.record_batch({"doc": batch["doc"], "text": alphabet.array(batch["text"])})
         for band in bands:
-            batch = batch.filter(pc.greater_equal(pc.binary_length(batch["text"]), band.shortest))
-            for rows, chunk in chunks(batch["text"]):
+            least_bytes = band.shortest * alphabet.symbol.itemsize
+            batch = batch.filter(pc.greater_equal(pc.binary_length(batch["text"]), least_bytes))
+            for rows, chunk in alphabet.chunks(batch["text"]):
                 yield _stretches(batch["doc"][rows], chunk, np.zeros(len(chunk), np.int64), _LONGEST_TEXT, band)
 
 
-def _cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_finer(alphabet: _Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches that the suffixes of the given stretches form in the next finer bands."""
     for batch in batches:
         bands, which = np.unique(np.stack(arrays.columns_of(batch, *Band._fields), 1), axis=0, return_inverse=True)
         for number, band in enumerate(map(Band._make, bands.tolist())):
             alike = batch.filter(which == number)
-            for rows, chunk in chunks(alike["text"]):
+            for rows, chunk in alphabet.chunks(alike["text"]):
                 first, count = arrays.columns_of(alike[rows], "first", "count")
                 scanned_apart = (count > band.stride) & (band.limit == band.shortest)
                 for finer in band.finer():
@@ -347,11 +411,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _scan_buckets(variants: pa.RecordBatch, report: _Report) -> Iterator[pa.RecordBatch]:
+def _scan_buckets(alphabet: _Alphabet, variants: pa.RecordBatch, report: _Report) -> Iterator[pa.RecordBatch]:
     """Build the suffix array of some whole buckets, and give `report`'s ranges as offsets into the variants."""
     variants = variants.take(np.unique(variants["variant"].to_numpy(), return_index=True)[1])
     first, count, shortest, limit, bucket, copies = arrays.columns_of(variants, *_PLACE[:4], "bucket", "copies")
-    chunk = Chunk(variants["text"])
+    chunk = alphabet.read(variants["text"])
     begins = chunk.offsets[:-1] + (first > 0)
     opens_document, limit = (first == 0) | (limit == shortest), np.where(limit == shortest, _LONGEST_TEXT, limit)
     # Copies have the same left byte, unless they begin their documents. Then a second one stands for the rest.
@@ -359,7 +423,7 @@ def _scan_buckets(variants: pa.RecordBatch, report: _Report) -> Iterator[pa.Reco
     row = np.concatenate((arrays.owners(count), twins))
     starts = np.concatenate((arrays.ranges(begins, count), begins[twins]))
     ends = np.minimum(starts + limit[row], chunk.offsets[row + 1])
-    left = np.where((starts == begins[row]) & opens_document[row], DIVERSE, chunk.data[starts - 1].astype(np.int16))
+    left = np.where((starts == begins[row]) & opens_document[row], DIVERSE, widened(chunk.data[starts - 1]))
     array = build_suffix_array(chunk.data, starts, ends, left, shortest[row], bucket[row])
     for found in report(_Shard(chunk, array, row[array.suffix], starts[array.suffix], limit[row[array.suffix]])):
         start = found.pop("start")
@@ -380,11 +444,14 @@ def _occurrences(shard: _Shard) -> Iterator[dict[str, np.ndarray]]:
         yield {"start": start, "length": length[repeat], "repeat_id": repeat_id[repeat]}
 
 
-def _covered_spans(shard: _Shard) -> Iterator[dict[str, np.ndarray]]:
-    """The union of all occurrences of the maximal repeats, which is much smaller than their list."""
+def _covered_spans(shard: _Shard, trim: int = 0) -> Iterator[dict[str, np.ndarray]]:
+    """The union of all occurrences of the maximal repeats, which is much smaller than their list.
+
+    Each occurrence counts without its last `trim` symbols.
+    """
     longest = shard.array.longest_repeats(shard.limit)
     starts = shard.start[longest > 0]
-    starts, ends = arrays.merged_spans(starts, starts + longest[longest > 0], touching=False)
+    starts, ends = arrays.merged_spans(starts, starts + longest[longest > 0] - trim, touching=False)
     yield {"start": starts, "length": ends - starts}
 
 

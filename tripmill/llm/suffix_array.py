@@ -1,7 +1,7 @@
 """One task's share of an enhanced suffix array: sorted suffixes, their common prefixes, and the interval scan.
 
 The scan is the bottom-up traversal of Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with
-enhanced suffix arrays" (2004).
+enhanced suffix arrays" (2004). In place of bytes, the data may be 64-bit symbols that are not negative.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,10 @@ class Fingerprints:
     """
 
     def __init__(self, data: np.ndarray):
-        grams = np.ndarray(len(data) - GRAM + 1, "<u8", np.ascontiguousarray(data), strides=1)
+        if data.itemsize == 1:
+            grams = np.ndarray(len(data) - GRAM + 1, "<u8", np.ascontiguousarray(data), strides=1)
+        else:
+            grams = SpanHasher(data.view(np.uint64)).sliding(GRAM)
         self._hasher = SpanHasher(mix(grams + 1))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -76,6 +79,11 @@ class SuffixArray(NamedTuple):
         return np.array(longest, np.int64)
 
 
+def widened(symbols: np.ndarray) -> np.ndarray:
+    """`symbols` in a type that also has room for -1 and `DIVERSE`."""
+    return symbols.astype(np.promote_types(symbols.dtype, np.int16), copy=False)
+
+
 def build_suffix_array(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left: np.ndarray, depth: np.ndarray, shard: np.ndarray
 ) -> SuffixArray:
@@ -95,7 +103,7 @@ def build_suffix_array(
 
     def byte_at(suffix: np.ndarray, offset: np.ndarray) -> np.ndarray:
         at = starts[suffix] + offset
-        return np.where(at < ends[suffix], data.take(at, mode="clip").astype(np.int16), -1)
+        return np.where(at < ends[suffix], widened(data.take(at, mode="clip")), -1)
 
     # A multikey quicksort of all subtrees at once. Where a suffix parts from its group's pivot, and
     # with which byte, places it among the others; those that part alike form the next groups.
